@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import inspect
+import io
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
@@ -10,12 +12,73 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from cardloom.sources.catalog import Source
+
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "decimal(12,2)": pa.decimal128(12, 2),
+}
+
+
+def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
+    """A table under a schema like ``id bigint, name string``; a dictionary may leave out nulls."""
+    fields = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(", ")))
+    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """A DataFrame of :func:`arrow_table` rows."""
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def source_table(source: Source, *rows: dict) -> pa.Table:
+    """Rows of ``source``, numbered in the given order unless they state a ``line_no``."""
+    return arrow_table(source.schema, ({"line_no": number, **row} for number, row in enumerate(rows, 1)))
+
+
+def write_tables(folder: Path, tables: Mapping[str, pa.Table]) -> str:
+    """Write one Parquet file per table, and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, table in tables.items():
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_texts(folder: Path, texts: Mapping[str, str]) -> str:
+    """Write text files, line ends unchanged, and return the folder."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def part_files(folder: Path) -> list[Path]:
+    """The data files below ``folder``, in name order."""
+    return sorted(folder.rglob("part-*"))
+
+
+def read_csv_parts(folder: Path) -> list[dict]:
+    """The records of all CSV files below ``folder``, as Python's own reader sees them."""
+    texts = (path.read_bytes().decode() for path in part_files(folder))
+    return [record for text in texts for record in csv.DictReader(io.StringIO(text, newline=""), strict=True)]
+
+
+def sql_path(job: Callable) -> Path:
+    """Where the plain SQL statement of ``job`` lies, if it has one: beside its module."""
+    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
 
 
 def sql_of(job: Callable) -> str:
-    """The plain SQL statement of ``job``, which lies beside its module."""
-    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql").read_text(encoding="utf-8")
+    """The plain SQL statement of ``job``."""
+    return sql_path(job).read_text(encoding="utf-8")
 
 
 def run_sql(sql: str, folder: Path | str) -> pa.Table:
