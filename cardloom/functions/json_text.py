@@ -17,6 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from cardloom.functions.shaping import apply_once
+
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 # A bare word before a colon stays unquoted, so that an unquoted key remains an error.
@@ -32,8 +34,7 @@ def parse(text: Column) -> Column:
     marked = F.regexp_replace(text, _SCALAR, _MARKED_SCALAR)
     # The unmarked "end" comes second only if the value stops where the text stops.
     values = F.from_json(F.concat(F.lit("["), marked, F.lit(',"end"]')), _NODES, _STRICT)
-    checked = F.transform(F.array(values), lambda pair: F.when(F.get(pair, 1) == "end", F.get(pair, 0)))
-    return checked[0]
+    return apply_once(lambda pair: F.when(F.get(pair, 1) == "end", F.get(pair, 0)), values)
 
 
 def is_object(node: Column) -> Column:

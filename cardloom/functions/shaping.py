@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def apply_once(function: Callable[[Column], Column], value: Column) -> Column:
+    """``function(value)`` within a single expression, computing ``value`` once however often it is used."""
+    return F.transform(F.array(value), function)[0]
+
+
 def one_row_each(variants: Iterable[Variant]) -> Column:
     """Turn every row into one row per variant."""
     return F.inline(_as_array(variants))

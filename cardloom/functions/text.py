@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # Eighteen digits always fit a bigint.
 DIGITS = "[0-9]{1,18}"
@@ -37,5 +36,7 @@ def empty_as_null(text: Column) -> Column:
 
 def without_empty_text(rows: DataFrame) -> DataFrame:
     """``rows`` with empty text turned into null in every text column."""
-    names = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    return rows.withColumns({name: empty_as_null(F.col(quoted(name))) for name in names})
+    columns = {quoted(name): kind for name, kind in rows.dtypes}
+    return rows.selectExpr(
+        *(f"if({name} = '', NULL, {name}) AS {name}" if kind == "string" else name for name, kind in columns.items())
+    )

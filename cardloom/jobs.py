@@ -13,16 +13,12 @@ from cardloom.plans.audits.profile import unified_column_profile
 from cardloom.plans.estimates.categories import approx_amount_quantiles, approx_distinct_holders
 from cardloom.plans.estimates.keys import approx_hot_keys, approx_key_overlap, approx_label_screen
 from cardloom.plans.fusion.as_of import fusion_as_of
+from cardloom.plans.fusion.available import fusion_of_available_sources
 from cardloom.plans.fusion.branches import fusion_any_schema, fusion_from_csv
 from cardloom.plans.fusion.by_spec import fusion_by_spec
 from cardloom.plans.fusion.packed import fusion_packed, fusion_packed_lines
 from cardloom.plans.fusion.unified import fusion_run_report, fusion_unified
-from cardloom.plans.fusion.variants import (
-    fusion_all_columns,
-    fusion_of_available_sources,
-    fusion_overwrite,
-    fusion_typed_suffix,
-)
+from cardloom.plans.fusion.variants import fusion_all_columns, fusion_overwrite, fusion_typed_suffix
 from cardloom.plans.ingest.codes import mcc_json_read, mcc_key_typing
 from cardloom.plans.ingest.csv_exports import (
     csv_header_check,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
 from cardloom.functions.text import quoted
-from cardloom.operators.joins import hot_keys, narrow_to, salted_join
+from cardloom.operators.joins import hot_keys, narrow_to, shuffle_join
 from cardloom.operators.lookups import KEY_POLICIES, FusionError, Lookup, validate
 from cardloom.operators.ranking import keep_last
 from cardloom.operators.sizing import fits_broadcast
@@ -64,7 +64,7 @@ def _join_all(fact: DataFrame, lookups: Sequence[Lookup], even_keys: bool) -> Da
         probe_hot = () if even_keys and lookup.via is None else hot_keys(probing[lookup.name], key)
         side_hot = hot_keys(bare[lookup.name], key) if lookup.repeats == "all" else ()
         host = _with_probe(joined[lookup.via], lookup)
-        joined[lookup.via] = salted_join(host, side, key, "left", probe_hot, side_hot).drop(key)
+        joined[lookup.via] = shuffle_join(host, side, key, "left", probe_hot, side_hot).drop(key)
 
     fused = joined[None]
     for lookup in small:
@@ -99,7 +99,7 @@ def _join_side(lookup: Lookup, onward_keys: Sequence[str], probing: DataFrame) -
 
 class _Output(NamedTuple):
     name: str
-    value: Column
+    value: Column | str
     type: DataType
 
 
@@ -113,13 +113,13 @@ def _layout(fact: DataFrame, lookups: Sequence[Lookup], on_clash: str) -> list[_
         layout[output.name.lower()] = output
 
     for column in fact.schema:
-        add(_Output(column.name, F.col(quoted(column.name)), column.dataType))
+        add(_Output(column.name, quoted(column.name), column.dataType))
     for lookup in lookups:
         matched = _is_matched(lookup)
         for source, name in lookup.outputs.items():
-            value = F.col(quoted(_carried(lookup.name, source)))
+            value = quoted(_carried(lookup.name, source))
             if source in lookup.defaults:
-                value = F.when(matched, value).otherwise(lookup.defaults[source])
+                value = F.when(matched, F.col(value)).otherwise(lookup.defaults[source])
             output = _Output(name, value, lookup.rows.schema[source].dataType)
             earlier = layout.get(name.lower())
             if earlier is None or on_clash == "error":
@@ -138,15 +138,15 @@ def _layout(fact: DataFrame, lookups: Sequence[Lookup], on_clash: str) -> list[_
 
 def _overwritten(old: _Output, new: _Output, matched: Column) -> _Output:
     """``new`` where ``matched``, else ``old``. Numbers widen; other unlike types meet as text."""
+    before, after = (F.col(value) if isinstance(value, str) else value for value in (old.value, new.value))
     both_numbers = isinstance(old.type, NumericType) and isinstance(new.type, NumericType)
     if old.type == new.type or both_numbers:
-        return old._replace(value=F.when(matched, new.value).otherwise(old.value))
-    as_text = F.when(matched, new.value.cast("string")).otherwise(old.value.cast("string"))
-    return _Output(old.name, as_text, StringType())
+        return old._replace(value=F.when(matched, after).otherwise(before))
+    return _Output(old.name, F.when(matched, after.cast("string")).otherwise(before.cast("string")), StringType())
 
 
 def _is_matched(lookup: Lookup) -> Column:
-    return F.col(quoted(_matched(lookup.name))).isNotNull()
+    return F.isnotnull(quoted(_matched(lookup.name)))
 
 
 def _probe_source(lookup: Lookup) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import keyed_join
-from cardloom.storage import stage
+from cardloom.storage import stage, stage_counting
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
@@ -25,23 +25,22 @@ def trace_roots(links: DataFrame) -> DataFrame:
     pass that finishes none has only loops left.
     """
     walks = links.select("node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("hops"))
-    unfinished = stage(walks.withColumn("open", F.lit(True)), "walks")
+    unfinished, remaining = stage_counting(walks.withColumn("open", F.lit(True)), "walks", "open")
     finished: list[DataFrame] = []
-    remaining, before = unfinished.count(), None
+    before = None
     while remaining and remaining != before:
-        onward = reduce(DataFrame.unionByName, finished, unfinished).select(
-            F.col("node").alias("root"), F.struct("root", "hops", "open").alias("onward")
-        )
-        extended = keyed_join(unfinished, onward, "root").select(
+        every_walk = reduce(DataFrame.unionByName, finished, unfinished)
+        onward = every_walk.selectExpr("node AS root", "struct(root, hops, open) AS onward")
+        extended = keyed_join(unfinished, onward, "root").selectExpr(
             "node",
-            F.coalesce("onward.root", "root").alias("root"),
-            (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
-            F.coalesce("onward.open", F.lit(False)).alias("open"),
+            "coalesce(onward.root, root) AS root",
+            "hops + coalesce(onward.hops, 0) AS hops",
+            "coalesce(onward.open, false) AS open",
         )
-        extended = stage(extended, "walks")
+        before = remaining
+        extended, remaining = stage_counting(extended, "walks", "open")
         finished.append(extended.where("NOT open"))
         unfinished = extended.where("open")
-        remaining, before = unfinished.count(), remaining
 
     ended = ~F.col("open")
     return reduce(DataFrame.unionByName, finished, unfinished).select(

@@ -1,4 +1,4 @@
-"""Equi-joins that broadcast a side of checked size, and otherwise salt the hot keys.
+"""Equi-joins that broadcast a side of checked size, and otherwise divide the hot keys.
 
 Adaptive skew handling is not enough here: it does not apply when a join side comes straight out of
 an aggregation on the join key, as every deduplicated lookup does.
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from cardloom.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 
@@ -20,26 +21,31 @@ MIN_SALTS = 32
 MIN_NARROWING_GAIN = 20
 ROW_ID = "line_no"
 
+# Key values as text, with None for the null key.
+HotKeys = Sequence[str | None]
 
-def hot_keys(rows: DataFrame, key: str) -> list[str]:
-    """The values of ``key``, as text, that would each fill half a shuffle partition or more.
 
-    They are found in a sample. The list only steers how work is divided: a key that is missed or
-    wrongly listed changes no result.
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The values of ``key`` that would each fill half a shuffle partition or more.
+
+    They are found in a sample, and a table that is small as a whole has none. The list only steers
+    how work is divided: a key that is missed or wrongly listed changes no result.
     """
+    if fits_broadcast(rows):
+        return []
     sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
     counts = (
         sample.select(F.col(key).cast("string").alias("value"))
         .rollup("value")
-        .agg(F.count("*").alias("rows"))
-        .orderBy(F.desc("rows"))
-        .take(MAX_HOT_KEYS)
+        .agg(F.grouping("value").alias("is_total"), F.count("*").alias("rows"))
+        .orderBy(F.desc("is_total"), F.desc("rows"))
+        .take(MAX_HOT_KEYS + 1)
     )
     if not counts:
         return []
-    sampled = counts[0].rows
-    least = max(MIN_SAMPLED_ROWS, sampled / (2 * shuffle_partitions(rows)))
-    return [row.value for row in counts if row.value is not None and row.rows >= least]
+    total, *heaviest = counts
+    least = max(MIN_SAMPLED_ROWS, total.rows / (2 * shuffle_partitions(rows)))
+    return [row.value for row in heaviest if row.rows >= least]
 
 
 def keyed_join(
@@ -48,7 +54,7 @@ def keyed_join(
     key: str,
     how: str = "left",
     *,
-    left_hot: Sequence[str] | None = None,
+    left_hot: HotKeys | None = None,
     right_repeats: bool = False,
 ) -> DataFrame:
     """Join on the column ``key`` of both sides; null keys match nothing.
@@ -57,7 +63,7 @@ def keyed_join(
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         left_hot: The left side's hot keys if they are known, which saves looking for them. A side
             with one row per key has none: pass ``()``.
-        right_repeats: Whether a key can have many rows on the right, which are then salted too
+        right_repeats: Whether a key can have many rows on the right, which are then divided too
             (``left`` and ``inner`` joins only).
     """
     if fits_broadcast(right):
@@ -66,27 +72,67 @@ def keyed_join(
         return F.broadcast(left).join(right, key, how)
     if left_hot is None:
         left_hot = hot_keys(left, key)
-    return salted_join(left, right, key, how, left_hot, hot_keys(right, key) if right_repeats else ())
+    return shuffle_join(left, right, key, how, left_hot, hot_keys(right, key) if right_repeats else ())
 
 
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    how: str,
-    left_hot: Sequence[str],
-    right_hot: Sequence[str] = (),
+def shuffle_join(
+    left: DataFrame, right: DataFrame, key: str, how: str, left_hot: HotKeys, right_hot: HotKeys = ()
 ) -> DataFrame:
-    """Shuffle join that deals a hot key's rows over many tasks and copies their partners to each.
+    """Join two large tables so that no task receives all rows of a hot key.
 
-    Left rows with a null key are dealt out too; they need no partners.
+    Salt is used only where it is needed. Without it, a side that was just grouped by ``key`` is
+    joined where it lies, with no further shuffle or sort.
     """
+    right_hot = _without_null(right_hot)
+    if not right_hot and not _without_null(left_hot):
+        # Inner and semi joins drop null keys before the shuffle.
+        if not left_hot or how in ("inner", "left_semi"):
+            return left.join(right, key, how)
+        if isinstance(left.schema[key].dataType, (IntegerType, LongType, StringType)):
+            return _join_scattering_nulls(left, right, key, how)
+    return _salted_join(left, right, key, how, left_hot, right_hot)
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose ``key`` is not in ``wanted``, if that needs no shuffle.
+
+    This shrinks a large table before it is joined to a small load. Where it would not pay, all rows
+    are returned, so the join that follows must not rely on it.
+    """
+    if fits_broadcast(rows):
+        return rows
+    keys = wanted.select(key)
+    if not fits_broadcast(keys) or estimated_bytes(rows) < MIN_NARROWING_GAIN * estimated_bytes(keys):
+        return rows
+    return rows.join(F.broadcast(keys.distinct()), key, "left_semi")
+
+
+def is_among(key: str, values: HotKeys) -> Column:
+    """Whether the column ``key`` holds one of the :func:`hot_keys` ``values``; never null."""
+    texts = _without_null(values)
+    listed = F.col(key).cast("string").isin(texts) if texts else F.lit(False)
+    return F.when(F.col(key).isNull(), None in values).otherwise(listed)
+
+
+def _join_scattering_nulls(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+    """Left rows without a key travel under arbitrary stand-in keys, which are not allowed to match."""
+    stand_in = _row_hash(left).cast(left.schema[key].dataType)
+    joined = left.withColumn("_left_key", F.coalesce(key, stand_in)).join(
+        right.withColumnRenamed(key, "_right_key"), F.expr("_left_key = _right_key") & F.col(key).isNotNull(), how
+    )
+    return joined.drop("_left_key", "_right_key")
+
+
+def _salted_join(
+    left: DataFrame, right: DataFrame, key: str, how: str, left_hot: HotKeys, right_hot: HotKeys
+) -> DataFrame:
+    """Deal a hot key's rows over many tasks, and copy their partners to each."""
     if right_hot and how not in ("left", "inner"):
         raise ValueError(f"The right side of a {how} join cannot be salted; deduplicate it instead.")
     salts = max(MIN_SALTS, shuffle_partitions(left))
     on = [key, "_left_salt"]
     hot_on_left = is_among(key, left_hot)
-    left = left.withColumn("_left_salt", _one_salt(left, F.col(key).isNull() | hot_on_left, salts))
+    left = left.withColumn("_left_salt", _one_salt(left, hot_on_left, salts))
     right = right.withColumn("_left_salt", _every_salt(hot_on_left, salts))
     if not right_hot:
         return left.join(right, on, how).drop("_left_salt")
@@ -95,35 +141,24 @@ def salted_join(
     right = right.withColumns({"_right_salt": _one_salt(right, hot_on_right, salts), "_paired": F.lit(True)})
     left = left.withColumn("_right_salt", _every_salt(hot_on_right, salts))
     # A key that is hot on the right has a match under some salt, so its unpaired copies must go.
-    spare_copy = hot_on_right.eqNullSafe(True) & F.col("_paired").isNull()
+    spare_copy = hot_on_right & F.col("_paired").isNull()
     joined = left.join(right, [*on, "_right_salt"], how).where(~spare_copy)
     return joined.drop("_left_salt", "_right_salt", "_paired")
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop the rows whose ``key`` is not in ``wanted``, if that needs no shuffle.
-
-    This shrinks a large table before it is joined to a small load. Where it would not pay, all rows
-    are returned, so the join that follows must not rely on it.
-    """
-    if fits_broadcast(rows):
-        return rows
-    keys = wanted.select(key)
-    if not fits_broadcast(keys) or estimated_bytes(rows) < MIN_NARROWING_GAIN * estimated_bytes(keys):
-        return rows
-    return rows.join(F.broadcast(keys.distinct()), key, "left_semi")
-
-
-def is_among(key: str, values: Sequence[str]) -> Column:
-    """Whether the column ``key`` holds one of the :func:`hot_keys` ``values``."""
-    return F.col(key).cast("string").isin(*values) if values else F.lit(False)
+def _row_hash(rows: DataFrame) -> Column:
+    """A number that a retried task computes again; the partition number parts identical rows."""
+    identity = [ROW_ID] if ROW_ID in rows.columns else []
+    return F.hash(F.spark_partition_id(), *identity)
 
 
 def _one_salt(rows: DataFrame, is_hot: Column, salts: int) -> Column:
-    """A salt that a retried task computes again; the partition number parts identical rows."""
-    identity = [ROW_ID] if ROW_ID in rows.columns else []
-    return F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *identity), F.lit(salts))).otherwise(0)
+    return F.when(is_hot, F.pmod(_row_hash(rows), F.lit(salts))).otherwise(0)
 
 
 def _every_salt(is_hot: Column, salts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+
+
+def _without_null(values: HotKeys) -> list[str]:
+    return [value for value in values if value is not None]

@@ -76,15 +76,10 @@ def with_running(
     )
 
 
-def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 without gaps in ascending ``order``. The result is sorted that way."""
-    placed = checkpoint(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns(
-            {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id().bitwiseAND(_POSITION_BITS)}
-        )
-    )
+def with_row_numbers(rows: DataFrame, name: str) -> DataFrame:
+    """Number sorted ``rows`` from 1 without gaps, keeping their partitions and their order."""
+    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_BITS)
+    placed = checkpoint(rows.withColumns({_SLICE: F.spark_partition_id(), name: position}))
     # One row per slice, however large the input.
     earlier_rows = F.sum("count").over(_frame([], [_SLICE], backwards=False, with_current=False))
     offsets = placed.groupBy(_SLICE).count().select(_SLICE, F.coalesce(earlier_rows, F.lit(0)).alias("_offset"))

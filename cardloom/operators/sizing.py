@@ -31,7 +31,7 @@ def measured(rows: DataFrame, label: str) -> DataFrame:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of ``rows`` starts with."""
-    return rows.sparkSession._jconf.numShufflePartitions()
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:

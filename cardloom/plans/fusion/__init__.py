@@ -1 +1,5 @@
-"""The fusion of transactions with their lookups, in each of its layouts."""
+"""The fusion of transactions with their lookups, in each of its layouts.
+
+The jobs that write CSV take ``files``: ``parallel`` part files in no order, ``ordered`` part files
+that follow the transaction feed, or a ``single`` file in that order.
+"""

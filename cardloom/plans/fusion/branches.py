@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import without_empty_text
 from cardloom.operators.fusion import fuse
 from cardloom.operators.inference import with_inferred_types
-from cardloom.operators.lookups import usable_lookups
 from cardloom.plans.enrichment import bank_lookup
+from cardloom.plans.fusion.available import available_tables, fuse_available
 from cardloom.plans.fusion.run import FusionRun
-from cardloom.sources.catalog import CARDS, CODES, LABELS, LINE_NO, TRANSACTIONS, USERS, MissingSource, Source
-from cardloom.sources.exports import is_readable, key_position, named
+from cardloom.sources.catalog import CARDS, CODES, LABELS, LINE_NO, TRANSACTIONS, USERS, Source
+from cardloom.sources.exports import all_named, by_kind, is_readable, key_position, tables_by_kind
 from cardloom.sources.folder import SourceFolder
-from cardloom.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -29,24 +28,27 @@ BRANCH_CELLS = {
 }
 
 
-def fusion_from_csv(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def fusion_from_csv(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, files: str = "parallel"
+) -> DataFrame:
     """Fuse the branches' CSV exports on exact text keys into one all-text dataset, and write it.
 
     Cells are found by each file's own header, so the schema is the same whatever the files hold.
     Empty and badly quoted lines are skipped and counted in the log.
     """
-    run = FusionRun(spark, output_dir)
+    run = FusionRun(spark, output_dir, files)
     sources = SourceFolder(spark, source_dir, optional=True)
-    exports = sources.exports()
-    tables = {
-        source: exports.of_kind(source.kind).table(names, key_as=source.key).drop("file_id")
-        for source, names in BRANCH_CELLS.items()
-    }
-    transactions = tables.pop(TRANSACTIONS)
-    tables[CODES] = sources[CODES].select(*CODES.columns)
-    fused = fuse(transactions, [bank_lookup(source, rows, keys="text") for source, rows in tables.items()])
-    written = run.write(fused)["rows_out"]
-    log.info("Skipped %d transaction lines.", exports.of_kind(TRANSACTIONS.kind).line_count() - written)
+    cells = {source.kind: {source.key: key_position(), **all_named(*names)} for source, names in BRANCH_CELLS.items()}
+    skipped = Observation()
+    lines = sources.exports().of_kind(*cells).parsed(by_kind(cells))
+    lines = lines.observe(skipped, *(F.count_if(~is_readable() & (lines.kind == kind)).alias(kind) for kind in cells))
+    tables = tables_by_kind(lines.where(is_readable()), cells)
+    log.info("Skipped lines: %s.", ", ".join(f"{count} of {kind}" for kind, count in skipped.get.items()))
+
+    tables[CODES.kind] = sources[CODES].select(*CODES.columns)
+    lookups = [bank_lookup(source, tables[source.kind], keys="text") for source in (LABELS, CARDS, USERS, CODES)]
+    fused = fuse(tables[TRANSACTIONS.kind], lookups)
+    run.write(fused)
     return fused
 
 
@@ -54,6 +56,7 @@ def fusion_any_schema(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
+    files: str = "parallel",
     infer_types: bool = True,
     repeats: str = "last",
     keys: str = "lenient",
@@ -70,37 +73,32 @@ def fusion_any_schema(
         on_clash: The policy of :func:`~cardloom.operators.fusion.fuse`. Under ``overwrite`` a
             lookup's key column is attached too.
     """
-    run = FusionRun(spark, output_dir)
+    run = FusionRun(spark, output_dir, files)
     sources = SourceFolder(spark, source_dir)
-    typed = with_inferred_types if infer_types else lambda rows, keep=(): rows
-    transactions = typed(_as_found(sources, TRANSACTIONS))
-    candidates = []
-    for source in (LABELS, CARDS, USERS, CODES):
-        try:
-            rows = _as_found(sources, source)
-        except MissingSource as problem:
-            log.warning("Skipped the %s: %s.", source.kind, problem)
-            continue
+    tables = _export_tables(sources) if sources.has_table("csv_lines") else available_tables(sources)
+    if infer_types:
+        # A lookup's key stays text until the join gives it the probing column's type, leading zeros intact.
+        tables = {
+            source: with_inferred_types(rows, keep=[] if source is TRANSACTIONS else [source.key])
+            for source, rows in tables.items()
+        }
+    transactions = tables.pop(TRANSACTIONS)
+    lookups = []
+    for source, rows in tables.items():
         columns = rows.drop(LINE_NO).columns if on_clash == "overwrite" and source is not CODES else None
-        # The key stays text until the join gives it the probing column's type, leading zeros intact.
-        rows = typed(rows, keep=[source.key])
-        candidates.append(bank_lookup(source, rows, columns=columns, repeats=repeats, keys=keys))
-    lookups, skipped = usable_lookups(transactions, candidates)
-    for kind, reason in skipped.items():
-        log.warning("Skipped the %s: %s.", kind, reason)
-    fused = fuse(transactions, lookups, on_clash)
+        lookups.append(bank_lookup(source, rows, columns=columns, repeats=repeats, keys=keys))
+    fused = fuse_available(transactions, lookups, on_clash)
     run.write_unless_empty(fused, transactions)
     return fused
 
 
-def _as_found(sources: SourceFolder, source: Source) -> DataFrame:
-    """``source`` with whatever columns it has, from the branch exports if the folder holds those."""
-    if not sources.has_table("csv_lines"):
-        return sources.as_found(source)
-    if source is CODES:
-        return sources.json_codes()
-    exports = sources.exports().of_kind(source.kind)
-    others = [name for name in exports.column_names() if name not in (source.key, LINE_NO)]
-    lines = exports.parsed({source.key: key_position(), **{name: named(name) for name in others}})
-    cells = lines.where(is_readable() & (F.col("line") != F.col("header"))).select(LINE_NO, "cell.*")
-    return checkpoint(without_empty_text(cells))
+def _export_tables(sources: SourceFolder) -> dict[Source, DataFrame]:
+    """Each source with all columns that any of its branch exports has, and the latest JSON code list."""
+    exports = sources.exports().of_kind(*(source.kind for source in BRANCH_CELLS))
+    names = exports.column_names()
+    cells = {}
+    for source in BRANCH_CELLS:
+        others = [name for name in names[source.kind] if name not in (source.key, LINE_NO)]
+        cells[source.kind] = {source.key: key_position(), **all_named(*others)}
+    tables = tables_by_kind(exports.parsed(by_kind(cells)).where(is_readable()).where("line != header"), cells)
+    return {**{source: without_empty_text(tables[source.kind]) for source in BRANCH_CELLS}, CODES: sources.json_codes()}

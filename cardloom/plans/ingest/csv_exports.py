@@ -12,7 +12,7 @@ from cardloom.functions.text import DIGITS, empty_as_null, matches
 from cardloom.operators.inference import CELL_COUNTS, cell_counts, inferred_type
 from cardloom.sinks.files import write_table, write_with_quarantine
 from cardloom.sources.catalog import CARDS, LABELS, TRANSACTIONS, USERS
-from cardloom.sources.exports import key_position, named, named_key
+from cardloom.sources.exports import all_named, is_readable, key_position, named_key
 from cardloom.sources.folder import SourceFolder
 from cardloom.storage import output_path
 
@@ -33,7 +33,8 @@ def csv_read_text(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Values lose only their quoting. Empty and badly quoted lines are skipped.
     """
-    return SourceFolder(spark, source_dir).exports().of_kind(TRANSACTIONS.kind).table(TRANSACTION_CELLS)
+    exports = SourceFolder(spark, source_dir).exports().of_kind(TRANSACTIONS.kind)
+    return exports.parsed(all_named(*TRANSACTION_CELLS)).where(is_readable()).select("line_no", "file_id", "cell.*")
 
 
 def csv_read_typed(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,7 +51,7 @@ def csv_read_typed(spark: SparkSession, source_dir: str, output_dir: str | None
     ]
     bad_cells = [F.when((cell[name] != "") & typed[name].isNull(), f"bad_{name}") for name in TYPED_CELLS]
     lines = (
-        exports.parsed({name: named(name) for name in TRANSACTION_CELLS})
+        exports.parsed(all_named(*TRANSACTION_CELLS))
         .withColumn("typed", computed_once(F.struct(*values, empty_as_null(cell["memo"]).alias("memo"))))
         .withColumn("reason", F.coalesce("fault", *bad_cells))
         .withColumn("raw_text", F.when(F.col("reason").isNotNull(), F.col("line")))
@@ -101,7 +102,7 @@ def csv_header_check(spark: SparkSession, source_dir: str) -> DataFrame:
     with the same key. Lines are split at every comma, as in ``fusion_packed_lines``.
     """
     exports = SourceFolder(spark, source_dir).exports().of_kind(CARDS.kind, USERS.kind, LABELS.kind)
-    per_key = exports.split({"key": key_position()}).groupBy("file_id", "key").count()
+    per_key = exports.split({"key": key_position()}).groupBy("file_id", "cell.key").count()
     has_key, lines = F.col("key").isNotNull(), F.col("count")
     counts = per_key.groupBy("file_id").agg(
         F.sum(lines).alias("line_count"),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +9,9 @@ from cardloom.operators.ranking import keep_last
 from cardloom.plans.enrichment import current_rows
 from cardloom.sinks.files import write_table, write_with_quarantine
 from cardloom.sources.catalog import LABELS
-from cardloom.sources.folder import SourceFolder
-from cardloom.sources.label_files import UNUSABLE_SHAPES, document_labels, parse_documents, parse_records, record_lines
-from cardloom.storage import checkpoint, output_path
-
-log = logging.getLogger(__name__)
+from cardloom.sources.folder import JSON, SourceFolder
+from cardloom.sources.label_files import UNUSABLE_SHAPES, parse_documents, parse_records
+from cardloom.storage import output_path
 
 
 def labels_json_read(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,11 +20,8 @@ def labels_json_read(spark: SparkSession, source_dir: str, output_dir: str | Non
     An invalid or cut-off file gives nothing, not even its readable start. The number of unusable
     files is logged.
     """
-    documents = checkpoint(parse_documents(SourceFolder(spark, source_dir).label_documents()))
-    labels = document_labels(documents).select("file_id", "transaction_id", "target")
-    stored = write_table(labels, output_path(spark, output_dir, "file_labels"))
-    log.info("Passed over %d unusable label files.", documents.where(F.col("shape").isin(*UNUSABLE_SHAPES)).count())
-    return stored
+    labels = SourceFolder(spark, source_dir).label_documents().reported().labels()
+    return write_table(labels.drop("position"), output_path(spark, output_dir, "file_labels"))
 
 
 def labels_json_lines_read(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -36,9 +29,11 @@ def labels_json_lines_read(spark: SparkSession, source_dir: str, output_dir: str
 
     Good records are stored as a table, and the others are quarantined with their ``raw_text``.
     """
-    records = parse_records(record_lines(SourceFolder(spark, source_dir).label_documents()))
+    records = parse_records(SourceFolder(spark, source_dir).label_lines())
     is_bad = F.col("outcome") != "ok"
-    judged = records.withColumns({"raw_text": F.when(is_bad, F.col("line")), "reason": F.when(is_bad, F.col("outcome"))})
+    judged = records.withColumns(
+        {"raw_text": F.when(is_bad, F.col("line")), "reason": F.when(is_bad, F.col("outcome"))}
+    )
     stored = write_with_quarantine(judged.drop("line"), output_path(spark, output_dir, "label_records"))
     return stored.accepted.union(stored.quarantined.drop("reason")).drop("raw_text")
 
@@ -49,7 +44,7 @@ def label_file_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
     The shapes are ``map``, ``nested_map``, ``records``, ``id_records``, ``empty``, ``unusable`` and
     ``invalid``. ``entry_count`` is a map's number of different keys or a list's length.
     """
-    documents = parse_documents(SourceFolder(spark, source_dir).label_documents())
+    documents = parse_documents(SourceFolder(spark, source_dir).label_files(JSON))
     entry_count = (
         F.when(F.col("shape").isin(*UNUSABLE_SHAPES), 0)
         .when(F.col("elements").isNotNull(), F.size("elements"))
@@ -65,10 +60,9 @@ def labels_consolidate(spark: SparkSession, source_dir: str, output_dir: str | N
     ``agreement`` tells ``same``, ``conflict``, ``table_only`` and ``file_only`` apart.
     """
     sources = SourceFolder(spark, source_dir)
-    in_files = keep_last(document_labels(parse_documents(sources.label_documents())), LABELS.key, ["file_id", "position"])
-    opinions = current_rows(sources, LABELS).select(LABELS.key, "line_no", F.col("target").alias("table_target")).join(
-        in_files.select(LABELS.key, "file_id", F.col("target").alias("file_target")), LABELS.key, "full"
-    )
+    in_table = current_rows(sources, LABELS).select(LABELS.key, "line_no", F.col("target").alias("table_target"))
+    in_files = keep_last(sources.label_documents().labels(), LABELS.key, ["file_id", "position"])
+    opinions = in_table.join(in_files.withColumnRenamed("target", "file_target"), LABELS.key, "full")
     agreement = (
         F.when(F.col("file_id").isNull(), "table_only")
         .when(F.col("line_no").isNull(), "file_only")

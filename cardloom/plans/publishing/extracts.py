@@ -9,12 +9,13 @@ from cardloom.functions.csv_text import csv_record
 from cardloom.operators.running import with_row_numbers
 from cardloom.operators.sizing import spread
 from cardloom.plans.enrichment import enrich
-from cardloom.sinks.files import write_csv, write_ordered_text
+from cardloom.sinks.files import FileLayout, write_csv, write_lines
 from cardloom.sources.catalog import LINE_NO, TRANSACTIONS
 from cardloom.sources.csv_files import read_published_csv
 from cardloom.sources.folder import SourceFolder
 from cardloom.storage import output_path
 
+EXTRACT_LOOKUP_COLUMNS = ("brand", "full_name", "address", "mcc_description")
 RECORD_TRANSACTION_COLUMNS = ("id", "card_id", "amount", "mcc", "memo")
 RECORD_LOOKUP_COLUMNS = ("target", "brand", "full_name", "mcc_description")
 
@@ -25,7 +26,7 @@ def unified_csv_round_trip(spark: SparkSession, source_dir: str, output_dir: str
     Every value survives exactly, except that empty text returns as null.
     """
     sources = SourceFolder(spark, source_dir)
-    fused = enrich(spread(sources[TRANSACTIONS], LINE_NO), sources, ["brand", "full_name", "address", "mcc_description"])
+    fused = enrich(spread(sources[TRANSACTIONS], LINE_NO), sources, EXTRACT_LOOKUP_COLUMNS)
     path = output_path(spark, output_dir, "unified_extract.csv")
     write_csv(fused, path)
     return read_published_csv(spark, path, fused.schema)
@@ -42,14 +43,14 @@ def unified_ordered_export(
     sources = SourceFolder(spark, source_dir)
     names = (*RECORD_TRANSACTION_COLUMNS, *RECORD_LOOKUP_COLUMNS)
     fused = enrich(sources[TRANSACTIONS].select(LINE_NO, *RECORD_TRANSACTION_COLUMNS), sources, RECORD_LOOKUP_COLUMNS)
-    records = with_row_numbers(fused, [LINE_NO], "record_no").select(
-        LINE_NO, "record_no", csv_record(map(F.col, names)).alias("csv_record")
-    )
-    header = spark.range(1).select(F.col("id").alias("record_no"), F.lit(",".join(names)).alias("line"))
-    write_ordered_text(
-        header.union(records.select("record_no", "csv_record")),
-        output_path(spark, output_dir, "ordered_extract.csv"),
-        order="record_no",
-        single_file=single_file,
-    )
+    layout = FileLayout.SINGLE if single_file else FileLayout.ORDERED
+    in_order = layout.arrange(fused, LINE_NO).select(LINE_NO, csv_record(map(F.col, names)).alias("csv_record"))
+    records = with_row_numbers(in_order, "record_no").select(LINE_NO, "record_no", "csv_record")
+
+    header = F.lit(",".join(names))
+    if sources[TRANSACTIONS].isEmpty():
+        lines = spark.range(0, 1, numPartitions=1).select(header)
+    else:
+        lines = records.select(F.concat_ws("\n", F.when(F.col("record_no") == 1, header), "csv_record"))
+    write_lines(lines.toDF("line"), output_path(spark, output_dir, "ordered_extract.csv"))
     return records

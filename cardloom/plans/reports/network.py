@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.measures import is_fraud
-from cardloom.operators.joins import hot_keys, keyed_join, salted_join
-from cardloom.operators.sizing import measured
+from cardloom.operators.joins import hot_keys, keyed_join, shuffle_join
+from cardloom.operators.sizing import fits_broadcast, measured
 from cardloom.plans.enrichment import current_rows
 from cardloom.sources.catalog import LABELS, TRANSACTIONS
 from cardloom.sources.folder import SourceFolder
@@ -19,6 +19,8 @@ EXPOSURE = timedelta(days=30)
 MIN_VICTIMS = 2
 OWN_RISK_WEIGHT = 0.15
 RISK_PASSES = 10
+# The passes of one plan share the shuffled links. Between plans the risks are saved, which cuts the lineage.
+PASSES_PER_PLAN = 2
 
 
 def compromised_merchants(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,7 +55,6 @@ def fraud_risk_spread(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A card with a fraudulent payment has a base risk of 1. Ten times over, each merchant takes the
     mean risk of its cards, and each card a blend of its base and the mean risk of its merchants.
-    All passes form one plan, in which the links are shuffled once per side and then reused.
     """
     sources = SourceFolder(spark, source_dir)
     payments = sources[TRANSACTIONS].where("card_id IS NOT NULL AND merchant_id IS NOT NULL")
@@ -61,16 +62,23 @@ def fraud_risk_spread(spark: SparkSession, source_dir: str) -> DataFrame:
     links = flagged.groupBy("card_id", "merchant_id").agg(F.coalesce(F.max("fraud"), F.lit(0.0)).alias("fraud"))
     links = stage(links, "links")
     hot = {key: hot_keys(links, key) for key in ("card_id", "merchant_id")}
+    # There are never more cards or merchants than links.
+    is_small = fits_broadcast(links)
 
     def passed_on(nodes: DataFrame, sender: str) -> DataFrame:
-        return salted_join(links, nodes.select(sender, "risk"), sender, "left", hot[sender])
+        risks = nodes.select(sender, "risk")
+        if is_small:
+            return links.join(F.broadcast(risks), sender, "left")
+        return shuffle_join(links, risks, sender, "left", hot[sender])
 
-    link_count, base = F.count("*").alias("link_count"), F.max("fraud")
-    blend = OWN_RISK_WEIGHT * base + (1 - OWN_RISK_WEIGHT) * F.avg("risk")
-    cards = links.groupBy("card_id").agg(link_count, base.alias("risk"))
-    for _ in range(RISK_PASSES):
-        merchants = passed_on(cards, "card_id").groupBy("merchant_id").agg(link_count, F.avg("risk").alias("risk"))
-        cards = passed_on(merchants, "merchant_id").groupBy("card_id").agg(link_count, blend.alias("risk"))
+    link_count, base, mean = F.count("*").alias("link_count"), F.max("fraud"), F.avg("risk").alias("risk")
+    blend = (OWN_RISK_WEIGHT * base + (1 - OWN_RISK_WEIGHT) * F.avg("risk")).alias("risk")
+    cards = links.groupBy("card_id").agg(base.alias("risk"))
+    for done in range(RISK_PASSES):
+        if done and done % PASSES_PER_PLAN == 0:
+            cards = stage(cards, "risks")
+        merchants = passed_on(cards, "card_id").groupBy("merchant_id").agg(link_count, mean)
+        cards = passed_on(merchants, "merchant_id").groupBy("card_id").agg(link_count, blend)
     nodes = cards.select(F.lit("card"), "*").union(merchants.select(F.lit("merchant"), "*"))
     return nodes.toDF("node_kind", "node_id", "link_count", "risk")
 

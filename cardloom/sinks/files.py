@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from enum import Enum
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardloom.operators.sizing import shuffle_partitions
 from cardloom.sources.csv_files import DIALECT
 
 # A CSV file with line breaks in its cells is read by a single task, so files are kept moderate.
 CSV_ROWS_PER_FILE = 1_000_000
+# Part files are numbered with five digits; beyond those, name order is not number order.
+MAX_ORDERED_PARTS = 100_000
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 
@@ -23,37 +27,50 @@ class Divided(NamedTuple):
     quarantined: DataFrame
 
 
-def write_csv(rows: DataFrame, path: str, *, replace: bool = True, single_file: bool = False) -> None:
+class FileLayout(Enum):
+    """How rows are divided into files.
+
+    ``PARALLEL`` leaves them where they are, at no cost. Under ``ORDERED`` the files, taken in name
+    order, follow a given order. ``SINGLE`` is one ordered file from one task, for small extracts only.
+    """
+
+    PARALLEL = "parallel"
+    ORDERED = "ordered"
+    SINGLE = "single"
+
+    def arrange(self, rows: DataFrame, *order: str) -> DataFrame:
+        """``rows`` partitioned and sorted for writing in this layout."""
+        if self is FileLayout.PARALLEL:
+            return rows
+        parts = 1 if self is FileLayout.SINGLE else min(shuffle_partitions(rows), MAX_ORDERED_PARTS)
+        return rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+
+
+def write_csv(rows: DataFrame, path: str, *, replace: bool = True, layout: FileLayout = FileLayout.PARALLEL) -> None:
     """Write UTF-8 CSV files with a header and RFC 4180 quoting, altering no value.
 
     Null and empty text are both written as an empty cell.
 
     Args:
         replace: If false, fail and leave the folder alone when it exists.
-        single_file: Write one file, through one task. This is for small extracts only.
+        layout: The layout for which ``rows`` were arranged.
     """
-    (rows.repartition(1) if single_file else rows).write.options(
+    rows.write.options(
         **DIALECT,
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=0 if single_file else CSV_ROWS_PER_FILE,
+        maxRecordsPerFile=CSV_ROWS_PER_FILE if layout is FileLayout.PARALLEL else 0,
     ).csv(path, mode="overwrite" if replace else "errorifexists", lineSep="\n")
 
 
-def write_ordered_text(
-    lines: DataFrame, path: str, *, order: str, folder_by: Sequence[str] = (), single_file: bool = False
-) -> None:
-    """Write the column ``line`` so that a folder's files, taken in name order, follow ``order``.
+def write_lines(lines: DataFrame, path: str, folder_by: Sequence[str] = ()) -> None:
+    """Write the column ``line`` as it is, one file per partition, replacing earlier output.
 
-    Args:
-        folder_by: Columns whose values each get a folder; a large one is still written in parallel.
-        single_file: Write one file per folder, through one task. This is for small extracts only.
+    Each value of the columns ``folder_by`` gets a folder of its own.
     """
-    ranged = lines.repartition(1) if single_file else lines.repartitionByRange(*folder_by, order)
-    ordered = ranged.sortWithinPartitions(*folder_by, order).select(*folder_by, "line")
-    writer = ordered.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
-    writer.partitionBy(*folder_by).text(path)
+    writer = lines.select(*folder_by, "line").write.mode("overwrite")
+    writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).partitionBy(*folder_by).text(path)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

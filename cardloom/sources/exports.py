@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,21 +14,31 @@ from cardloom.functions.csv_text import header_names, plain_fields, position_of,
 from cardloom.functions.shaping import computed_once
 from cardloom.operators.joins import keyed_join
 from cardloom.operators.sizing import spread
-from cardloom.sources.catalog import LABELS, UnusableSource
-from cardloom.sources.text_files import read_lines
-from cardloom.storage import stage
+from cardloom.sources.catalog import LABELS, LINE_NO, UnusableSource
+from cardloom.sources.text_files import read_lines_by_file
+from cardloom.storage import stage, stage_apart
 
 MAX_COLUMNS = 10_000
 
+# The wanted cells by name. Each position counts from 0 and is computed from a file's row.
+Positions = Mapping[str, Column]
+
 
 def named(name: str) -> Column:
     """Position of the first column so named in a file's ``header``; null if there is none."""
     return position_of(header_names(F.col("header")), name)
 
 
+def all_named(*names: str) -> Positions:
+    """The position of each of ``names``, as by :func:`named`."""
+    in_header = header_names(F.col("header"))
+    return {name: position_of(in_header, name) for name in names}
+
+
 def named_key() -> Column:
     """Position of the column that a file's ``header`` names as the key of its ``kind``, if any."""
-    return F.when(F.col("kind") == LABELS.kind, named(LABELS.key)).otherwise(named("id"))
+    key_name = F.when(F.col("kind") == LABELS.kind, LABELS.key).otherwise("id")
+    return position_of(header_names(F.col("header")), key_name)
 
 
 def key_position() -> Column:
@@ -35,6 +46,16 @@ def key_position() -> Column:
     return F.coalesce(named_key(), F.lit(0))
 
 
+def by_kind(cells: Mapping[str, Positions]) -> Positions:
+    """The positions wanted from each kind of file as one set, so that one pass serves all kinds."""
+    choices = defaultdict(list)
+    for kind, positions in cells.items():
+        is_kind = F.col("kind") == kind
+        for name, position in positions.items():
+            choices[name].append(F.when(is_kind, position))
+    return {name: F.coalesce(*positions) for name, positions in choices.items()}
+
+
 @dataclass(frozen=True, eq=False)
 class Exports:
     """CSV files as two tables, so that the lines of one large file are spread over many tasks.
@@ -52,39 +73,37 @@ class Exports:
         """Read the CSV file, or folder of CSV files, that ``paths`` gives for each kind."""
         files, lines = [], []
         for index, (kind, path) in enumerate(paths.items()):
-            # Interleaving keeps the numbers of different kinds apart. A file goes by its header's.
-            text = read_lines(spark, path).withColumn("line_no", F.col("line_no") * len(paths) + index)
-            headers = text.groupBy("file_name").agg(
-                F.min("line_no").alias("file_id"), F.min_by("line", "line_no").alias("header")
-            )
-            headers = stage(headers, "headers")
-            body = keyed_join(text, headers.drop("header"), "file_name").where(F.col("line_no") > F.col("file_id"))
-            files.append(headers.select("file_id", F.lit(kind).alias("kind"), "header"))
-            lines.append(body.select("line_no", "file_id", "line"))
-        return cls(reduce(DataFrame.union, files), reduce(DataFrame.union, lines))
+            # Interleaving keeps the numbers of different kinds apart.
+            numbers = {name: F.col(name) * len(paths) + index for name in (LINE_NO, "file_id")}
+            text = read_lines_by_file(spark, path).withColumns(numbers)
+            is_header = F.col(LINE_NO) == F.col("file_id")
+            files.append(text.where(is_header).select("file_id", F.lit(kind), "line"))
+            lines.append(text.where(~is_header))
+        headers = reduce(DataFrame.union, files).toDF("file_id", "kind", "header")
+        return cls(stage(headers, "headers"), reduce(DataFrame.union, lines))
 
     def of_kind(self, *kinds: str) -> Exports:
         """Only the files of these kinds."""
         return Exports(self.files.where(F.col("kind").isin(*kinds)), self.lines)
 
-    def line_count(self) -> int:
-        """The number of lines in the files, sound or not."""
-        return self._with_files({}).count()
-
-    def column_names(self) -> list[str]:
-        """The different names in the headers other than each file's key, in order of appearance."""
+    def column_names(self) -> dict[str, list[str]]:
+        """By kind, the different names in the headers other than each file's key, in order of appearance."""
         names = self.files.select(
             "file_id",
+            "kind",
             key_position().alias("key_position"),
             F.posexplode(header_names(F.col("header"))).alias("position", "name"),
-        ).where((F.col("position") != F.col("key_position")) & (F.col("name") != ""))
-        first_seen = names.groupBy("name").agg(F.min(F.struct("file_id", "position")).alias("place"))
+        ).where("position != key_position AND name != ''")
+        first_seen = names.groupBy("kind", "name").agg(F.min(F.struct("file_id", "position")).alias("place"))
         found = first_seen.orderBy("place").take(MAX_COLUMNS + 1)
         if len(found) > MAX_COLUMNS:
             raise UnusableSource(f"the headers name more than {MAX_COLUMNS} columns")
-        return [row.name for row in found]
+        columns = defaultdict(list)
+        for row in found:
+            columns[row.kind].append(row.name)
+        return columns
 
-    def parsed(self, positions: Mapping[str, Column] | None = None) -> DataFrame:
+    def parsed(self, positions: Positions | None = None) -> DataFrame:
         """Every line parsed with RFC 4180 quoting.
 
         Gives the line's and the file's columns, the still quoted ``cells``, a struct ``cell`` of the
@@ -105,26 +124,34 @@ class Exports:
             *self.lines.columns, "kind", "header", "cells", F.struct(*values).alias("cell"), fault.alias("fault")
         )
 
-    def table(self, names: Sequence[str], key_as: str | None = None) -> DataFrame:
-        """``line_no``, ``file_id`` and the named cells of the lines that are neither empty nor badly quoted.
-
-        ``key_as`` names a further, leading column for each file's key cell.
-        """
-        positions = {**({key_as: key_position()} if key_as else {}), **{name: named(name) for name in names}}
-        return self.parsed(positions).where(is_readable()).select("line_no", "file_id", "cell.*")
-
-    def split(self, positions: Mapping[str, Column]) -> DataFrame:
-        """The non-empty lines split at every comma, with the fields at the named ``positions``."""
+    def split(self, positions: Positions) -> DataFrame:
+        """The non-empty lines split at every comma, with their ``kind`` and a struct ``cell`` as in :meth:`parsed`."""
         lines = self._with_files(positions).where(F.col("line") != "")
         values = [F.get("fields", F.col("positions")[name]).alias(name) for name in positions]
-        return lines.withColumn("fields", computed_once(plain_fields(F.col("line")))).select(*self.lines.columns, *values)
+        return lines.withColumn("fields", computed_once(plain_fields(F.col("line")))).select(
+            *self.lines.columns, "kind", F.struct(*values).alias("cell")
+        )
 
-    def _with_files(self, positions: Mapping[str, Column], *per_file: Column) -> DataFrame:
+    def _with_files(self, positions: Positions, *per_file: Column) -> DataFrame:
         """The lines beside their file's row, so that a header is examined once and not per line."""
         wanted = F.struct(*(position.alias(name) for name, position in positions.items())).alias("positions")
-        return keyed_join(spread(self.lines, "line_no"), self.files.select("*", wanted, *per_file), "file_id", "inner")
+        return keyed_join(spread(self.lines, LINE_NO), self.files.select("*", wanted, *per_file), "file_id", "inner")
 
 
 def is_readable() -> Column:
     """Whether a line of :meth:`Exports.parsed` has cells, be they too few or too many."""
     return (F.col("line") != "") & F.col("cells").isNotNull()
+
+
+def tables_by_kind(lines: DataFrame, cells: Mapping[str, Positions], *carried: str) -> dict[str, DataFrame]:
+    """One table per kind from ``lines`` that were parsed or split at ``by_kind(cells)``.
+
+    A table has ``line_no``, the ``carried`` columns and its kind's cells. The text is gone through
+    once, and each table then has a real size for the joins that follow.
+    """
+    staged = stage_apart(lines.select("kind", LINE_NO, *carried, "cell"), "kind", list(cells), "exports")
+    cell = F.col("cell")
+    return {
+        kind: rows.select(LINE_NO, *carried, *(cell[name].alias(name) for name in cells[kind]))
+        for kind, rows in staged.items()
+    }

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import quoted
-from cardloom.sources import code_files, label_files
+from cardloom.sources import code_files
 from cardloom.sources.catalog import (
     CARDS,
     CODES,
@@ -24,8 +24,9 @@ from cardloom.sources.catalog import (
 )
 from cardloom.sources.csv_files import read_csv_as_text
 from cardloom.sources.exports import Exports
-from cardloom.sources.json_files import read_json_codes, read_json_labels
-from cardloom.sources.text_files import read_documents, with_line_numbers
+from cardloom.sources.json_files import read_json_codes, read_json_labels, read_label_documents
+from cardloom.sources.label_files import LabelDocuments, parse_documents, record_lines
+from cardloom.sources.text_files import read_documents, read_lines_by_file, with_line_numbers
 from cardloom.storage import child, exists, list_names, stage
 
 log = logging.getLogger(__name__)
@@ -109,11 +110,27 @@ class SourceFolder:
                 log.warning("Treating the %s as empty: %s.", source.kind, problem)
         return Exports.from_paths(self.spark, paths)
 
-    def label_documents(self) -> DataFrame:
-        """The table ``label_files``, or else the folder's JSON label files in that layout."""
+    def label_files(self, form: str) -> DataFrame:
+        """``file_id``, ``file_name`` and ``body`` of the label files of one ``form``: ``.json`` or ``.jsonl``.
+
+        They come from the table ``label_files``, or else from the folder itself.
+        """
+        if self.has_table("label_files"):
+            return self.table("label_files").where(F.col("file_name").endswith(form))
+        return read_documents(self.spark, self._locate(LABELS, form))
+
+    def label_documents(self) -> LabelDocuments:
+        """The ``.json`` label files, parsed."""
+        if self.has_table("label_files"):
+            return LabelDocuments(parse_documents(self.label_files(JSON)))
+        return read_label_documents(self.spark, self._locate(LABELS, JSON))
+
+    def label_lines(self) -> DataFrame:
+        """``file_id``, ``record_no`` and ``line`` for every line of the ``.jsonl`` label files."""
         if self.has_table("label_files"):
-            return self.table("label_files")
-        return read_documents(self.spark, self._locate(LABELS, JSON, JSON_LINES))
+            return record_lines(self.label_files(JSON_LINES))
+        lines = read_lines_by_file(self.spark, self._locate(LABELS, JSON_LINES))
+        return lines.selectExpr("file_id", "line_no - file_id + 1 AS record_no", "line")
 
     def code_documents(self) -> DataFrame:
         """The table ``mcc_files``, or else the folder's JSON code lists in that layout."""
@@ -124,8 +141,7 @@ class SourceFolder:
     def json_labels(self) -> DataFrame:
         """``transaction_id`` and ``target`` from the usable JSON label documents, if there are any."""
         if self.has_table("label_files"):
-            labels = label_files.document_labels(label_files.parse_documents(self.label_documents()))
-            return stage(labels.select(LABELS.key, "target"), "labels")
+            return stage(self.label_documents().labels().select(LABELS.key, "target"), "labels")
         try:
             labels = read_json_labels(self.spark, self._locate(LABELS, JSON, JSON_LINES))
         except (MissingSource, UnusableSource) as problem:
@@ -165,5 +181,7 @@ def _conform(rows: DataFrame, source: Source) -> DataFrame:
     found = dict(rows.dtypes)
     if list(found.items()) == list(source.columns.items()):
         return rows
-    declared = [f"CAST({name if name in found else 'NULL'} AS {kind}) AS {name}" for name, kind in source.columns.items()]
+    declared = [
+        f"CAST({name if name in found else 'NULL'} AS {kind}) AS {name}" for name, kind in source.columns.items()
+    ]
     return rows.selectExpr(*declared, *(quoted(name) for name in found if name not in source.columns))

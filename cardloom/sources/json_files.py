@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.sources import code_files, label_files
+from cardloom.operators.joins import keyed_join
+from cardloom.sources import code_files
 from cardloom.sources.catalog import UnusableSource
-from cardloom.sources.text_files import read_documents, read_lines
-from cardloom.storage import checkpoint, stage
+from cardloom.sources.label_files import LabelDocuments, parse_documents, parse_records
+from cardloom.sources.large_json import CUTS, read_in_pieces
+from cardloom.sources.text_files import list_files, read_documents, read_lines
+from cardloom.storage import stage
 
 log = logging.getLogger(__name__)
 
+LARGE_DOCUMENT_BYTES = 8 * 1024 * 1024
+
 _LABEL_COLUMNS = ("line_no", "transaction_id", "target")
+_POSITION_BITS = 40
 
 
 def read_json_labels(spark: SparkSession, path: str) -> DataFrame:
@@ -24,17 +30,30 @@ def read_json_labels(spark: SparkSession, path: str) -> DataFrame:
     documents but every line is an object. Parts that cannot be used are counted in a warning; if
     nothing can be used, :class:`UnusableSource` is raised.
     """
-    if not path.endswith(".jsonl"):
-        labels = _from_documents(spark, path)
-        if labels is not None:
-            return labels
-    records = stage(label_files.parse_records(read_lines(spark, path)).drop("file_name", "line"), "labels")
-    counts = dict(records.groupBy("outcome").count().collect())
-    if "ok" not in counts or ("malformed" in counts and not path.endswith(".jsonl")):
-        raise UnusableSource(f"{path} is not valid JSON that holds labels")
-    if bad := sum(counts.values()) - counts["ok"]:
-        log.warning("Passed over %d bad records in %s.", bad, path)
-    return records.where(F.col("outcome") == "ok").select(*_LABEL_COLUMNS)
+    if path.endswith(".jsonl"):
+        return _from_lines(spark, path, allow_malformed=True)
+    line_no = F.shiftleft("file_id", _POSITION_BITS) + F.col("position")
+    labels = read_label_documents(spark, path).reported().labels().withColumn("line_no", line_no)
+    labels = stage(labels.select(*_LABEL_COLUMNS), "labels")
+    return _from_lines(spark, path, allow_malformed=False) if labels.isEmpty() else labels
+
+
+def read_label_documents(spark: SparkSession, path: str) -> LabelDocuments:
+    """The label documents in a JSON file or a folder of them.
+
+    A large document is read by many tasks. Only if it is invalid, or has nested values or brackets
+    and commas inside its strings, is it parsed whole like the small ones.
+    """
+    files = list_files(spark, path)
+    # Paths only, and fewer of them than Spark itself holds to plan the scan.
+    uncut = [row.file_path for row in files.where(F.col("file_size") > LARGE_DOCUMENT_BYTES).collect()]
+    cut_entries = []
+    for cut in CUTS:
+        if uncut:
+            entries, uncut = read_in_pieces(spark, path, uncut, cut)
+            cut_entries.append(keyed_join(entries, files.drop("file_size"), "file_path").drop("file_path"))
+    is_whole = (F.col("_metadata.file_size") <= LARGE_DOCUMENT_BYTES) | F.col("_metadata.file_path").isin(uncut)
+    return LabelDocuments(parse_documents(read_documents(spark, path, files, only=is_whole)), cut_entries)
 
 
 def read_json_codes(spark: SparkSession, path: str) -> DataFrame:
@@ -45,13 +64,14 @@ def read_json_codes(spark: SparkSession, path: str) -> DataFrame:
     return code_files.latest_edition(files)
 
 
-def _from_documents(spark: SparkSession, path: str) -> DataFrame | None:
-    documents = checkpoint(label_files.parse_documents(read_documents(spark, path)))
-    line_no = F.shiftleft("file_id", 32) + F.col("position")
-    labels = label_files.document_labels(documents).withColumn("line_no", line_no)
-    labels = stage(labels.select(*_LABEL_COLUMNS), "labels")
-    if labels.isEmpty():
-        return None
-    if unusable := documents.where(F.col("shape").isin(*label_files.UNUSABLE_SHAPES)).count():
-        log.warning("Passed over %d unusable files in %s.", unusable, path)
+def _from_lines(spark: SparkSession, path: str, allow_malformed: bool) -> DataFrame:
+    outcome, seen = F.col("outcome"), Observation()
+    counts = [F.count_if(outcome == name).alias(name) for name in ("ok", "bad_key", "malformed")]
+    records = parse_records(read_lines(spark, path)).observe(seen, *counts)
+    labels = stage(records.where(outcome == "ok").select(*_LABEL_COLUMNS), "labels")
+    good, bad_keys, malformed = seen.get.values()
+    if not good or (malformed and not allow_malformed):
+        raise UnusableSource(f"{path} is not valid JSON that holds labels")
+    if bad_keys or malformed:
+        log.warning("Passed over %d bad records in %s.", bad_keys + malformed, path)
     return labels

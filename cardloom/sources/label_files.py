@@ -5,14 +5,22 @@ The functions take a table of files with the columns ``file_id``, ``file_name``
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions import json_text
-from cardloom.functions.shaping import computed_once
+from cardloom.functions.shaping import apply_once, computed_once
 from cardloom.functions.text import as_integer
 from cardloom.operators.ranking import keep_last
 from cardloom.operators.sizing import spread
+from cardloom.storage import checkpoint
+
+log = logging.getLogger(__name__)
 
 # The names in a label record: the id, its substitute, and the label.
 RECORD_FIELDS = ("transaction_id", "id", "target")
@@ -20,15 +28,50 @@ NESTING_KEY = "target"
 UNUSABLE_SHAPES = ("invalid", "empty", "unusable")
 
 
+@dataclass(frozen=True, eq=False)
+class LabelDocuments:
+    """JSON label documents, ready to give their labels.
+
+    Attributes:
+        whole: The :func:`parse_documents` rows of the documents that were read in one piece.
+        cut: Tables of :func:`document_entries`, for documents that were read by many tasks.
+    """
+
+    whole: DataFrame
+    cut: Sequence[DataFrame] = ()
+
+    def labels(self) -> DataFrame:
+        """``file_id``, ``position``, ``transaction_id`` and ``target`` of the labels with a valid id.
+
+        In an object the last of identical keys wins; in a list every record counts.
+        """
+        entries = reduce(DataFrame.unionByName, self.cut, document_entries(self.whole))
+        # This shuffle also spreads the labels of a very large file over the cluster.
+        labels = keep_last(entries, ["file_id", "key", "record"], "position").select(
+            "file_id",
+            "position",
+            as_integer(json_text.scalar_text(F.col("key"))).alias("transaction_id"),
+            json_text.scalar_text(F.col("value")).alias("target"),
+        )
+        return labels.dropna(subset=["transaction_id"])
+
+    def reported(self) -> LabelDocuments:
+        """Warn of the documents that give no labels, and return the same ones, parsed for good."""
+        whole = checkpoint(self.whole)
+        if unusable := whole.where(F.col("shape").isin(*UNUSABLE_SHAPES)).count():
+            log.warning("Passed over %d unusable label files.", unusable)
+        return LabelDocuments(whole, self.cut)
+
+
 def parse_documents(files: DataFrame) -> DataFrame:
-    """Parse and classify the ``.json`` files.
+    """Parse and classify ``files`` that each hold one document.
 
     Gives ``file_id``, ``file_name``, ``shape`` and, as JSON nodes, either the ``members`` of the
     object that maps ids to targets or the ``elements`` of the list.
     """
     node, outer, elements = F.col("node"), F.col("outer"), F.col("elements")
     parsed = (
-        spread(files.where(F.col("file_name").endswith(".json")), "file_id")
+        spread(files, "file_id")
         .select("file_id", "file_name", computed_once(json_text.parse(F.col("body"))).alias("node"))
         .withColumn("outer", computed_once(json_text.members(node)))
         .withColumn("elements", computed_once(json_text.elements(node)))
@@ -50,36 +93,32 @@ def parse_documents(files: DataFrame) -> DataFrame:
     return parsed.select("file_id", "file_name", shape.alias("shape"), members.alias("members"), "elements")
 
 
-def document_labels(documents: DataFrame) -> DataFrame:
-    """The labels with a valid id in :func:`parse_documents` rows.
+def document_entries(documents: DataFrame) -> DataFrame:
+    """One row per member or element of :func:`parse_documents` rows.
 
-    Gives ``file_id``, the label's ``position`` in its file, ``transaction_id`` and ``target``. In an
-    object the last of identical keys wins; in a list every record counts.
+    Gives ``file_id``, a ``position`` that grows through the file, the id and the target as the nodes
+    ``key`` and ``value``, and ``record``, which is null in an object and tells a list's entries apart.
     """
-    records = F.transform("elements", lambda element: json_text.fields(element, *RECORD_FIELDS))
-    listed = F.transform(
-        records, lambda record: F.struct(_record_id(record).alias("key"), record["target"].alias("value"))
-    )
     entries = documents.select(
         "file_id",
         F.col("elements").isNotNull().alias("in_list"),
-        F.posexplode(F.coalesce("members", listed)).alias("position", "entry"),
-    ).select("file_id", "position", "entry.*", F.when(F.col("in_list"), F.col("position")).alias("record"))
-    # This shuffle also spreads the labels of a very large file over the cluster.
-    labels = keep_last(entries, ["file_id", "key", "record"], "position").select(
-        "file_id",
-        "position",
-        as_integer(json_text.scalar_text(F.col("key"))).alias("transaction_id"),
-        json_text.scalar_text(F.col("value")).alias("target"),
+        F.posexplode(F.coalesce("members", F.transform("elements", record_entry))).alias("position", "entry"),
     )
-    return labels.dropna(subset=["transaction_id"])
+    return entries.select("file_id", "position", "entry.*", F.when(F.col("in_list"), F.col("position")).alias("record"))
+
+
+def record_entry(node: Column) -> Column:
+    """The id and the target of the record ``node``, as the nodes ``key`` and ``value``."""
+
+    def entry(record: Column) -> Column:
+        return F.struct(_record_id(record).alias("key"), record["target"].alias("value"))
+
+    return apply_once(entry, json_text.fields(node, *RECORD_FIELDS))
 
 
 def record_lines(files: DataFrame) -> DataFrame:
-    """``file_id``, ``record_no`` and ``line`` for the ``.jsonl`` files, spread evenly over tasks."""
-    lines = files.where(F.col("file_name").endswith(".jsonl")).select(
-        "file_id", F.posexplode(F.split("body", "\n")).alias("position", "line")
-    )
+    """``file_id``, ``record_no`` and ``line`` for every line of ``files``, spread evenly over tasks."""
+    lines = files.select("file_id", F.posexplode(F.split("body", "\n")).alias("position", "line"))
     numbered = lines.select("file_id", (F.col("position").cast("bigint") + 1).alias("record_no"), "line")
     return numbered.repartition("file_id", "record_no")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import quoted
@@ -31,12 +31,33 @@ def with_line_numbers(scan: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no``, ``file_name`` and ``line`` for every line of a file or a folder of files."""
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
-    return with_line_numbers(lines)
+    """``line_no``, ``file_path`` and ``line`` for every line of a file or a folder of files."""
+    return with_line_numbers(spark.read.text(path).selectExpr("_metadata.file_path", "value AS line"))
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """``file_id``, ``file_name`` and the whole text as ``body``, for a file or a folder of files."""
-    files = spark.read.text(path, wholetext=True).select("_metadata.file_name", F.col("value").alias("body"))
-    return with_line_numbers(files).withColumnRenamed(LINE_NO, "file_id")
+def read_lines_by_file(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_lines`, but a file goes by a ``file_id``: the ``line_no`` of its first line."""
+    lines = read_lines(spark, path)
+    starts = stage(lines.groupBy("file_path").agg(F.min(LINE_NO).alias("file_id")), "files")
+    return keyed_join(lines, starts, "file_path").select(LINE_NO, "file_id", "line")
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path``, ``file_size`` and a ``file_id`` in name order for the non-empty files, without reading them."""
+    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "_metadata.file_size")
+    return stage(files.withColumn("file_id", F.row_number().over(Window.orderBy("file_path")).cast("bigint")), "files")
+
+
+def read_documents(
+    spark: SparkSession, path: str, files: DataFrame | None = None, only: Column | str = "true"
+) -> DataFrame:
+    """``file_id``, ``file_name`` and the whole text as ``body``, for a file or a folder of files.
+
+    Args:
+        files: The result of :func:`list_files`, if it is at hand.
+        only: A condition on ``_metadata``; the other files are not opened.
+    """
+    texts = spark.read.text(path, wholetext=True).where(only)
+    texts = texts.selectExpr("_metadata.file_path", "_metadata.file_name", "value AS body")
+    numbered = keyed_join(texts, list_files(spark, path) if files is None else files, "file_path", left_hot=())
+    return numbered.select("file_id", "file_name", "body")

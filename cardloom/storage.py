@@ -9,8 +9,10 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -76,6 +78,27 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_counting(rows: DataFrame, label: str, condition: Column | str) -> tuple[DataFrame, int]:
+    """Like :func:`stage`, and count on the way the rows for which ``condition`` holds."""
+    seen = Observation()
+    staged = stage(rows.observe(seen, F.count_if(condition).alias("rows")), label)
+    return staged, seen.get["rows"]
+
+
+def stage_apart(rows: DataFrame, by: str, values: Sequence[str], label: str) -> dict[str, DataFrame]:
+    """Compute ``rows`` once into one work table for each of the plain words ``values`` in the column ``by``."""
+    spark = rows.sparkSession
+    path = child(work_folder(spark, label), "rows")
+    rows.write.partitionBy(by).parquet(path)
+    schema = rows.drop(by).schema
+    tables = {}
+    for value in values:
+        folder = child(path, f"{by}={value}")
+        _make_folder(spark, folder)
+        tables[value] = spark.read.schema(schema).parquet(folder)
+    return tables
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping their partitions and order."""
     context = rows.sparkSession.sparkContext
@@ -88,12 +111,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def _own_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a uniquely named folder, and have that folder alone removed when the application ends."""
     path = child(parent, f"cardloom-{label}-{uuid.uuid4().hex}")
+    _make_folder(spark, path)
     file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
 
 
+def _make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
