@@ -33,7 +33,7 @@ from cardloom.plans.models.fraud_score import fraud_score_model, score_with_save
 from cardloom.plans.models.merchant_category import mcc_predict
 from cardloom.plans.models.segments import user_segments
 from cardloom.plans.publishing.extracts import unified_csv_round_trip, unified_ordered_export
-from cardloom.plans.publishing.monthly import unified_monthly_table
+from cardloom.plans.publishing.monthly import publish_months, unified_monthly_table
 from cardloom.plans.publishing.quality_gate import delivery_quality_gate
 from cardloom.plans.reports.fraud import fraud_by_card_and_holder, fraud_by_category, label_coverage
 from cardloom.plans.reports.network import compromised_merchants, fraud_risk_spread
@@ -44,8 +44,8 @@ from cardloom.plans.reports.spending import (
     user_monthly_spend,
 )
 from cardloom.plans.upkeep.deliveries import load_new_deliveries
-from cardloom.plans.upkeep.revisions import unified_late_labels, unified_lookup_refresh
-from cardloom.plans.upkeep.upsert import unified_upsert
+from cardloom.plans.upkeep.revisions import revise_unified_table, unified_late_labels, unified_lookup_refresh
+from cardloom.plans.upkeep.upsert import merge_transactions, unified_upsert
 from cardloom.streaming.cards import stream_card_lookup
 from cardloom.streaming.fusion import stream_fusion, stream_hourly_matches, stream_unified_upkeep
 from cardloom.streaming.labels import stream_label_join
@@ -77,9 +77,12 @@ JOBS = (
     labels_consolidate,
     unified_csv_round_trip,
     unified_ordered_export,
+    publish_months,
     unified_monthly_table,
     delivery_quality_gate,
     load_new_deliveries,
+    merge_transactions,
+    revise_unified_table,
     unified_late_labels,
     unified_lookup_refresh,
     unified_upsert,

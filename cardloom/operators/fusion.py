@@ -14,6 +14,7 @@ from cardloom.operators.joins import hot_keys, narrow_to, shuffle_join
 from cardloom.operators.lookups import KEY_POLICIES, FusionError, Lookup, validate
 from cardloom.operators.ranking import keep_last
 from cardloom.operators.sizing import fits_broadcast
+from cardloom.storage import stage
 
 CLASH_POLICIES = ("error", "suffix", "prefix", "overwrite")
 CLASH_SUFFIX = "_right"
@@ -25,9 +26,10 @@ def fuse(fact: DataFrame, lookups: Sequence[Lookup], on_clash: str = "error", *,
     The output has the fact's columns, then each lookup's, then the ``found`` flags. Its schema
     never depends on the rows.
 
-    Large lookups are joined first, while rows are still narrow, and a large lookup that is reached
-    through another one is joined to that lookup rather than to the fact. Small lookups are
-    broadcast afterwards. The fact is thus shuffled once per key that leads to a large table.
+    Large lookups are joined first and the widest of them last, so that rows are shuffled while they
+    are narrow. One that is reached through another lookup is joined to that lookup rather than to
+    the fact. Small lookups are broadcast afterwards. The fact is thus shuffled once per key that
+    leads to a large table.
 
     Args:
         on_clash: For a lookup column whose name is taken. ``error`` rejects it, ``suffix`` appends
@@ -53,22 +55,26 @@ def _join_all(fact: DataFrame, lookups: Sequence[Lookup], even_keys: bool) -> Da
         probing[lookup.name] = _with_probe(bare[lookup.via], lookup)
         bare[lookup.name] = _join_side(lookup, onward_keys, probing[lookup.name])
 
-    joined = dict(bare)
-    small = []
-    for lookup in reversed(lookups):
-        side, key = joined[lookup.name], _key(lookup.name)
-        if fits_broadcast(side):
-            small.insert(0, lookup)
-            continue
-        # Hot keys are sought in the bare tables, so that the search repeats no join.
-        probe_hot = () if even_keys and lookup.via is None else hot_keys(probing[lookup.name], key)
-        side_hot = hot_keys(bare[lookup.name], key) if lookup.repeats == "all" else ()
-        host = _with_probe(joined[lookup.via], lookup)
-        joined[lookup.via] = shuffle_join(host, side, key, "left", probe_hot, side_hot).drop(key)
-
-    fused = joined[None]
-    for lookup in small:
-        fused = _with_probe(fused, lookup).join(F.broadcast(joined[lookup.name]), _key(lookup.name), "left")
+    small: dict[str, DataFrame] = {}
+
+    def with_large_lookups(host: str | None) -> DataFrame:
+        rows = bare[host]
+        sides = {lookup: with_large_lookups(lookup.name) for lookup in lookups if lookup.via == host}
+        for lookup in sorted(sides, key=lambda lookup: len(sides[lookup].columns)):
+            side, key = sides[lookup], _key(lookup.name)
+            if fits_broadcast(side):
+                small[lookup.name] = side
+                continue
+            # Hot keys are sought in the bare tables, so that the search repeats no join.
+            probe_hot = () if even_keys and host is None else hot_keys(probing[lookup.name], key)
+            side_hot = hot_keys(bare[lookup.name], key) if lookup.repeats == "all" else ()
+            rows = shuffle_join(_with_probe(rows, lookup), side, key, "left", probe_hot, side_hot).drop(key)
+        return rows
+
+    fused = with_large_lookups(None)
+    for lookup in lookups:
+        if lookup.name in small:
+            fused = _with_probe(fused, lookup).join(F.broadcast(small[lookup.name]), _key(lookup.name), "left")
     return fused
 
 
@@ -85,16 +91,18 @@ def _join_side(lookup: Lookup, onward_keys: Sequence[str], probing: DataFrame) -
     """The lookup's rows that can match, cut to the needed columns under names of their own."""
     key = _key(lookup.name)
     probe_type = probing.schema[_probe_source(lookup)].dataType
-    rows = lookup.rows.withColumn(key, KEY_POLICIES[lookup.keys](F.col(quoted(lookup.key)), probe_type))
-    rows = narrow_to(rows.where(f"{quoted(key)} IS NOT NULL"), probing, key)
-    if lookup.repeats == "last":
-        rows = keep_last(rows, key, lookup.order)
+    keyed = lookup.rows.withColumn(key, KEY_POLICIES[lookup.keys](F.col(quoted(lookup.key)), probe_type))
+    keyed = keyed.where(f"{quoted(key)} IS NOT NULL")
+    wanted = narrow_to(keyed, probing, key)
+    rows = keep_last(wanted, key, lookup.order) if lookup.repeats == "last" else wanted
     carried = dict.fromkeys([*lookup.outputs, *onward_keys])
-    return rows.selectExpr(
+    side = rows.selectExpr(
         quoted(key),
         f"true AS {quoted(_matched(lookup.name))}",
         *(f"{quoted(name)} AS {quoted(_carried(lookup.name, name))}" for name in carried),
     )
+    # Once its real size is known, what a small load needs of a large lookup can be broadcast.
+    return side if wanted is keyed else stage(side, "lookup")
 
 
 class _Output(NamedTuple):

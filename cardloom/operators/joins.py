@@ -18,7 +18,7 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 3
 MAX_HOT_KEYS = 1000
 MIN_SALTS = 32
-MIN_NARROWING_GAIN = 20
+MIN_NARROWING_GAIN = 10
 ROW_ID = "line_no"
 
 # Key values as text, with None for the null key.
@@ -94,17 +94,22 @@ def shuffle_join(
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop the rows whose ``key`` is not in ``wanted``, if that needs no shuffle.
+    """Drop rows whose ``key`` is not in ``wanted``, as far as that needs no shuffle.
 
-    This shrinks a large table before it is joined to a small load. Where it would not pay, all rows
-    are returned, so the join that follows must not rely on it.
+    This shrinks a large table before it is joined to a much smaller load. The range of the load's
+    integer keys reaches the scan, which then skips whole files of older ids. Where it would not pay,
+    ``rows`` itself is returned, so the join that follows must not rely on it.
     """
     if fits_broadcast(rows):
         return rows
     keys = wanted.select(key)
-    if not fits_broadcast(keys) or estimated_bytes(rows) < MIN_NARROWING_GAIN * estimated_bytes(keys):
+    if estimated_bytes(rows.select(key)) < MIN_NARROWING_GAIN * estimated_bytes(keys):
         return rows
-    return rows.join(F.broadcast(keys.distinct()), key, "left_semi")
+    if isinstance(keys.schema[key].dataType, (IntegerType, LongType)):
+        rows = rows.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+    if not fits_broadcast(keys):
+        return rows
+    return rows.join(F.broadcast(keys.distinct().toDF("_wanted")), F.col(key) == F.col("_wanted"), "left_semi")
 
 
 def is_among(key: str, values: HotKeys) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardloom.operators.joins import hot_keys, is_among
 from cardloom.operators.running import max_so_far, sum_so_far, with_running
-from cardloom.storage import checkpoint
+from cardloom.storage import stage
 
 _TICK = "_tick"
 
@@ -41,8 +41,10 @@ def trailing_totals(
     The result has these three columns, the totals (0 where there is nothing to add) and
     ``previous_as``.
     """
-    ticks = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {time})")
-    rows = checkpoint(rows.withColumn(_TICK, ticks))
+    # Subtraction keeps to the wall clock, whereas timestampdiff would apply the session's daylight saving.
+    seconds = (F.col(time) - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(18,6)")
+    ticks = (seconds * 1_000_000).cast("bigint")
+    rows = stage(rows, "timeline").withColumn(_TICK, ticks)
     hot = hot_keys(rows, key)
     columns = [row_id, key, time, *totals, previous_as]
     result = _by_window(rows.where(~is_among(key, hot)), key, time, totals, previous_as).select(*columns)

@@ -39,11 +39,15 @@ def card_history(spark: SparkSession, source_dir: str, output_dir: str | None =
     and null for the current version.
     """
     rows = SourceFolder(spark, source_dir)[CARDS].select(
-        F.col("id").alias("card_id"), F.col("updated_at").alias("valid_from"), "line_no", F.struct(*VERSIONED_COLUMNS).alias("state")
+        F.col("id").alias("card_id"),
+        F.col("updated_at").alias("valid_from"),
+        "line_no",
+        F.struct(*VERSIONED_COLUMNS).alias("state"),
     )
     timeline = ["card_id", "valid_from"]
     moments = keep_last(rows.dropna(subset=timeline), timeline)
-    compared = with_running(moments, ["card_id"], ["valid_from"], {"before": max_before(F.struct("valid_from", "state"))})
+    previous_moment = max_before(F.struct("valid_from", "state"))
+    compared = with_running(moments, ["card_id"], ["valid_from"], {"before": previous_moment})
     starts = compared.where(~F.col("state").eqNullSafe(F.col("before.state"))).select(*timeline, "state")
     versions = with_running(
         starts, ["card_id"], ["valid_from"], {"version_no": sum_so_far(F.lit(1)), "valid_to": min_after("valid_from")}
@@ -66,7 +70,7 @@ def card_replacement_roots(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     sources = SourceFolder(spark, source_dir)
     cards = current_rows(sources, CARDS).select(F.col("id").alias("node"), F.col("replaces_id").alias("parent"))
-    links = keyed_join(cards.where("parent IS NOT NULL"), cards.select(F.col("node").alias("parent")), "parent", "left_semi")
+    links = keyed_join(cards.where("parent IS NOT NULL"), cards.selectExpr("node AS parent"), "parent", "left_semi")
     usage = sources[TRANSACTIONS].groupBy(F.col("card_id").alias("node")).agg(F.count("*").alias("own_rows"))
     is_original = F.col("traced").isNull()
     traced = (

@@ -27,8 +27,8 @@ def linked_users(spark: SparkSession, source_dir: str) -> DataFrame:
     users = current_rows(sources, USERS).withColumnRenamed("id", "user_id")
     details = [F.concat(F.lit(f"{name}:"), empty_as_null(F.lower(F.trim(name)))) for name in LINKING_COLUMNS]
     contacts = stage(users.select("user_id", F.explode(F.array(*details)).alias("contact")).dropna(), "contacts")
-    shared = contacts.groupBy("contact").agg(F.min("user_id").alias("left"), F.count("*").alias("users")).where("users > 1")
-    links = keyed_join(contacts, shared, "contact", "inner").select("left", F.col("user_id").alias("right"))
+    shared = contacts.groupBy("contact").agg(F.min("user_id").alias("left"), F.count("*").alias("users"))
+    links = keyed_join(contacts, shared.where("users > 1"), "contact", "inner").selectExpr("left", "user_id AS right")
 
     cards_held = current_rows(sources, CARDS).groupBy("user_id").agg(F.count("*").alias("cards"))
     members = (
@@ -37,5 +37,7 @@ def linked_users(spark: SparkSession, source_dir: str) -> DataFrame:
         .select("user_id", F.coalesce("component", "user_id").alias("group_id"), "cards")
     )
     members = stage(members, "members")
-    groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), count_total("cards").alias("group_cards"))
+    groups = members.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), count_total("cards").alias("group_cards")
+    )
     return keyed_join(members, groups, "group_id").select("user_id", "group_id", "group_size", "group_cards")

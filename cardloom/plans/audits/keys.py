@@ -34,8 +34,8 @@ def unmatched_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         return enrich(per_key, sources, lookup_columns, even_keys=True)
 
     def gaps(rows: DataFrame, lookup: Column, key: Column) -> DataFrame:
-        named = rows.select(lookup.alias("lookup"), key.cast("string").alias("missing_key"), "rows", "amount", "first", "last")
-        return named.where("missing_key IS NOT NULL")
+        named = rows.withColumns({"lookup": lookup, "missing_key": key.cast("string")})
+        return named.where("missing_key IS NOT NULL").select("lookup", "missing_key", "rows", "amount", "first", "last")
 
     has_card = F.col("card_found")
     holder_gaps = gaps(
@@ -80,7 +80,8 @@ def join_key_skew(spark: SparkSession, source_dir: str, top: int = 20) -> DataFr
     """Show the ``top`` heaviest values of each lookup key, and its null rows, before a large run."""
     sources = SourceFolder(spark, source_dir)
     transactions = sources[TRANSACTIONS]
-    counts = {name: transactions.groupBy(name).agg(F.count("*").alias("row_count")) for name in ("id", "card_id", "mcc")}
+    row_count = F.count("*").alias("row_count")
+    counts = {name: transactions.groupBy(name).agg(row_count) for name in ("id", "card_id", "mcc")}
     with_holders = enrich(counts["card_id"], sources, ["user_id"], even_keys=True)
     counts["user_id"] = with_holders.groupBy("user_id").agg(F.sum("row_count").alias("row_count"))
     values = reduce(
@@ -92,7 +93,8 @@ def join_key_skew(spark: SparkSession, source_dir: str, top: int = 20) -> DataFr
     )
     # The null key is ranked first, so that its count comes along in the same pass.
     is_null = F.col("key_value").isNull()
-    leaders = top_per_group(values, "key_name", [is_null.desc(), F.desc("row_count"), F.asc("key_value")], top + 1, "place")
+    order = [is_null.desc(), F.desc("row_count"), F.asc("key_value")]
+    leaders = top_per_group(values, "key_name", order, top + 1, "place")
     null_rows = F.max(F.when(is_null, F.col("row_count")).otherwise(0)).over(Window.partitionBy("key_name"))
     ranked = leaders.withColumn("null_rows", null_rows).select(
         "key_name",
@@ -112,7 +114,10 @@ def _unused(source: Source, rows: DataFrame, reached: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lookup_rows"), F.max(LINE_NO).alias("last_line_no"))
     )
     return listed.join(reached.toDF(source.key).distinct(), source.key, "left_anti").select(
-        F.lit(source.kind).alias("lookup"), F.col(source.key).cast("string").alias("unused_key"), "lookup_rows", "last_line_no"
+        F.lit(source.kind).alias("lookup"),
+        F.col(source.key).cast("string").alias("unused_key"),
+        "lookup_rows",
+        "last_line_no",
     )
 
 
@@ -131,5 +136,7 @@ def _repeated(source: Source, rows: DataFrame) -> DataFrame:
         F.max("last").alias("last_line_no"),
     )
     return keys.where("row_count > 1").select(
-        F.lit(source.table).alias("source_table"), F.col(source.key).cast("string").alias("key_value"), *keys.columns[1:]
+        F.lit(source.table).alias("source_table"),
+        F.col(source.key).cast("string").alias("key_value"),
+        *keys.columns[1:],
     )

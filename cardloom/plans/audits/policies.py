@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.measures import count_total, money_total
-from cardloom.functions.shaping import aggregate_each
+from cardloom.functions.shaping import Variant, aggregate_each
 from cardloom.functions.text import as_cell, without_empty_text
 from cardloom.operators.fusion import fuse
 from cardloom.operators.joins import keyed_join
@@ -42,11 +42,14 @@ def fan_out_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     sources = SourceFolder(spark, source_dir)
     matches = {
-        source: sources[source].groupBy(source.key).agg(F.count("*").alias(source.kind)) for source in (LABELS, USERS, CODES)
+        source: sources[source].groupBy(source.key).agg(F.count("*").alias(source.kind))
+        for source in (LABELS, USERS, CODES)
     }
     # A card's rows can name different users, so the second hop is summed over the card's rows.
     card_rows = keyed_join(sources[CARDS], matches.pop(USERS).withColumnRenamed("id", "user_id"), "user_id")
-    per_card = card_rows.groupBy("id").agg(F.count("*").alias("cards"), F.sum(F.coalesce("users", F.lit(1))).alias("users"))
+    per_card = card_rows.groupBy("id").agg(
+        F.count("*").alias("cards"), F.sum(F.coalesce("users", F.lit(1))).alias("users")
+    )
     matches[CARDS] = measured(per_card, "card-matches")
     lookups = [bank_lookup(source, rows, repeats="unique") for source, rows in matches.items()]
     weighted = fuse(sources[TRANSACTIONS].select("line_no", "id", "card_id", "mcc", "amount"), lookups)
@@ -77,7 +80,8 @@ def fan_out_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def key_policy_compare(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show for each merchant code in use what it finds as text, as filled text and as an integer."""
     sources = SourceFolder(spark, source_dir)
-    codes_in_use = sources[TRANSACTIONS].groupBy(as_cell(F.col("mcc")).alias("mcc")).agg(F.count("*").alias("row_count"))
+    code = as_cell(F.col("mcc")).alias("mcc")
+    codes_in_use = sources[TRANSACTIONS].groupBy(code).agg(F.count("*").alias("row_count"))
     lookups = [
         Lookup(name, sources[CODES], "mcc", "mcc", columns={"mcc_description": name}, keys=policy)
         for name, policy in KEY_POLICY_COLUMNS.items()
@@ -99,14 +103,8 @@ def overwrite_loss_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         for source, own_column in ((CARDS, "status"), (USERS, "city"))
     ]
-    fused = without_empty_text(fuse(sources[TRANSACTIONS].select("line_no", "id", "card_id", "status", "city"), lookups))
-    return aggregate_each(
-        fused,
-        (
-            {"lookup": lookup, "column_name": name, **_effects(F.col(f"{lookup}_found"), F.col(old), F.col(f"{lookup}_{name}"))}
-            for lookup, name, old in OVERWRITES
-        ),
-    )
+    fused = fuse(sources[TRANSACTIONS].select("line_no", "id", "card_id", "status", "city"), lookups)
+    return aggregate_each(without_empty_text(fused), (_effects(*overwrite) for overwrite in OVERWRITES))
 
 
 def fusion_variant_diff(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -117,8 +115,9 @@ def fusion_variant_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = SourceFolder(spark, source_dir)
     transactions = sources[TRANSACTIONS].select("line_no", "id", "card_id", "mcc")
     compared = [name for names in COMPARED_COLUMNS.values() for name in names]
+    key_policies = {CODES: "integer"}
     every_match = [
-        bank_lookup(source, sources[source], columns=names, repeats="all", keys="integer" if source is CODES else "typed")
+        bank_lookup(source, sources[source], columns=names, repeats="all", keys=key_policies.get(source, "typed"))
         for source, names in COMPARED_COLUMNS.items()
     ]
     return reconcile(
@@ -127,8 +126,11 @@ def fusion_variant_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _effects(matched: Column, old: Column, new: Column) -> dict[str, Column]:
+def _effects(lookup: str, name: str, earlier_name: str) -> Variant:
+    matched, old, new = F.col(f"{lookup}_found"), F.col(earlier_name), F.col(f"{lookup}_{name}")
     return {
+        "lookup": lookup,
+        "column_name": name,
         "matched_rows": F.count_if(matched),
         "unchanged_rows": F.count_if(matched & old.eqNullSafe(new)),
         "filled_rows": F.count_if(matched & old.isNull() & new.isNotNull()),

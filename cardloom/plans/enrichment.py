@@ -28,6 +28,18 @@ RENAMED = {
 }
 
 
+def _fused_names(source: Source, columns: Iterable[str]) -> dict[str, str]:
+    renamed = RENAMED.get(source, {})
+    return {name: renamed.get(name, name) for name in columns if name not in (source.key, LINE_NO)}
+
+
+# The lookup that gives each fused column, in the order of the unified dataset.
+ORIGINS = {
+    **{name: source for source in LOOKUP_SOURCES for name in _fused_names(source, source.columns).values()},
+    **{flag: source for source, flag in FOUND_FLAGS.items()},
+}
+
+
 class Sources(Protocol):
     """The rows of each source: a :class:`~cardloom.sources.folder.SourceFolder`, or a plain dict."""
 
@@ -64,22 +76,12 @@ def enrich(rows: DataFrame, sources: Sources, columns: Sequence[str], *, even_ke
 
 def lookups_for(columns: Iterable[str]) -> list[Source]:
     """The lookups that it takes to reach these fused columns."""
-    origins = {
-        name: source
-        for source in LOOKUP_SOURCES
-        for name in (*_fused_names(source, source.columns).values(), FOUND_FLAGS[source])
-    }
-    if unknown := sorted(set(columns) - set(origins)):
+    if unknown := sorted(set(columns) - set(ORIGINS)):
         raise FusionError(f"No lookup gives {', '.join(unknown)}.")
-    needed = {origins[name] for name in columns}
+    needed = {ORIGINS[name] for name in columns}
     return [source for source in LOOKUP_SOURCES if source in needed or (source is CARDS and USERS in needed)]
 
 
 def current_rows(sources: Sources, source: Source, **totals) -> DataFrame:
     """The last row of each non-null key of ``source``, with aggregates over the key as ``totals``."""
     return keep_last(sources[source].where(f"{source.key} IS NOT NULL"), source.key, totals=totals)
-
-
-def _fused_names(source: Source, columns: Iterable[str]) -> dict[str, str]:
-    renamed = RENAMED.get(source, {})
-    return {name: renamed.get(name, name) for name in columns if name not in (source.key, LINE_NO)}

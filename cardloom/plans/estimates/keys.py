@@ -61,7 +61,7 @@ def approx_hot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         for name in HOT_KEY_COLUMNS
     )
     candidates = merged.select(leaders, "total_rows").select("key_name", F.inline("leaders"), "total_rows")
-    return candidates.where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= HOT_SHARE * F.col("total_rows")))
+    return candidates.where("key_value IS NOT NULL").where(F.col("estimated_rows") >= HOT_SHARE * F.col("total_rows"))
 
 
 def approx_label_screen(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,7 +83,9 @@ def _key_sketches(rows: DataFrame, roles: list[tuple[str, str, str]]) -> DataFra
         *(F.theta_sketch_agg(hashed[name], THETA_LOG_ENTRIES).alias(name) for name in names)
     )
     merged = partial.agg(*(F.theta_union_agg(name, THETA_LOG_ENTRIES).alias(name) for name in names))
-    return merged.select(one_row_each({"lookup": lookup, "side": side, "sketch": F.col(name)} for lookup, side, name in roles))
+    return merged.select(
+        one_row_each({"lookup": lookup, "side": side, "sketch": F.col(name)} for lookup, side, name in roles)
+    )
 
 
 def _merge_group() -> Column:

@@ -57,8 +57,9 @@ def fusion_by_spec(spark: SparkSession, source_dir: str, spec: Mapping[str, Any]
     for entry in spec["lookups"]:
         rows = table(entry["table"])
         stated = {field: value for field, value in entry.items() if field != "table"}
+        defaults = {"name": entry["table"], "key": rows.columns[0], "repeats": "unique"}
         try:
-            lookups.append(Lookup(rows=rows, **{"name": entry["table"], "key": rows.columns[0], "repeats": "unique", **stated}))
+            lookups.append(Lookup(rows=rows, **(defaults | stated)))
         except TypeError as error:
             raise FusionError(f"The lookup in {entry['table']} is not valid: {error}") from error
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,35 +30,42 @@ def transaction_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFram
     holder are judged by those alone.
     """
     sources = SourceFolder(spark, source_dir)
-    payments = enrich(sources[TRANSACTIONS], sources, ["user_id"]).select(
-        "line_no", "id", "user_id", log_amount().alias("size"), daypart().alias("daypart"), channel_class().alias("channel")
-    )
+    traits = {"size": log_amount(), "daypart": daypart(), "channel": channel_class()}
+    payments = enrich(sources[TRANSACTIONS].withColumns(traits), sources, ["user_id"])
+    payments = stage(payments.select("line_no", "id", "user_id", *traits), "payments")
+
     tallies = {"sizes": F.count("size"), "size_sum": F.sum("size"), "size_squares": F.sum(F.col("size") ** 2)}
     for habit, classes in HABITS.items():
         tallies.update({f"{habit}_{number}": F.count_if(F.col(habit) == number) for number in range(classes)})
     holders = stage(payments.groupBy("user_id").agg(*(tally.alias(name) for name, tally in tallies.items())), "habits")
     everyone = holders.agg(*(F.sum(name).alias(name) for name in tallies)).fillna(0).first()
 
-    surprises = [_size_surprise(everyone), *(_habit_surprise(habit, everyone) for habit in HABITS)]
+    profiles = holders.select("user_id", _profile(F.col, everyone).alias("usual"))
+    stranger = _profile(lambda name: F.lit(0), everyone)
+    judged = keyed_join(payments, profiles, "user_id").withColumn("usual", F.coalesce("usual", stranger))
+    surprises = [_size_surprise(), *(F.get(f"usual.{habit}", habit) for habit in HABITS)]
     score = sum(F.coalesce(surprise, F.lit(0.0)) for surprise in surprises)
-    judged = keyed_join(payments, holders, "user_id").fillna(0, list(tallies))
     return judged.select("line_no", "id", "user_id", score.alias("score"))
 
 
-def _size_surprise(everyone: Row) -> Column:
-    """Under a Student's t distribution, whose heavy tails keep one huge amount from dwarfing the rest."""
+def _profile(own: Callable[[str], Column], everyone: Row) -> Column:
+    """From a holder's ``own`` tallies: the sizes' mean and variance, and each habit class's surprise."""
 
-    def blended_mean(total: str) -> Column:
-        overall = everyone[total] / max(everyone["sizes"], 1)
-        return (F.col(total) + PRIOR_PAYMENTS * overall) / (F.col("sizes") + PRIOR_PAYMENTS)
+    def blended(names: list[str], out_of: list[str]) -> list[Column]:
+        prior_weight = PRIOR_PAYMENTS / max(sum(everyone[count] for count in out_of), 1)
+        payments = sum(map(own, out_of), PRIOR_PAYMENTS)
+        return [(own(name) + prior_weight * everyone[name]) / payments for name in names]
 
-    mean = blended_mean("size_sum")
-    variance = F.greatest(blended_mean("size_squares") - mean**2, F.lit(MIN_VARIANCE))
-    return (DEGREES_OF_FREEDOM + 1) / 2 * F.log1p((F.col("size") - mean) ** 2 / variance / DEGREES_OF_FREEDOM)
+    mean, mean_square = blended(["size_sum", "size_squares"], ["sizes"])
+    variance = F.greatest(mean_square - mean**2, F.lit(MIN_VARIANCE))
+    surprises = []
+    for habit, classes in HABITS.items():
+        names = [f"{habit}_{number}" for number in range(classes)]
+        surprises.append(F.array(*(-F.log(share) for share in blended(names, names))).alias(habit))
+    return F.struct(mean.alias("mean"), variance.alias("variance"), *surprises)
 
 
-def _habit_surprise(habit: str, everyone: Row) -> Column:
-    names = [f"{habit}_{number}" for number in range(HABITS[habit])]
-    total = max(sum(everyone[name] for name in names), 1)
-    weights = F.array(*(F.col(name) + PRIOR_PAYMENTS * everyone[name] / total for name in names))
-    return -F.log(F.get(weights, habit) / (sum(map(F.col, names)) + PRIOR_PAYMENTS))
+def _size_surprise() -> Column:
+    """Under a Student's t distribution, whose heavy tails keep one huge amount from dwarfing the rest."""
+    deviation = (F.col("size") - F.col("usual.mean")) ** 2 / F.col("usual.variance")
+    return (DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(deviation / DEGREES_OF_FREEDOM)

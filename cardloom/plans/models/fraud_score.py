@@ -25,7 +25,8 @@ from cardloom.storage import child, output_path, stage
 
 log = logging.getLogger(__name__)
 
-TRANSACTION_COLUMNS = ("line_no", "id", "card_id", "occurred_at", "amount", "channel", "merchant_id", "city", "mcc", "status")
+PAYMENT_COLUMNS = ("occurred_at", "amount", "channel", "merchant_id", "city", "status")
+TRANSACTION_COLUMNS = ("line_no", "id", "card_id", "mcc", *PAYMENT_COLUMNS)
 LOOKUP_COLUMNS = ("user_id", "card_type", "user_city", "mcc_description")
 # The past of each of these is summed up as a profile.
 PROFILE_KEYS = ("merchant_id", "mcc_description", "user_id")

@@ -37,10 +37,10 @@ def mcc_predict(spark: SparkSession, source_dir: str, cutoff: date = date(2025,
     )
     is_training = F.col("code_known") & is_before("occurred_at", cutoff)
     votes = stage(rows.where(is_training).groupBy(*CLUES, "mcc").count(), "votes")
-    lookups = [
-        Lookup(clue, measured(_winners(votes, clue), "winners"), clue, clue, columns={"guess": f"by_{clue}"}, repeats="unique")
-        for clue in CLUES
-    ]
+    lookups = []
+    for clue in CLUES:
+        winners = measured(_winners(votes, clue), "winners")
+        lookups.append(Lookup(clue, winners, clue, clue, columns={"guess": f"by_{clue}"}, repeats="unique"))
     guess = F.coalesce(*(f"by_{clue}" for clue in CLUES), _winners(votes).scalar())
     guessed = fuse(rows.where(~is_training), lookups).withColumn("guess", guess)
     return guessed.select("line_no", "merchant_id", "mcc", "code_known", "guess.*")

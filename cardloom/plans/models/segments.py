@@ -79,8 +79,6 @@ def _standardised(holders: DataFrame) -> Column:
 
 def _best_clustering(vectors: DataFrame, segments: int) -> KMeansModel:
     """The start that fills most segments and, among those, lies closest to its points."""
-    models = (
-        KMeans(k=segments, seed=start, initSteps=segments, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment").fit(vectors)
-        for start in range(STARTS)
-    )
+    k_means = KMeans(k=segments, initSteps=segments, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment")
+    models = (k_means.setSeed(start).fit(vectors) for start in range(STARTS))
     return min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))

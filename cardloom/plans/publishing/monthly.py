@@ -8,16 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.measures import UNKNOWN_MONTH, money_total, payment_month
+from cardloom.operators.sizing import spread
 from cardloom.plans.enrichment import Sources, unify
 from cardloom.sinks.files import replace_partitions, write_table
-from cardloom.sources.catalog import LABELS, SOURCES, TRANSACTIONS
+from cardloom.sources.catalog import LABELS, LINE_NO, SOURCES, TRANSACTIONS
 from cardloom.sources.folder import SourceFolder
 from cardloom.storage import output_path
 
+DATASET = "unified_by_month"
+
 
 def store_months(sources: Sources, path: str) -> DataFrame:
     """Replace the table at ``path`` with all months of the unified dataset, and return it."""
-    return write_table(unify(sources[TRANSACTIONS], sources).select("*", payment_month()), path, ["tx_month"])
+    fused = unify(spread(sources[TRANSACTIONS], LINE_NO), sources)
+    return write_table(fused.select("*", payment_month()), path, ["tx_month"])
 
 
 def rebuild_month(sources: Sources, path: str, month: str) -> DataFrame:
@@ -29,12 +33,21 @@ def rebuild_month(sources: Sources, path: str, month: str) -> DataFrame:
     return replace_partitions(fused.select("*", payment_month()), path, ["tx_month"])
 
 
+def publish_months(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, month: str | None = None
+) -> DataFrame:
+    """Store the unified dataset by month, or rebuild just one ``month`` of it, and return the table."""
+    sources = SourceFolder(spark, source_dir)
+    path = output_path(spark, output_dir, DATASET)
+    return rebuild_month(sources, path, month) if month else store_months(sources, path)
+
+
 def unified_monthly_table(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, labelled_month: str = "2025-03"
 ) -> DataFrame:
     """Store all months without labels, rebuild one month with them, and sum up the stored table."""
     sources = SourceFolder(spark, source_dir)
-    path = output_path(spark, output_dir, "unified_by_month")
+    path = output_path(spark, output_dir, DATASET)
     store_months({source: sources.empty(LABELS) if source is LABELS else sources[source] for source in SOURCES}, path)
     return (
         rebuild_month(sources, path, labelled_month)

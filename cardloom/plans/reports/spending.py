@@ -68,7 +68,9 @@ def card_limit_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = SourceFolder(spark, source_dir)
     payments = _booked(sources).select("line_no", "card_id", "occurred_at", "amount", payment_month())
     limited = enrich(payments, sources, ["user_id", "credit_limit"]).where("credit_limit IS NOT NULL")
-    balances = with_running(limited, ["card_id", "tx_month"], ["occurred_at", "line_no"], {"balance": sum_so_far("amount")})
+    balances = with_running(
+        limited, ["card_id", "tx_month"], ["occurred_at", "line_no"], {"balance": sum_so_far("amount")}
+    )
     is_over = F.col("balance") > F.col("credit_limit")
     crossing = F.min(F.when(is_over, F.struct("occurred_at", "line_no")))
     return (
@@ -108,8 +110,8 @@ def holder_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
     other.
     """
     sources = SourceFolder(spark, source_dir)
-    payments = sources[TRANSACTIONS].where("occurred_at IS NOT NULL").select("line_no", "card_id", "occurred_at", "amount")
-    held = enrich(payments, sources, ["user_id"]).where("user_id IS NOT NULL").drop("card_id").withColumn("one", F.lit(1))
+    payments = enrich(sources[TRANSACTIONS].where("occurred_at IS NOT NULL"), sources, ["user_id"])
+    held = payments.where("user_id IS NOT NULL").selectExpr("line_no", "user_id", "occurred_at", "amount", "1 AS one")
     activity = trailing_totals(
         held, row_id="line_no", key="user_id", time="occurred_at", totals=RECENT_ACTIVITY, previous_as="previous_at"
     )

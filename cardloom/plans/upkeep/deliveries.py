@@ -46,14 +46,17 @@ class DeliveryTable:
         if run.has(_DELIVERIES):
             completed = run.appended(_DELIVERIES).select("delivered_on")
             transactions = keyed_join(transactions, completed, "delivered_on", "left_anti")
-            if transactions.isEmpty():
+            first, last = transactions.agg(F.min("delivered_on"), F.max("delivered_on")).first()
+            if first is None:
                 return None
+            # Unlike the join, a range reaches the scan and spares it the files of earlier deliveries.
+            transactions = transactions.where(F.col("delivered_on").between(first, last))
         run.write(_ROWS, enrich(transactions.select(*TRANSACTION_COLUMNS, "mcc"), lookups, LOOKUP_COLUMNS).drop("mcc"))
         return run
 
     def complete(self, run: Load) -> None:
         """The second half of a run: record its deliveries, which makes its rows count."""
-        written = run.appended(_ROWS).where(F.col(LOAD) == run.number)
+        written = run.read(_ROWS, [run.number])
         run.write(_DELIVERIES, written.groupBy("delivered_on").agg(F.count("*").alias("row_count")))
         run.commit()
 

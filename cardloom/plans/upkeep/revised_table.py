@@ -13,7 +13,7 @@ from cardloom.operators.lookups import Lookup
 from cardloom.plans.enrichment import PROBE_COLUMNS, current_rows, enrich, lookups_for
 from cardloom.sinks.store import LOAD, Load, Store
 from cardloom.sources.catalog import LINE_NO, TRANSACTIONS, USERS, Source
-from cardloom.storage import checkpoint
+from cardloom.storage import stage
 
 PREVIOUS = "previous"
 
@@ -54,11 +54,9 @@ class RevisedTable:
         must name the transactions and all changing lookups, even if some have no rows yet.
         """
         load = self.store.begin(tag)
-        changed = {source: self._store_winners(load, source, arrivals) for source in self.changing if source in arrivals}
-        pending = []
-        if changed and load.has(_ROWS):
-            stale = load.current(_ROWS, LINE_NO, only=partial(_using_any_key, changed))
-            pending.append(checkpoint(stale.select(*self.own_columns, F.struct(*self.lookup_columns).alias(PREVIOUS))))
+        arrived = [source for source in self.changing if source in arrivals]
+        changed = {source: self._store_winners(load, source, arrivals) for source in arrived}
+        pending = [self._stale_rows(load, changed)] if load.has(_ROWS) else []
         if TRANSACTIONS in arrivals:
             pending.append(arrivals[TRANSACTIONS].select(*self.own_columns, F.lit(None).alias(PREVIOUS)))
 
@@ -79,6 +77,12 @@ class RevisedTable:
         """The table as it stands."""
         return self.store.view().current(_ROWS, LINE_NO).drop(PREVIOUS)
 
+    def _stale_rows(self, load: Load, changed: Mapping[Source, DataFrame]) -> DataFrame:
+        """The stored rows that use a ``changed`` key, with their lookup values in ``previous``."""
+        changed = {source: keys for source, keys in changed.items() if not keys.isEmpty()}
+        stale = load.current(_ROWS, LINE_NO, only=partial(_using_any_key, changed))
+        return stage(stale.select(*self.own_columns, F.struct(*self.lookup_columns).alias(PREVIOUS)), "stale")
+
     @staticmethod
     def _store_winners(load: Load, source: Source, arrivals: Mapping[Source, DataFrame]) -> DataFrame:
         """Store the arrived rows of ``source`` that are now the last of their key, and return their keys."""
@@ -96,4 +100,4 @@ def _using_any_key(changed: Mapping[Source, DataFrame], rows: DataFrame) -> Data
         Lookup(source.kind, keys, source.key, PROBE_COLUMNS[source], repeats="unique", found=f"changed_{source.kind}")
         for source, keys in changed.items()
     ]
-    return fuse(rows, probes).where(" OR ".join(probe.found for probe in probes)).select(*rows.columns)
+    return fuse(rows, probes).where(" OR ".join(probe.found for probe in probes) or "false").select(*rows.columns)

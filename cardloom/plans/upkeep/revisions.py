@@ -1,4 +1,4 @@
-"""What labels, cards and holders that came after a cutoff change in the stored fused rows."""
+"""Carrying late labels and changed cards and holders into stored fused rows."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.measures import is_before
+from cardloom.plans.enrichment import ORIGINS
 from cardloom.plans.upkeep.revised_table import PREVIOUS, RevisedTable
-from cardloom.sources.catalog import CARDS, LABELS, TRANSACTIONS, USERS
+from cardloom.sources.catalog import CARDS, LABELS, SOURCES, TRANSACTIONS, USERS
 from cardloom.sources.folder import SourceFolder
 from cardloom.storage import output_path
 
@@ -20,6 +21,18 @@ CARD_COLUMNS = ("user_id", "credit_limit", "card_status")
 USER_COLUMNS = ("address", "credit_score")
 
 
+def revise_unified_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take whatever rows the folder holds, of any sources, into the stored unified table, and return it.
+
+    Run it on each new folder of changes: the table always equals a fresh fusion of all rows so far.
+    """
+    sources = SourceFolder(spark, source_dir, optional=True)
+    path = output_path(spark, output_dir, "unified_revised")
+    table = RevisedTable(spark, path, list(TRANSACTIONS.columns), list(ORIGINS))
+    table.apply({source: sources[source].select(*source.columns) for source in SOURCES})
+    return table.rows()
+
+
 def unified_late_labels(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, cutoff: date = date(2025, 5, 1)
 ) -> DataFrame:
@@ -29,7 +42,8 @@ def unified_late_labels(
     is now another.
     """
     sources = SourceFolder(spark, source_dir)
-    table = RevisedTable(spark, output_path(spark, output_dir, "labelled_transactions"), TRANSACTION_COLUMNS, LABEL_COLUMNS)
+    path = output_path(spark, output_dir, "labelled_transactions")
+    table = RevisedTable(spark, path, TRANSACTION_COLUMNS, LABEL_COLUMNS)
     is_early = is_before("labelled_at", cutoff)
     table.apply({TRANSACTIONS: sources[TRANSACTIONS], LABELS: sources[LABELS].where(is_early)})
     previous = F.col(PREVIOUS)

@@ -13,8 +13,9 @@ from cardloom.plans.enrichment import Sources, enrich
 from cardloom.sinks.store import LOAD, Store
 from cardloom.sources.catalog import LINE_NO, TRANSACTIONS
 from cardloom.sources.folder import SourceFolder
-from cardloom.storage import checkpoint, output_path
+from cardloom.storage import output_path, stage
 
+DATASET = "current_transactions"
 VERSION_COLUMNS = ("id", "line_no", "card_id", "occurred_at", "amount", "status", "delivered_on", "mcc")
 LOOKUP_COLUMNS = ("target", "user_id", "full_name", "mcc_description")
 
@@ -38,7 +39,7 @@ class CurrentTransactions:
         load = self.store.begin()
         if load.has(_MERGED_LINES):
             known = narrow_to(load.appended(_MERGED_LINES).select(LINE_NO), transactions, LINE_NO)
-            transactions = checkpoint(keyed_join(transactions, known, LINE_NO, "left_anti", left_hot=()))
+            transactions = stage(keyed_join(transactions, known, LINE_NO, "left_anti", left_hot=()), "new-lines")
         versions = transactions.where("id IS NOT NULL").select(*VERSION_COLUMNS, F.lit(1).alias("version_count"))
         if load.has(_ROWS):
             ids = versions.select("id").distinct()
@@ -46,7 +47,7 @@ class CurrentTransactions:
             versions = versions.unionByName(stored.select(*versions.columns))
         latest = keep_last(versions, "id", ["delivered_on", LINE_NO], {"version_count": F.sum("version_count")})
 
-        load.write(_ROWS, enrich(checkpoint(latest), lookups, LOOKUP_COLUMNS))
+        load.write(_ROWS, enrich(stage(latest, "versions"), lookups, LOOKUP_COLUMNS))
         load.write(_QUARANTINE, transactions.where("id IS NULL"))
         load.write(_MERGED_LINES, transactions.select(LINE_NO))
         load.commit()
@@ -61,12 +62,20 @@ class CurrentTransactions:
         return self.store.view().appended(_QUARANTINE).drop(LOAD)
 
 
+def merge_transactions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the folder's transactions into the table of current transactions, and return that table."""
+    sources = SourceFolder(spark, source_dir)
+    table = CurrentTransactions(spark, output_path(spark, output_dir, DATASET))
+    table.merge(sources[TRANSACTIONS], sources)
+    return table.rows()
+
+
 def unified_upsert(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, cutoff: date = date(2025, 4, 1)
 ) -> DataFrame:
     """Store the deliveries before ``cutoff``, merge in the later ones, and return one row per id."""
     sources = SourceFolder(spark, source_dir)
-    table = CurrentTransactions(spark, output_path(spark, output_dir, "current_transactions"))
+    table = CurrentTransactions(spark, output_path(spark, output_dir, DATASET))
     is_early = F.col("delivered_on") < cutoff
     table.merge(sources[TRANSACTIONS].where(is_early), sources)
     table.merge(sources[TRANSACTIONS].where(~is_early), sources)

@@ -16,12 +16,14 @@ from pyspark.sql.types import StructType
 
 from cardloom.operators.joins import keyed_join
 from cardloom.operators.ranking import keep_last
-from cardloom.storage import child, create_marker, list_names
+from cardloom.operators.sizing import estimated_bytes
+from cardloom.storage import child, create_marker, exists, list_names
 
 LOAD = "load"
 MAX_LAYERS = 32
 
 _MARKERS = "_loads"
+_BEGUN, _DONE = "begun", "done"
 _TAG = re.compile(r"[\w-]+")
 
 
@@ -32,31 +34,53 @@ class Store:
         self.spark = spark
         self.path = path
         self.schemas: dict[str, StructType] = {}
+        self._tags: dict[int, str] = {}
+        self._last_begun = 0
 
     def view(self) -> View:
         """The tables as they are now; later loads do not change the view."""
-        markers = (name.split(".") for name in list_names(self.spark, child(self.path, _MARKERS)))
-        return View(self, {int(number): tag for number, state, tag in markers if state == "done"})
-
-    def begin(self, tag: str = "load") -> Load:
+        # The markers are listed only if a load may have ended or begun unseen, for there can be very many.
+        if self._last_begun not in self._tags or exists(self.spark, self._marker(self._last_begun + 1, _BEGUN)):
+            markers = [name.split(".") for name in list_names(self.spark, child(self.path, _MARKERS))]
+            self._last_begun = max((int(number) for number, _, _ in markers), default=0)
+            self._tags = {int(number): tag for number, state, tag in markers if state == _DONE}
+        return View(self, dict(self._tags))
+
+    def begin(self, tag: str = LOAD) -> Load:
         """Start a load under the next number. ``tag`` lets a later run recognise it."""
         if not _TAG.fullmatch(tag):
             raise ValueError(f"The tag {tag!r} may hold letters, digits, underscores and hyphens only.")
-        begun = [int(name.split(".")[0]) for name in list_names(self.spark, child(self.path, _MARKERS))]
-        number = max(begun, default=0) + 1
-        create_marker(self.spark, child(self.path, _MARKERS, f"{number}.begun.load"))
-        return Load(self, {**self.view().tags, number: tag}, number)
-
-    def compact(self, table: str, key: str, max_layers: int = MAX_LAYERS) -> None:
-        """Once ``table`` is spread over more than ``max_layers`` loads, write it anew as one.
-
-        The table's older folders are never read again, and can be left to a retention policy.
+        completed = self.view().tags
+        self._last_begun += 1
+        create_marker(self.spark, self._marker(self._last_begun, _BEGUN))
+        return Load(self, {**completed, self._last_begun: tag}, self._last_begun)
+
+    def complete(self, number: int, tag: str) -> None:
+        """Record the load ``number`` as completed, which makes all that it wrote visible."""
+        create_marker(self.spark, self._marker(number, _DONE, tag))
+        self._tags[number] = tag
+
+    def compact(self, table: str, key: str | None = None) -> None:
+        """Once ``table`` is spread over more than ``MAX_LAYERS`` loads, merge its newest ones into one.
+
+        A load takes part only if it is no larger than those after it together, so that small updates
+        never cause a large table to be rewritten. With a ``key``, only its newest row is kept. The
+        merged folders are never read again, and can be left to a retention policy.
         """
         view = self.view()
-        if len(view.layers(table)) > max_layers:
-            load = self.begin(_compaction_tag(table))
-            load.write(table, view.current(table, key))
-            load.commit()
+        layers = view.layers(table)
+        if len(layers) <= MAX_LAYERS:
+            return
+        sizes = [estimated_bytes(view.read(table, [number])) for number in layers]
+        while len(layers) > 2 and sizes[0] > sum(sizes[1:]):
+            layers, sizes = layers[1:], sizes[1:]
+        rows = view.read(table, layers)
+        load = self.begin(f"{_merge_prefix(table)}{layers[0]}")
+        load.write(table, (keep_last(rows, key, LOAD) if key else rows).select(*rows.drop(LOAD).columns))
+        load.commit()
+
+    def _marker(self, number: int, state: str, tag: str = LOAD) -> str:
+        return child(self.path, _MARKERS, f"{number}.{state}.{tag}")
 
 
 class View:
@@ -68,9 +92,12 @@ class View:
 
     def layers(self, table: str) -> list[int]:
         """The loads that make up ``table``, oldest first; none if it was never written."""
-        folders = set(list_names(self.store.spark, child(self.store.path, table)))
-        compacted = max((n for n, tag in self.tags.items() if tag == _compaction_tag(table)), default=0)
-        return sorted(n for n in self.tags if n >= compacted and f"{LOAD}={n}" in folders)
+        layers: list[int] = []
+        for number, tag in sorted(self.tags.items()):
+            if tag.startswith(_merge_prefix(table)):
+                layers = layers[: layers.index(int(tag.removeprefix(_merge_prefix(table))))]
+            layers.append(number)
+        return [number for number in layers if exists(self.store.spark, self._folder(table, number))]
 
     def has(self, table: str) -> bool:
         """Whether any load wrote to ``table``."""
@@ -78,7 +105,7 @@ class View:
 
     def appended(self, table: str) -> DataFrame:
         """All rows written to ``table``, with the number of their ``load``."""
-        return self._read(table, self.layers(table))
+        return self.read(table, self.layers(table))
 
     def current(self, table: str, key: str, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The newest row of each ``key`` in a table to which every load writes one row per key.
@@ -87,21 +114,26 @@ class View:
         joined with the updates.
         """
         layers = self.layers(table)
-        oldest = only(self._read(table, layers[:1]).drop(LOAD))
+        oldest = only(self.read(table, layers[:1]).drop(LOAD))
         if len(layers) == 1:
             return oldest
-        updates = keep_last(self._read(table, layers[1:]), key, LOAD).drop(LOAD)
+        updates = self.read(table, layers[1:])
+        updates = (keep_last(updates, key, LOAD) if len(layers) > 2 else updates).drop(LOAD)
         untouched = keyed_join(oldest, updates.select(key), key, "left_anti", left_hot=())
         return untouched.unionByName(only(updates)).select(*oldest.columns)
 
-    def _read(self, table: str, loads: list[int]) -> DataFrame:
+    def read(self, table: str, loads: list[int]) -> DataFrame:
+        """The rows that these ``loads`` wrote to ``table``, with the number of their ``load``."""
         folder = child(self.store.path, table)
         if not loads:
             raise FileNotFoundError(f"No completed load has written {folder}.")
         reader = self.store.spark.read.option("basePath", folder)
         if table in self.store.schemas:
             reader = reader.schema(StructType(list(self.store.schemas[table])).add(LOAD, "integer"))
-        return reader.parquet(*(child(folder, f"{LOAD}={number}") for number in loads))
+        return reader.parquet(*(self._folder(table, number) for number in loads))
+
+    def _folder(self, table: str, number: int) -> str:
+        return child(self.store.path, table, f"{LOAD}={number}")
 
 
 class Load(View):
@@ -113,16 +145,16 @@ class Load(View):
 
     def write(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write this load's rows of ``table``, and return them as stored."""
-        folder = child(self.store.path, table, f"{LOAD}={self.number}")
+        folder = self._folder(table, self.number)
         rows.write.partitionBy(*partition_by).parquet(folder)
         self.store.schemas[table] = rows.schema
         return self.store.spark.read.schema(rows.schema).parquet(folder)
 
     def commit(self) -> None:
         """Record the load as completed."""
-        marker = f"{self.number}.done.{self.tags[self.number]}"
-        create_marker(self.store.spark, child(self.store.path, _MARKERS, marker))
+        self.store.complete(self.number, self.tags[self.number])
 
 
-def _compaction_tag(table: str) -> str:
-    return f"compacted-{table}"
+def _merge_prefix(table: str) -> str:
+    """Starts the tag of a load that replaces the loads of ``table`` from the number that follows."""
+    return f"merged-{table}-from-"

@@ -9,13 +9,17 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def child(folder: str, *names: str) -> str:
     """Path or URI of ``names`` below ``folder``."""
@@ -58,8 +62,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder inside the shared folder, which lasts until the application ends."""
-    return _own_folder(spark, shared_folder(spark), label)
+    """A new, empty folder inside the shared folder.
+
+    It lasts until the application ends, or until the end of an enclosing :func:`short_lived_work`.
+    """
+    path = _own_folder(spark, shared_folder(spark), label)
+    _short_lived.get([]).append(path)
+    return path
+
+
+@contextmanager
+def short_lived_work(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders made inside the block when it ends, as a job that runs for months must."""
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in made:
+            file_system, location = _locate(spark, path)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:

@@ -33,5 +33,6 @@ def stream_card_lookup(
         store.compact(CARDS.kind, CARDS.key)
 
     arrivals = {CARDS: read_arrivals(spark, source_dir, CARDS, files_per_batch)}
-    run_stream(current_rows(arrivals, CARDS, rows_seen=F.count("*")), store, upsert, every_seconds, output_mode="update")
+    cards = current_rows(arrivals, CARDS, rows_seen=F.count("*"))
+    run_stream(cards, store, upsert, every_seconds, output_mode="update")
     return store.view().current(CARDS.kind, CARDS.key)

@@ -9,13 +9,14 @@ from cardloom.functions.measures import money_total
 from cardloom.plans.enrichment import enrich
 from cardloom.plans.upkeep.revised_table import RevisedTable
 from cardloom.sinks.store import LOAD, Store
-from cardloom.sources.catalog import CARDS, CODES, LABELS, TRANSACTIONS, USERS
+from cardloom.sources.catalog import CODES, TRANSACTIONS
 from cardloom.sources.folder import SourceFolder
 from cardloom.storage import output_path
 from cardloom.streaming.runner import FILES_PER_BATCH, read_arrivals, read_together, run_stream, take_apart
 
 MISSES = {"card_misses": "card_found", "user_misses": "user_found", "mcc_misses": "mcc_found"}
-STREAMED_SOURCES = (TRANSACTIONS, LABELS, CARDS, USERS)
+FUSED_OWN_COLUMNS = ("line_no", "id", "card_id", "occurred_at", "amount", "mcc")
+FUSED_LOOKUP_COLUMNS = ("target", "user_id", "brand", "full_name", "credit_score", "mcc_description")
 
 
 def stream_fusion(
@@ -31,11 +32,12 @@ def stream_fusion(
 
     def append(batch: DataFrame, tag: str) -> None:
         load = store.begin(tag)
-        load.write("rows", enrich(batch, lookups, ["target", "user_id", "brand", "full_name", "credit_score", "mcc_description"]))
+        load.write("rows", enrich(batch, lookups, FUSED_LOOKUP_COLUMNS))
         load.commit()
+        store.compact("rows")
 
     arrivals = read_arrivals(spark, source_dir, TRANSACTIONS, files_per_batch)
-    run_stream(arrivals.select("line_no", "id", "card_id", "occurred_at", "amount", "mcc"), store, append, every_seconds)
+    run_stream(arrivals.select(*FUSED_OWN_COLUMNS), store, append, every_seconds)
     return store.view().appended("rows").drop(LOAD)
 
 
@@ -96,6 +98,7 @@ def stream_unified_upkeep(
         lookup_columns=["target", "user_id", "credit_limit", "credit_score", "mcc_description"],
         fixed={CODES: SourceFolder(spark, source_dir)[CODES]},
     )
-    arrivals = read_together(spark, source_dir, STREAMED_SOURCES, files_per_batch)
-    run_stream(arrivals, table.store, lambda batch, tag: table.apply(take_apart(batch, STREAMED_SOURCES), tag), every_seconds)
+    columns = {TRANSACTIONS: table.own_columns, **{source: source.columns for source in table.changing}}
+    arrivals = read_together(spark, source_dir, columns, files_per_batch)
+    run_stream(arrivals, table.store, lambda batch, tag: table.apply(take_apart(batch), tag), every_seconds)
     return table.rows().drop("mcc")

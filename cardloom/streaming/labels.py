@@ -17,7 +17,7 @@ from cardloom.streaming.runner import FILES_PER_BATCH, read_together, run_stream
 LABEL_WINDOW = timedelta(days=30)
 TRANSACTION_COLUMNS = ("line_no", "id", "occurred_at", "amount")
 LABEL_COLUMNS = ("label_line_no", "target", "labelled_at")
-STREAMED_SOURCES = (TRANSACTIONS, LABELS)
+STREAMED_COLUMNS = {TRANSACTIONS: TRANSACTION_COLUMNS, LABELS: LABELS.columns}
 
 
 def stream_label_join(
@@ -34,7 +34,7 @@ def stream_label_join(
     whenever the job has caught up.
     """
     store = Store(spark, output_path(spark, output_dir, "live_label_pairs"))
-    arrivals = read_together(spark, source_dir, STREAMED_SOURCES, files_per_batch)
+    arrivals = read_together(spark, source_dir, STREAMED_COLUMNS, files_per_batch)
     run_stream(arrivals, store, lambda batch, tag: _append_pairs(store.begin(tag), batch), every_seconds)
     view = store.view()
     waiting = write_table(unlabelled(view), child(store.path, "unlabelled"))
@@ -49,7 +49,7 @@ def unlabelled(view: View) -> DataFrame:
 
 def _append_pairs(load: Load, batch: DataFrame) -> None:
     """Pair new transactions with all labels, and earlier transactions with the new labels."""
-    arrived = take_apart(batch, STREAMED_SOURCES)
+    arrived = take_apart(batch)
     labels = (
         arrived[LABELS]
         .where("transaction_id IS NOT NULL AND labelled_at IS NOT NULL")
@@ -61,13 +61,15 @@ def _append_pairs(load: Load, batch: DataFrame) -> None:
         known = narrow_to(load.appended("labels").select("label_line_no"), labels, "label_line_no")
         labels = keyed_join(labels, known, "label_line_no", "left_anti", left_hot=())
     new_labels = load.write("labels", labels)
-    new_transactions = load.write("transactions", arrived[TRANSACTIONS].where("occurred_at IS NOT NULL").select(*TRANSACTION_COLUMNS))
+    new_transactions = load.write("transactions", arrived[TRANSACTIONS].where("occurred_at IS NOT NULL"))
 
-    pairs = _fitting(new_transactions, load.appended("labels").drop(LOAD))
+    pairs = _fitting(new_transactions, narrow_to(load.appended("labels").drop(LOAD), new_transactions, "id"))
     if earlier_transactions is not None:
-        pairs = pairs.union(_fitting(earlier_transactions, new_labels))
+        pairs = pairs.union(_fitting(narrow_to(earlier_transactions, new_labels, "id"), new_labels))
     load.write("pairs", pairs)
     load.commit()
+    for table in ("transactions", "labels", "pairs"):
+        load.store.compact(table)
 
 
 def _fitting(transactions: DataFrame, labels: DataFrame) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.sinks.store import Store
-from cardloom.sources.catalog import Source
-from cardloom.storage import child
+from cardloom.sources.catalog import SOURCES, Source
+from cardloom.storage import child, short_lived_work, stage_apart
 
 FILES_PER_BATCH = 1000
 
@@ -22,18 +22,22 @@ def read_arrivals(spark: SparkSession, source_dir: str, source: Source, files_pe
     return spark.readStream.schema(source.schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-def read_together(spark: SparkSession, source_dir: str, sources: Sequence[Source], files_per_batch: int) -> DataFrame:
-    """Several sources as one stream, so that they share one checkpoint and one order of batches."""
-    streams = [
-        read_arrivals(spark, source_dir, source, files_per_batch).select(F.struct("*").alias(source.kind))
-        for source in sources
-    ]
+def read_together(
+    spark: SparkSession, source_dir: str, columns: Mapping[Source, Iterable[str]], files_per_batch: int
+) -> DataFrame:
+    """The ``columns`` of several sources as one stream, with one checkpoint and one order of batches."""
+    streams = []
+    for source, names in columns.items():
+        arrivals = read_arrivals(spark, source_dir, source, files_per_batch)
+        streams.append(arrivals.select(F.lit(source.kind).alias("kind"), F.struct(*names).alias(source.kind)))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
 
 
-def take_apart(batch: DataFrame, sources: Sequence[Source]) -> Mapping[Source, DataFrame]:
-    """The rows of each source in a micro-batch of :func:`read_together`."""
-    return {source: batch.where(F.col(source.kind).isNotNull()).select(f"{source.kind}.*") for source in sources}
+def take_apart(batch: DataFrame) -> dict[Source, DataFrame]:
+    """The rows of each source in a micro-batch of :func:`read_together`, from one pass over it."""
+    sources = [source for source in SOURCES if source.kind in batch.columns]
+    tables = stage_apart(batch, "kind", [source.kind for source in sources], "batch")
+    return {source: tables[source.kind].select(f"{source.kind}.*") for source in sources}
 
 
 def run_stream(
@@ -53,7 +57,8 @@ def run_stream(
         if tag in store.view().tags.values():
             # A stateful stream saves its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with short_lived_work(batch.sparkSession):
             apply(batch, tag)
 
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}

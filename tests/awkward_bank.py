@@ -59,7 +59,8 @@ BROKEN_LINES = ["", ",", ",,,", '1,"open', '1,st"ray', '"1"x,2', "1", "1,2,3,4,5
 def awkward_tables(seed: int = 7) -> dict[str, pa.Table]:
     """All tables that the jobs read."""
     rng = random.Random(seed)
-    labels = _source(rng, LABELS, 160, transaction_id=_keys(TRANSACTION_IDS), target=["0", "0", "1", "1", " 1", "", None])
+    targets = ["0", "0", "1", "1", " 1", "", None]
+    labels = _source(rng, LABELS, 160, transaction_id=_keys(TRANSACTION_IDS), target=targets)
     return {
         TRANSACTIONS.table: _source(
             rng,
@@ -135,7 +136,8 @@ def _label_files(rng: random.Random) -> pa.Table:
     lines = [*(record() for _ in range(30)), "", " \t\r", "[1]", "{}", '{"id": 1', record() + "\r", record() + "}"]
     files = [(f"{number}.json", body) for number, body in enumerate(documents)]
     files += [("a.jsonl", "\n".join(rng.sample(lines, len(lines)))), ("b.jsonl", ""), ("c.txt", mapping())]
-    return arrow_table("file_id bigint, file_name string, body string", ((3 * n, *file) for n, file in enumerate(files)))
+    numbered = ((3 * number, *file) for number, file in enumerate(files))
+    return arrow_table("file_id bigint, file_name string, body string", numbered)
 
 
 def _code_files() -> pa.Table:

@@ -31,7 +31,8 @@ ARROW_TYPES = {
 def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     """A table under a schema like ``id bigint, name string``; a dictionary may leave out nulls."""
     fields = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(", ")))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
