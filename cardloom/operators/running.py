@@ -1,8 +1,8 @@
 """Running aggregates and row numbers that never put a whole key into one task.
 
-A window partitioned by key sorts each key in a single task. Here the rows are instead cut into
-equal, ordered slices by range partitioning, which divides a hot key as often as needed. The window
-runs within a slice, and each slice then receives what its keys gathered in the other slices.
+A window partitioned by key sorts each key in a single task, which suits ordinary keys. The rows of
+hot keys are instead cut into equal, ordered slices by range partitioning. The window runs within a
+slice, and each slice then receives what its keys gathered in the other slices.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cardloom.operators.joins import hot_keys, is_among
+from cardloom.operators.sizing import measured, shuffle_partitions
 from cardloom.storage import checkpoint
 
 _SLICE = "_slice"
@@ -56,20 +58,27 @@ def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Running]
 ) -> DataFrame:
     """Add each of the ``measures``, taken per ``keys`` in ascending ``order``, under its name."""
+    rows = measured(rows, "timeline")
+    hot = hot_keys(rows, keys[0])
+    if not hot:
+        return _within(rows, keys, order, measures)
+    is_hot = is_among(keys[0], hot)
+    divided = with_running_in_slices(rows.where(is_hot), keys, order, measures)
+    return _within(rows.where(~is_hot), keys, order, measures).unionByName(divided)
+
+
+def with_running_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Running]
+) -> DataFrame:
+    """:func:`with_running` for rows whose keys are known to be hot."""
     sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    within_slice = sliced.withColumns(
-        {
-            name: measure.aggregate(measure.value).over(
-                _frame([_SLICE, *keys], order, measure.backwards, measure.with_current)
-            )
-            for name, measure in measures.items()
-        }
-    )
+    one_slice_each = sliced.repartitionById(shuffle_partitions(rows), _SLICE)
     # At most two rows per slice, however large the input.
     carried = F.broadcast(_carried(sliced, keys, measures))
     merged = {name: measure.merge(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
     return (
-        within_slice.withColumn(_GROUP, F.struct(*keys))
+        _within(one_slice_each, [_SLICE, *keys], order, measures)
+        .withColumn(_GROUP, F.struct(*keys))
         .join(carried, [_SLICE, _GROUP], "left")
         .withColumns(merged)
         .select(*rows.columns, *measures)
@@ -87,6 +96,16 @@ def with_row_numbers(rows: DataFrame, name: str) -> DataFrame:
     return numbered.withColumn(name, F.col("_offset") + F.col(name) + 1).drop(_SLICE, "_offset")
 
 
+def _within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Running]) -> DataFrame:
+    """The ``measures`` by plain windows, each group of ``keys`` in one task."""
+    return rows.withColumns(
+        {
+            name: measure.aggregate(measure.value).over(_frame(keys, order, measure.backwards, measure.with_current))
+            for name, measure in measures.items()
+        }
+    )
+
+
 def _carried(sliced: DataFrame, keys: Sequence[str], measures: Mapping[str, Running]) -> DataFrame:
     """What the other slices hold for a slice's first and last key, the only ones that they can share."""
     totals = sliced.groupBy(_SLICE, *keys).agg(

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import hot_keys, is_among
-from cardloom.operators.running import max_so_far, sum_so_far, with_running
-from cardloom.storage import stage
+from cardloom.operators.running import max_so_far, sum_so_far, with_running_in_slices
+from cardloom.operators.sizing import measured
 
 _TICK = "_tick"
 
@@ -44,7 +44,7 @@ def trailing_totals(
     # Subtraction keeps to the wall clock, whereas timestampdiff would apply the session's daylight saving.
     seconds = (F.col(time) - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(18,6)")
     ticks = (seconds * 1_000_000).cast("bigint")
-    rows = stage(rows, "timeline").withColumn(_TICK, ticks)
+    rows = measured(rows, "timeline").withColumn(_TICK, ticks)
     hot = hot_keys(rows, key)
     columns = [row_id, key, time, *totals, previous_as]
     result = _by_window(rows.where(~is_among(key, hot)), key, time, totals, previous_as).select(*columns)
@@ -83,7 +83,7 @@ def _by_readings(
     )
     measures = {name: sum_so_far(F.when(is_entry, F.col(total.column))) for name, total in totals.items()}
     measures[previous_as] = max_so_far(F.when(is_entry, F.col(time)))
-    readings = with_running(timeline, [key], [_TICK, "_is_entry", row_id], measures).where(~is_entry)
+    readings = with_running_in_slices(timeline, [key], [_TICK, "_is_entry", row_id], measures).where(~is_entry)
 
     def reading(name: str, ticks: int) -> Column:
         return F.max(F.when(back == ticks, F.col(name)))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import random
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -100,6 +101,12 @@ def awkward_tables(seed: int = 7) -> dict[str, pa.Table]:
     }
 
 
+def dealt_out(sources: Iterable[Source], parts: int) -> list[dict[str, pa.Table]]:
+    """The tables of ``sources`` in several parts, which follow neither ``line_no`` nor any time."""
+    tables = {source.table: awkward_tables()[source.table] for source in sources}
+    return [{name: table[part::parts] for name, table in tables.items()} for part in range(parts)]
+
+
 def _keys(values: list) -> list:
     return [*values, *values[:1] * (len(values) // 2), None, None]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_bank import awkward_tables
-from tests.support import write_tables
+from tests.support import settings, treated_as_large, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,25 +31,24 @@ def spark():
 
 
 @pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    before = {}
+def as_if_large(spark):
+    """Make small tables take the paths of large ones."""
+    with treated_as_large(spark):
+        yield
 
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
 
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+@pytest.fixture
+def tiny_splits(spark):
+    """Make even small files be read by several tasks."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "512", "spark.sql.files.openCostInBytes": "1"}):
+        yield
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Make small tables take the paths of large ones: no broadcasts, hot keys found, many partitions."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr("cardloom.operators.joins.SAMPLE_FRACTION", 1.0)
+def job_log(caplog):
+    """What the jobs report."""
+    caplog.set_level(logging.INFO, "cardloom")
+    return caplog
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])

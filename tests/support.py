@@ -7,13 +7,16 @@ import inspect
 import io
 import math
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardloom.sources.catalog import Source
 
@@ -28,6 +31,40 @@ ARROW_TYPES = {
 }
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def treated_as_large(spark: SparkSession) -> Iterator[None]:
+    """No broadcasts, every hot key found, and no merging of small partitions."""
+    changes = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, changes), patch("cardloom.operators.joins.SAMPLE_FRACTION", 1.0):
+        yield
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of ``rows`` before it has run."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.select("*").explain()
+    return text.getvalue()
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of ``rows`` that the busiest task holds."""
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     """A table under a schema like ``id bigint, name string``; a dictionary may leave out nulls."""
     fields = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(", ")))
@@ -66,6 +103,11 @@ def part_files(folder: Path) -> list[Path]:
     return sorted(folder.rglob("part-*"))
 
 
+def joined_text(folder: Path) -> str:
+    """The data files below ``folder``, joined in name order."""
+    return "".join(path.read_bytes().decode() for path in part_files(folder))
+
+
 def read_csv_parts(folder: Path) -> list[dict]:
     """The records of all CSV files below ``folder``, as Python's own reader sees them."""
     texts = (path.read_bytes().decode() for path in part_files(folder))

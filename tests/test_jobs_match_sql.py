@@ -1,23 +1,34 @@
 """Every job that has one exact answer gives the answer of its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from cardloom.jobs import JOBS
-from tests.support import assert_matches_sql, sql_of, sql_path
+from tests.support import assert_matches_sql, plan_of, sql_of, sql_path, treated_as_large
 
-for_exact_jobs = pytest.mark.parametrize("job", [job for job in JOBS if sql_path(job).exists()])
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+JOBS_AT_ONCE = 6
 
 
-@for_exact_jobs
-def test_on_the_supplied_tables(spark, small_bank, job):
-    assert_matches_sql(job(spark, small_bank), sql_of(job), small_bank)
+@pytest.fixture(scope="module", params=["small_bank", "awkward_bank", "empty_bank"])
+def comparisons(request, spark):
+    """Each selected job's comparison on one bank. Small jobs mostly wait, so several run at once."""
+    folder = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["job"] for item in request.session.items if item.module is request.module}
 
+    def compare(job):
+        rows = job(spark, folder)
+        plan = plan_of(rows)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        assert_matches_sql(rows, sql_of(job), folder)
 
-@for_exact_jobs
-def test_on_awkward_tables_treated_as_large(spark, awkward_bank, as_if_large, job):
-    assert_matches_sql(job(spark, awkward_bank), sql_of(job), awkward_bank)
+    size = treated_as_large(spark) if request.param == "awkward_bank" else nullcontext()
+    with size, ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return {job: pool.submit(compare, job) for job in JOBS if job in selected}
 
 
-@for_exact_jobs
-def test_on_empty_tables(spark, empty_bank, job):
-    assert_matches_sql(job(spark, empty_bank), sql_of(job), empty_bank)
+@pytest.mark.parametrize("job", [job for job in JOBS if sql_path(job).exists()])
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
