@@ -51,7 +51,8 @@ def approx_hot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count("*").alias("rows"),
         *(F.expr(f"approx_top_k_accumulate({name}, {TRACKED_VALUES})").alias(name) for name in HOT_KEY_COLUMNS),
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no transactions, where there would be no sketch to combine.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_rows"),
         *(F.expr(f"approx_top_k_combine({name}, {TRACKED_VALUES})").alias(name) for name in HOT_KEY_COLUMNS),
     )

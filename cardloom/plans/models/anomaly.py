@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -19,15 +20,14 @@ HABITS = {"daypart": DAYPARTS, "channel": CHANNEL_CLASSES}
 # Every holder is taken to have made this many further payments that are typical of everyone.
 PRIOR_PAYMENTS = 10.0
 MIN_VARIANCE = 1e-4
-DEGREES_OF_FREEDOM = 8
 
 
 def transaction_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score how unusual each transaction is for its holder in amount, time of day and channel.
 
-    The score adds up how surprising each of the three is, as a negative log-likelihood; a missing
-    value adds nothing. Holders with few payments lean on everyone's habits, and rows without a
-    holder are judged by those alone.
+    The score adds up how surprising each of the three is, as a negative log-probability. An amount
+    surprises by being large, and a missing amount or time adds nothing. Holders with few payments
+    lean on everyone's habits, and rows without a holder are judged by those alone.
     """
     sources = SourceFolder(spark, source_dir)
     traits = {"size": log_amount(), "daypart": daypart(), "channel": channel_class()}
@@ -66,6 +66,7 @@ def _profile(own: Callable[[str], Column], everyone: Row) -> Column:
 
 
 def _size_surprise() -> Column:
-    """Under a Student's t distribution, whose heavy tails keep one huge amount from dwarfing the rest."""
-    deviation = (F.col("size") - F.col("usual.mean")) ** 2 / F.col("usual.variance")
-    return (DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(deviation / DEGREES_OF_FREEDOM)
+    """How unlikely a payment at least this large is, under a logistic distribution of the holder's sizes."""
+    excess = (F.col("size") - F.col("usual.mean")) / F.sqrt("usual.variance") * (math.pi / math.sqrt(3))
+    # This is ln(1 + exp(excess)), in a form that cannot overflow.
+    return F.greatest(excess, F.lit(0.0)) + F.log1p(F.exp(-F.abs(excess)))

@@ -50,6 +50,7 @@ def run_stream(
     """Call ``apply(batch, tag)``, which commits one load under ``tag``, for every new micro-batch.
 
     After a stop Spark replays the last batch. If its load was committed, it is not applied again.
+    If nothing has ever arrived, an empty batch creates the job's tables.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -68,3 +69,5 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    if not store.view().tags:
+        apply(store.spark.createDataFrame([], stream.schema), "empty")

@@ -14,7 +14,7 @@ from decimal import Decimal
 
 import pyarrow as pa
 
-from cardloom.sources.catalog import CARDS, CODES, LABELS, TRANSACTIONS, USERS, Source
+from cardloom.sources.catalog import CARDS, CODES, LABELS, SOURCES, TRANSACTIONS, USERS, Source
 from tests.support import arrow_table
 
 TEXTS = [None, "", " ", "a,b", 'say "x"', "a|b", "back\\slash\\", "two\nlines", "cr\r\nlf", "null", "N/A", "é支🧾", "#1"]
@@ -101,6 +101,12 @@ def awkward_tables(seed: int = 7) -> dict[str, pa.Table]:
     }
 
 
+def blank_tables() -> dict[str, pa.Table]:
+    """Like :func:`awkward_tables`, but the five sources hold nulls in all cells that come from files."""
+    rows = [{"line_no": line_no, "delivered_on": day} for line_no, day in enumerate(DAYS)]
+    return awkward_tables() | {source.table: arrow_table(source.schema, rows) for source in SOURCES}
+
+
 def dealt_out(sources: Iterable[Source], parts: int) -> list[dict[str, pa.Table]]:
     """The tables of ``sources`` in several parts, which follow neither ``line_no`` nor any time."""
     tables = {source.table: awkward_tables()[source.table] for source in sources}

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward_bank import awkward_tables
+from tests.awkward_bank import awkward_tables, blank_tables
 from tests.support import settings, treated_as_large, write_tables
 
 
@@ -73,6 +73,11 @@ def awkward_bank(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def blank_bank(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("blank"), blank_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_bank(tmp_path_factory) -> str:
     tables = {name: table.slice(0, 0) for name, table in awkward_tables().items()}

@@ -19,7 +19,7 @@ KEY_PAIRS = {
 }
 
 
-@pytest.fixture(params=["medium_bank", "awkward_bank", "empty_bank"])
+@pytest.fixture(params=["medium_bank", "awkward_bank", "blank_bank", "empty_bank"])
 def bank(request):
     return request.getfixturevalue(request.param)
 
@@ -30,8 +30,9 @@ def value_counts(column, bank):
 
 
 def fused_rows(bank):
-    derived = "coalesce(mcc_description, 'N/A') AS category, coalesce(strftime(occurred_at, '%Y-%m'), 'unknown') AS month"
-    return records(run_sql(f"SELECT *, {derived} FROM ({sql_of(jobs.fusion_unified)})", bank))
+    category = "coalesce(mcc_description, 'N/A') AS category"
+    month = "coalesce(strftime(occurred_at, '%Y-%m'), 'unknown') AS month"
+    return records(run_sql(f"SELECT *, {category}, {month} FROM ({sql_of(jobs.fusion_unified)})", bank))
 
 
 def different(rows, name):

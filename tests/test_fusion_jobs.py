@@ -86,8 +86,9 @@ def test_each_skipped_lookup_is_named_with_its_reason(spark, archive, output, jo
     fused = jobs.fusion_of_available_sources(spark, archive(broken), str(output))
     assert fused.columns == ["line_no", "id", "card_id", "amount", "mcc", "memo"]
     assert len(written(output)) == 3
-    for reason in ("labels: .* not valid JSON", "cards: .* no key column", "users: .* through cards", "codes: .* no rows"):
-        assert re.search(f"Skipped the {reason}", job_log.text)
+    reasons = {"labels": "not valid JSON", "cards": "no key column", "users": "through cards", "codes": "no rows"}
+    for kind, reason in reasons.items():
+        assert re.search(f"Skipped the {kind}: .* {reason}", job_log.text)
 
 
 def test_unknown_columns_pass_through_with_inferred_types(spark, archive, output):
@@ -111,8 +112,8 @@ def test_exports_with_unlike_headers_are_united_by_name(spark, awkward_bank):
     fused = jobs.fusion_any_schema(spark, awkward_bank)
     assert {"memo", "merchant_id", "holder", "city", "mcc_description"} <= set(fused.columns)
     headers = jobs.csv_line_faults(spark, awkward_bank).where("fault = 'header'")
-    expected = jobs.csv_read_text(spark, awkward_bank).join(headers, "line_no", "left_anti")
-    assert dict(fused.select("line_no", "memo").collect()) == {row.line_no: row.memo or None for row in expected.collect()}
+    expected = jobs.csv_read_text(spark, awkward_bank).join(headers, "line_no", "left_anti").collect()
+    assert dict(fused.select("line_no", "memo").collect()) == {row.line_no: row.memo or None for row in expected}
 
 
 def test_skipped_export_lines_are_counted(spark, archive, output, job_log):

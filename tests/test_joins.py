@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from cardloom.operators.joins import hot_keys, keyed_join, narrow_to, shuffle_join
 from cardloom.storage import stage

@@ -8,7 +8,7 @@ import pytest
 
 from cardloom import jobs
 from cardloom.sources.catalog import LABELS, TRANSACTIONS
-from tests.awkward_bank import awkward_tables
+from tests.awkward_bank import DAYS, awkward_tables
 from tests.support import bag, run_sql, sql_of, write_tables
 
 HELD_OUT = "coalesce(occurred_at >= '2025-05-01', true)"
@@ -91,5 +91,8 @@ def test_segments_are_compact_and_settled(spark, request, tmp_path, bank):
 @pytest.mark.parametrize(
     "job", [jobs.fraud_score_model, jobs.transaction_anomaly_scores, jobs.mcc_predict, jobs.user_segments]
 )
-def test_empty_tables_give_no_rows(spark, empty_bank, job):
+def test_there_may_be_nothing_to_learn_from(spark, empty_bank, blank_bank, job):
     assert job(spark, empty_bank).collect() == []
+    rows = job(spark, blank_bank).collect()
+    assert len(rows) == (0 if job is jobs.user_segments else len(DAYS))
+    assert all(math.isfinite(row.score) for row in rows if "score" in row)

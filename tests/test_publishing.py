@@ -16,7 +16,9 @@ def test_published_csv_is_readable_by_other_tools(spark, awkward_bank, tmp_path)
     assert memos == bag(run_sql("SELECT line_no, coalesce(memo, '') FROM card_transactions", awkward_bank))
 
 
-@pytest.mark.parametrize(("bank", "single_file"), [("awkward_bank", False), ("awkward_bank", True), ("empty_bank", False)])
+@pytest.mark.parametrize(
+    ("bank", "single_file"), [("awkward_bank", False), ("awkward_bank", True), ("empty_bank", False)]
+)
 def test_the_ordered_parts_form_one_csv_file(spark, request, tmp_path, bank, single_file):
     records = jobs.unified_ordered_export(spark, request.getfixturevalue(bank), str(tmp_path), single_file)
     lines = [row.csv_record for row in records.orderBy("record_no").collect()]

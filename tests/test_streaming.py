@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from cardloom import jobs
 from cardloom.sources.catalog import CARDS, LABELS, SOURCES, TRANSACTIONS, USERS
-from tests.awkward_bank import awkward_tables, dealt_out
+from tests.awkward_bank import dealt_out
 from tests.support import assert_matches_sql, sql_of, write_tables
 
 STREAMED = {
@@ -27,8 +27,8 @@ def job(request):
 @pytest.fixture
 def inbox(tmp_path, job):
     """A source folder with the job's fixed tables, into which nothing has been streamed yet."""
-    tables = awkward_tables()
-    write_tables(tmp_path / "in", {source.table: tables[source.table] for source in SOURCES if source not in STREAMED[job]})
+    (fixed,) = dealt_out([source for source in SOURCES if source not in STREAMED[job]], 1)
+    write_tables(tmp_path / "in", fixed)
     return tmp_path / "in"
 
 
