@@ -2,6 +2,7 @@
 
 from cardloom.plans.accounts.cards import card_history, card_holder_table, card_replacement_roots
 from cardloom.plans.accounts.households import linked_users
+from cardloom.plans.audits.feed import delivery_lateness, transaction_corrections
 from cardloom.plans.audits.keys import duplicate_key_audit, join_key_skew, unmatched_keys, unused_lookup_keys
 from cardloom.plans.audits.policies import (
     fan_out_forecast,
@@ -19,7 +20,7 @@ from cardloom.plans.fusion.by_spec import fusion_by_spec
 from cardloom.plans.fusion.packed import fusion_packed, fusion_packed_lines
 from cardloom.plans.fusion.unified import fusion_run_report, fusion_unified
 from cardloom.plans.fusion.variants import fusion_all_columns, fusion_overwrite, fusion_typed_suffix
-from cardloom.plans.ingest.codes import mcc_json_read, mcc_key_typing
+from cardloom.plans.ingest.codes import mcc_json_read, mcc_key_typing, mcc_repair
 from cardloom.plans.ingest.csv_exports import (
     csv_header_check,
     csv_infer_types,
@@ -35,6 +36,7 @@ from cardloom.plans.models.segments import user_segments
 from cardloom.plans.publishing.extracts import unified_csv_round_trip, unified_ordered_export
 from cardloom.plans.publishing.monthly import publish_months, unified_monthly_table
 from cardloom.plans.publishing.quality_gate import delivery_quality_gate
+from cardloom.plans.reports.controls import closed_card_use, refund_origins
 from cardloom.plans.reports.fraud import fraud_by_card_and_holder, fraud_by_category, label_coverage
 from cardloom.plans.reports.network import compromised_merchants, fraud_risk_spread
 from cardloom.plans.reports.spending import (
@@ -66,6 +68,7 @@ JOBS = (
     fusion_of_available_sources,
     mcc_json_read,
     mcc_key_typing,
+    mcc_repair,
     csv_read_text,
     csv_read_typed,
     csv_line_faults,
@@ -99,6 +102,8 @@ JOBS = (
     overwrite_loss_audit,
     fusion_variant_diff,
     unified_column_profile,
+    delivery_lateness,
+    transaction_corrections,
     fraud_by_category,
     fraud_by_card_and_holder,
     label_coverage,
@@ -108,6 +113,8 @@ JOBS = (
     card_limit_usage,
     top_merchants_by_category,
     holder_velocity,
+    closed_card_use,
+    refund_origins,
     approx_distinct_holders,
     approx_amount_quantiles,
     approx_key_overlap,

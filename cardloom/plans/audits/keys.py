@@ -13,8 +13,6 @@ from cardloom.plans.enrichment import current_rows, enrich
 from cardloom.sources.catalog import CARDS, CODES, LABELS, LINE_NO, SOURCES, TRANSACTIONS, USERS, Source
 from cardloom.sources.folder import SourceFolder
 
-LOADER_COLUMNS = (LINE_NO, "delivered_on")
-
 
 def unmatched_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the cards, users and codes that transactions need and the lookups lack.
@@ -122,10 +120,9 @@ def _unused(source: Source, rows: DataFrame, reached: DataFrame) -> DataFrame:
 
 
 def _repeated(source: Source, rows: DataFrame) -> DataFrame:
-    content = [name for name in source.columns if name not in LOADER_COLUMNS]
     variants = (
         rows.where(F.col(source.key).isNotNull())
-        .groupBy(*content)
+        .groupBy(*source.content)
         .agg(F.count("*").alias("copies"), F.min(LINE_NO).alias("first"), F.max(LINE_NO).alias("last"))
     )
     keys = variants.groupBy(source.key).agg(

@@ -1,4 +1,4 @@
-"""Loading the card network's merchant category lists."""
+"""Loading merchant category lists, and fitting the codes in use to them."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from cardloom.functions.measures import count_total
 from cardloom.functions.shaping import one_row_each
 from cardloom.functions.text import as_integer
-from cardloom.sources.catalog import TRANSACTIONS
+from cardloom.operators.joins import keyed_join
+from cardloom.plans.enrichment import current_rows, enrich
+from cardloom.sources.catalog import CODES, TRANSACTIONS
 from cardloom.sources.code_files import all_editions
 from cardloom.sources.folder import SourceFolder
 
@@ -48,3 +50,28 @@ def mcc_key_typing(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.count("*").alias("code_count"), count_total("rows").alias("matched_rows"))
         .withColumn("unmatched_rows", transactions.select(F.count("*")).scalar() - F.col("matched_rows"))
     )
+
+
+def mcc_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Propose the listed code for each code in use that fails the lookup only by its spelling.
+
+    Outer spaces, lost or added leading zeros and a final ``.0`` are forgiven. The ``outcome`` is
+    ``repaired`` if exactly one listed code fits, and otherwise ``ambiguous`` or ``unknown``.
+    """
+    sources = SourceFolder(spark, source_dir)
+    in_use = sources[TRANSACTIONS].where("mcc IS NOT NULL").groupBy("mcc").agg(F.count("*").alias("row_count"))
+    unlisted = enrich(in_use, sources, ["mcc_found"], even_keys=True).where("NOT mcc_found")
+    meant = as_integer(F.regexp_replace(F.trim("mcc"), r"\.0+\z", ""))
+    listed = (
+        current_rows(sources, CODES)
+        .groupBy(as_integer(F.col("mcc")).alias("number"))
+        .agg(F.count("*").alias("codes"), F.min("mcc").alias("code"), F.min("mcc_description").alias("description"))
+    )
+    is_clear = F.col("codes") == 1
+    return keyed_join(unlisted.withColumn("number", meant), listed, "number").select(
+        "mcc",
+        "row_count",
+        F.when(is_clear, "repaired").when(~is_clear, "ambiguous").otherwise("unknown").alias("outcome"),
+        F.when(is_clear, F.col("code")).alias("repaired_mcc"),
+        F.when(is_clear, F.col("description")).alias("mcc_description"),
+    )

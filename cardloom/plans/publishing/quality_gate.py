@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from cardloom.operators.joins import keyed_join
 from cardloom.operators.sizing import spread
-from cardloom.plans.enrichment import enrich
+from cardloom.plans.enrichment import ORIGINS, enrich
 from cardloom.sinks.files import write_table, write_with_quarantine
-from cardloom.sources.catalog import LINE_NO, TRANSACTIONS
+from cardloom.sources.catalog import LABELS, LINE_NO, TRANSACTIONS
 from cardloom.sources.folder import SourceFolder
 from cardloom.storage import child, output_path
 
 MATCH_FLAGS = ("card_found", "user_found", "mcc_found")
-PUBLISHED_LOOKUP_COLUMNS = ("user_id", "brand", "card_type", "full_name", "mcc_description", *MATCH_FLAGS)
+PUBLISHED_LOOKUP_COLUMNS = [name for name, source in ORIGINS.items() if source is not LABELS]
 
 
 def delivery_quality_gate(

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 LINE_NO = "line_no"
+# These tell when a row was received, not what it says.
+LOADER_COLUMNS = (LINE_NO, "delivered_on")
 
 
 @dataclass(frozen=True, eq=False)
@@ -31,6 +33,11 @@ class Source:
         """The declared columns as a schema definition."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    @property
+    def content(self) -> list[str]:
+        """The columns in which a re-sent row equals its original."""
+        return [name for name in self.columns if name not in LOADER_COLUMNS]
+
 
 TRANSACTIONS = Source(
     kind="transactions",

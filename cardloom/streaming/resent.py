@@ -12,7 +12,7 @@ from cardloom.sources.catalog import TRANSACTIONS
 from cardloom.storage import output_path
 from cardloom.streaming.runner import FILES_PER_BATCH, read_arrivals, run_stream
 
-CONTENT = ("id", "card_id", "occurred_at", "amount", "channel", "merchant_id", "city", "mcc", "status", "memo")
+CONTENT = TRANSACTIONS.content
 
 
 def stream_drop_resent(

@@ -1,13 +1,16 @@
 """What the loading and publishing jobs leave in their output folder."""
 
+import itertools
 from collections import Counter
 from datetime import date
 
 import pytest
 
 from cardloom import jobs
+from cardloom.sinks.files import write_csv
 from cardloom.sources.catalog import CARDS, CODES, TRANSACTIONS, USERS
-from tests.support import bag, joined_text, part_files, read_csv_parts, run_sql, source_table, write_tables
+from cardloom.sources.csv_files import read_csv_as_text, read_published_csv
+from tests.support import bag, frame, joined_text, part_files, read_csv_parts, run_sql, source_table, write_tables
 
 
 def test_published_csv_is_readable_by_other_tools(spark, awkward_bank, tmp_path):
@@ -16,6 +19,17 @@ def test_published_csv_is_readable_by_other_tools(spark, awkward_bank, tmp_path)
     assert memos == bag(run_sql("SELECT line_no, coalesce(memo, '') FROM card_transactions", awkward_bank))
 
 
+def test_every_short_text_survives_the_csv_round_trip(spark, tmp_path):
+    alphabet = ["a", ",", '"', "\\", " ", "\t", "\r", "\n", "\0", "#", "\ufeff", "\u2028"]
+    texts = ["".join(text) for length in (1, 2, 3) for text in itertools.product(alphabet, repeat=length)]
+    rows = frame(spark, "id bigint, a string, b string", [(n, text, text) for n, text in enumerate(texts)])
+    path = str(tmp_path / "texts")
+    write_csv(rows, path)
+    assert bag(read_published_csv(spark, path, rows.schema)) == bag(rows)
+    assert bag(read_csv_as_text(spark, path).drop("id")) == bag(rows.drop("id"))
+    assert Counter((record["a"], record["b"]) for record in read_csv_parts(tmp_path)) == bag(rows.drop("id"))
+
+
 @pytest.mark.parametrize(
     ("bank", "single_file"), [("awkward_bank", False), ("awkward_bank", True), ("empty_bank", False)]
 )
