@@ -1,21 +1,30 @@
-"""Reading well-formed CSV files with Spark's own reader."""
+"""Reading well-formed CSV files with Spark's own parser."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cardloom.sources.catalog import UnusableSource
+from cardloom.functions.shaping import computed_once
+from cardloom.operators.sizing import estimated_bytes
+from cardloom.sources.catalog import LINE_NO, UnusableSource
+from cardloom.sources.large_csv import has_open_quote, read_records
+from cardloom.sources.text_files import list_files, with_line_numbers
+from cardloom.storage import stage
 
-# RFC 4180, with times to the microsecond. The CSV writer uses the same options.
+# Up to this size, a file with line breaks in its cells is left to one task.
+LARGE_FILE_BYTES = 64 * 1024 * 1024
+# RFC 4180. Left unset, the last option is the NUL character, which then vanishes from quoted cells.
+QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+# The options for both reading and writing, with times to the microsecond.
 DIALECT = {
+    **QUOTING,
     "header": True,
     "encoding": "UTF-8",
-    "quote": '"',
-    "escape": '"',
-    # Left unset, this is the NUL character, which then vanishes from quoted cells.
-    "charToEscapeQuoteEscaping": '"',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
@@ -31,27 +40,50 @@ def read_published_csv(spark: SparkSession, path: str, schema: StructType | str)
 
 
 def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, into text columns.
+    """Parse a CSV file, or a folder of files with one header, into a work table of text columns.
 
     Column names are the header's, in lower case and without outer spaces. Empty and absent cells
-    are null. Files are split among tasks, unless a quoted cell holds a line break.
+    are null. Unless the files have their own, a ``line_no`` is added that rises through them.
     """
-    options = {**DIALECT, "multiLine": _has_line_break_in_cell(spark, path)}
-    headless = spark.read.options(**options).option("header", False).csv(path)
-    header = headless.first() if headless.columns else None
-    if header is None:
-        raise UnusableSource(f"{path} has no header")
-    written = [cell or "" for cell in header]
-    names = [name.strip(" ").lower() or f"column_{position}" for position, name in enumerate(written)]
+    has_long_records = not spark.read.text(path).where(has_open_quote(F.col("value"))).isEmpty()
+    options = {**DIALECT, "multiLine": has_long_records}
+    header = _header(spark, path, options)
+    names = [name.strip(" ").lower() or f"column_{position}" for position, name in enumerate(header)]
     if len(set(names)) < len(names):
         raise UnusableSource(f"{path} names a column twice")
-    # Spark checks each file's header against these names, so that no file is read out of step.
-    schema = StructType([StructField(name, StringType()) for name in written])
-    return spark.read.schema(schema).options(**options).csv(path, enforceSchema=False).toDF(*names)
+
+    # Spark checks each file's header against the schema, so that no file is read out of step.
+    scan = spark.read.schema(_text_schema(header)).options(**options).csv(path, enforceSchema=False).toDF(*names)
+    records = read_records(spark, path) if has_long_records and _has_large_file(scan, path) else None
+    rows = scan if records is None else _parsed(records, names)
+    if LINE_NO not in rows.columns:
+        return with_line_numbers(rows)
+    return stage(rows.withColumn(LINE_NO, F.col(LINE_NO).cast("bigint")), "text")
+
+
+def _header(spark: SparkSession, path: str, options: Mapping[str, Any]) -> list[str]:
+    headless = spark.read.options(**options).option("header", False).csv(path)
+    cells = headless.first() if headless.columns else None
+    if cells is None:
+        raise UnusableSource(f"{path} has no header")
+    return [cell or "" for cell in cells]
+
+
+def _has_large_file(scan: DataFrame, path: str) -> bool:
+    if estimated_bytes(scan) <= LARGE_FILE_BYTES:
+        return False
+    return not list_files(scan.sparkSession, path).where(F.col("file_size") > LARGE_FILE_BYTES).isEmpty()
+
+
+def _parsed(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The cells of the ``records`` that follow each file's header."""
+    is_header = F.col(LINE_NO) == F.col("file_id")
+    if records.where(is_header).select("line").distinct().count() > 1:
+        raise UnusableSource("the files of one source have different headers")
+    cells = computed_once(F.from_csv("line", F.lit(_text_schema(names).toDDL()), QUOTING))
+    rows = records.where(~is_header & (F.trim("line") != "")).select(LINE_NO, cells.alias("cells"))
+    return rows.select("cells.*") if LINE_NO in names else rows.select(LINE_NO, "cells.*")
 
 
-def _has_line_break_in_cell(spark: SparkSession, path: str) -> bool:
-    """A line that ends inside a quoted cell has an odd number of quotes."""
-    line = F.col("value")
-    is_open = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    return not spark.read.text(path).where(is_open).isEmpty()
+def _text_schema(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])

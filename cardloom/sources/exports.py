@@ -15,7 +15,7 @@ from cardloom.functions.shaping import computed_once
 from cardloom.operators.joins import keyed_join
 from cardloom.operators.sizing import spread
 from cardloom.sources.catalog import LABELS, LINE_NO, UnusableSource
-from cardloom.sources.text_files import read_lines_by_file
+from cardloom.sources.text_files import read_lines
 from cardloom.storage import stage, stage_apart
 
 MAX_COLUMNS = 10_000
@@ -75,7 +75,7 @@ class Exports:
         for index, (kind, path) in enumerate(paths.items()):
             # Interleaving keeps the numbers of different kinds apart.
             numbers = {name: F.col(name) * len(paths) + index for name in (LINE_NO, "file_id")}
-            text = read_lines_by_file(spark, path).withColumns(numbers)
+            text = read_lines(spark, path).withColumns(numbers)
             is_header = F.col(LINE_NO) == F.col("file_id")
             files.append(text.where(is_header).select("file_id", F.lit(kind), "line"))
             lines.append(text.where(~is_header))

@@ -26,7 +26,7 @@ from cardloom.sources.csv_files import read_csv_as_text
 from cardloom.sources.exports import Exports
 from cardloom.sources.json_files import read_json_codes, read_json_labels, read_label_documents
 from cardloom.sources.label_files import LabelDocuments, parse_documents, record_lines
-from cardloom.sources.text_files import read_documents, read_lines_by_file, with_line_numbers
+from cardloom.sources.text_files import read_documents, read_lines, with_line_numbers
 from cardloom.storage import child, exists, list_names, stage
 
 log = logging.getLogger(__name__)
@@ -129,7 +129,7 @@ class SourceFolder:
         """``file_id``, ``record_no`` and ``line`` for every line of the ``.jsonl`` label files."""
         if self.has_table("label_files"):
             return record_lines(self.label_files(JSON_LINES))
-        lines = read_lines_by_file(self.spark, self._locate(LABELS, JSON_LINES))
+        lines = read_lines(self.spark, self._locate(LABELS, JSON_LINES))
         return lines.selectExpr("file_id", "line_no - file_id + 1 AS record_no", "line")
 
     def code_documents(self) -> DataFrame:

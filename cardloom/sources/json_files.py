@@ -28,14 +28,16 @@ def read_json_labels(spark: SparkSession, path: str) -> DataFrame:
 
     The files hold one record per line if ``path`` ends in ``.jsonl``, or if they are no valid
     documents but every line is an object. Parts that cannot be used are counted in a warning; if
-    nothing can be used, :class:`UnusableSource` is raised.
+    nothing can be used, :class:`UnusableSource` is raised. An empty object or list is just no labels.
     """
     if path.endswith(".jsonl"):
         return _from_lines(spark, path, allow_malformed=True)
     line_no = F.shiftleft("file_id", _POSITION_BITS) + F.col("position")
-    labels = read_label_documents(spark, path).reported().labels().withColumn("line_no", line_no)
-    labels = stage(labels.select(*_LABEL_COLUMNS), "labels")
-    return _from_lines(spark, path, allow_malformed=False) if labels.isEmpty() else labels
+    documents = read_label_documents(spark, path).reported()
+    labels = stage(documents.labels().withColumn("line_no", line_no).select(*_LABEL_COLUMNS), "labels")
+    if labels.isEmpty() and documents.whole.where("size(members) = 0 OR size(elements) = 0").isEmpty():
+        return _from_lines(spark, path, allow_malformed=False)
+    return labels
 
 
 def read_label_documents(spark: SparkSession, path: str) -> LabelDocuments:

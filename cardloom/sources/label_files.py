@@ -46,14 +46,17 @@ class LabelDocuments:
         In an object the last of identical keys wins; in a list every record counts.
         """
         entries = reduce(DataFrame.unionByName, self.cut, document_entries(self.whole))
-        # This shuffle also spreads the labels of a very large file over the cluster.
-        labels = keep_last(entries, ["file_id", "key", "record"], "position").select(
+        labels = entries.select(
             "file_id",
             "position",
             as_integer(json_text.scalar_text(F.col("key"))).alias("transaction_id"),
             json_text.scalar_text(F.col("value")).alias("target"),
-        )
-        return labels.dropna(subset=["transaction_id"])
+            F.octet_length("key").alias("key_length"),
+            "record",
+        ).dropna(subset=["transaction_id"])
+        # Keys of one number and length are identical. The shuffle also spreads a large file's labels.
+        last = keep_last(labels, ["transaction_id", "key_length", "file_id", "record"], "position")
+        return last.select("file_id", "position", "transaction_id", "target")
 
     def reported(self) -> LabelDocuments:
         """Warn of the documents that give no labels, and return the same ones, parsed for good."""

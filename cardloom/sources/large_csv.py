@@ -1,0 +1,62 @@
+"""Finding the records of a large CSV file with many tasks, although its cells hold line breaks.
+
+Spark's own reader gives such a file to one task, since a split cannot tell whether it starts inside
+a quoted cell. The quotes can: a record of several lines starts and ends on a line with an odd number
+of them, so those lines pair up. Only the lines within a pair are brought together.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardloom.functions.csv_text import raw_cells
+from cardloom.operators.joins import keyed_join
+from cardloom.operators.running import with_row_numbers
+from cardloom.sources.catalog import LINE_NO
+from cardloom.sources.text_files import read_lines
+from cardloom.storage import stage, stage_counting
+
+# Quotes further apart than this are taken for stray ones, and the file is left to Spark's reader.
+MAX_RECORD_LINES = 10_000
+
+
+def has_open_quote(line: Column) -> Column:
+    """Whether ``line`` holds an odd number of quotes."""
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return quotes % 2 == 1
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """``line_no``, ``file_id`` and ``line`` of each record, headers included, numbered by its first line.
+
+    Returns None if stray quotes make the pairing unsound.
+    """
+    lines = read_lines(spark, path, separator="\n")
+    marks = stage(lines.where(has_open_quote(F.col("line"))).select(LINE_NO, "file_id"), "open-quotes")
+    pairs = (
+        with_row_numbers(marks.orderBy(LINE_NO), "mark")
+        .groupBy(F.expr("(mark + 1) DIV 2"), "file_id")
+        .agg(F.min(LINE_NO).alias("first"), F.max(LINE_NO).alias("last"))
+    )
+    pairs, unsound = stage_counting(pairs, "pairs", ~(F.col("last") - F.col("first")).between(1, MAX_RECORD_LINES))
+    if unsound:
+        return None
+
+    spanned = stage(pairs.select("first", F.explode(F.sequence("first", "last")).alias(LINE_NO)), "spanned")
+    in_order = F.sort_array(F.collect_list(F.struct(LINE_NO, "line")))["line"]
+    joined = (
+        keyed_join(lines, spanned, LINE_NO, "inner", left_hot=())
+        .groupBy(F.col("first").alias(LINE_NO), "file_id")
+        .agg(_without_return(F.array_join(in_order, "\n")).alias("line"))
+    )
+    joined, unsound = stage_counting(joined, "long-records", raw_cells(F.col("line")).isNull())
+    if unsound:
+        return None
+    single = keyed_join(lines, spanned, LINE_NO, "left_anti", left_hot=())
+    return single.withColumn("line", _without_return(F.col("line"))).unionByName(joined)
+
+
+def _without_return(record: Column) -> Column:
+    """Lines are cut at line feeds only, so that carriage returns inside cells stay."""
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)

@@ -11,32 +11,51 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions import json_text
-from cardloom.functions.shaping import computed_once
-from cardloom.sources.label_files import NESTING_KEY, record_entry
+from cardloom.functions.shaping import apply_once
+from cardloom.sources.label_files import record_entry
 from cardloom.sources.text_files import with_line_numbers
 
 _SPACE = r"[ \t\r\n]*+"
-_OPENING = rf'\{{{_SPACE}"{NESTING_KEY}"{_SPACE}:{_SPACE}\{{|[\[,]{_SPACE}\{{|\{{|'
+# A string without escapes or a whole number, each in a group of its own.
+_PLAIN = r'(?:"([^"\\\x00-\x1f]*+)"|(0|[1-9][0-9]*+))'
+_OPENING = _SPACE.join([r"\{", '"target"', ":", r"\{"]) + rf"|[\[,]{_SPACE}\{{|\{{|"
 # A piece is what opens, then content without brackets, then whatever is left.
 _PIECE = rf"(?s)\A{_SPACE}({_OPENING})([^{{}}\[\]]*+)(.*+)"
 
 
 class Cut(NamedTuple):
-    """A separator, and the outlines of the pieces that it must give; ``_`` stands for valid content."""
+    """A way to cut a document, and the outlines that its pieces must have; ``_`` stands for valid content.
+
+    ``usual`` matches a middle piece in its plainest spelling, which then needs no parser. Its first
+    two groups hold the id and the other two the target.
+    """
 
     separator: str
     middle: str
     first_and_last: Sequence[str]
+    usual: str
     gives_records: bool
 
 
 CUTS = (
-    Cut(",", "_", ["{_ _}", f'{{"{NESTING_KEY}":{{_ _}}}}'], gives_records=False),
-    Cut("}", ",{_", ["[{_ ]"], gives_records=True),
+    Cut(
+        separator=",",
+        middle="_",
+        first_and_last=["{_ _}", '{"target":{_ _}}'],
+        usual=_SPACE.join([r"\A", '(?=")' + _PLAIN, ":", _PLAIN, r"\z"]),
+        gives_records=False,
+    ),
+    Cut(
+        separator="}",
+        middle=",{_",
+        first_and_last=["[{_ ]"],
+        usual=_SPACE.join([r"\A", ",", r"\{", '"(?:transaction_)?id"', ":", _PLAIN, ",", '"target":', _PLAIN, r"\z"]),
+        gives_records=True,
+    ),
 )
 
 
@@ -47,35 +66,43 @@ def read_in_pieces(spark: SparkSession, path: str, file_paths: Sequence[str], cu
     :func:`~cardloom.sources.label_files.document_entries`, and the paths of the other files.
     """
     scan = spark.read.text(path, lineSep=cut.separator).where(F.col("_metadata.file_path").isin(file_paths))
-    pieces = with_line_numbers(_examined(scan, cut))
+    piece = _examined(F.col("value"), cut).alias("piece")
+    pieces = with_line_numbers(
+        scan.select("_metadata.file_path", "_metadata.file_size", F.octet_length("value").alias("bytes"), piece)
+    )
     unfit = [row.file_path for row in _unfit_files(pieces, cut).take(len(file_paths))]
-    record = F.when(F.lit(cut.gives_records), F.col("line_no"))
+    position = F.col("line_no")
+    record = F.when(F.lit(cut.gives_records), position)
     entries = pieces.where(~F.col("file_path").isin(unfit))
-    return entries.select("file_path", F.col("line_no").alias("position"), "entry.*", record.alias("record")), unfit
-
-
-def _examined(scan: DataFrame, cut: Cut) -> DataFrame:
-    """Each piece's ``outline``, its length and the label ``entry`` that it holds."""
-    node = F.col("node")
-    as_object = F.concat(F.lit("{"), F.regexp_extract("value", _PIECE, 2), F.lit("}"))
-    replacement = F.when(node.isNull(), "?").when(node == "{}", "$1$3").otherwise("$1_$3")
-    entry = record_entry(node) if cut.gives_records else F.get(json_text.members(node), 0)
-    return (
-        scan.select("_metadata.file_path", "_metadata.file_size", "value")
-        .withColumn("node", computed_once(json_text.parse(as_object)))
-        .select(
-            "file_path",
-            "file_size",
-            F.octet_length("value").alias("bytes"),
-            F.translate(F.regexp_replace("value", F.lit(_PIECE), replacement), " \t\r\n", "").alias("outline"),
-            entry.alias("entry"),
-        )
-    )
+    return entries.select("file_path", position.alias("position"), "piece.entry.*", record.alias("record")), unfit
+
+
+def _examined(text: Column, cut: Cut) -> Column:
+    """A struct of the piece's ``outline`` and the label ``entry`` that it holds."""
+
+    def parsed(node: Column) -> Column:
+        replacement = F.when(node.isNull(), "?").when(node == "{}", "$1$3").otherwise("$1_$3")
+        outline = F.translate(F.regexp_replace(text, F.lit(_PIECE), replacement), " \t\r\n", "")
+        entry = record_entry(node) if cut.gives_records else F.get(json_text.members(node), 0)
+        return F.struct(outline.alias("outline"), entry.alias("entry"))
+
+    key, value = (json_text.scalar_node(F.regexp_replace(text, cut.usual, groups)) for groups in ("$1$2", "$3$4"))
+    usual_entry = F.struct(key.alias("key"), value.alias("value"))
+    usual = F.struct(F.lit(cut.middle).alias("outline"), usual_entry.alias("entry"))
+    as_object = F.concat(F.lit("{"), F.regexp_extract(text, _PIECE, 2), F.lit("}"))
+    return F.when(text.rlike(cut.usual), usual).otherwise(apply_once(parsed, json_text.parse(as_object)))
 
 
 def _unfit_files(pieces: DataFrame, cut: Cut) -> DataFrame:
-    ends = F.concat_ws(" ", F.min_by("outline", "line_no"), F.max_by("outline", "line_no"))
+    outlines = pieces.groupBy("file_path", "file_size", "piece.outline").agg(
+        F.count("*").alias("pieces"),
+        F.min("line_no").alias("first"),
+        F.max("line_no").alias("last"),
+        F.sum(F.col("bytes") + 1).alias("bytes"),
+    )
+    ends = F.concat_ws(" ", F.min_by("outline", "first"), F.max_by("outline", "last"))
+    unlike_middle = F.sum(F.when(F.col("outline") != cut.middle, F.col("pieces")).otherwise(0))
     # The text source drops a separator at the very end of a file, which only the length gives away.
-    is_complete = F.sum(F.col("bytes") + 1) - 1 == F.max("file_size")
-    fits = ends.isin(cut.first_and_last) & (F.count_if(F.col("outline") != cut.middle) == 2) & is_complete
-    return pieces.groupBy("file_path").agg(fits.alias("fits")).where("NOT fits")
+    is_complete = F.sum("bytes") - 1 == F.max("file_size")
+    fits = ends.isin(cut.first_and_last) & (unlike_middle == 2) & is_complete
+    return outlines.groupBy("file_path").agg(fits.alias("fits")).where("NOT fits")

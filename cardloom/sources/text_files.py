@@ -11,35 +11,38 @@ from cardloom.sources.catalog import LINE_NO
 from cardloom.storage import stage
 
 
-def with_line_numbers(scan: DataFrame) -> DataFrame:
+def with_line_numbers(scan: DataFrame, file_id_as: str | None = None) -> DataFrame:
     """Put ``line_no`` in front of a file scan: 1, 2, 3, ... through the files in name order.
 
     The text is parsed once into a columnar work table, so later passes over it are cheap.
+    ``file_id_as`` names a second column, for the first ``line_no`` of the row's file.
     """
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
     placed = stage(scan.select("*", split.alias("_split"), F.monotonically_increasing_id().alias("_row")), "text")
-    # The window runs over one row per file split, not over the data.
+    # The windows run over one row per file split, not over the data.
     earlier_splits = Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    first_line = F.coalesce(F.sum("rows").over(earlier_splits), F.lit(0)) + 1
     offsets = (
         placed.groupBy("_split")
         .agg(F.count("*").alias("rows"), F.min("_row").alias("first_row"))
-        .select("_split", (first_line - F.col("first_row")).alias("_offset"))
+        .withColumn("first_line", F.coalesce(F.sum("rows").over(earlier_splits), F.lit(0)) + 1)
+        .select(
+            "_split",
+            (F.col("first_line") - F.col("first_row")).alias("_offset"),
+            F.min("first_line").over(Window.partitionBy("_split.file_path")).alias("_file_id"),
+        )
     )
-    numbered = keyed_join(placed, stage(offsets, "offsets"), "_split")
-    return numbered.select((F.col("_row") + F.col("_offset")).alias(LINE_NO), *map(quoted, scan.columns))
+    numbers = [(F.col("_row") + F.col("_offset")).alias(LINE_NO)]
+    if file_id_as:
+        numbers.append(F.col("_file_id").alias(file_id_as))
+    return keyed_join(placed, stage(offsets, "offsets"), "_split").select(*numbers, *map(quoted, scan.columns))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no``, ``file_path`` and ``line`` for every line of a file or a folder of files."""
-    return with_line_numbers(spark.read.text(path).selectExpr("_metadata.file_path", "value AS line"))
+def read_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+    """``line_no``, ``file_id`` and ``line`` for every line of a file or a folder of files.
 
-
-def read_lines_by_file(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`read_lines`, but a file goes by a ``file_id``: the ``line_no`` of its first line."""
-    lines = read_lines(spark, path)
-    starts = stage(lines.groupBy("file_path").agg(F.min(LINE_NO).alias("file_id")), "files")
-    return keyed_join(lines, starts, "file_path").select(LINE_NO, "file_id", "line")
+    A file goes by the number of its first line. Any usual line end counts, unless given a ``separator``.
+    """
+    return with_line_numbers(spark.read.text(path, lineSep=separator).toDF("line"), file_id_as="file_id")
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:

@@ -150,7 +150,10 @@ def assert_matches_sql(rows: DataFrame, sql: str, folder: Path | str) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in dict.fromkeys([*exact, *actual.column_names])]
-    for got, wanted in zip(records(actual.sort_by(order)), records(expected.sort_by(order))):
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    if actual.columns == expected.columns:
+        return
+    for got, wanted in zip(records(actual), records(expected)):
         assert got == wanted or all(_close(got[name], wanted[name]) for name in got), f"{got} instead of {wanted}"
 
 

@@ -26,7 +26,7 @@ def test_every_short_text_survives_the_csv_round_trip(spark, tmp_path):
     path = str(tmp_path / "texts")
     write_csv(rows, path)
     assert bag(read_published_csv(spark, path, rows.schema)) == bag(rows)
-    assert bag(read_csv_as_text(spark, path).drop("id")) == bag(rows.drop("id"))
+    assert bag(read_csv_as_text(spark, path).select("a", "b")) == bag(rows.drop("id"))
     assert Counter((record["a"], record["b"]) for record in read_csv_parts(tmp_path)) == bag(rows.drop("id"))
 
 

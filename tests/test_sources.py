@@ -1,5 +1,6 @@
 """Reading sources from plain CSV and JSON files. All contents, the corrupted ones too, are made up."""
 
+import itertools
 import json
 from collections import Counter
 from decimal import Decimal
@@ -9,15 +10,16 @@ import pytest
 from cardloom import SourceFolder
 from cardloom.plans.ingest.labels import labels_json_lines_read
 from cardloom.sources.catalog import CARDS, CODES, LABELS, USERS, MissingSource, UnusableSource
+from cardloom.sources.csv_files import read_csv_as_text
 from cardloom.sources.json_files import read_label_documents
 from tests.support import bag, write_texts
 
 TARGETS = {str(number): str(number % 2) for number in range(1, 121)}
-RECORDS = [{"note": None, "id": int(key), "target": target} for key, target in TARGETS.items()]
+RECORDS = [{"id": int(key), "target": target} for key, target in TARGETS.items()]
 FLAT_DOCUMENTS = {
     "map": json.dumps(TARGETS)[:-1] + ', "1": 1.50, "01": null, "x": true}',
     "nested": json.dumps({"target": TARGETS}, indent=2) + "\r\n",
-    "records": json.dumps([*RECORDS, RECORDS[0], {"transaction_id": "7", "id": 8}], indent=1),
+    "records": json.dumps([*RECORDS, RECORDS[0], {"transaction_id": "7", "id": 8, "note": "é"}], indent=1),
 }
 OTHER_DOCUMENTS = {
     "cut off": json.dumps(TARGETS)[:-1],
@@ -51,6 +53,33 @@ def test_lines_are_numbered_through_splits_and_files(spark, tmp_path, tiny_split
     assert bag(cards.select("line_no", "id")) == Counter((n, n) for n in range(1, 910))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_csv_file_is_split_despite_line_breaks_in_cells(spark, tmp_path, tiny_splits, monkeypatch, line_end):
+    texts = ["".join(text) for text in itertools.product(["a", ",", '"', "\n", "\r", " "], repeat=3)]
+    rows = [(str(number), text, text) for number, text in enumerate([*texts, "1,2,3\n" * 300])]
+    lines = [",".join('"' + cell.replace('"', '""') + '"' for cell in row) for row in rows]
+    parts = {"a.csv": [*lines[:100], ""], "b.csv": lines[100:]}
+    path = write_texts(tmp_path, {name: line_end.join(["Id,a.b,c", *part, ""]) for name, part in parts.items()})
+
+    monkeypatch.setattr("cardloom.sources.csv_files.LARGE_FILE_BYTES", 100)
+    table = read_csv_as_text(spark, path)
+    assert table.columns == ["line_no", "id", "a.b", "c"]
+    assert len(table.inputFiles()) > 2 * len(parts)
+    assert [row[1:] for row in table.orderBy("line_no").collect()] == rows
+
+
+@pytest.mark.parametrize("memos", [['5" nail', "plain"], ['5" nail', "plain", '7" nail']])
+def test_stray_quotes_join_no_lines(spark, tmp_path, monkeypatch, memos):
+    monkeypatch.setattr("cardloom.sources.csv_files.LARGE_FILE_BYTES", 1)
+    table = read_csv_as_text(spark, write_texts(tmp_path, {"a.csv": "\n".join(["memo", *memos])}))
+    assert [row.memo for row in table.orderBy("line_no").collect()] == memos
+
+
+@pytest.mark.parametrize("text", ["[]", '{"target": {}}'])
+def test_an_empty_label_document_is_no_error(spark, tmp_path, text):
+    assert folder_of(spark, tmp_path, {"labels.json": text})[LABELS].isEmpty()
+
+
 @pytest.mark.parametrize(
     ("name", "text"),
     [
