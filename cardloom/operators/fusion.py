@@ -66,8 +66,8 @@ def _join_all(fact: DataFrame, lookups: Sequence[Lookup], even_keys: bool) -> Da
                 small[lookup.name] = side
                 continue
             # Hot keys are sought in the bare tables, so that the search repeats no join.
-            probe_hot = () if even_keys and host is None else hot_keys(probing[lookup.name], key)
-            side_hot = hot_keys(bare[lookup.name], key) if lookup.repeats == "all" else ()
+            probe_hot = {} if even_keys and host is None else hot_keys(probing[lookup.name], key)
+            side_hot = hot_keys(bare[lookup.name], key) if lookup.repeats == "all" else {}
             rows = shuffle_join(_with_probe(rows, lookup), side, key, "left", probe_hot, side_hot).drop(key)
         return rows
 

@@ -6,46 +6,52 @@ an aggregation on the join key, as every deduplicated lookup does.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
+from cardloom.functions.text import quoted
 from cardloom.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 3
-MAX_HOT_KEYS = 1000
-MIN_SALTS = 32
+# A hot key's rows are dealt into parts of at most this share of a partition, so that they spread evenly.
+SALT_SHARE = 1 / 8
 MIN_NARROWING_GAIN = 10
 ROW_ID = "line_no"
 
-# Key values as text, with None for the null key.
-HotKeys = Sequence[str | None]
+# Key values as text, with None for the null key, and the number of salts for each.
+HotKeys = Mapping[str | None, int]
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The values of ``key`` that would each fill half a shuffle partition or more.
 
-    They are found in a sample, and a table that is small as a whole has none. The list only steers
-    how work is divided: a key that is missed or wrongly listed changes no result.
+    They are found in a sample, and a table that is small as a whole has none. Each gets salts in
+    proportion to its rows, so that all salts together stay in proportion to the partitions. This
+    only steers how work is divided: a key that is missed or wrongly listed changes no result.
     """
     if fits_broadcast(rows):
-        return []
+        return {}
+    partitions = shuffle_partitions(rows)
     sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
     counts = (
         sample.select(F.col(key).cast("string").alias("value"))
         .rollup("value")
         .agg(F.grouping("value").alias("is_total"), F.count("*").alias("rows"))
+        .where(F.col("rows") >= MIN_SAMPLED_ROWS)
         .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(MAX_HOT_KEYS + 1)
+        .take(1 + 2 * partitions)
     )
     if not counts:
-        return []
+        return {}
     total, *heaviest = counts
-    least = max(MIN_SAMPLED_ROWS, total.rows / (2 * shuffle_partitions(rows)))
-    return [row.value for row in heaviest if row.rows >= least]
+    filled = {row.value: partitions * row.rows / total.rows for row in heaviest}
+    # Rounding up to a power of four leaves few different numbers for a row to be tested against.
+    return {value: 4 ** math.ceil(math.log(size / SALT_SHARE, 4)) for value, size in filled.items() if size >= 0.5}
 
 
 def keyed_join(
@@ -62,7 +68,7 @@ def keyed_join(
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         left_hot: The left side's hot keys if they are known, which saves looking for them. A side
-            with one row per key has none: pass ``()``.
+            with one row per key has none: pass ``{}``.
         right_repeats: Whether a key can have many rows on the right, which are then divided too
             (``left`` and ``inner`` joins only).
     """
@@ -72,18 +78,18 @@ def keyed_join(
         return F.broadcast(left).join(right, key, how)
     if left_hot is None:
         left_hot = hot_keys(left, key)
-    return shuffle_join(left, right, key, how, left_hot, hot_keys(right, key) if right_repeats else ())
+    return shuffle_join(left, right, key, how, left_hot, hot_keys(right, key) if right_repeats else None)
 
 
 def shuffle_join(
-    left: DataFrame, right: DataFrame, key: str, how: str, left_hot: HotKeys, right_hot: HotKeys = ()
+    left: DataFrame, right: DataFrame, key: str, how: str, left_hot: HotKeys, right_hot: HotKeys | None = None
 ) -> DataFrame:
     """Join two large tables so that no task receives all rows of a hot key.
 
     Salt is used only where it is needed. Without it, a side that was just grouped by ``key`` is
     joined where it lies, with no further shuffle or sort.
     """
-    right_hot = _without_null(right_hot)
+    right_hot = _without_null(right_hot or {})
     if not right_hot and not _without_null(left_hot):
         # Inner and semi joins drop null keys before the shuffle.
         if not left_hot or how in ("inner", "left_semi"):
@@ -112,9 +118,9 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(keys.distinct().toDF("_wanted")), F.col(key) == F.col("_wanted"), "left_semi")
 
 
-def is_among(key: str, values: HotKeys) -> Column:
+def is_among(key: str, values: Collection[str | None]) -> Column:
     """Whether the column ``key`` holds one of the :func:`hot_keys` ``values``; never null."""
-    texts = _without_null(values)
+    texts = [value for value in values if value is not None]
     listed = F.col(key).cast("string").isin(texts) if texts else F.lit(False)
     return F.when(F.col(key).isNull(), None in values).otherwise(listed)
 
@@ -134,36 +140,40 @@ def _salted_join(
     """Deal a hot key's rows over many tasks, and copy their partners to each."""
     if right_hot and how not in ("left", "inner"):
         raise ValueError(f"The right side of a {how} join cannot be salted; deduplicate it instead.")
-    salts = max(MIN_SALTS, shuffle_partitions(left))
     on = [key, "_left_salt"]
-    hot_on_left = is_among(key, left_hot)
-    left = left.withColumn("_left_salt", _one_salt(left, hot_on_left, salts))
-    right = right.withColumn("_left_salt", _every_salt(hot_on_left, salts))
+    left = left.withColumn("_left_salt", _one_salt(left, key, left_hot))
+    right = right.withColumn("_left_salt", _every_salt(key, left_hot))
     if not right_hot:
         return left.join(right, on, how).drop("_left_salt")
 
-    hot_on_right = is_among(key, right_hot)
-    right = right.withColumns({"_right_salt": _one_salt(right, hot_on_right, salts), "_paired": F.lit(True)})
-    left = left.withColumn("_right_salt", _every_salt(hot_on_right, salts))
+    right = right.withColumns({"_right_salt": _one_salt(right, key, right_hot), "_paired": F.lit(True)})
+    left = left.withColumn("_right_salt", _every_salt(key, right_hot))
     # A key that is hot on the right has a match under some salt, so its unpaired copies must go.
-    spare_copy = hot_on_right & F.col("_paired").isNull()
+    spare_copy = is_among(key, right_hot) & F.col("_paired").isNull()
     joined = left.join(right, [*on, "_right_salt"], how).where(~spare_copy)
     return joined.drop("_left_salt", "_right_salt", "_paired")
 
 
 def _row_hash(rows: DataFrame) -> Column:
     """A number that a retried task computes again; the partition number parts identical rows."""
-    identity = [ROW_ID] if ROW_ID in rows.columns else []
-    return F.hash(F.spark_partition_id(), *identity)
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.hash(F.spark_partition_id(), *([ROW_ID] if ROW_ID in rows.columns else hashable))
 
 
-def _one_salt(rows: DataFrame, is_hot: Column, salts: int) -> Column:
-    return F.when(is_hot, F.pmod(_row_hash(rows), F.lit(salts))).otherwise(0)
+def _one_salt(rows: DataFrame, key: str, hot: HotKeys) -> Column:
+    return F.pmod(_row_hash(rows), _salt_count(key, hot))
 
 
-def _every_salt(is_hot: Column, salts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+def _every_salt(key: str, hot: HotKeys) -> Column:
+    return F.explode(F.sequence(F.lit(0), _salt_count(key, _without_null(hot)) - 1))
 
 
-def _without_null(values: HotKeys) -> list[str]:
-    return [value for value in values if value is not None]
+def _salt_count(key: str, hot: HotKeys) -> Column:
+    count = F.lit(1)
+    for salts in sorted(set(hot.values())):
+        count = F.when(is_among(key, [value for value in hot if hot[value] == salts]), salts).otherwise(count)
+    return count
+
+
+def _without_null(hot: HotKeys) -> HotKeys:
+    return {value: salts for value, salts in hot.items() if value is not None}

@@ -39,11 +39,11 @@ class CurrentTransactions:
         load = self.store.begin()
         if load.has(_MERGED_LINES):
             known = narrow_to(load.appended(_MERGED_LINES).select(LINE_NO), transactions, LINE_NO)
-            transactions = stage(keyed_join(transactions, known, LINE_NO, "left_anti", left_hot=()), "new-lines")
+            transactions = stage(keyed_join(transactions, known, LINE_NO, "left_anti", left_hot={}), "new-lines")
         versions = transactions.where("id IS NOT NULL").select(*VERSION_COLUMNS, F.lit(1).alias("version_count"))
         if load.has(_ROWS):
             ids = versions.select("id").distinct()
-            stored = load.current(_ROWS, "id", only=lambda rows: keyed_join(rows, ids, "id", "left_semi", left_hot=()))
+            stored = load.current(_ROWS, "id", only=lambda rows: keyed_join(rows, ids, "id", "left_semi", left_hot={}))
             versions = versions.unionByName(stored.select(*versions.columns))
         latest = keep_last(versions, "id", ["delivered_on", LINE_NO], {"version_count": F.sum("version_count")})
 

@@ -119,7 +119,7 @@ class View:
             return oldest
         updates = self.read(table, layers[1:])
         updates = (keep_last(updates, key, LOAD) if len(layers) > 2 else updates).drop(LOAD)
-        untouched = keyed_join(oldest, updates.select(key), key, "left_anti", left_hot=())
+        untouched = keyed_join(oldest, updates.select(key), key, "left_anti", left_hot={})
         return untouched.unionByName(only(updates)).select(*oldest.columns)
 
     def read(self, table: str, loads: list[int]) -> DataFrame:

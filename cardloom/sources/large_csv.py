@@ -46,14 +46,14 @@ def read_records(spark: SparkSession, path: str) -> DataFrame | None:
     spanned = stage(pairs.select("first", F.explode(F.sequence("first", "last")).alias(LINE_NO)), "spanned")
     in_order = F.sort_array(F.collect_list(F.struct(LINE_NO, "line")))["line"]
     joined = (
-        keyed_join(lines, spanned, LINE_NO, "inner", left_hot=())
+        keyed_join(lines, spanned, LINE_NO, "inner", left_hot={})
         .groupBy(F.col("first").alias(LINE_NO), "file_id")
         .agg(_without_return(F.array_join(in_order, "\n")).alias("line"))
     )
     joined, unsound = stage_counting(joined, "long-records", raw_cells(F.col("line")).isNull())
     if unsound:
         return None
-    single = keyed_join(lines, spanned, LINE_NO, "left_anti", left_hot=())
+    single = keyed_join(lines, spanned, LINE_NO, "left_anti", left_hot={})
     return single.withColumn("line", _without_return(F.col("line"))).unionByName(joined)
 
 

@@ -62,5 +62,5 @@ def read_documents(
     """
     texts = spark.read.text(path, wholetext=True).where(only)
     texts = texts.selectExpr("_metadata.file_path", "_metadata.file_name", "value AS body")
-    numbered = keyed_join(texts, list_files(spark, path) if files is None else files, "file_path", left_hot=())
+    numbered = keyed_join(texts, list_files(spark, path) if files is None else files, "file_path", left_hot={})
     return numbered.select("file_id", "file_name", "body")

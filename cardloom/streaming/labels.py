@@ -44,7 +44,7 @@ def stream_label_join(
 def unlabelled(view: View) -> DataFrame:
     """The transactions in the job's store that no label fits so far."""
     paired = view.appended("pairs").select("line_no").distinct()
-    return keyed_join(view.appended("transactions").drop(LOAD), paired, "line_no", "left_anti", left_hot=())
+    return keyed_join(view.appended("transactions").drop(LOAD), paired, "line_no", "left_anti", left_hot={})
 
 
 def _append_pairs(load: Load, batch: DataFrame) -> None:
@@ -59,7 +59,7 @@ def _append_pairs(load: Load, batch: DataFrame) -> None:
     earlier_transactions = load.appended("transactions") if load.has("transactions") else None
     if load.has("labels"):
         known = narrow_to(load.appended("labels").select("label_line_no"), labels, "label_line_no")
-        labels = keyed_join(labels, known, "label_line_no", "left_anti", left_hot=())
+        labels = keyed_join(labels, known, "label_line_no", "left_anti", left_hot={})
     new_labels = load.write("labels", labels)
     new_transactions = load.write("transactions", arrived[TRANSACTIONS].where("occurred_at IS NOT NULL"))
 

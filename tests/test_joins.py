@@ -33,7 +33,7 @@ def third_on(spark, hot_key):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-@pytest.mark.parametrize("left_hot", [[], [None], ["1", "3", "99", None]])
+@pytest.mark.parametrize("left_hot", [{}, {None: 4}, {"1": 16, "3": 4, "99": 4, None: 16}])
 def test_the_list_of_hot_keys_changes_no_result(sides, as_if_large, how, left_hot):
     assert bag(shuffle_join(*sides, "key", how, left_hot)) == nested_loop(how)
 
@@ -46,18 +46,28 @@ def test_keys_can_be_hot_on_both_sides(sides, either_size, how):
 def test_the_stand_in_for_a_null_key_never_matches(spark, as_if_large):
     left = spark.range(0, 50, numPartitions=1).selectExpr("CAST(NULL AS bigint) AS key", "id AS line_no")
     stand_ins = spark.range(50).selectExpr("CAST(hash(0, id) AS bigint) AS key", "'wrong' AS value")
-    joined = shuffle_join(stage(left, "left"), stand_ins, "key", "left", [None])
+    joined = shuffle_join(stage(left, "left"), stand_ins, "key", "left", {None: 4})
     assert bag(joined.select("key", "value")) == {(None, None): 50}
 
 
 @pytest.mark.parametrize(("hot_key", "found"), [("7", ["7"]), ("NULL", [None])])
 def test_a_key_with_a_third_of_the_rows_is_found_and_divided(spark, as_if_large, hot_key, found):
     left, right = third_on(spark, hot_key), spark.range(6000).selectExpr("id AS key", "id AS value")
-    assert hot_keys(left, "key") == found
+    assert list(hot_keys(left, "key")) == found
     assert largest_partition_share(left.join(right, "key", "left")) > 0.33
     assert largest_partition_share(keyed_join(left, right, "key")) < 0.2
 
 
+def test_heavier_keys_get_more_salts(spark, as_if_large):
+    rows = spark.range(6000).selectExpr("CASE WHEN id < 3000 THEN 1 WHEN id < 3500 THEN 2 ELSE id END AS key")
+    assert hot_keys(rows, "key") == {"1": 64, "2": 16}
+
+
+def test_a_hot_key_is_divided_within_one_input_partition_and_without_line_numbers(spark, as_if_large):
+    left = third_on(spark, 7).toDF("card", "key").coalesce(1)
+    assert largest_partition_share(keyed_join(stage(left, "left"), spark.range(6000).toDF("key"), "key")) < 0.2
+
+
 def test_a_hot_key_among_the_partners_is_divided(spark, as_if_large):
     joined = keyed_join(spark.range(6000).toDF("key"), third_on(spark, 7), "key", "inner", right_repeats=True)
     assert largest_partition_share(joined) < 0.2
