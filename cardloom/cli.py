@@ -15,7 +15,9 @@ from pathlib import Path
 from typing import Any
 
 from cardloom.jobs import JOBS
+from cardloom.operators.lookups import FusionError
 from cardloom.session import build_session
+from cardloom.sources.catalog import MissingSource, UnusableSource
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -26,7 +28,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("cardloom").setLevel(logging.INFO)
 
     spark = build_session(f"cardloom {job.__name__}", dict(setting.split("=", 1) for setting in settings))
-    result = job(spark, **options)
+    try:
+        result = job(spark, **options)
+    except (MissingSource, UnusableSource, FusionError) as problem:
+        raise SystemExit(f"{job.__name__}: {problem}") from problem
     if result_path:
         result.write.parquet(result_path)
         result = spark.read.parquet(result_path)

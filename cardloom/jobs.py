@@ -17,7 +17,7 @@ from cardloom.plans.fusion.as_of import fusion_as_of
 from cardloom.plans.fusion.available import fusion_of_available_sources
 from cardloom.plans.fusion.branches import fusion_any_schema, fusion_from_csv
 from cardloom.plans.fusion.by_spec import fusion_by_spec
-from cardloom.plans.fusion.packed import fusion_packed, fusion_packed_lines
+from cardloom.plans.fusion.packed import fusion_packed, fusion_packed_lines, unpack_packed_dataset
 from cardloom.plans.fusion.unified import fusion_run_report, fusion_unified
 from cardloom.plans.fusion.variants import fusion_all_columns, fusion_overwrite, fusion_typed_suffix
 from cardloom.plans.ingest.codes import mcc_json_read, mcc_key_typing, mcc_repair
@@ -62,6 +62,7 @@ JOBS = (
     fusion_by_spec,
     fusion_packed,
     fusion_packed_lines,
+    unpack_packed_dataset,
     fusion_overwrite,
     fusion_typed_suffix,
     fusion_all_columns,

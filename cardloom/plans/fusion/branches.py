@@ -13,7 +13,7 @@ from cardloom.operators.inference import with_inferred_types
 from cardloom.plans.enrichment import bank_lookup
 from cardloom.plans.fusion.available import available_tables, fuse_available
 from cardloom.plans.fusion.run import FusionRun
-from cardloom.sources.catalog import CARDS, CODES, LABELS, LINE_NO, TRANSACTIONS, USERS, Source
+from cardloom.sources.catalog import CARDS, CODES, LABELS, LINE_NO, LOOKUP_SOURCES, TRANSACTIONS, USERS, Source
 from cardloom.sources.exports import all_named, by_kind, is_readable, key_position, tables_by_kind
 from cardloom.sources.folder import SourceFolder
 
@@ -37,7 +37,7 @@ def fusion_from_csv(
     Empty and badly quoted lines are skipped and counted in the log.
     """
     run = FusionRun(spark, output_dir, files)
-    sources = SourceFolder(spark, source_dir, optional=True)
+    sources = SourceFolder(spark, source_dir, optional=LOOKUP_SOURCES)
     cells = {source.kind: {source.key: key_position(), **all_named(*names)} for source, names in BRANCH_CELLS.items()}
     skipped = Observation()
     lines = sources.exports().of_kind(*cells).parsed(by_kind(cells))
@@ -46,7 +46,7 @@ def fusion_from_csv(
     log.info("Skipped lines: %s.", ", ".join(f"{count} of {kind}" for kind, count in skipped.get.items()))
 
     tables[CODES.kind] = sources[CODES].select(*CODES.columns)
-    lookups = [bank_lookup(source, tables[source.kind], keys="text") for source in (LABELS, CARDS, USERS, CODES)]
+    lookups = [bank_lookup(source, tables[source.kind], keys="text") for source in LOOKUP_SOURCES]
     fused = fuse(tables[TRANSACTIONS.kind], lookups)
     run.write(fused)
     return fused

@@ -36,6 +36,7 @@ def transaction_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFram
 
     tallies = {"sizes": F.count("size"), "size_sum": F.sum("size"), "size_squares": F.sum(F.col("size") ** 2)}
     for habit, classes in HABITS.items():
+        tallies[f"{habit}s"] = F.count(habit)
         tallies.update({f"{habit}_{number}": F.count_if(F.col(habit) == number) for number in range(classes)})
     holders = stage(payments.groupBy("user_id").agg(*(tally.alias(name) for name, tally in tallies.items())), "habits")
     everyone = holders.agg(*(F.sum(name).alias(name) for name in tallies)).fillna(0).first()
@@ -51,17 +52,17 @@ def transaction_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFram
 def _profile(own: Callable[[str], Column], everyone: Row) -> Column:
     """From a holder's ``own`` tallies: the sizes' mean and variance, and each habit class's surprise."""
 
-    def blended(names: list[str], out_of: list[str]) -> list[Column]:
-        prior_weight = PRIOR_PAYMENTS / max(sum(everyone[count] for count in out_of), 1)
-        payments = sum(map(own, out_of), PRIOR_PAYMENTS)
+    def blended(names: list[str], out_of: str) -> list[Column]:
+        prior_weight = PRIOR_PAYMENTS / max(everyone[out_of], 1)
+        payments = own(out_of) + PRIOR_PAYMENTS
         return [(own(name) + prior_weight * everyone[name]) / payments for name in names]
 
-    mean, mean_square = blended(["size_sum", "size_squares"], ["sizes"])
+    mean, mean_square = blended(["size_sum", "size_squares"], "sizes")
     variance = F.greatest(mean_square - mean**2, F.lit(MIN_VARIANCE))
     surprises = []
     for habit, classes in HABITS.items():
         names = [f"{habit}_{number}" for number in range(classes)]
-        surprises.append(F.array(*(-F.log(share) for share in blended(names, names))).alias(habit))
+        surprises.append(F.array(*(-F.log(share) for share in blended(names, f"{habit}s"))).alias(habit))
     return F.struct(mean.alias("mean"), variance.alias("variance"), *surprises)
 
 

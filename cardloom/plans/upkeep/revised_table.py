@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.operators.fusion import fuse
+from cardloom.operators.joins import keyed_join
 from cardloom.operators.lookups import Lookup
 from cardloom.plans.enrichment import PROBE_COLUMNS, current_rows, enrich, lookups_for
 from cardloom.sinks.store import LOAD, Load, Store
@@ -48,8 +49,10 @@ class RevisedTable:
     def apply(self, arrivals: Mapping[Source, DataFrame], tag: str = "load") -> DataFrame:
         """Take in newly arrived rows of any sources as one load, and return the rows that it wrote.
 
-        New transactions are fused with what is known. Stored rows that use a changed key are fused
-        again, and written only if a value differs; their struct ``previous`` holds the old values.
+        Arriving transactions are fused with what is known, and replace any stored row with their
+        ``line_no``. Other stored rows that use a changed key are fused again, and written only if a
+        value differs; their struct ``previous`` holds the old values.
+
         Lookup rows that were seen before, or lose to a later one, change nothing. The first load
         must name the transactions and all changing lookups, even if some have no rows yet.
         """
@@ -58,7 +61,9 @@ class RevisedTable:
         changed = {source: self._store_winners(load, source, arrivals) for source in arrived}
         pending = [self._stale_rows(load, changed)] if load.has(_ROWS) else []
         if TRANSACTIONS in arrivals:
-            pending.append(arrivals[TRANSACTIONS].select(*self.own_columns, F.lit(None).alias(PREVIOUS)))
+            new = arrivals[TRANSACTIONS].select(*self.own_columns, F.lit(None).alias(PREVIOUS))
+            pending = [keyed_join(stale, new.select(LINE_NO), LINE_NO, "left_anti", left_hot={}) for stale in pending]
+            pending.append(new)
 
         lookups = {**self.fixed, **{source: load.appended(source.kind).drop(LOAD) for source in self.changing}}
         fused = enrich(reduce(DataFrame.unionByName, pending), lookups, self.lookup_columns)
@@ -79,8 +84,20 @@ class RevisedTable:
 
     def _stale_rows(self, load: Load, changed: Mapping[Source, DataFrame]) -> DataFrame:
         """The stored rows that use a ``changed`` key, with their lookup values in ``previous``."""
-        changed = {source: keys for source, keys in changed.items() if not keys.isEmpty()}
-        stale = load.current(_ROWS, LINE_NO, only=partial(_using_any_key, changed))
+        probes, in_range = [], F.lit(False)
+        for source, keys in changed.items():
+            first, last = keys.agg(F.min(source.key), F.max(source.key)).first()
+            if first is not None:
+                on = PROBE_COLUMNS[source]
+                probes.append(Lookup(source.kind, keys, source.key, on, repeats="unique", found=f"changed_{on}"))
+                in_range |= F.col(on).between(first, last)
+        uses_changed_key = " OR ".join(probe.found for probe in probes) or "false"
+
+        def affected(rows: DataFrame) -> DataFrame:
+            # The ranges reach the scan, so that new labels leave the files of older transactions unread.
+            return fuse(rows.where(in_range), probes).where(uses_changed_key).select(*rows.columns)
+
+        stale = load.current(_ROWS, LINE_NO, only=affected)
         return stage(stale.select(*self.own_columns, F.struct(*self.lookup_columns).alias(PREVIOUS)), "stale")
 
     @staticmethod
@@ -92,12 +109,3 @@ class RevisedTable:
             contested = fuse(winners, [stored], even_keys=True)
             winners = contested.where(F.col("rival").isNull() | (F.col(LINE_NO) > F.col("rival"))).drop("rival")
         return load.write(source.kind, winners).select(source.key)
-
-
-def _using_any_key(changed: Mapping[Source, DataFrame], rows: DataFrame) -> DataFrame:
-    """The fused ``rows`` that look up one of the ``changed`` keys."""
-    probes = [
-        Lookup(source.kind, keys, source.key, PROBE_COLUMNS[source], repeats="unique", found=f"changed_{source.kind}")
-        for source, keys in changed.items()
-    ]
-    return fuse(rows, probes).where(" OR ".join(probe.found for probe in probes) or "false").select(*rows.columns)

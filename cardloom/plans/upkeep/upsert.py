@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +43,7 @@ class CurrentTransactions:
             transactions = stage(keyed_join(transactions, known, LINE_NO, "left_anti", left_hot={}), "new-lines")
         versions = transactions.where("id IS NOT NULL").select(*VERSION_COLUMNS, F.lit(1).alias("version_count"))
         if load.has(_ROWS):
-            ids = versions.select("id").distinct()
-            stored = load.current(_ROWS, "id", only=lambda rows: keyed_join(rows, ids, "id", "left_semi", left_hot={}))
+            stored = load.current(_ROWS, "id", only=partial(_with_id_in, versions.select("id").distinct()))
             versions = versions.unionByName(stored.select(*versions.columns))
         latest = keep_last(versions, "id", ["delivered_on", LINE_NO], {"version_count": F.sum("version_count")})
 
@@ -52,6 +52,8 @@ class CurrentTransactions:
         load.write(_MERGED_LINES, transactions.select(LINE_NO))
         load.commit()
         self.store.compact(_ROWS, "id")
+        self.store.compact(_QUARANTINE)
+        self.store.compact(_MERGED_LINES)
 
     def rows(self) -> DataFrame:
         """The current row of every id, with the number of versions seen."""
@@ -80,3 +82,7 @@ def unified_upsert(
     table.merge(sources[TRANSACTIONS].where(is_early), sources)
     table.merge(sources[TRANSACTIONS].where(~is_early), sources)
     return table.rows()
+
+
+def _with_id_in(ids: DataFrame, stored: DataFrame) -> DataFrame:
+    return keyed_join(narrow_to(stored, ids, "id"), ids, "id", "left_semi", left_hot={})

@@ -9,7 +9,7 @@ to a store at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -60,7 +60,7 @@ class Store:
         create_marker(self.spark, self._marker(number, _DONE, tag))
         self._tags[number] = tag
 
-    def compact(self, table: str, key: str | None = None) -> None:
+    def compact(self, table: str, key: str | None = None, partition_by: Sequence[str] = ()) -> None:
         """Once ``table`` is spread over more than ``MAX_LAYERS`` loads, merge its newest ones into one.
 
         A load takes part only if it is no larger than those after it together, so that small updates
@@ -76,7 +76,7 @@ class Store:
             layers, sizes = layers[1:], sizes[1:]
         rows = view.read(table, layers)
         load = self.begin(f"{_merge_prefix(table)}{layers[0]}")
-        load.write(table, (keep_last(rows, key, LOAD) if key else rows).select(*rows.drop(LOAD).columns))
+        load.write(table, (keep_last(rows, key, LOAD) if key else rows).select(*rows.drop(LOAD).columns), *partition_by)
         load.commit()
 
     def _marker(self, number: int, state: str, tag: str = LOAD) -> str:

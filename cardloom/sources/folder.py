@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,12 +42,17 @@ class SourceFolder:
     first form found, in that order, is used.
 
     Args:
-        optional: Treat a missing source as empty, with a warning, instead of failing.
+        optional: The sources that count as empty, with a warning, if they are missing.
         locations: Paths, by kind of source, that are used instead of looking in the folder.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, *, optional: bool = False, locations: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        optional: Collection[Source] = (),
+        locations: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = str(path)
@@ -66,7 +71,7 @@ class SourceFolder:
                 if source.key not in rows.columns:
                     raise UnusableSource(f"the {source.kind} in {self.path} have no column {source.key}")
             except MissingSource as problem:
-                if not self.optional:
+                if source not in self.optional:
                     raise
                 rows = self._go_without(source, problem)
             self._declared[source] = _conform(rows, source)

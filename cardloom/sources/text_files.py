@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.text import quoted
 from cardloom.operators.joins import keyed_join
+from cardloom.operators.sizing import fits_broadcast, measured
 from cardloom.sources.catalog import LINE_NO
 from cardloom.storage import stage
 
@@ -34,7 +35,9 @@ def with_line_numbers(scan: DataFrame, file_id_as: str | None = None) -> DataFra
     numbers = [(F.col("_row") + F.col("_offset")).alias(LINE_NO)]
     if file_id_as:
         numbers.append(F.col("_file_id").alias(file_id_as))
-    return keyed_join(placed, stage(offsets, "offsets"), "_split").select(*numbers, *map(quoted, scan.columns))
+    numbered = keyed_join(placed, measured(offsets, "offsets"), "_split").select(*numbers, *map(quoted, scan.columns))
+    # The estimate for a join would hide that a small table can be broadcast.
+    return stage(numbered, "text") if fits_broadcast(placed) else numbered
 
 
 def read_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:

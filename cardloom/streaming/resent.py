@@ -39,6 +39,7 @@ def stream_drop_resent(
             unseen = _without(unseen, seen.where("id IS NOT NULL"))
         load.write("rows", unseen.unionByName(batch.where("id IS NULL")), "tx_month")
         load.commit()
+        store.compact("rows", partition_by=["tx_month"])
 
     arrivals = read_arrivals(spark, source_dir, TRANSACTIONS, files_per_batch).select(*CONTENT, payment_month())
     store.schemas["rows"] = arrivals.schema

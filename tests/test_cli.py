@@ -32,6 +32,11 @@ def test_a_report_is_printed(awkward_bank, capsys):
     assert capsys.readouterr().out.count("card_id") == 1
 
 
+def test_a_missing_source_ends_the_run_with_one_line(tmp_path):
+    with pytest.raises(SystemExit, match="fraud_by_category: there is no transactions file"):
+        main(["fraud_by_category", str(tmp_path)])
+
+
 def test_a_spec_is_read_from_a_file_and_the_result_saved(spark, awkward_bank, tmp_path):
     spec = {"fact": "orders", "columns": ["o_orderkey"], "lookups": [{"table": "customer", "on": "o_custkey"}]}
     (tmp_path / "spec.json").write_text(json.dumps(spec))

@@ -6,9 +6,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from cardloom import FusionError, jobs
-from cardloom.plans.fusion.packed import unpack_holders
 from cardloom.plans.fusion.run import DATASET
-from cardloom.sources.catalog import USERS
+from cardloom.sources.catalog import MissingSource
 from tests.support import joined_text, part_files, read_csv_parts, records, write_texts
 
 ARCHIVE = {
@@ -56,6 +55,19 @@ def test_a_rerun_replaces_the_dataset_and_nothing_else(spark, archive, output, j
     assert job_log.text.count("as empty") == 4
 
 
+@pytest.mark.parametrize("job", [jobs.fusion_unified, jobs.fusion_run_report, jobs.fusion_packed])
+def test_a_wrong_source_folder_leaves_the_earlier_dataset_alone(spark, tmp_path, output, job):
+    write_texts(output, {f"{DATASET}/part-0.csv": "id\n9\n"})
+    with pytest.raises(MissingSource, match="no transactions"):
+        job(spark, str(tmp_path / "misspelt"), str(output))
+    assert written(output, "id") == [("9",)]
+
+
+def test_an_empty_feed_gives_a_header(spark, empty_bank, output):
+    fused = jobs.fusion_unified(spark, empty_bank, str(output))
+    assert joined_text(output) == ",".join(fused.columns) + "\n"
+
+
 @pytest.mark.parametrize("files", ["ordered", "single"])
 def test_the_files_can_follow_the_feed(spark, awkward_bank, output, files):
     jobs.fusion_unified(spark, awkward_bank, str(output), files)
@@ -135,8 +147,9 @@ def test_raw_lines_are_written_back_in_order_with_their_lookups(spark, archive,
     ]
 
 
-def test_packed_holders_can_be_recovered_unless_they_held_a_separator(spark, archive):
-    holders = unpack_holders(jobs.fusion_packed(spark, archive()), list(USERS.columns)[1:]).orderBy("line_no")
+def test_packed_holders_can_be_recovered_unless_they_held_a_separator(spark, archive, output):
+    jobs.fusion_packed(spark, archive(), str(output))
+    holders = jobs.unpack_packed_dataset(spark, str(output / DATASET)).orderBy("line_no")
     assert [(row.outcome, row.user_id, row.city) for row in holders.collect()] == [
         ("intact", 7, "Ely"),
         ("absent", None, None),

@@ -140,7 +140,7 @@ def test_unusable_files_are_named(spark, tmp_path, source, name, text, problem):
 def test_a_missing_source_is_an_error_unless_optional(spark, tmp_path, job_log):
     with pytest.raises(MissingSource):
         SourceFolder(spark, tmp_path)[USERS]
-    users = SourceFolder(spark, tmp_path, optional=True)[USERS]
+    users = SourceFolder(spark, tmp_path, optional=[USERS])[USERS]
     assert users.dtypes == list(USERS.columns.items())
     assert users.isEmpty()
     assert "Treating the users as empty" in job_log.text

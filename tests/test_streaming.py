@@ -1,5 +1,8 @@
 """A stream's result does not depend on how it is divided, ordered or interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -35,7 +38,8 @@ def inbox(tmp_path, job):
 def deliver(inbox, part, name):
     for table, rows in part.items():
         (inbox / f"{table}.parquet").mkdir(exist_ok=True)
-        pq.write_table(rows, inbox / f"{table}.parquet" / f"{name}.parquet")
+        pq.write_table(rows, inbox / "_upload")
+        (inbox / "_upload").rename(inbox / f"{table}.parquet" / f"{name}.parquet")
 
 
 def stop_the_job(*_):
@@ -65,3 +69,19 @@ def test_a_stream_survives_stops_on_either_side_of_its_commit(spark, awkward_ban
 
 def test_a_stream_can_start_before_anything_has_arrived(spark, empty_bank, job, inbox):
     assert_matches_sql(job(spark, str(inbox)), sql_of(job), empty_bank)
+
+
+def test_a_stream_can_keep_running(spark, awkward_bank, tmp_path):
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_card_lookup, spark, str(tmp_path), every_seconds=1)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for number, part in enumerate(dealt_out([CARDS], 2)):
+                deliver(tmp_path, part, str(number))
+                while query.isActive and sum(batch.numInputRows > 0 for batch in query.recentProgress) <= number:
+                    time.sleep(0.1)
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), sql_of(jobs.stream_card_lookup), awkward_bank)

@@ -45,9 +45,11 @@ def test_merged_loads_may_repeat_and_come_in_any_order(spark, awkward_bank, tmp_
 
 def test_changes_to_any_source_lead_to_a_fresh_fusion(spark, awkward_bank, tmp_path):
     first, second = dealt_out(SOURCES, 2)
+    second[TRANSACTIONS.table] = awkward_tables()[TRANSACTIONS.table][1:]
     late_users = {USERS.table: second.pop(USERS.table)}
     for number, part in enumerate([first, second, late_users]):
         table = jobs.revise_unified_table(spark, write_tables(tmp_path / str(number), part), str(tmp_path))
+        assert set(bag(table.select("line_no")).values()) == {1}
     assert_matches_sql(table, sql_of(jobs.fusion_unified), awkward_bank)
 
 
