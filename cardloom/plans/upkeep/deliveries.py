@@ -74,7 +74,7 @@ def load_new_deliveries(spark: SparkSession, source_dir: str, output_dir: str |
 
     The job can be stopped at any point and run again: rows left by a stopped run never count.
     """
-    sources = SourceFolder(spark, source_dir)
+    sources = SourceFolder(spark, source_dir, tracked=[TRANSACTIONS])
     table = DeliveryTable(spark, output_path(spark, output_dir, "unified_deliveries"))
     table.load(sources[TRANSACTIONS], sources)
     return table.rows()

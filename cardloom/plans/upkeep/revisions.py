@@ -26,7 +26,7 @@ def revise_unified_table(spark: SparkSession, source_dir: str, output_dir: str |
 
     Run it on each new folder of changes: the table always equals a fresh fusion of all rows so far.
     """
-    sources = SourceFolder(spark, source_dir, optional=SOURCES)
+    sources = SourceFolder(spark, source_dir, optional=SOURCES, tracked=SOURCES)
     path = output_path(spark, output_dir, "unified_revised")
     table = RevisedTable(spark, path, list(TRANSACTIONS.columns), list(ORIGINS))
     table.apply({source: sources[source].select(*source.columns) for source in SOURCES})

@@ -66,7 +66,7 @@ class CurrentTransactions:
 
 def merge_transactions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the folder's transactions into the table of current transactions, and return that table."""
-    sources = SourceFolder(spark, source_dir)
+    sources = SourceFolder(spark, source_dir, tracked=[TRANSACTIONS])
     table = CurrentTransactions(spark, output_path(spark, output_dir, DATASET))
     table.merge(sources[TRANSACTIONS], sources)
     return table.rows()
@@ -76,7 +76,7 @@ def unified_upsert(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, cutoff: date = date(2025, 4, 1)
 ) -> DataFrame:
     """Store the deliveries before ``cutoff``, merge in the later ones, and return one row per id."""
-    sources = SourceFolder(spark, source_dir)
+    sources = SourceFolder(spark, source_dir, tracked=[TRANSACTIONS])
     table = CurrentTransactions(spark, output_path(spark, output_dir, DATASET))
     is_early = F.col("delivered_on") < cutoff
     table.merge(sources[TRANSACTIONS].where(is_early), sources)

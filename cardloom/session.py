@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 # Applied only where the cluster's own configuration says nothing.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Where a lookup's partitions turn out this small, they are hashed and the wide rows need no sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     # Sketches are kept for a few thousand groups, which is no reason to sort the rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.sql.streaming.stateStore.providerClass": (

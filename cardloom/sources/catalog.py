@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 LINE_NO = "line_no"
@@ -118,3 +118,9 @@ class UnusableSource(ValueError):
 
 class MissingSource(FileNotFoundError):
     """A source is not in its folder."""
+
+
+def require_columns(path: str, found: Collection[str], required: Collection[str]) -> None:
+    """Raise :class:`UnusableSource` unless the columns ``found`` at ``path`` include the ``required`` ones."""
+    if lacking := [name for name in required if name not in found]:
+        raise UnusableSource(f"{path} has no column {', '.join(lacking)}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cardloom.functions.shaping import computed_once
 from cardloom.operators.sizing import estimated_bytes
-from cardloom.sources.catalog import LINE_NO, UnusableSource
+from cardloom.sources.catalog import LINE_NO, UnusableSource, require_columns
 from cardloom.sources.large_csv import has_open_quote, read_records
 from cardloom.sources.text_files import list_files, with_line_numbers
 from cardloom.storage import stage
@@ -39,11 +39,12 @@ def read_published_csv(spark: SparkSession, path: str, schema: StructType | str)
     return reader.csv(path, multiLine=True, lineSep="\n", enforceSchema=False, mode="FAILFAST")
 
 
-def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_as_text(spark: SparkSession, path: str, required: Collection[str] = ()) -> DataFrame:
     """Parse a CSV file, or a folder of files with one header, into a work table of text columns.
 
     Column names are the header's, in lower case and without outer spaces. Empty and absent cells
-    are null. Unless the files have their own, a ``line_no`` is added that rises through them.
+    are null. Unless the files have their own, a ``line_no`` is added that rises through them. The
+    header must have the ``required`` names.
     """
     has_long_records = not spark.read.text(path).where(has_open_quote(F.col("value"))).isEmpty()
     options = {**DIALECT, "multiLine": has_long_records}
@@ -51,6 +52,7 @@ def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     names = [name.strip(" ").lower() or f"column_{position}" for position, name in enumerate(header)]
     if len(set(names)) < len(names):
         raise UnusableSource(f"{path} names a column twice")
+    require_columns(path, names, required)
 
     # Spark checks each file's header against the schema, so that no file is read out of step.
     scan = spark.read.schema(_text_schema(header)).options(**options).csv(path, enforceSchema=False).toDF(*names)

@@ -16,11 +16,13 @@ from cardloom.sources.catalog import (
     CODES,
     LABELS,
     LINE_NO,
+    LOADER_COLUMNS,
     TRANSACTIONS,
     USERS,
     MissingSource,
     Source,
     UnusableSource,
+    require_columns,
 )
 from cardloom.sources.csv_files import read_csv_as_text
 from cardloom.sources.exports import Exports
@@ -43,6 +45,8 @@ class SourceFolder:
 
     Args:
         optional: The sources that count as empty, with a warning, if they are missing.
+        tracked: The sources whose rows are recognised from run to run, and so must bring their own
+            ``line_no`` and ``delivered_on``. Numbers given here would start anew in every folder.
         locations: Paths, by kind of source, that are used instead of looking in the folder.
     """
 
@@ -52,11 +56,13 @@ class SourceFolder:
         path: str,
         *,
         optional: Collection[Source] = (),
+        tracked: Collection[Source] = (),
         locations: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = str(path)
         self.optional = optional
+        self.tracked = tracked
         self.locations = locations or {}
         self._declared: dict[Source, DataFrame] = {}
 
@@ -80,11 +86,17 @@ class SourceFolder:
     def as_found(self, source: Source) -> DataFrame:
         """``source`` with the columns and types that it has, plus ``line_no``; CSV cells are text."""
         path = self._locate(source, TABLE, CSV, *JSON_FORMS.get(source, ()))
-        if path.endswith((JSON, JSON_LINES)):
-            return (read_json_labels if source is LABELS else read_json_codes)(self.spark, path)
-        rows = self.spark.read.parquet(path) if path.endswith(TABLE) else read_csv_as_text(self.spark, path)
-        if LINE_NO not in rows.columns:
-            rows = with_line_numbers(rows)
+        required = [name for name in LOADER_COLUMNS if name in source.columns and source in self.tracked]
+        if path.endswith(CSV):
+            rows = read_csv_as_text(self.spark, path, required)
+        elif path.endswith(TABLE):
+            rows = self.spark.read.parquet(path)
+            require_columns(path, rows.columns, required)
+            if LINE_NO not in rows.columns:
+                rows = with_line_numbers(rows)
+        else:
+            require_columns(path, (), required)
+            rows = (read_json_labels if source is LABELS else read_json_codes)(self.spark, path)
         if source is LABELS and LABELS.key not in rows.columns:
             rows = rows.withColumnRenamed("id", LABELS.key)
         return rows

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardloom.sinks.store import Store
 from cardloom.sources.catalog import SOURCES, Source
-from cardloom.storage import child, short_lived_work, stage_apart
+from cardloom.storage import child, exists, short_lived_work, stage_apart
 
 FILES_PER_BATCH = 1000
 
@@ -52,6 +52,9 @@ def run_stream(
     After a stop Spark replays the last batch. If its load was committed, it is not applied again.
     If nothing has ever arrived, an empty batch creates the job's tables.
     """
+    checkpoint = child(store.path, "_checkpoint")
+    if store.view().tags and not exists(store.spark, checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is gone, so new batches cannot be told from those already stored.")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
@@ -63,7 +66,7 @@ def run_stream(
             apply(batch, tag)
 
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", child(store.path, "_checkpoint"))
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     query = writer.foreachBatch(apply_once).trigger(**trigger).start()
     try:
         query.awaitTermination()

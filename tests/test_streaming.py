@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardloom import jobs
+from cardloom.sinks.store import Store
 from cardloom.sources.catalog import CARDS, LABELS, SOURCES, TRANSACTIONS, USERS
 from tests.awkward_bank import dealt_out
 from tests.support import assert_matches_sql, sql_of, write_tables
@@ -71,6 +72,12 @@ def test_a_stream_can_start_before_anything_has_arrived(spark, empty_bank, job,
     assert_matches_sql(job(spark, str(inbox)), sql_of(job), empty_bank)
 
 
+def test_stored_batches_without_their_checkpoint_are_an_error(spark, awkward_bank, tmp_path):
+    Store(spark, str(tmp_path / "live_cards")).begin("batch-0").commit()
+    with pytest.raises(FileNotFoundError, match="_checkpoint is gone"):
+        jobs.stream_card_lookup(spark, awkward_bank, str(tmp_path))
+
+
 def test_a_stream_can_keep_running(spark, awkward_bank, tmp_path):
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(jobs.stream_card_lookup, spark, str(tmp_path), every_seconds=1)

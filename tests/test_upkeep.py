@@ -2,15 +2,16 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardloom import SourceFolder, jobs
 from cardloom.plans.upkeep.deliveries import DeliveryTable
 from cardloom.plans.upkeep.revised_table import RevisedTable
 from cardloom.plans.upkeep.upsert import DATASET, CurrentTransactions
-from cardloom.sources.catalog import CARDS, LABELS, SOURCES, TRANSACTIONS, USERS
+from cardloom.sources.catalog import CARDS, LABELS, SOURCES, TRANSACTIONS, USERS, UnusableSource
 from tests.awkward_bank import awkward_tables, dealt_out
-from tests.support import assert_matches_sql, bag, sql_of, write_tables
+from tests.support import assert_matches_sql, bag, sql_of, write_tables, write_texts
 
 
 def test_a_stopped_run_leaves_nothing_that_counts(spark, awkward_bank, tmp_path, job_log):
@@ -53,6 +54,12 @@ def test_changes_to_any_source_lead_to_a_fresh_fusion(spark, awkward_bank, tmp_p
     assert_matches_sql(table, sql_of(jobs.fusion_unified), awkward_bank)
 
 
+@pytest.mark.parametrize("job", [jobs.load_new_deliveries, jobs.merge_transactions, jobs.revise_unified_table])
+def test_rows_that_could_not_be_recognised_later_are_refused(spark, tmp_path, job):
+    with pytest.raises(UnusableSource, match="no column line_no, delivered_on"):
+        job(spark, write_texts(tmp_path, {"transactions.csv": "id,card_id\n1,2\n"}))
+
+
 def test_applying_the_same_changes_again_writes_no_rows(spark, awkward_bank, tmp_path):
     sources = SourceFolder(spark, awkward_bank)
     table = RevisedTable(spark, str(tmp_path), ["line_no", "id", "card_id"], ["target", "user_id", "address"])
