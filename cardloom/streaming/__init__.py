@@ -1,4 +1,4 @@
-"""Structured Streaming jobs over Parquet files that arrive in a source folder.
+"""Structured Streaming jobs over Parquet or CSV files that arrive in a source folder.
 
 A job processes what has arrived and returns its stored result. Run again with the same
 ``output_dir``, it goes on where it stopped; with ``every_seconds`` it keeps running instead.

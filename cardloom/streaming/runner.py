@@ -10,16 +10,27 @@ from pyspark.sql import functions as F
 
 from cardloom.sinks.store import Store
 from cardloom.sources.catalog import SOURCES, Source
+from cardloom.sources.csv_files import QUOTING
+from cardloom.sources.folder import CSV, TABLE
 from cardloom.storage import child, exists, short_lived_work, stage_apart
 
 FILES_PER_BATCH = 1000
 
 
 def read_arrivals(spark: SparkSession, source_dir: str, source: Source, files_per_batch: int) -> DataFrame:
-    """The table of ``source`` as a stream under its declared schema; it may not exist yet."""
+    """The files of ``source`` as a stream under its declared schema.
+
+    They are CSV, headed by exactly the declared columns, if the source is there in that form alone.
+    Otherwise they are Parquet, and their folder need not exist yet.
+    """
+    reader = spark.readStream.schema(source.schema).option("maxFilesPerTrigger", files_per_batch)
+    forms = [form for form in (TABLE, CSV) if exists(spark, child(source_dir, source.table + form))]
     # As a glob pattern, the name can stand for a folder of arriving files or for a single file.
-    pattern = child(source_dir, f"{{{source.table}.parquet}}")
-    return spark.readStream.schema(source.schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    pattern = child(source_dir, f"{{{source.table}}}")
+    if forms == [CSV]:
+        strict = reader.options(**QUOTING, header=True, enforceSchema=False, mode="FAILFAST")
+        return strict.csv(pattern + CSV, multiLine=True)
+    return reader.parquet(pattern + TABLE)
 
 
 def read_together(

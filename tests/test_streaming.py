@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from cardloom import jobs
 from cardloom.sinks.store import Store
 from cardloom.sources.catalog import CARDS, LABELS, SOURCES, TRANSACTIONS, USERS
 from tests.awkward_bank import dealt_out
-from tests.support import assert_matches_sql, sql_of, write_tables
+from tests.support import assert_matches_sql, sql_of, write_tables, write_texts
 
 STREAMED = {
     jobs.stream_card_lookup: [CARDS],
@@ -72,6 +73,14 @@ def test_a_stream_can_start_before_anything_has_arrived(spark, empty_bank, job,
     assert_matches_sql(job(spark, str(inbox)), sql_of(job), empty_bank)
 
 
+def test_csv_files_can_be_streamed(spark, tmp_path):
+    header = ",".join(CARDS.columns)
+    lines = {"a": '2,7,1,"Blue, ""Gold""",,9.50,,,2025-03-09 02:30:00', "b": "1,7,1,Amber,,,,,2025-01-01 00:00:00.5"}
+    inbox = write_texts(tmp_path, {f"{CARDS.table}.csv/{name}": f"{header}\n{line}\n" for name, line in lines.items()})
+    (card,) = jobs.stream_card_lookup(spark, inbox, files_per_batch=1).collect()
+    assert (card.brand, card.updated_at, card.rows_seen) == ('Blue, "Gold"', datetime(2025, 3, 9, 2, 30), 2)
+
+
 def test_stored_batches_without_their_checkpoint_are_an_error(spark, awkward_bank, tmp_path):
     Store(spark, str(tmp_path / "live_cards")).begin("batch-0").commit()
     with pytest.raises(FileNotFoundError, match="_checkpoint is gone"):
