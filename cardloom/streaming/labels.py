@@ -31,7 +31,7 @@ def stream_label_join(
 
     A pair is appended once, when the later of its two sides arrives. Since a fitting label can come
     at any time, the transactions without one are stored apart, as ``unlabelled``, and listed anew
-    whenever the job has caught up.
+    at the end of every run. While the job runs, :func:`unlabelled` gives them.
     """
     store = Store(spark, output_path(spark, output_dir, "live_label_pairs"))
     arrivals = read_together(spark, source_dir, STREAMED_COLUMNS, files_per_batch)
