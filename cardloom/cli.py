@@ -20,9 +20,9 @@ from cardloom.session import build_session
 from cardloom.sources.catalog import MissingSource, UnusableSource
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that ``arguments`` name."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
+    """Run the one of the ``jobs`` that ``arguments`` name."""
+    options = vars(_parser(jobs).parse_args(arguments))
     job, settings, result_path, shown = (options.pop(name) for name in ("job", "conf", "save_result", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cardloom").setLevel(logging.INFO)
@@ -41,10 +41,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(shown)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cardloom", description="Fuse card transactions with their lookups.")
+def _parser(jobs: Sequence[Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="cardloom", description="Run a job on a folder of source tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__,
@@ -72,7 +72,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
 
 
 def _converter(annotation: str) -> Callable[[str], Any]:
-    converters = {"int": int, "date": date.fromisoformat, "Mapping": _read_json_file}
+    converters = {"int": int, "float": float, "date": date.fromisoformat, "Mapping": _read_json_file}
     return next((convert for start, convert in converters.items() if annotation.startswith(start)), str)
 
 

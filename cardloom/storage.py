@@ -9,7 +9,7 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -32,6 +32,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def move_folder(spark: SparkSession, folder: str, target: str) -> None:
+    """Give ``folder`` the path ``target``, at which there must be nothing yet."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, folder)[1], location):
+        raise OSError(f"{folder} could not be moved to {target}.")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names directly inside ``folder``; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
@@ -102,6 +116,15 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Stage the rows that ``build`` returns, and remove the work tables that it made on the way."""
+    path = child(work_folder(spark, label), "rows")
+    with short_lived_work(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def stage_counting(rows: DataFrame, label: str, condition: Column | str) -> tuple[DataFrame, int]:
     """Like :func:`stage`, and count on the way the rows for which ``condition`` holds."""
     seen = Observation()
@@ -124,21 +147,32 @@ def stage_apart(rows: DataFrame, by: str, values: Sequence[str], label: str) ->
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, keeping their partitions and order."""
+    """Compute ``rows`` once into the shared folder, keeping their partitions and order.
+
+    The copy lasts as long as a :func:`work_folder`.
+    """
     context = rows.sparkSession.sparkContext
     folder = shared_folder(rows.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    path = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    _remove_at_exit(rows.sparkSession, path)
+    _short_lived.get([]).append(path)
+    return saved
 
 
 def _own_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a uniquely named folder, and have that folder alone removed when the application ends."""
     path = child(parent, f"cardloom-{label}-{uuid.uuid4().hex}")
     _make_folder(spark, path)
+    _remove_at_exit(spark, path)
+    return path
+
+
+def _remove_at_exit(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
-    return path
 
 
 def _make_folder(spark: SparkSession, path: str) -> None:
