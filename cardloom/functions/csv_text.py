@@ -11,10 +11,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardloom.functions.text import as_cell, matches
+from cardloom.functions.shaping import apply_once
+from cardloom.functions.text import as_cell, matches, occurrences
 
 # One RFC 4180 cell. The quantifiers are possessive, so long cells cost no stack or backtracking.
-_CELL = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
+_CONTENT = r'(?:[^"]++|"")*+'
+_CELL = rf'(?>"{_CONTENT}"|[^",]*+)'
 
 
 def raw_cells(line: Column) -> Column:
@@ -24,6 +26,28 @@ def raw_cells(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, each_cell)
 
 
+def mended_cells(line: Column) -> Column:
+    """:func:`raw_cells` for a badly quoted ``line``: a quote that encloses no whole cell is a plain character."""
+    enclosed = f'"{_CONTENT}"'
+    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({enclosed}|[^,]*+),"))
+    return F.transform(cells, lambda cell: F.when(matches(cell, enclosed), cell).otherwise(_quote_if_needed(cell)))
+
+
+def has_odd_quotes(line: Column) -> Column:
+    """Whether ``line`` holds an odd number of quotes."""
+    return occurrences(line, '"') % 2 == 1
+
+
+def opens_cell(line: Column) -> Column:
+    """Whether ``line`` can be the start of a record, and ends inside a quoted cell."""
+    return has_odd_quotes(line) & matches(line, f'(?:{_CELL},)*+"{_CONTENT}')
+
+
+def closes_cell(line: Column) -> Column:
+    """Whether ``line`` can start inside a quoted cell, and be the end of its record."""
+    return matches(line, f'{_CONTENT}"(?:,{_CELL})*+')
+
+
 def unquote(cell: Column) -> Column:
     """The value of one of the :func:`raw_cells`."""
     inner = cell.substr(F.lit(2), F.length(cell) - 2)
@@ -36,9 +60,17 @@ def plain_fields(line: Column) -> Column:
     return F.when(filled == "", F.array()).otherwise(F.split(filled, ","))
 
 
-def header_names(header: Column) -> Column:
-    """The names in a header line, in lower case and without outer spaces."""
-    return F.split(F.trim(F.lower(header)), " *, *")
+def header_names(cells: Column) -> Column:
+    """The names in a header's ``cells``: lower case, without outer spaces, and a second ``note`` as ``note_2``."""
+
+    def numbered(names: Column) -> Column:
+        def name_at(name: Column, position: Column) -> Column:
+            number = F.size(F.filter(F.slice(names, 1, position + 1), lambda other: other == name))
+            return F.when((number > 1) & (name != ""), F.concat_ws("_", name, number)).otherwise(name)
+
+        return F.transform(names, name_at)
+
+    return apply_once(numbered, F.transform(cells, lambda cell: F.trim(F.lower(cell))))
 
 
 def position_of(names: Column, name: Column | str) -> Column:

@@ -47,11 +47,6 @@ def is_list(node: Column) -> Column:
     return node.startswith("[")
 
 
-def scalar_node(text: Column) -> Column:
-    """The node of the scalar whose text is ``text``."""
-    return F.concat(F.lit(_MARK), text)
-
-
 def scalar_text(node: Column) -> Column:
     """A string's value, or a number or boolean as written; null for anything else."""
     return F.when(node.startswith(_MARK), F.substr(node, F.lit(2)))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,22 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """``names`` fit for columns: an empty one becomes ``column_<position>``, and a second ``note`` ``note_2``."""
+    chosen: dict[str, str] = {}
+    for position, name in enumerate(names):
+        stem = name or f"column_{position}"
+        choices = (f"{stem}_{number}" if number > 1 else stem for number in count(1))
+        free = next(choice for choice in choices if choice.lower() not in chosen)
+        chosen[free.lower()] = free
+    return list(chosen.values())
+
+
+def occurrences(text: Column, character: str) -> Column:
+    """How often the ASCII ``character`` stands in ``text``."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole of ``text`` fits ``pattern``; a final line break is not overlooked."""
     return text.rlike(rf"\A(?:{pattern})\z")

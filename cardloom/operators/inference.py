@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
@@ -32,12 +33,27 @@ def inferred_type() -> Column:
     )
 
 
-def with_inferred_types(rows: DataFrame, keep: Collection[str] = ()) -> DataFrame:
-    """``rows`` with each text column of only numbers, except those to ``keep``, as bigint or double."""
+def with_inferred_types(rows: DataFrame, keep: Collection[str] = (), keys: Collection[str] = ()) -> DataFrame:
+    """``rows`` with each text column of only numbers, except those to ``keep``, as bigint or double.
+
+    No digit is lost. Whole numbers become bigint if all fit. A column becomes double only if no cell
+    has more significant digits than a double holds, and never if it is one of the ``keys``.
+    """
     names = [field.name for field in rows.schema if isinstance(field.dataType, StringType) and field.name not in keep]
     if not names:
         return rows
-    cells = rows.select(F.posexplode(F.array(*map(quoted, names))).alias("column_no", "cell"))
-    counts = cells.groupBy("column_no").agg(*cell_counts(F.col("cell")))
-    types = counts.select("column_no", inferred_type()).take(len(names))
-    return rows.withColumns({names[no]: F.col(quoted(names[no])).try_cast(kind) for no, kind in types})
+    cell = F.col("cell")
+    digits = F.length(F.regexp_replace(cell, r"\A[-0.]++|\.|[eE].*", ""))
+    in_range = (digits == 0) | F.abs(cell.try_cast("double")).between(sys.float_info.min, sys.float_info.max)
+    cells = rows.select(F.posexplode(F.array(*map(quoted, names))).alias("column_no", "cell")).where(cell != "")
+    fitting = cells.groupBy("column_no").agg(
+        F.bool_and(matches(cell, "-?[0-9]++") & cell.try_cast("bigint").isNotNull()),
+        F.bool_and(matches(cell, NUMBER) & (digits <= sys.float_info.dig) & in_range),
+    )
+    return rows.withColumns(
+        {
+            names[number]: F.col(quoted(names[number])).try_cast("bigint" if whole else "double")
+            for number, whole, numeric in fitting.take(len(names))
+            if whole or (numeric and names[number] not in keys)
+        }
+    )

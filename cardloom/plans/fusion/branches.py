@@ -1,24 +1,16 @@
-"""Fusing CSV sources whose headers differ or are not known beforehand."""
+"""Fusing the branches' CSV exports, whose headers differ."""
 
 from __future__ import annotations
 
-import logging
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-
-from cardloom.functions.text import without_empty_text
 from cardloom.operators.fusion import fuse
-from cardloom.operators.inference import with_inferred_types
 from cardloom.plans.enrichment import bank_lookup
-from cardloom.plans.fusion.available import available_tables, fuse_available
 from cardloom.plans.fusion.run import FusionRun
-from cardloom.sources.catalog import CARDS, CODES, LABELS, LINE_NO, LOOKUP_SOURCES, TRANSACTIONS, USERS, Source
-from cardloom.sources.exports import all_named, by_kind, is_readable, key_position, tables_by_kind
+from cardloom.sources.catalog import CARDS, CODES, LABELS, LOOKUP_SOURCES, TRANSACTIONS, USERS
+from cardloom.sources.exports import all_named, is_readable, key_position
 from cardloom.sources.folder import SourceFolder
 
-log = logging.getLogger(__name__)
-
 # The cells taken from each kind of export, besides its key.
 BRANCH_CELLS = {
     TRANSACTIONS: ("card_id", "occurred_at", "amount", "mcc"),
@@ -39,66 +31,9 @@ def fusion_from_csv(
     run = FusionRun(spark, output_dir, files)
     sources = SourceFolder(spark, source_dir, optional=LOOKUP_SOURCES)
     cells = {source.kind: {source.key: key_position(), **all_named(*names)} for source, names in BRANCH_CELLS.items()}
-    skipped = Observation()
-    lines = sources.exports().of_kind(*cells).parsed(by_kind(cells))
-    lines = lines.observe(skipped, *(F.count_if(~is_readable() & (lines.kind == kind)).alias(kind) for kind in cells))
-    tables = tables_by_kind(lines.where(is_readable()), cells)
-    log.info("Skipped lines: %s.", ", ".join(f"{count} of {kind}" for kind, count in skipped.get.items()))
-
+    tables = sources.exports().tables(cells, usable=is_readable())
     tables[CODES.kind] = sources[CODES].select(*CODES.columns)
     lookups = [bank_lookup(source, tables[source.kind], keys="text") for source in LOOKUP_SOURCES]
     fused = fuse(tables[TRANSACTIONS.kind], lookups)
     run.write(fused)
     return fused
-
-
-def fusion_any_schema(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    files: str = "parallel",
-    infer_types: bool = True,
-    repeats: str = "last",
-    keys: str = "lenient",
-    on_clash: str = "prefix",
-) -> DataFrame:
-    """Fuse a folder of which only the key columns are known, pass all others through, and write CSV.
-
-    Names come from the headers; exports of one kind are united by name. A column becomes a number
-    only if all of its cells are. Lookups that cannot be tied in are skipped with a warning.
-
-    Args:
-        infer_types: If false, CSV cells stay text.
-        repeats, keys: The policies of :class:`~cardloom.operators.lookups.Lookup`.
-        on_clash: The policy of :func:`~cardloom.operators.fusion.fuse`. Under ``overwrite`` a
-            lookup's key column is attached too.
-    """
-    run = FusionRun(spark, output_dir, files)
-    sources = SourceFolder(spark, source_dir)
-    tables = _export_tables(sources) if sources.has_table("csv_lines") else available_tables(sources)
-    if infer_types:
-        # A lookup's key stays text until the join gives it the probing column's type, leading zeros intact.
-        tables = {
-            source: with_inferred_types(rows, keep=[] if source is TRANSACTIONS else [source.key])
-            for source, rows in tables.items()
-        }
-    transactions = tables.pop(TRANSACTIONS)
-    lookups = []
-    for source, rows in tables.items():
-        columns = rows.drop(LINE_NO).columns if on_clash == "overwrite" and source is not CODES else None
-        lookups.append(bank_lookup(source, rows, columns=columns, repeats=repeats, keys=keys))
-    fused = fuse_available(transactions, lookups, on_clash)
-    run.write_unless_empty(fused, transactions)
-    return fused
-
-
-def _export_tables(sources: SourceFolder) -> dict[Source, DataFrame]:
-    """Each source with all columns that any of its branch exports has, and the latest JSON code list."""
-    exports = sources.exports().of_kind(*(source.kind for source in BRANCH_CELLS))
-    names = exports.column_names()
-    cells = {}
-    for source in BRANCH_CELLS:
-        others = [name for name in names[source.kind] if name not in (source.key, LINE_NO)]
-        cells[source.kind] = {source.key: key_position(), **all_named(*others)}
-    tables = tables_by_kind(exports.parsed(by_kind(cells)).where(is_readable()).where("line != header"), cells)
-    return {**{source: without_empty_text(tables[source.kind]) for source in BRANCH_CELLS}, CODES: sources.json_codes()}

@@ -9,8 +9,8 @@ from cardloom.operators.ranking import keep_last
 from cardloom.plans.enrichment import current_rows
 from cardloom.sinks.files import write_table, write_with_quarantine
 from cardloom.sources.catalog import LABELS
-from cardloom.sources.folder import JSON, SourceFolder
-from cardloom.sources.label_files import UNUSABLE_SHAPES, parse_documents, parse_records
+from cardloom.sources.folder import SourceFolder
+from cardloom.sources.label_files import parse_records
 from cardloom.storage import output_path
 
 
@@ -44,13 +44,7 @@ def label_file_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
     The shapes are ``map``, ``nested_map``, ``records``, ``id_records``, ``empty``, ``unusable`` and
     ``invalid``. ``entry_count`` is a map's number of different keys or a list's length.
     """
-    documents = parse_documents(SourceFolder(spark, source_dir).label_files(JSON))
-    entry_count = (
-        F.when(F.col("shape").isin(*UNUSABLE_SHAPES), 0)
-        .when(F.col("elements").isNotNull(), F.size("elements"))
-        .otherwise(F.size(F.array_distinct("members.key")))
-    )
-    return documents.select("file_id", "file_name", "shape", entry_count.cast("bigint").alias("entry_count"))
+    return SourceFolder(spark, source_dir).label_documents().shapes()
 
 
 def labels_consolidate(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 LINE_NO = "line_no"
 # These tell when a row was received, not what it says.
 LOADER_COLUMNS = (LINE_NO, "delivered_on")
+# A source that names more columns than this is refused.
+MAX_COLUMNS = 10_000
 
 
 @dataclass(frozen=True, eq=False)

@@ -1,23 +1,29 @@
-"""Reading well-formed CSV files with Spark's own parser."""
+"""Reading CSV files with a header."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from typing import Any
+import csv
+import io
+import logging
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from cardloom.functions.csv_text import mended_cells, raw_cells, unquote
 from cardloom.functions.shaping import computed_once
-from cardloom.operators.sizing import estimated_bytes
+from cardloom.functions.text import distinct_names, empty_as_null
+from cardloom.operators.joins import keyed_join
 from cardloom.sources.catalog import LINE_NO, UnusableSource, require_columns
-from cardloom.sources.large_csv import has_open_quote, read_records
-from cardloom.sources.text_files import list_files, with_line_numbers
-from cardloom.storage import stage
+from cardloom.sources.csv_records import read_records
+from cardloom.storage import stage, stage_counting
 
-# Up to this size, a file with line breaks in its cells is left to one task.
-LARGE_FILE_BYTES = 64 * 1024 * 1024
+log = logging.getLogger(__name__)
+
+MAX_HEADERS = 1000
+# No header gives this name, as theirs lose their outer spaces.
+_FAULTY = " faulty"
 # RFC 4180. Left unset, the last option is the NUL character, which then vanishes from quoted cells.
 QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # The options for both reading and writing, with times to the microsecond.
@@ -39,53 +45,62 @@ def read_published_csv(spark: SparkSession, path: str, schema: StructType | str)
     return reader.csv(path, multiLine=True, lineSep="\n", enforceSchema=False, mode="FAILFAST")
 
 
-def read_csv_as_text(spark: SparkSession, path: str, required: Collection[str] = ()) -> DataFrame:
-    """Parse a CSV file, or a folder of files with one header, into a work table of text columns.
+def read_csv_as_text(
+    spark: SparkSession, path: str, required: Collection[str] = (), single: Collection[str] = ()
+) -> DataFrame:
+    """Parse a CSV file, or a folder of them, into a work table of text columns, altering no cell.
+
+    Column names are the headers', in lower case and without outer spaces, and files are united by
+    them. A name's second column in a header gets ``_2``. Empty and absent cells are null. Unless the
+    files have their own, a ``line_no`` numbers the records from 1. Stray quotes are read as plain
+    characters and cells beyond the header are left out; a warning counts both.
 
-    Column names are the header's, in lower case and without outer spaces. Empty and absent cells
-    are null. Unless the files have their own, a ``line_no`` is added that rises through them. The
-    header must have the ``required`` names.
+    Args:
+        required: Names that every header must have.
+        single: Names that no header may have twice.
     """
-    has_long_records = not spark.read.text(path).where(has_open_quote(F.col("value"))).isEmpty()
-    options = {**DIALECT, "multiLine": has_long_records}
-    header = _header(spark, path, options)
-    names = [name.strip(" ").lower() or f"column_{position}" for position, name in enumerate(header)]
-    if len(set(names)) < len(names):
-        raise UnusableSource(f"{path} names a column twice")
-    require_columns(path, names, required)
-
-    # Spark checks each file's header against the schema, so that no file is read out of step.
-    scan = spark.read.schema(_text_schema(header)).options(**options).csv(path, enforceSchema=False).toDF(*names)
-    records = read_records(spark, path) if has_long_records and _has_large_file(scan, path) else None
-    rows = scan if records is None else _parsed(records, names)
-    if LINE_NO not in rows.columns:
-        return with_line_numbers(rows)
-    return stage(rows.withColumn(LINE_NO, F.col(LINE_NO).cast("bigint")), "text")
-
-
-def _header(spark: SparkSession, path: str, options: Mapping[str, Any]) -> list[str]:
-    headless = spark.read.options(**options).option("header", False).csv(path)
-    cells = headless.first() if headless.columns else None
-    if cells is None:
-        raise UnusableSource(f"{path} has no header")
-    return [cell or "" for cell in cells]
-
-
-def _has_large_file(scan: DataFrame, path: str) -> bool:
-    if estimated_bytes(scan) <= LARGE_FILE_BYTES:
-        return False
-    return not list_files(scan.sparkSession, path).where(F.col("file_size") > LARGE_FILE_BYTES).isEmpty()
-
-
-def _parsed(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The cells of the ``records`` that follow each file's header."""
-    is_header = F.col(LINE_NO) == F.col("file_id")
-    if records.where(is_header).select("line").distinct().count() > 1:
-        raise UnusableSource("the files of one source have different headers")
-    cells = computed_once(F.from_csv("line", F.lit(_text_schema(names).toDDL()), QUOTING))
-    rows = records.where(~is_header & (F.trim("line") != "")).select(LINE_NO, cells.alias("cells"))
-    return rows.select("cells.*") if LINE_NO in names else rows.select(LINE_NO, "cells.*")
-
-
-def _text_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+    records = read_records(spark, path)
+    # The window runs over one row per file.
+    firsts = records.groupBy("file_id").agg(F.min(LINE_NO).alias(LINE_NO))
+    firsts = stage(firsts.select(LINE_NO, F.row_number().over(Window.orderBy(LINE_NO)).alias("headers")), "files")
+    files = keyed_join(records, firsts, LINE_NO, "inner", left_hot={})
+    files = stage(files.selectExpr("file_id", "line AS header", "line_no AS header_line", "headers"), "headers")
+    headers = _headers(files, path, required, single)
+    names = list(dict.fromkeys(name for own in headers.values() for name in own))
+
+    files = files.withColumn("header", F.array_position(F.lit(list(headers)), F.col("header")).cast("int") - 1)
+    header, line = F.col("header"), F.col("line")
+    rows = keyed_join(records, files, "file_id", "inner").where("line_no != header_line")
+    rows = rows.withColumn("sound", computed_once(raw_cells(line)))
+    rows = rows.withColumn("cells", computed_once(F.coalesce("sound", mended_cells(line))))
+    columns = [_cell(name, list(headers.values())).alias(name) for name in names]
+    if LINE_NO not in names:
+        columns.insert(0, (F.col(LINE_NO) - F.col("headers")).alias(LINE_NO))
+    faulty = F.col("sound").isNull() | (F.size("cells") > F.lit([len(own) for own in headers.values()])[header])
+    table, faults = stage_counting(rows.select(*columns, faulty.alias(_FAULTY)), "text", F.col(_FAULTY))
+    if faults:
+        log.warning("%d records in %s have stray quotes or more cells than their header.", faults, path)
+    return table.drop(_FAULTY)
+
+
+def _headers(files: DataFrame, path: str, required: Collection[str], single: Collection[str]) -> dict[str, list[str]]:
+    """The column names under each different header, in the order of the files."""
+    found = files.groupBy("header").agg(F.min("headers").alias("first")).orderBy("first").take(MAX_HEADERS + 1)
+    if not 0 < len(found) <= MAX_HEADERS:
+        raise UnusableSource(f"{path} has no header, or more than {MAX_HEADERS} different ones")
+    headers = {}
+    for header, _ in found:
+        names = [cell.strip(" ").lower() for cell in next(csv.reader(io.StringIO(header, newline="")))]
+        if any(names.count(name) > 1 for name in single):
+            raise UnusableSource(f"{path} names a column twice")
+        headers[header] = distinct_names(names)
+    numbered = [LINE_NO] if any(LINE_NO in names for names in headers.values()) else []
+    for names in headers.values():
+        require_columns(path, names, dict.fromkeys([*required, *numbered]))
+    return headers
+
+
+def _cell(name: str, headers: Sequence[Sequence[str]]) -> Column:
+    positions = [names.index(name) if name in names else -1 for names in headers]
+    cell = empty_as_null(unquote(F.get("cells", F.lit(positions)[F.col("header")])))
+    return cell.cast("bigint") if name == LINE_NO else cell

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions.csv_text import header_names, plain_fields, position_of, raw_cells, unquote
+from cardloom.functions.csv_text import header_names, mended_cells, plain_fields, position_of, raw_cells, unquote
 from cardloom.functions.shaping import computed_once
 from cardloom.operators.joins import keyed_join
 from cardloom.operators.sizing import spread
-from cardloom.sources.catalog import LABELS, LINE_NO, UnusableSource
+from cardloom.sources.catalog import LABELS, LINE_NO, MAX_COLUMNS, UnusableSource
 from cardloom.sources.text_files import read_lines
 from cardloom.storage import stage, stage_apart
 
-MAX_COLUMNS = 10_000
+log = logging.getLogger(__name__)
 
 # The wanted cells by name. Each position counts from 0 and is computed from a file's row.
 Positions = Mapping[str, Column]
@@ -26,19 +27,18 @@ Positions = Mapping[str, Column]
 
 def named(name: str) -> Column:
     """Position of the first column so named in a file's ``header``; null if there is none."""
-    return position_of(header_names(F.col("header")), name)
+    return position_of(F.col("names"), name)
 
 
 def all_named(*names: str) -> Positions:
     """The position of each of ``names``, as by :func:`named`."""
-    in_header = header_names(F.col("header"))
-    return {name: position_of(in_header, name) for name in names}
+    return {name: named(name) for name in names}
 
 
 def named_key() -> Column:
     """Position of the column that a file's ``header`` names as the key of its ``kind``, if any."""
     key_name = F.when(F.col("kind") == LABELS.kind, LABELS.key).otherwise("id")
-    return position_of(header_names(F.col("header")), key_name)
+    return position_of(F.col("names"), key_name)
 
 
 def key_position() -> Column:
@@ -61,13 +61,20 @@ class Exports:
     """CSV files as two tables, so that the lines of one large file are spread over many tasks.
 
     Attributes:
-        files: ``file_id``, ``kind`` and ``header``.
+        files: ``file_id``, ``kind``, ``header`` and the ``names`` in it.
         lines: ``line_no``, ``file_id`` and ``line``, for the lines after the header.
     """
 
     files: DataFrame
     lines: DataFrame
 
+    @classmethod
+    def from_tables(cls, files: DataFrame, lines: DataFrame, quoted_headers: bool = False) -> Exports:
+        """Find the ``names`` of ``files``. Unless they have ``quoted_headers``, every comma parts two."""
+        header = F.col("header")
+        cells = F.transform(mended_cells(header), unquote) if quoted_headers else F.split(header, ",")
+        return cls(files.withColumn("names", header_names(cells)), lines)
+
     @classmethod
     def from_paths(cls, spark: SparkSession, paths: Mapping[str, str]) -> Exports:
         """Read the CSV file, or folder of CSV files, that ``paths`` gives for each kind."""
@@ -80,19 +87,23 @@ class Exports:
             files.append(text.where(is_header).select("file_id", F.lit(kind), "line"))
             lines.append(text.where(~is_header))
         headers = reduce(DataFrame.union, files).toDF("file_id", "kind", "header")
-        return cls(stage(headers, "headers"), reduce(DataFrame.union, lines))
+        return cls.from_tables(stage(headers, "headers"), reduce(DataFrame.union, lines), quoted_headers=True)
 
     def of_kind(self, *kinds: str) -> Exports:
         """Only the files of these kinds."""
         return Exports(self.files.where(F.col("kind").isin(*kinds)), self.lines)
 
+    def own_lines(self) -> DataFrame:
+        """The lines that belong to these files, as they are."""
+        return keyed_join(self.lines, self.files.select("file_id"), "file_id", "left_semi")
+
     def column_names(self) -> dict[str, list[str]]:
         """By kind, the different names in the headers other than each file's key, in order of appearance."""
         names = self.files.select(
             "file_id",
             "kind",
             key_position().alias("key_position"),
-            F.posexplode(header_names(F.col("header"))).alias("position", "name"),
+            F.posexplode("names").alias("position", "name"),
         ).where("position != key_position AND name != ''")
         first_seen = names.groupBy("kind", "name").agg(F.min(F.struct("file_id", "position")).alias("place"))
         found = first_seen.orderBy("place").take(MAX_COLUMNS + 1)
@@ -112,7 +123,7 @@ class Exports:
         """
         positions = positions or {}
         line, cells, width = F.col("line"), F.col("cells"), F.col("width")
-        lines = self._with_files(positions, F.size(F.split("header", ",")).alias("width"))
+        lines = self._with_files(positions, F.size("names").alias("width"))
         fault = (
             F.when(line == "", "empty")
             .when(cells.isNull(), "quoting")
@@ -124,6 +135,15 @@ class Exports:
             *self.lines.columns, "kind", "header", "cells", F.struct(*values).alias("cell"), fault.alias("fault")
         )
 
+    def tables(self, cells: Mapping[str, Positions], usable: Column) -> dict[str, DataFrame]:
+        """:func:`tables_by_kind` of the :meth:`parsed` lines that are ``usable``. The log counts the others."""
+        skipped = Observation()
+        counts = [F.count_if(~usable & (F.col("kind") == kind)).alias(kind) for kind in cells]
+        lines = self.of_kind(*cells).parsed(by_kind(cells)).observe(skipped, *counts)
+        tables = tables_by_kind(lines.where(usable), cells)
+        log.info("Skipped lines: %s.", ", ".join(f"{count} of {kind}" for kind, count in skipped.get.items()))
+        return tables
+
     def split(self, positions: Positions) -> DataFrame:
         """The non-empty lines split at every comma, with their ``kind`` and a struct ``cell`` as in :meth:`parsed`."""
         lines = self._with_files(positions).where(F.col("line") != "")

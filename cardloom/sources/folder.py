@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping
-from functools import cached_property
+from contextlib import suppress
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions.text import quoted
+from cardloom.functions.text import as_integer
 from cardloom.sources import code_files
 from cardloom.sources.catalog import (
     CARDS,
@@ -25,8 +26,9 @@ from cardloom.sources.catalog import (
     require_columns,
 )
 from cardloom.sources.csv_files import read_csv_as_text
+from cardloom.sources.declared import conform
 from cardloom.sources.exports import Exports
-from cardloom.sources.json_files import read_json_codes, read_json_labels, read_label_documents
+from cardloom.sources.json_files import read_json_codes, read_json_labels, read_label_documents, usable_records
 from cardloom.sources.label_files import LabelDocuments, parse_documents, record_lines
 from cardloom.sources.text_files import read_documents, read_lines, with_line_numbers
 from cardloom.storage import child, exists, list_names, stage
@@ -41,13 +43,15 @@ class SourceFolder:
     """A folder of sources, each a file or a folder of files named as in :mod:`.catalog`.
 
     Any source can be a Parquet table or CSV with a header; labels and codes can also be JSON. The
-    first form found, in that order, is used.
+    first form found, in that order, is used. A bare name like ``labels`` is tried last, and a table
+    so named counts only if it has the source's key column.
 
     Args:
         optional: The sources that count as empty, with a warning, if they are missing.
         tracked: The sources whose rows are recognised from run to run, and so must bring their own
             ``line_no`` and ``delivered_on``. Numbers given here would start anew in every folder.
         locations: Paths, by kind of source, that are used instead of looking in the folder.
+        as_text: Whether the declared columns are text, which keeps cells like ``$5.00`` and ``01``.
     """
 
     def __init__(
@@ -58,37 +62,45 @@ class SourceFolder:
         optional: Collection[Source] = (),
         tracked: Collection[Source] = (),
         locations: Mapping[str, str] | None = None,
+        as_text: bool = False,
     ) -> None:
         self.spark = spark
         self.path = str(path)
         self.optional = optional
         self.tracked = tracked
         self.locations = locations or {}
+        self.as_text = as_text
         self._declared: dict[Source, DataFrame] = {}
 
     def __getitem__(self, source: Source) -> DataFrame:
         """``source`` under its declared schema, followed by any further columns that it has.
 
-        An absent column is null. In ANSI mode, a value that does not fit its type is an error.
+        An absent column is null. A value that does not fit its type, or would be rounded, is an error.
+        Only JSON labels whose id is no integer are passed over, with a warning.
         """
         if source not in self._declared:
             try:
-                rows = self.as_found(source)
+                rows = self.as_found(source, single=source.columns)
                 if source.key not in rows.columns:
                     raise UnusableSource(f"the {source.kind} in {self.path} have no column {source.key}")
+                if source is LABELS and not self.as_text and self.locate(source).endswith(JSON_FORMS[source]):
+                    rows = _with_integer_ids(rows)
             except MissingSource as problem:
                 if source not in self.optional:
                     raise
                 rows = self._go_without(source, problem)
-            self._declared[source] = _conform(rows, source)
+            self._declared[source] = conform(rows, source, self.as_text)
         return self._declared[source]
 
-    def as_found(self, source: Source) -> DataFrame:
-        """``source`` with the columns and types that it has, plus ``line_no``; CSV cells are text."""
-        path = self._locate(source, TABLE, CSV, *JSON_FORMS.get(source, ()))
+    def as_found(self, source: Source, single: Collection[str] = ()) -> DataFrame:
+        """``source`` with the columns and types that it has, plus ``line_no``; CSV and JSON give text.
+
+        A CSV header that has one of the names ``single`` twice is refused.
+        """
+        path = self.locate(source)
         required = [name for name in LOADER_COLUMNS if name in source.columns and source in self.tracked]
         if path.endswith(CSV):
-            rows = read_csv_as_text(self.spark, path, required)
+            rows = read_csv_as_text(self.spark, path, required, single)
         elif path.endswith(TABLE):
             rows = self.spark.read.parquet(path)
             require_columns(path, rows.columns, required)
@@ -103,7 +115,7 @@ class SourceFolder:
 
     def empty(self, source: Source) -> DataFrame:
         """No rows, under the declared schema of ``source``."""
-        return _conform(self.spark.range(1).limit(0).select(), source)
+        return conform(self.spark.range(1).limit(0).select(), source, self.as_text)
 
     def has_table(self, name: str) -> bool:
         """Whether the folder holds the Parquet table ``name``."""
@@ -118,52 +130,53 @@ class SourceFolder:
     def exports(self) -> Exports:
         """The tables ``csv_files`` and ``csv_lines``, or else the folder's CSV files as raw lines."""
         if self.has_table("csv_lines"):
-            return Exports(self.table("csv_files"), self.table("csv_lines"))
-        paths = {TRANSACTIONS.kind: self._locate(TRANSACTIONS, CSV)}
+            return Exports.from_tables(self.table("csv_files"), self.table("csv_lines"))
+        paths = {TRANSACTIONS.kind: self.locate(TRANSACTIONS, CSV)}
         for source in (LABELS, CARDS, USERS):
             try:
-                paths[source.kind] = self._locate(source, CSV)
+                paths[source.kind] = self.locate(source, CSV)
             except MissingSource as problem:
                 log.warning("Treating the %s as empty: %s.", source.kind, problem)
         return Exports.from_paths(self.spark, paths)
 
-    def label_files(self, form: str) -> DataFrame:
-        """``file_id``, ``file_name`` and ``body`` of the label files of one ``form``: ``.json`` or ``.jsonl``.
-
-        They come from the table ``label_files``, or else from the folder itself.
-        """
-        if self.has_table("label_files"):
-            return self.table("label_files").where(F.col("file_name").endswith(form))
-        return read_documents(self.spark, self._locate(LABELS, form))
-
     def label_documents(self) -> LabelDocuments:
         """The ``.json`` label files, parsed."""
         if self.has_table("label_files"):
-            return LabelDocuments(parse_documents(self.label_files(JSON)))
-        return read_label_documents(self.spark, self._locate(LABELS, JSON))
+            return LabelDocuments(parse_documents(self._label_files(JSON)))
+        return read_label_documents(self.spark, self.locate(LABELS, JSON))
 
     def label_lines(self) -> DataFrame:
         """``file_id``, ``record_no`` and ``line`` for every line of the ``.jsonl`` label files."""
         if self.has_table("label_files"):
-            return record_lines(self.label_files(JSON_LINES))
-        lines = read_lines(self.spark, self._locate(LABELS, JSON_LINES))
+            return record_lines(self._label_files(JSON_LINES))
+        lines = read_lines(self.spark, self.locate(LABELS, JSON_LINES))
         return lines.selectExpr("file_id", "line_no - file_id + 1 AS record_no", "line")
 
+    def whole_labels(self) -> DataFrame:
+        """``file_id``, ``label_id`` and the map ``fields`` of every label in the JSON files of either form."""
+        tables = []
+        with suppress(MissingSource):
+            tables.append(stage(self.label_documents().reported().whole_labels().drop("position"), "labels"))
+        with suppress(MissingSource):
+            tables.append(usable_records(self.label_lines().drop("record_no"))[0])
+        if not tables:
+            raise MissingSource(f"there is no JSON labels file in {self.path}")
+        return reduce(DataFrame.unionByName, tables)
+
     def code_documents(self) -> DataFrame:
         """The table ``mcc_files``, or else the folder's JSON code lists in that layout."""
         if self.has_table("mcc_files"):
             return self.table("mcc_files")
-        return read_documents(self.spark, self._locate(CODES, JSON))
+        return read_documents(self.spark, self.locate(CODES, JSON))
 
     def json_labels(self) -> DataFrame:
-        """``transaction_id`` and ``target`` from the usable JSON label documents, if there are any."""
+        """``transaction_id`` and ``target`` from the usable JSON labels; plain files add their further fields."""
         if self.has_table("label_files"):
             return stage(self.label_documents().labels().select(LABELS.key, "target"), "labels")
         try:
-            labels = read_json_labels(self.spark, self._locate(LABELS, JSON, JSON_LINES))
+            return _with_integer_ids(read_json_labels(self.spark, self.locate(LABELS, JSON, JSON_LINES))).drop(LINE_NO)
         except (MissingSource, UnusableSource) as problem:
-            labels = self._go_without(LABELS, problem)
-        return labels.select(LABELS.key, "target")
+            return self._go_without(LABELS, problem).select(LABELS.key, "target")
 
     def json_codes(self) -> DataFrame:
         """The code table of the latest valid JSON code list, if there is one."""
@@ -172,33 +185,35 @@ class SourceFolder:
         except MissingSource as problem:
             return self._go_without(CODES, problem)
 
-    @cached_property
-    def _names(self) -> set[str]:
-        return set(list_names(self.spark, self.path))
-
-    def _locate(self, source: Source, *forms: str) -> str:
+    def locate(self, source: Source, *forms: str) -> str:
+        """The path of ``source`` in one of the ``forms``, by default in any that it can have."""
+        forms = forms or (TABLE, CSV, *JSON_FORMS.get(source, ()))
         if given := self.locations.get(source.kind):
             if not exists(self.spark, given):
                 raise MissingSource(f"there is no {source.kind} file at {given}")
             if not given.endswith(forms):
                 raise UnusableSource(f"{given} is none of {', '.join(forms)}")
             return given
-        for form in forms:
-            for stem in (source.table, *source.file_stems, source.kind):
-                if stem + form in self._names:
-                    return child(self.path, stem + form)
+        own_names = [stem + form for form in forms for stem in (source.table, *source.file_stems)]
+        for name in filter(self._names.__contains__, [*own_names, *(source.kind + form for form in forms)]):
+            if name != source.kind + TABLE or source.key in self.table(source.kind).columns:
+                return child(self.path, name)
         raise MissingSource(f"there is no {source.kind} file in {self.path}")
 
+    @cached_property
+    def _names(self) -> set[str]:
+        return set(list_names(self.spark, self.path))
+
+    def _label_files(self, form: str) -> DataFrame:
+        return self.table("label_files").where(F.col("file_name").endswith(form))
+
     def _go_without(self, source: Source, problem: Exception) -> DataFrame:
         log.warning("Treating the %s as empty: %s.", source.kind, problem)
         return self.empty(source)
 
 
-def _conform(rows: DataFrame, source: Source) -> DataFrame:
-    found = dict(rows.dtypes)
-    if list(found.items()) == list(source.columns.items()):
-        return rows
-    declared = [
-        f"CAST({name if name in found else 'NULL'} AS {kind}) AS {name}" for name, kind in source.columns.items()
-    ]
-    return rows.selectExpr(*declared, *(quoted(name) for name in found if name not in source.columns))
+def _with_integer_ids(labels: DataFrame) -> DataFrame:
+    labels = labels.withColumn(LABELS.key, as_integer(F.col(LABELS.key)))
+    if others := labels.where(F.col(LABELS.key).isNull()).count():
+        log.warning("Passed over %d labels whose id is no integer.", others)
+    return labels.where(F.col(LABELS.key).isNotNull())

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from cardloom.operators.joins import keyed_join
 from cardloom.sources import code_files
-from cardloom.sources.catalog import UnusableSource
-from cardloom.sources.label_files import LabelDocuments, parse_documents, parse_records
+from cardloom.sources.catalog import LABELS, LINE_NO, UnusableSource
+from cardloom.sources.label_files import LabelDocuments, field_columns, parse_documents, whole_records
 from cardloom.sources.large_json import CUTS, read_in_pieces
+from cardloom.sources.nested_json import read_in_parts
 from cardloom.sources.text_files import list_files, read_documents, read_lines
 from cardloom.storage import stage
 
@@ -19,12 +20,11 @@ log = logging.getLogger(__name__)
 
 LARGE_DOCUMENT_BYTES = 8 * 1024 * 1024
 
-_LABEL_COLUMNS = ("line_no", "transaction_id", "target")
 _POSITION_BITS = 40
 
 
 def read_json_labels(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no``, ``transaction_id`` and ``target`` from a JSON file or a folder of them.
+    """The :func:`label_table` of a JSON file or a folder of them.
 
     The files hold one record per line if ``path`` ends in ``.jsonl``, or if they are no valid
     documents but every line is an object. Parts that cannot be used are counted in a warning; if
@@ -34,28 +34,51 @@ def read_json_labels(spark: SparkSession, path: str) -> DataFrame:
         return _from_lines(spark, path, allow_malformed=True)
     line_no = F.shiftleft("file_id", _POSITION_BITS) + F.col("position")
     documents = read_label_documents(spark, path).reported()
-    labels = stage(documents.labels().withColumn("line_no", line_no).select(*_LABEL_COLUMNS), "labels")
-    if labels.isEmpty() and documents.whole.where("size(members) = 0 OR size(elements) = 0").isEmpty():
+    labels = stage(documents.whole_labels().select(line_no.alias(LINE_NO), "label_id", "fields"), "labels")
+    if labels.isEmpty() and not documents.count_of("empty", "nested_map"):
         return _from_lines(spark, path, allow_malformed=False)
-    return labels
+    return label_table(labels)
+
+
+def label_table(labels: DataFrame) -> DataFrame:
+    """``line_no``, ``transaction_id``, ``target`` and a column per further field; all but the first are text."""
+    fields = field_columns(labels, taken=[LINE_NO, LABELS.key])
+    return labels.select(LINE_NO, F.col("label_id").alias(LABELS.key), *fields)
+
+
+def usable_records(lines: DataFrame) -> tuple[DataFrame, int]:
+    """The staged :func:`whole_records` that have an id, and how many lines are malformed. A warning counts the rest."""
+    seen = Observation()
+    counts = [F.count_if(F.col("label_id").isNull()).alias("unusable"), F.count_if("malformed").alias("malformed")]
+    records = whole_records(lines).observe(seen, *counts)
+    labels = stage(records.where("label_id IS NOT NULL").drop("malformed"), "labels")
+    if seen.get["unusable"]:
+        log.warning("Passed over %d label lines that are no record with an id.", seen.get["unusable"])
+    return labels, seen.get["malformed"]
 
 
 def read_label_documents(spark: SparkSession, path: str) -> LabelDocuments:
     """The label documents in a JSON file or a folder of them.
 
-    A large document is read by many tasks. Only if it is invalid, or has nested values or brackets
-    and commas inside its strings, is it parsed whole like the small ones.
+    A large document is never read whole. A flat one is cut in the quickest way that fits it, and any
+    other, valid or not, in a slower one that fits all.
     """
     files = list_files(spark, path)
     # Paths only, and fewer of them than Spark itself holds to plan the scan.
     uncut = [row.file_path for row in files.where(F.col("file_size") > LARGE_DOCUMENT_BYTES).collect()]
-    cut_entries = []
+    found = []
     for cut in CUTS:
         if uncut:
-            entries, uncut = read_in_pieces(spark, path, uncut, cut)
-            cut_entries.append(keyed_join(entries, files.drop("file_size"), "file_path").drop("file_path"))
-    is_whole = (F.col("_metadata.file_size") <= LARGE_DOCUMENT_BYTES) | F.col("_metadata.file_path").isin(uncut)
-    return LabelDocuments(parse_documents(read_documents(spark, path, files, only=is_whole)), cut_entries)
+            *tables, uncut = read_in_pieces(spark, path, uncut, cut)
+            found.append(tables)
+    if uncut:
+        found.append(read_in_parts(spark, path, uncut))
+    is_small = F.col("_metadata.file_size") <= LARGE_DOCUMENT_BYTES
+    return LabelDocuments(
+        parse_documents(read_documents(spark, path, files, only=is_small)),
+        [keyed_join(rows, files, "file_path").select("file_id", "position", "key", "value") for rows, _ in found],
+        [keyed_join(rows, files, "file_path").select("file_id", "file_name", "shape") for _, rows in found],
+    )
 
 
 def read_json_codes(spark: SparkSession, path: str) -> DataFrame:
@@ -67,13 +90,7 @@ def read_json_codes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _from_lines(spark: SparkSession, path: str, allow_malformed: bool) -> DataFrame:
-    outcome, seen = F.col("outcome"), Observation()
-    counts = [F.count_if(outcome == name).alias(name) for name in ("ok", "bad_key", "malformed")]
-    records = parse_records(read_lines(spark, path)).observe(seen, *counts)
-    labels = stage(records.where(outcome == "ok").select(*_LABEL_COLUMNS), "labels")
-    good, bad_keys, malformed = seen.get.values()
-    if not good or (malformed and not allow_malformed):
+    labels, malformed = usable_records(read_lines(spark, path).drop("file_id"))
+    if (malformed and not allow_malformed) or labels.isEmpty():
         raise UnusableSource(f"{path} is not valid JSON that holds labels")
-    if bad_keys or malformed:
-        log.warning("Passed over %d bad records in %s.", bad_keys + malformed, path)
-    return labels
+    return label_table(labels)

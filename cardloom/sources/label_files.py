@@ -1,23 +1,25 @@
 """Fraud labels in JSON: whole documents of several shapes, and files with one record per line.
 
-The functions take a table of files with the columns ``file_id``, ``file_name`` and ``body``.
+Every form is first brought to *entries*, with the nodes ``key`` and ``value``. A member of an object
+has an id and a target in them; a record has no ``key``, and is itself the ``value``.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions import json_text
-from cardloom.functions.shaping import apply_once, computed_once
-from cardloom.functions.text import as_integer
+from cardloom.functions.shaping import computed_once
+from cardloom.functions.text import as_integer, distinct_names
 from cardloom.operators.ranking import keep_last
 from cardloom.operators.sizing import spread
+from cardloom.sources.catalog import MAX_COLUMNS, UnusableSource
 from cardloom.storage import checkpoint
 
 log = logging.getLogger(__name__)
@@ -30,27 +32,31 @@ UNUSABLE_SHAPES = ("invalid", "empty", "unusable")
 
 @dataclass(frozen=True, eq=False)
 class LabelDocuments:
-    """JSON label documents, ready to give their labels.
+    """JSON label documents, ready to give their labels. How one was read changes no result.
 
     Attributes:
         whole: The :func:`parse_documents` rows of the documents that were read in one piece.
-        cut: Tables of :func:`document_entries`, for documents that were read by many tasks.
+        cut_entries: Tables of ``file_id``, ``position``, ``key`` and ``value`` from the other documents.
+        cut_shapes: Tables of their ``file_id``, ``file_name`` and ``shape``.
     """
 
     whole: DataFrame
-    cut: Sequence[DataFrame] = ()
+    cut_entries: Sequence[DataFrame] = ()
+    cut_shapes: Sequence[DataFrame] = ()
 
     def labels(self) -> DataFrame:
-        """``file_id``, ``position``, ``transaction_id`` and ``target`` of the labels with a valid id.
+        """``file_id``, ``position``, ``transaction_id`` and ``target`` of the labels with an integer id.
 
-        In an object the last of identical keys wins; in a list every record counts.
+        Positions count a file's entries from 0. In an object the last of identical keys wins; in a
+        list every record counts.
         """
-        entries = reduce(DataFrame.unionByName, self.cut, document_entries(self.whole))
+        entries = self._entries().withColumn("named", computed_once(_record_fields()))
+        is_record, named = F.col("key").isNull(), F.col("named")
         labels = entries.select(
             "file_id",
             "position",
-            as_integer(json_text.scalar_text(F.col("key"))).alias("transaction_id"),
-            json_text.scalar_text(F.col("value")).alias("target"),
+            as_integer(json_text.scalar_text(F.coalesce("key", _record_id(named)))).alias("transaction_id"),
+            json_text.scalar_text(F.when(is_record, named["target"]).otherwise(F.col("value"))).alias("target"),
             F.octet_length("key").alias("key_length"),
             "record",
         ).dropna(subset=["transaction_id"])
@@ -58,65 +64,127 @@ class LabelDocuments:
         last = keep_last(labels, ["transaction_id", "key_length", "file_id", "record"], "position")
         return last.select("file_id", "position", "transaction_id", "target")
 
+    def whole_labels(self) -> DataFrame:
+        """Like :meth:`labels`, but with ids of any kind and all fields, as by :func:`with_fields`."""
+        last = keep_last(self._entries(), ["key", "file_id", "record"], "position")
+        return with_fields(last.drop("record")).where("label_id IS NOT NULL")
+
+    def shapes(self) -> DataFrame:
+        """``file_id``, ``file_name``, ``shape`` and ``entry_count``: a map's different keys or a list's length."""
+        in_whole = F.expr("size(if(shape LIKE '%map', array_distinct(items.key), items.key))")
+        counted = [self.whole.select("file_id", "file_name", "shape", in_whole.alias("count"))]
+        for entries, shapes in zip(self.cut_entries, self.cut_shapes):
+            counts = entries.select("file_id", "key", _record_number()).distinct().groupBy("file_id").count()
+            counted.append(shapes.join(counts, "file_id", "left"))
+        count = F.when(F.col("shape").isin(*UNUSABLE_SHAPES), 0).otherwise(F.col("count")).cast("bigint")
+        return reduce(DataFrame.unionByName, counted).withColumn("entry_count", count).drop("count")
+
+    def count_of(self, *shapes: str) -> int:
+        """How many documents have one of the ``shapes``."""
+        documents = reduce(DataFrame.unionByName, self.cut_shapes, self.whole.drop("items"))
+        return documents.where(F.col("shape").isin(*shapes)).count()
+
     def reported(self) -> LabelDocuments:
         """Warn of the documents that give no labels, and return the same ones, parsed for good."""
-        whole = checkpoint(self.whole)
-        if unusable := whole.where(F.col("shape").isin(*UNUSABLE_SHAPES)).count():
+        parsed = replace(self, whole=checkpoint(self.whole))
+        if unusable := parsed.count_of(*UNUSABLE_SHAPES):
             log.warning("Passed over %d unusable label files.", unusable)
-        return LabelDocuments(whole, self.cut)
+        return parsed
+
+    def _entries(self) -> DataFrame:
+        items = self.whole.select("file_id", F.posexplode("items").alias("position", "item"))
+        entries = items.selectExpr("file_id", "bigint(position) AS position", "item.*")
+        return reduce(DataFrame.unionByName, self.cut_entries, entries).select("*", _record_number())
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
-    """Parse and classify ``files`` that each hold one document.
+    """Parse and classify ``files`` with a ``file_id``, a ``file_name`` and one document as ``body``.
 
-    Gives ``file_id``, ``file_name``, ``shape`` and, as JSON nodes, either the ``members`` of the
-    object that maps ids to targets or the ``elements`` of the list.
+    Gives the first two, the ``shape``, and as ``items`` the entries of the list or of the object that
+    maps ids to targets.
     """
-    node, outer, elements = F.col("node"), F.col("outer"), F.col("elements")
+    node, outer = F.col("node"), F.col("outer")
     parsed = (
         spread(files, "file_id")
         .select("file_id", "file_name", computed_once(json_text.parse(F.col("body"))).alias("node"))
-        .withColumn("outer", computed_once(json_text.members(node)))
-        .withColumn("elements", computed_once(json_text.elements(node)))
+        .withColumn("outer", computed_once(items_of(node)))
     )
     last_value = F.try_element_at(outer, F.lit(-1))["value"]
-    sole_key = F.forall(outer, lambda member: json_text.scalar_text(member["key"]) == NESTING_KEY)
-    nested = sole_key & json_text.is_object(last_value)
-    first_record = json_text.fields(F.get(elements, 0), *RECORD_FIELDS)
-    shape = (
-        F.when(node.isNull(), "invalid")
-        .when(node.isin("{}", "[]"), "empty")
+    nested = has_sole_key(outer) & json_text.is_object(last_value)
+    shape = shape_of(node.isNotNull(), F.size(outer) == 0, nested, json_text.is_object(node), F.get(outer, 0)["value"])
+    items = F.when(nested, json_text.members(last_value)).otherwise(outer)
+    return parsed.select("file_id", "file_name", shape.alias("shape"), items.alias("items"))
+
+
+def items_of(node: Column) -> Column:
+    """The entries of an object or a list; null for any other node."""
+    return F.coalesce(json_text.members(node), F.transform(json_text.elements(node), record_entry))
+
+
+def record_entry(node: Column) -> Column:
+    """The entry for a list's element."""
+    return F.struct(F.lit(None).cast("string").alias("key"), node.alias("value"))
+
+
+def has_sole_key(items: Column) -> Column:
+    """Whether all of an object's entries stand under the nesting key."""
+    return F.forall(items, lambda item: json_text.scalar_text(item["key"]).eqNullSafe(NESTING_KEY))
+
+
+def shape_of(valid: Column, empty: Column, nested: Column, is_object: Column, first_element: Column) -> Column:
+    """The name for the shape of a document with these traits."""
+    first_record = json_text.fields(first_element, *RECORD_FIELDS)
+    return (
+        F.when(~valid, "invalid")
+        .when(empty, "empty")
         .when(nested, "nested_map")
-        .when(outer.isNotNull(), "map")
+        .when(is_object, "map")
         .when(first_record["transaction_id"].isNotNull(), "records")
         .when(first_record["id"].isNotNull(), "id_records")
         .otherwise("unusable")
     )
-    members = F.when(nested, json_text.members(last_value)).otherwise(outer)
-    return parsed.select("file_id", "file_name", shape.alias("shape"), members.alias("members"), "elements")
 
 
-def document_entries(documents: DataFrame) -> DataFrame:
-    """One row per member or element of :func:`parse_documents` rows.
+def with_fields(entries: DataFrame) -> DataFrame:
+    """Replace ``key`` and ``value`` by the text ``label_id`` and the map ``fields``.
 
-    Gives ``file_id``, a ``position`` that grows through the file, the id and the target as the nodes
-    ``key`` and ``value``, and ``record``, which is null in an object and tells a list's entries apart.
+    The fields are ``target``, null if missing, and all of a record's others but the identifying one.
+    The last of identical names wins, and a nested value is null.
     """
-    entries = documents.select(
-        "file_id",
-        F.col("elements").isNotNull().alias("in_list"),
-        F.posexplode(F.coalesce("members", F.transform("elements", record_entry))).alias("position", "entry"),
-    )
-    return entries.select("file_id", "position", "entry.*", F.when(F.col("in_list"), F.col("position")).alias("record"))
+    is_record, named, members = F.col("key").isNull(), F.col("named"), F.col("members")
+    identifying = F.when(named["transaction_id"].isNotNull(), "transaction_id").otherwise("id")
 
+    def is_further(member: Column, place: Column) -> Column:
+        is_last = F.array_position(members["key"], member["key"]) == place + 1
+        return is_last & ~json_text.scalar_text(member["key"]).isin(identifying, "target")
 
-def record_entry(node: Column) -> Column:
-    """The id and the target of the record ``node``, as the nodes ``key`` and ``value``."""
+    def field(name: Column, value: Column) -> Column:
+        return F.struct(name.alias("name"), json_text.scalar_text(value).alias("text"))
+
+    target = field(F.lit("target"), F.when(is_record, named["target"]).otherwise(F.col("value")))
+    further = F.transform(
+        F.filter(members, is_further), lambda member: field(json_text.scalar_text(member["key"]), member["value"])
+    )
+    last_first = F.reverse(json_text.members(F.when(is_record, F.col("value"))))
+    opened = entries.withColumn("named", computed_once(_record_fields())).withColumn("members", computed_once(last_first))
+    return opened.select(
+        *entries.drop("key", "value").columns,
+        json_text.scalar_text(F.coalesce("key", _record_id(named))).alias("label_id"),
+        F.map_from_entries(F.concat(F.array(target), F.coalesce(further, F.array()))).alias("fields"),
+    )
 
-    def entry(record: Column) -> Column:
-        return F.struct(_record_id(record).alias("key"), record["target"].alias("value"))
 
-    return apply_once(entry, json_text.fields(node, *RECORD_FIELDS))
+def field_columns(labels: DataFrame, taken: Sequence[str]) -> list[Column]:
+    """A column for each name in the ``fields`` of ``labels``: ``target``, then the others in sorted order.
+
+    A name that is ``taken``, or differs from another only in case, gets a number.
+    """
+    used = labels.select(F.explode(F.map_keys("fields"))).distinct().take(MAX_COLUMNS + 1)
+    if len(used) > MAX_COLUMNS:
+        raise UnusableSource(f"the labels have more than {MAX_COLUMNS} different fields")
+    names = ["target", *sorted({name for name, in used} - {"target"})]
+    headings = distinct_names([*taken, *names])[len(taken) :]
+    return [F.try_element_at("fields", F.lit(name)).alias(heading) for name, heading in zip(names, headings)]
 
 
 def record_lines(files: DataFrame) -> DataFrame:
@@ -130,14 +198,10 @@ def parse_records(lines: DataFrame) -> DataFrame:
     """Add ``outcome``, ``transaction_id`` and ``target`` to the rows whose ``line`` is not blank.
 
     The outcome is ``malformed`` for a line that is not one JSON object, ``bad_key`` for a record
-    without a valid id, and otherwise ``ok``.
+    without an integer id, and otherwise ``ok``.
     """
     record = F.col("record")
-    parsed = (
-        lines.where(F.col("line").rlike(r"[^ \t\r]"))
-        .withColumn("node", computed_once(json_text.parse(F.col("line"))))
-        .withColumn("record", computed_once(json_text.fields(F.col("node"), *RECORD_FIELDS)))
-    )
+    parsed = _line_entries(lines).withColumn("record", computed_once(_record_fields()))
     transaction_id = as_integer(json_text.scalar_text(_record_id(record)))
     outcome = F.when(record.isNull(), "malformed").when(transaction_id.isNull(), "bad_key").otherwise("ok")
     return parsed.select(
@@ -148,6 +212,26 @@ def parse_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def whole_records(lines: DataFrame) -> DataFrame:
+    """Replace each ``line`` that is not blank by the columns of :func:`with_fields`, and ``malformed``."""
+    is_object = F.coalesce(json_text.is_object(F.col("value")), F.lit(False))
+    return with_fields(_line_entries(lines).drop("line").withColumn("malformed", ~is_object))
+
+
+def _line_entries(lines: DataFrame) -> DataFrame:
+    filled = lines.where(F.col("line").rlike(r"[^ \t\r]")).withColumn("key", F.lit(None).cast("string"))
+    return filled.withColumn("value", computed_once(json_text.parse(F.col("line"))))
+
+
+def _record_fields() -> Column:
+    return json_text.fields(F.when(F.col("key").isNull(), F.col("value")), *RECORD_FIELDS)
+
+
+def _record_number() -> Column:
+    """Tells a list's entries apart, and is null in an object."""
+    return F.when(F.col("key").isNull(), F.col("position")).alias("record")
+
+
 def _record_id(record: Column) -> Column:
     """The node of a record's id. A ``transaction_id`` that holds null is present, and so hides ``id``."""
     return F.coalesce(record["transaction_id"], record["id"])

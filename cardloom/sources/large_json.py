@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from cardloom.functions import json_text
 from cardloom.functions.shaping import apply_once
-from cardloom.sources.label_files import record_entry
+from cardloom.operators.joins import keyed_join
+from cardloom.sources.label_files import record_entry, shape_of
 from cardloom.sources.text_files import with_line_numbers
+from cardloom.storage import stage
 
 _SPACE = r"[ \t\r\n]*+"
 # A string without escapes or a whole number, each in a group of its own.
@@ -30,15 +32,16 @@ _PIECE = rf"(?s)\A{_SPACE}({_OPENING})([^{{}}\[\]]*+)(.*+)"
 class Cut(NamedTuple):
     """A way to cut a document, and the outlines that its pieces must have; ``_`` stands for valid content.
 
-    ``usual`` matches a middle piece in its plainest spelling, which then needs no parser. Its first
-    two groups hold the id and the other two the target.
+    ``usual`` matches a middle piece in its plainest spelling, which then needs no parser. ``key``
+    and ``value`` make the nodes of its entry from the groups; a record has no ``key``.
     """
 
     separator: str
     middle: str
     first_and_last: Sequence[str]
     usual: str
-    gives_records: bool
+    key: str | None
+    value: str
 
 
 CUTS = (
@@ -47,34 +50,40 @@ CUTS = (
         middle="_",
         first_and_last=["{_ _}", '{"target":{_ _}}'],
         usual=_SPACE.join([r"\A", '(?=")' + _PLAIN, ":", _PLAIN, r"\z"]),
-        gives_records=False,
+        key="=$1$2",
+        value="=$3$4",
     ),
     Cut(
         separator="}",
         middle=",{_",
         first_and_last=["[{_ ]"],
-        usual=_SPACE.join([r"\A", ",", r"\{", '"(?:transaction_)?id"', ":", _PLAIN, ",", '"target":', _PLAIN, r"\z"]),
-        gives_records=True,
+        usual=_SPACE.join([r"\A", ",", r"\{", '"(transaction_id|id)"', ":", _PLAIN, ",", '"target":', _PLAIN, r"\z"]),
+        key=None,
+        value='{"=$1":"=$2$3","=target":"=$4$5"}',
     ),
 )
 
 
-def read_in_pieces(spark: SparkSession, path: str, file_paths: Sequence[str], cut: Cut) -> tuple[DataFrame, list[str]]:
+def read_in_pieces(
+    spark: SparkSession, path: str, file_paths: Sequence[str], cut: Cut
+) -> tuple[DataFrame, DataFrame, list[str]]:
     """Try ``cut`` on the files ``file_paths`` under ``path``.
 
-    Returns the entries of the files that it fits, with ``file_path`` in place of the ``file_id`` of
-    :func:`~cardloom.sources.label_files.document_entries`, and the paths of the other files.
+    Returns the entries (``file_path``, ``position``, ``key``, ``value``) and the shapes (``file_path``,
+    ``shape``) of the files that it fits, and the paths of the other files.
     """
     scan = spark.read.text(path, lineSep=cut.separator).where(F.col("_metadata.file_path").isin(file_paths))
     piece = _examined(F.col("value"), cut).alias("piece")
     pieces = with_line_numbers(
         scan.select("_metadata.file_path", "_metadata.file_size", F.octet_length("value").alias("bytes"), piece)
     )
-    unfit = [row.file_path for row in _unfit_files(pieces, cut).take(len(file_paths))]
-    position = F.col("line_no")
-    record = F.when(F.lit(cut.gives_records), position)
-    entries = pieces.where(~F.col("file_path").isin(unfit))
-    return entries.select("file_path", position.alias("position"), "piece.entry.*", record.alias("record")), unfit
+    files = stage(_judged_files(pieces, cut), "files")
+    unfit = [row.file_path for row in files.where("NOT fits").take(len(file_paths))]
+    placed = keyed_join(pieces.where("contains(piece.outline, '_')"), files.where("fits"), "file_path", "inner")
+    placed = placed.selectExpr("file_path", "line_no - first AS position", "piece.entry.*", "piece.outline")
+    nested, is_object = F.col("outline").contains(":"), F.col("key").isNotNull()
+    shape = shape_of(F.lit(True), F.lit(False), nested, is_object, first_element=F.col("value"))
+    return placed.drop("outline"), placed.where("position = 0").select("file_path", shape.alias("shape")), unfit
 
 
 def _examined(text: Column, cut: Cut) -> Column:
@@ -83,17 +92,18 @@ def _examined(text: Column, cut: Cut) -> Column:
     def parsed(node: Column) -> Column:
         replacement = F.when(node.isNull(), "?").when(node == "{}", "$1$3").otherwise("$1_$3")
         outline = F.translate(F.regexp_replace(text, F.lit(_PIECE), replacement), " \t\r\n", "")
-        entry = record_entry(node) if cut.gives_records else F.get(json_text.members(node), 0)
+        entry = F.get(json_text.members(node), 0) if cut.key else record_entry(node)
         return F.struct(outline.alias("outline"), entry.alias("entry"))
 
-    key, value = (json_text.scalar_node(F.regexp_replace(text, cut.usual, groups)) for groups in ("$1$2", "$3$4"))
-    usual_entry = F.struct(key.alias("key"), value.alias("value"))
+    key = F.regexp_replace(text, cut.usual, cut.key) if cut.key else F.lit(None).cast("string")
+    usual_entry = F.struct(key.alias("key"), F.regexp_replace(text, cut.usual, cut.value).alias("value"))
     usual = F.struct(F.lit(cut.middle).alias("outline"), usual_entry.alias("entry"))
     as_object = F.concat(F.lit("{"), F.regexp_extract(text, _PIECE, 2), F.lit("}"))
     return F.when(text.rlike(cut.usual), usual).otherwise(apply_once(parsed, json_text.parse(as_object)))
 
 
-def _unfit_files(pieces: DataFrame, cut: Cut) -> DataFrame:
+def _judged_files(pieces: DataFrame, cut: Cut) -> DataFrame:
+    """For each ``file_path``, whether the cut ``fits``, and the number of its ``first`` piece."""
     outlines = pieces.groupBy("file_path", "file_size", "piece.outline").agg(
         F.count("*").alias("pieces"),
         F.min("line_no").alias("first"),
@@ -105,4 +115,4 @@ def _unfit_files(pieces: DataFrame, cut: Cut) -> DataFrame:
     # The text source drops a separator at the very end of a file, which only the length gives away.
     is_complete = F.sum("bytes") - 1 == F.max("file_size")
     fits = ends.isin(cut.first_and_last) & (unlike_middle == 2) & is_complete
-    return outlines.groupBy("file_path").agg(fits.alias("fits")).where("NOT fits")
+    return outlines.groupBy("file_path").agg(fits.alias("fits"), F.min("first").alias("first"))

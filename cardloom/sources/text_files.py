@@ -49,8 +49,9 @@ def read_lines(spark: SparkSession, path: str, separator: str | None = None) ->
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path``, ``file_size`` and a ``file_id`` in name order for the non-empty files, without reading them."""
-    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "_metadata.file_size")
+    """``file_path``, ``file_name``, ``file_size`` and a ``file_id`` in name order of the non-empty files, unread."""
+    listing = spark.read.format("binaryFile").load(path)
+    files = listing.select("_metadata.file_path", "_metadata.file_name", "_metadata.file_size")
     return stage(files.withColumn("file_id", F.row_number().over(Window.orderBy("file_path")).cast("bigint")), "files")
 
 
@@ -64,6 +65,6 @@ def read_documents(
         only: A condition on ``_metadata``; the other files are not opened.
     """
     texts = spark.read.text(path, wholetext=True).where(only)
-    texts = texts.selectExpr("_metadata.file_path", "_metadata.file_name", "value AS body")
+    texts = texts.selectExpr("_metadata.file_path", "value AS body")
     numbered = keyed_join(texts, list_files(spark, path) if files is None else files, "file_path", left_hot={})
     return numbered.select("file_id", "file_name", "body")
