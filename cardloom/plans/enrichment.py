@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,9 @@ from pyspark.sql import DataFrame
 from cardloom.operators.fusion import fuse
 from cardloom.operators.lookups import FusionError, Lookup
 from cardloom.operators.ranking import keep_last
-from cardloom.sources.catalog import CARDS, CODES, LABELS, LINE_NO, LOOKUP_SOURCES, USERS, Source
+from cardloom.operators.sizing import fits_broadcast
+from cardloom.sources.catalog import CARDS, CODES, LABELS, LINE_NO, LOOKUP_SOURCES, TRANSACTIONS, USERS, Source
+from cardloom.storage import stage
 
 # The column that holds each lookup's key: the transaction's, or for users the card's.
 PROBE_COLUMNS = {LABELS: "id", CARDS: "card_id", USERS: "user_id", CODES: "mcc"}
@@ -66,14 +69,37 @@ def enrich(rows: DataFrame, sources: Sources, columns: Sequence[str], *, even_ke
 
     Only the lookups that they need are read and joined. ``even_keys`` is as in :func:`fuse`.
     """
-    lookups = []
-    for source in lookups_for(columns):
-        wanted = {own: name for own, name in _fused_names(source, source.columns).items() if name in columns}
-        found = FOUND_FLAGS[source] if FOUND_FLAGS[source] in columns else None
-        lookups.append(bank_lookup(source, sources[source], columns=wanted, found=found))
+    lookups = [_partial_lookup(source, sources[source], columns) for source in lookups_for(columns)]
     return fuse(rows, lookups, even_keys=even_keys).select(*rows.columns, *columns)
 
 
+class FixedLookups:
+    """:func:`enrich` for many batches against lookups that do not change.
+
+    The last row of each key is found once and stored, and the cards are joined to their holders once.
+    """
+
+    def __init__(self, sources: Sources, columns: Sequence[str]) -> None:
+        self.columns = columns
+        self.lookups = []
+        of_holder = [name for name in columns if ORIGINS[name] is USERS]
+        for source in (source for source in lookups_for(columns) if source is not USERS):
+            lookup = _partial_lookup(source, current_rows(sources, source).select(*source.columns), columns)
+            rows, wanted = lookup.rows, lookup.outputs
+            if source is CARDS and of_holder:
+                holders = replace(_partial_lookup(USERS, sources[USERS], columns), via=None)
+                rows, wanted = fuse(rows, [holders]), wanted | dict(zip(of_holder, of_holder))
+            rows = stage(rows.select(source.key, *wanted), source.kind)
+            defaults = {flag: False for flag in FOUND_FLAGS.values() if flag in wanted}
+            self.lookups.append(replace(lookup, rows=rows, columns=wanted, repeats="unique", defaults=defaults))
+
+    def enrich(self, batch: DataFrame) -> DataFrame:
+        """Append the columns to ``batch``, which is read once although large lookups examine its keys."""
+        if not all(fits_broadcast(lookup.rows) for lookup in self.lookups):
+            batch = stage(batch, "batch")
+        return fuse(batch, self.lookups).select(*batch.columns, *self.columns)
+
+
 def lookups_for(columns: Iterable[str]) -> list[Source]:
     """The lookups that it takes to reach these fused columns."""
     if unknown := sorted(set(columns) - set(ORIGINS)):
@@ -85,3 +111,16 @@ def lookups_for(columns: Iterable[str]) -> list[Source]:
 def current_rows(sources: Sources, source: Source, **totals) -> DataFrame:
     """The last row of each non-null key of ``source``, with aggregates over the key as ``totals``."""
     return keep_last(sources[source].where(f"{source.key} IS NOT NULL"), source.key, totals=totals)
+
+
+def current_payments(sources: Sources, *columns: str) -> DataFrame:
+    """``line_no``, ``id`` and the ``columns`` of the last row of each transaction, and of all rows without an id."""
+    rows = sources[TRANSACTIONS].select(LINE_NO, TRANSACTIONS.key, *columns)
+    return rows.where("id IS NULL").unionByName(current_rows({TRANSACTIONS: rows}, TRANSACTIONS))
+
+
+def _partial_lookup(source: Source, rows: DataFrame, columns: Sequence[str]) -> Lookup:
+    """The lookup of ``source`` that gives its share of the fused ``columns``."""
+    wanted = {own: name for own, name in _fused_names(source, source.columns).items() if name in columns}
+    found = FOUND_FLAGS[source] if FOUND_FLAGS[source] in columns else None
+    return bank_lookup(source, rows, columns=wanted, found=found)

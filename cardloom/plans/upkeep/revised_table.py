@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.operators.fusion import fuse
-from cardloom.operators.joins import keyed_join
+from cardloom.operators.joins import keyed_join, narrow_to
 from cardloom.operators.lookups import Lookup
+from cardloom.operators.ranking import keep_last
 from cardloom.plans.enrichment import PROBE_COLUMNS, current_rows, enrich, lookups_for
 from cardloom.sinks.store import LOAD, Load, Store
-from cardloom.sources.catalog import LINE_NO, TRANSACTIONS, USERS, Source
+from cardloom.sources.catalog import CARDS, LINE_NO, TRANSACTIONS, USERS, Source
 from cardloom.storage import stage
 
 PREVIOUS = "previous"
+# Up to this many changed keys are handed to the scan one by one; more go as their range.
+KEYS_NAMED_IN_SCAN = 100
 
 _ROWS = "rows"
 
@@ -24,6 +28,9 @@ _ROWS = "rows"
 class RevisedTable:
     """One stored fused row per transaction line, together with the lookup rows seen so far.
 
+    Where cards can change, every load is stored in ``card_id`` order and a changed holder is traced to
+    their cards, so that a revision skips the files of all other cards.
+
     Args:
         own_columns: The transaction columns to store: ``line_no``, the lookups' keys and any others.
         lookup_columns: The fused columns to keep right, as named by :func:`enrich`.
@@ -43,8 +50,6 @@ class RevisedTable:
         self.lookup_columns = lookup_columns
         self.fixed = fixed or {}
         self.changing = [source for source in lookups_for(lookup_columns) if source not in self.fixed]
-        if USERS in self.changing and PROBE_COLUMNS[USERS] not in lookup_columns:
-            raise ValueError("user_id must be stored, or a changed user cannot be traced to its rows.")
 
     def apply(self, arrivals: Mapping[Source, DataFrame], tag: str = "load") -> DataFrame:
         """Take in newly arrived rows of any sources as one load, and return the rows that it wrote.
@@ -70,7 +75,8 @@ class RevisedTable:
         values = F.struct(*self.lookup_columns)
         previous = F.col(PREVIOUS).cast(fused.select(values).dtypes[0][1])
         differing = fused.where(~previous.eqNullSafe(values))
-        written = load.write(_ROWS, differing.select(*self.own_columns, *self.lookup_columns, previous.alias(PREVIOUS)))
+        differing = differing.select(*self.own_columns, *self.lookup_columns, previous.alias(PREVIOUS))
+        written = load.write(_ROWS, differing.orderBy("card_id", LINE_NO) if CARDS in self.changing else differing)
         load.commit()
 
         self.store.compact(_ROWS, LINE_NO)
@@ -84,21 +90,27 @@ class RevisedTable:
 
     def _stale_rows(self, load: Load, changed: Mapping[Source, DataFrame]) -> DataFrame:
         """The stored rows that use a ``changed`` key, with their lookup values in ``previous``."""
-        probes, in_range = [], F.lit(False)
+        changed = dict(changed)
+        if USERS in changed:
+            holders = changed.pop(USERS).toDF("user_id")
+            cards = keyed_join(load.appended(CARDS.kind), holders, "user_id", "left_semi").select(CARDS.key)
+            changed[CARDS] = stage(cards.union(changed.get(CARDS, cards.limit(0))).distinct(), "changed-cards")
+        probes, in_reach = [], F.lit(False)
         for source, keys in changed.items():
-            first, last = keys.agg(F.min(source.key), F.max(source.key)).first()
-            if first is not None:
-                on = PROBE_COLUMNS[source]
+            on = PROBE_COLUMNS[source]
+            if (bounds := _scan_filter(on, keys)) is not None:
                 probes.append(Lookup(source.kind, keys, source.key, on, repeats="unique", found=f"changed_{on}"))
-                in_range |= F.col(on).between(first, last)
-        uses_changed_key = " OR ".join(probe.found for probe in probes) or "false"
-
-        def affected(rows: DataFrame) -> DataFrame:
-            # The ranges reach the scan, so that new labels leave the files of older transactions unread.
-            return fuse(rows.where(in_range), probes).where(uses_changed_key).select(*rows.columns)
-
-        stale = load.current(_ROWS, LINE_NO, only=affected)
-        return stage(stale.select(*self.own_columns, F.struct(*self.lookup_columns).alias(PREVIOUS)), "stale")
+                in_reach |= bounds
+        versions = load.appended(_ROWS).drop(PREVIOUS)
+        using = fuse(versions.where(in_reach), probes).where(" OR ".join(probe.found for probe in probes) or "false")
+        stale = stage(keep_last(using.select(*versions.columns), LINE_NO, LOAD), "stale")
+
+        if later := load.layers(_ROWS)[1:]:
+            # A later load may have replaced the line by a transaction with other keys.
+            lines = narrow_to(load.read(_ROWS, later).select(LINE_NO, LOAD), stale, LINE_NO)
+            newest = lines.groupBy(LINE_NO).agg(F.max(LOAD).alias("newest"))
+            stale = stage(keyed_join(stale, newest, LINE_NO, left_hot={}).where("load >= coalesce(newest, 0)"), "stale")
+        return stale.select(*self.own_columns, F.struct(*self.lookup_columns).alias(PREVIOUS))
 
     @staticmethod
     def _store_winners(load: Load, source: Source, arrivals: Mapping[Source, DataFrame]) -> DataFrame:
@@ -109,3 +121,12 @@ class RevisedTable:
             contested = fuse(winners, [stored], even_keys=True)
             winners = contested.where(F.col("rival").isNull() | (F.col(LINE_NO) > F.col("rival"))).drop("rival")
         return load.write(source.kind, winners).select(source.key)
+
+
+def _scan_filter(column: str, keys: DataFrame) -> Column | None:
+    """A test that all ``keys`` pass, and that Parquet can try on its statistics; None without keys."""
+    few = [key for key, in keys.take(KEYS_NAMED_IN_SCAN + 1)]
+    if len(few) > KEYS_NAMED_IN_SCAN:
+        return F.col(column).between(*keys.agg(F.min(keys[0]), F.max(keys[0])).first())
+    # Parquet would reduce a list of values to its range.
+    return reduce(operator.or_, (F.col(column) == key for key in few)) if few else None

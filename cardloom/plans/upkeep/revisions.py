@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.measures import is_before
-from cardloom.plans.enrichment import ORIGINS
+from cardloom.operators.joins import keyed_join
+from cardloom.plans.enrichment import FOUND_FLAGS, ORIGINS
 from cardloom.plans.upkeep.revised_table import PREVIOUS, RevisedTable
-from cardloom.sources.catalog import CARDS, LABELS, SOURCES, TRANSACTIONS, USERS
+from cardloom.sources.catalog import CARDS, CODES, LABELS, LINE_NO, SOURCES, TRANSACTIONS, USERS, Source
 from cardloom.sources.folder import SourceFolder
 from cardloom.storage import output_path
 
@@ -19,9 +20,11 @@ TRANSACTION_COLUMNS = ("line_no", "id", "card_id", "occurred_at", "amount")
 LABEL_COLUMNS = ("target", "label_found")
 CARD_COLUMNS = ("user_id", "credit_limit", "card_status")
 USER_COLUMNS = ("address", "credit_score")
+# The column that tells when a row became known.
+TIMES = {TRANSACTIONS: "delivered_on", LABELS: "labelled_at", CARDS: "updated_at", USERS: "updated_at"}
 
 
-def revise_unified_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def apply_source_changes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take whatever rows the folder holds, of any sources, into the stored unified table, and return it.
 
     Run it on each new folder of changes: the table always equals a fresh fusion of all rows so far.
@@ -33,6 +36,40 @@ def revise_unified_table(spark: SparkSession, source_dir: str, output_dir: str |
     return table.rows()
 
 
+def revise_unified_table(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, cutoff: date = date(2025, 6, 1)
+) -> DataFrame:
+    """Store the unified table as it stood before ``cutoff``, revise it by all other rows, and return it.
+
+    The code list has no times, so it starts with each code's first entry. A ``*_changed`` flag tells
+    whether the revision altered what that lookup gives, and ``change_kind`` is ``inserted``, ``revised``
+    or ``unchanged``. ``apply_source_changes`` goes on with the same table.
+    """
+    sources = SourceFolder(spark, source_dir, tracked=SOURCES)
+    path = output_path(spark, output_dir, "unified_revised")
+    table = RevisedTable(spark, path, list(TRANSACTIONS.columns), list(ORIGINS))
+    staged = {source: sources[source].withColumn("is_early", is_before(time, cutoff)) for source, time in TIMES.items()}
+    first_entries = sources[CODES].groupBy(CODES.key).agg(F.min(LINE_NO).alias("first"))
+    staged[CODES] = sources[CODES].join(first_entries, CODES.key).withColumn("is_early", F.expr("line_no = first"))
+
+    def arrivals(condition: str) -> dict[Source, DataFrame]:
+        return {source: rows.where(condition).select(*source.columns) for source, rows in staged.items()}
+
+    table.apply(arrivals("is_early"))
+    was_stored = F.col(PREVIOUS).isNotNull()
+    flags = {}
+    for source, found in FOUND_FLAGS.items():
+        given = [name for name, origin in ORIGINS.items() if origin is source]
+        flags[found.replace("_found", "_changed")] = was_stored & _any_changed(given)
+    changes = table.apply(arrivals("NOT is_early")).select(
+        LINE_NO,
+        *(changed.alias(name) for name, changed in flags.items()),
+        F.when(was_stored, "revised").otherwise("inserted").alias("change_kind"),
+    )
+    revised = keyed_join(table.rows(), changes, LINE_NO, left_hot={})
+    return revised.fillna({**dict.fromkeys(flags, False), "change_kind": "unchanged"})
+
+
 def unified_late_labels(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, cutoff: date = date(2025, 5, 1)
 ) -> DataFrame:

@@ -48,12 +48,10 @@ class CurrentTransactions:
         latest = keep_last(versions, "id", ["delivered_on", LINE_NO], {"version_count": F.sum("version_count")})
 
         load.write(_ROWS, enrich(stage(latest, "versions"), lookups, LOOKUP_COLUMNS))
-        load.write(_QUARANTINE, transactions.where("id IS NULL"))
+        load.publish(_QUARANTINE, transactions.where("id IS NULL"))
         load.write(_MERGED_LINES, transactions.select(LINE_NO))
         load.commit()
         self.store.compact(_ROWS, "id")
-        self.store.compact(_QUARANTINE)
-        self.store.compact(_MERGED_LINES)
 
     def rows(self) -> DataFrame:
         """The current row of every id, with the number of versions seen."""

@@ -4,12 +4,15 @@ A load writes new folders ``<table>/load=<number>`` and then an empty marker fil
 loads with a marker, so a load's tables appear together or not at all, and nothing that was written
 is ever changed. An update therefore costs its own rows, not a rewrite of the table. One job writes
 to a store at a time.
+
+An output that other tools read is *published* instead: it is written aside and moved into its table
+after the marker, so that the table's folder is plain Parquet with every row exactly once.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,12 +20,13 @@ from pyspark.sql.types import StructType
 from cardloom.operators.joins import keyed_join
 from cardloom.operators.ranking import keep_last
 from cardloom.operators.sizing import estimated_bytes
-from cardloom.storage import child, create_marker, exists, list_names
+from cardloom.storage import child, create_marker, exists, list_names, move_folder
 
 LOAD = "load"
 MAX_LAYERS = 32
 
 _MARKERS = "_loads"
+_ASIDE = "_aside"
 _BEGUN, _DONE = "begun", "done"
 _TAG = re.compile(r"[\w-]+")
 
@@ -59,12 +63,21 @@ class Store:
         """Record the load ``number`` as completed, which makes all that it wrote visible."""
         create_marker(self.spark, self._marker(number, _DONE, tag))
         self._tags[number] = tag
+        self.publish()
+
+    def publish(self) -> None:
+        """Move what completed loads wrote aside into its tables. After a stop, this catches up."""
+        aside, completed = child(self.path, _ASIDE), self.view().tags
+        for name in list_names(self.spark, aside):
+            number, table = name.split(".")
+            if int(number) in completed:
+                move_folder(self.spark, child(aside, name), child(self.path, table, f"{LOAD}={number}"))
 
-    def compact(self, table: str, key: str | None = None, partition_by: Sequence[str] = ()) -> None:
-        """Once ``table`` is spread over more than ``MAX_LAYERS`` loads, merge its newest ones into one.
+    def compact(self, table: str, key: str) -> None:
+        """Once a table of updates is spread over more than ``MAX_LAYERS`` loads, merge its newest ones.
 
         A load takes part only if it is no larger than those after it together, so that small updates
-        never cause a large table to be rewritten. With a ``key``, only its newest row is kept. The
+        never cause a large table to be rewritten. Only the newest row of a ``key`` is kept. The
         merged folders are never read again, and can be left to a retention policy.
         """
         view = self.view()
@@ -76,7 +89,7 @@ class Store:
             layers, sizes = layers[1:], sizes[1:]
         rows = view.read(table, layers)
         load = self.begin(f"{_merge_prefix(table)}{layers[0]}")
-        load.write(table, (keep_last(rows, key, LOAD) if key else rows).select(*rows.drop(LOAD).columns), *partition_by)
+        load.write(table, keep_last(rows, key, LOAD).select(*rows.drop(LOAD).columns))
         load.commit()
 
     def _marker(self, number: int, state: str, tag: str = LOAD) -> str:
@@ -97,7 +110,8 @@ class View:
             if tag.startswith(_merge_prefix(table)):
                 layers = layers[: layers.index(int(tag.removeprefix(_merge_prefix(table))))]
             layers.append(number)
-        return [number for number in layers if exists(self.store.spark, self._folder(table, number))]
+        written = set(list_names(self.store.spark, child(self.store.path, table)))
+        return [number for number in layers if f"{LOAD}={number}" in written]
 
     def has(self, table: str) -> bool:
         """Whether any load wrote to ``table``."""
@@ -150,6 +164,11 @@ class Load(View):
         self.store.schemas[table] = rows.schema
         return self.store.spark.read.schema(rows.schema).parquet(folder)
 
+    def publish(self, table: str, rows: DataFrame, *partition_by: str) -> None:
+        """Write this load's rows of an append-only output. Nobody sees them before :meth:`commit`."""
+        rows.write.partitionBy(*partition_by).parquet(child(self.store.path, _ASIDE, f"{self.number}.{table}"))
+        self.store.schemas[table] = rows.schema
+
     def commit(self) -> None:
         """Record the load as completed."""
         self.store.complete(self.number, self.tags[self.number])

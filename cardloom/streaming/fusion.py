@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.measures import money_total
-from cardloom.plans.enrichment import enrich
+from cardloom.plans.enrichment import FixedLookups
 from cardloom.plans.upkeep.revised_table import RevisedTable
 from cardloom.sinks.store import LOAD, Store
 from cardloom.sources.catalog import CODES, TRANSACTIONS
@@ -26,15 +26,17 @@ def stream_fusion(
     files_per_batch: int = FILES_PER_BATCH,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Fuse arriving transactions with fixed lookups, appending each to the dataset exactly once."""
-    lookups = SourceFolder(spark, source_dir)
+    """Fuse arriving transactions with fixed lookups, appending each to the dataset exactly once.
+
+    The folder ``live_unified/rows`` is plain Parquet that any tool can read at any time.
+    """
+    lookups = FixedLookups(SourceFolder(spark, source_dir), FUSED_LOOKUP_COLUMNS)
     store = Store(spark, output_path(spark, output_dir, "live_unified"))
 
     def append(batch: DataFrame, tag: str) -> None:
         load = store.begin(tag)
-        load.write("rows", enrich(batch, lookups, FUSED_LOOKUP_COLUMNS))
+        load.publish("rows", lookups.enrich(batch))
         load.commit()
-        store.compact("rows")
 
     arrivals = read_arrivals(spark, source_dir, TRANSACTIONS, files_per_batch)
     run_stream(arrivals.select(*FUSED_OWN_COLUMNS), store, append, every_seconds)
@@ -49,13 +51,13 @@ def stream_hourly_matches(
     every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep a table of volume and lookup misses per hour of payment, corrected as late rows arrive."""
-    lookups = SourceFolder(spark, source_dir)
+    lookups = FixedLookups(SourceFolder(spark, source_dir), list(MISSES.values()))
     store = Store(spark, output_path(spark, output_dir, "hourly_matches"))
     hour_start = F.expr("timestampadd(HOUR, hour(occurred_at), CAST(CAST(occurred_at AS date) AS timestamp_ntz))")
 
     def add_up(batch: DataFrame, tag: str) -> None:
         load = store.begin(tag)
-        figures = enrich(batch, lookups, list(MISSES.values())).select(
+        figures = lookups.enrich(batch).select(
             hour_start.alias("hour_start"),
             F.lit(1).alias("row_count"),
             F.col("amount").alias("amount_total"),

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.functions.measures import payment_month
 from cardloom.operators.joins import keyed_join, narrow_to
-from cardloom.sinks.files import write_table
+from cardloom.sinks.files import replace_partitions, write_table
 from cardloom.sinks.store import LOAD, Load, Store, View
 from cardloom.sources.catalog import LABELS, TRANSACTIONS
-from cardloom.storage import child, output_path
+from cardloom.storage import child, output_path, stage
 from cardloom.streaming.runner import FILES_PER_BATCH, read_together, run_stream, take_apart
 
 LABEL_WINDOW = timedelta(days=30)
 TRANSACTION_COLUMNS = ("line_no", "id", "occurred_at", "amount")
 LABEL_COLUMNS = ("label_line_no", "target", "labelled_at")
 STREAMED_COLUMNS = {TRANSACTIONS: TRANSACTION_COLUMNS, LABELS: LABELS.columns}
+# The tag of a load that only records that the unlabelled transactions were listed.
+LISTED = "listed"
 
 
 def stream_label_join(
@@ -30,21 +33,48 @@ def stream_label_join(
     """Pair transactions with the labels given within 30 days, and add those that have none.
 
     A pair is appended once, when the later of its two sides arrives. Since a fitting label can come
-    at any time, the transactions without one are stored apart, as ``unlabelled``, and listed anew
-    at the end of every run. While the job runs, :func:`unlabelled` gives them.
+    at any time, the transactions without one are stored apart, as ``unlabelled``, by month of
+    payment. The end of a run lists only the months that it touched anew. While the job runs,
+    :func:`unlabelled` gives them.
     """
     store = Store(spark, output_path(spark, output_dir, "live_label_pairs"))
     arrivals = read_together(spark, source_dir, STREAMED_COLUMNS, files_per_batch)
+    transactions = arrivals.select(f"{TRANSACTIONS.kind}.*")
+    label = (F.col(LABELS.kind)[name.removeprefix("label_")].alias(name) for name in LABEL_COLUMNS)
+    pairs = arrivals.select(f"{TRANSACTIONS.kind}.*", *label)
+    for table, rows in {"transactions": transactions, "pairs": pairs}.items():
+        store.schemas[table] = rows.select("*", payment_month()).schema
     run_stream(arrivals, store, lambda batch, tag: _append_pairs(store.begin(tag), batch), every_seconds)
-    view = store.view()
-    waiting = write_table(unlabelled(view), child(store.path, "unlabelled"))
-    return view.appended("pairs").drop(LOAD).unionByName(waiting, allowMissingColumns=True)
+    waiting = _list_unlabelled(store)
+    return store.view().appended("pairs").unionByName(waiting, allowMissingColumns=True).select(*pairs.columns)
 
 
-def unlabelled(view: View) -> DataFrame:
-    """The transactions in the job's store that no label fits so far."""
-    paired = view.appended("pairs").select("line_no").distinct()
-    return keyed_join(view.appended("transactions").drop(LOAD), paired, "line_no", "left_anti", left_hot={})
+def unlabelled(view: View, only: Column | str = "true") -> DataFrame:
+    """The transactions in the job's store that no label fits so far; ``only`` is a condition on ``tx_month``."""
+    paired = view.appended("pairs").where(only).select("line_no").distinct()
+    transactions = view.appended("transactions").where(only).drop(LOAD)
+    return keyed_join(transactions, paired, "line_no", "left_anti", left_hot={})
+
+
+def _list_unlabelled(store: Store) -> DataFrame:
+    """Rewrite the months that have gained transactions or pairs since the last listing."""
+    view, path = store.view(), child(store.path, "unlabelled")
+    listed = max((number for number, tag in view.tags.items() if tag == LISTED), default=None)
+    if listed is None:
+        write_table(unlabelled(view), path, ["tx_month"])
+    elif loads := [number for number in view.tags if number > listed]:
+        touched = _months(view.read("transactions", loads)) | _months(view.read("pairs", loads))
+        waiting = stage(unlabelled(view, F.col("tx_month").isin(*touched)), "unlabelled")
+        replace_partitions(waiting, path, ["tx_month"])
+        for month in touched - _months(waiting):
+            write_table(waiting.drop("tx_month").limit(0), child(path, f"tx_month={month}"))
+    if listed != max(view.tags):
+        store.begin(LISTED).commit()
+    return store.spark.read.schema(store.schemas["transactions"]).parquet(path)
+
+
+def _months(rows: DataFrame) -> set[str]:
+    return {row.tx_month for row in rows.select("tx_month").distinct().collect()}
 
 
 def _append_pairs(load: Load, batch: DataFrame) -> None:
@@ -61,18 +91,17 @@ def _append_pairs(load: Load, batch: DataFrame) -> None:
         known = narrow_to(load.appended("labels").select("label_line_no"), labels, "label_line_no")
         labels = keyed_join(labels, known, "label_line_no", "left_anti", left_hot={})
     new_labels = load.write("labels", labels)
-    new_transactions = load.write("transactions", arrived[TRANSACTIONS].where("occurred_at IS NOT NULL"))
+    timed = arrived[TRANSACTIONS].where("occurred_at IS NOT NULL")
+    new_transactions = load.write("transactions", timed.select("*", payment_month()), "tx_month")
 
     pairs = _fitting(new_transactions, narrow_to(load.appended("labels").drop(LOAD), new_transactions, "id"))
     if earlier_transactions is not None:
         pairs = pairs.union(_fitting(narrow_to(earlier_transactions, new_labels, "id"), new_labels))
-    load.write("pairs", pairs)
+    load.publish("pairs", pairs, "tx_month")
     load.commit()
-    for table in ("transactions", "labels", "pairs"):
-        load.store.compact(table)
 
 
 def _fitting(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     in_time = F.col("labelled_at").between(F.col("occurred_at"), F.col("occurred_at") + LABEL_WINDOW)
     joined = keyed_join(transactions, labels, "id", "inner", right_repeats=True)
-    return joined.where(in_time).select(*TRANSACTION_COLUMNS, *LABEL_COLUMNS)
+    return joined.where(in_time).select(*TRANSACTION_COLUMNS, *LABEL_COLUMNS, "tx_month")

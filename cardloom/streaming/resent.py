@@ -37,9 +37,8 @@ def stream_drop_resent(
             months = [row.tx_month for row in batch.select("tx_month").distinct().collect()]
             seen = narrow_to(load.appended("rows").where(F.col("tx_month").isin(months)), batch, "id")
             unseen = _without(unseen, seen.where("id IS NOT NULL"))
-        load.write("rows", unseen.unionByName(batch.where("id IS NULL")), "tx_month")
+        load.publish("rows", unseen.unionByName(batch.where("id IS NULL")), "tx_month")
         load.commit()
-        store.compact("rows", partition_by=["tx_month"])
 
     arrivals = read_arrivals(spark, source_dir, TRANSACTIONS, files_per_batch).select(*CONTENT, payment_month())
     store.schemas["rows"] = arrivals.schema

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+import posixpath
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.functions.text import distinct_names, quoted
 from cardloom.sinks.store import Store
-from cardloom.sources.catalog import SOURCES, Source
+from cardloom.sources.catalog import LINE_NO, SOURCES, MissingSource, Source, require_columns
 from cardloom.sources.csv_files import QUOTING
-from cardloom.sources.folder import CSV, TABLE
-from cardloom.storage import child, exists, short_lived_work, stage_apart
+from cardloom.sources.folder import CSV, TABLE, SourceFolder
+from cardloom.storage import child, exists, is_folder, short_lived_work, stage_apart
+
+log = logging.getLogger(__name__)
 
 FILES_PER_BATCH = 1000
 
@@ -20,17 +25,29 @@ FILES_PER_BATCH = 1000
 def read_arrivals(spark: SparkSession, source_dir: str, source: Source, files_per_batch: int) -> DataFrame:
     """The files of ``source`` as a stream under its declared schema.
 
-    They are CSV, headed by exactly the declared columns, if the source is there in that form alone.
-    Otherwise they are Parquet, and their folder need not exist yet.
+    They go by the names that batch jobs accept, and may lie in partition folders. CSV files must share
+    one header. A source that is not there yet is awaited as Parquet. Rows without ``line_no`` are
+    refused, since nothing else tells which of two is the later.
     """
-    reader = spark.readStream.schema(source.schema).option("maxFilesPerTrigger", files_per_batch)
-    forms = [form for form in (TABLE, CSV) if exists(spark, child(source_dir, source.table + form))]
-    # As a glob pattern, the name can stand for a folder of arriving files or for a single file.
-    pattern = child(source_dir, f"{{{source.table}}}")
-    if forms == [CSV]:
-        strict = reader.options(**QUOTING, header=True, enforceSchema=False, mode="FAILFAST")
-        return strict.csv(pattern + CSV, multiLine=True)
-    return reader.parquet(pattern + TABLE)
+    try:
+        path = SourceFolder(spark, source_dir).locate(source, TABLE, CSV)
+    except MissingSource:
+        path = child(source_dir, source.table + TABLE)
+        log.warning("There are no %s yet; waiting for %s.", source.kind, path)
+    present = _columns_so_far(spark, path) or list(source.columns)
+    require_columns(path, present, [LINE_NO, source.key])
+
+    # As a glob pattern, a name can stand for a single file or for a folder that is still to come.
+    location = path if is_folder(spark, path) else child(source_dir, "{" + posixpath.basename(path) + "}")
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if path.endswith(CSV):
+        reader = reader.schema(", ".join(f"{quoted(name)} {source.columns.get(name, 'string')}" for name in present))
+        rows = reader.options(**QUOTING, header=True, enforceSchema=False, mode="FAILFAST").csv(location, multiLine=True)
+    else:
+        rows = reader.schema(source.schema).parquet(location)
+    values = {name: F.col(name) if name in rows.columns else F.lit(None) for name in source.columns}
+    values[LINE_NO] = F.coalesce(LINE_NO, F.raise_error(f"A row of the {source.kind} has no {LINE_NO}."))
+    return rows.select(*(value.cast(source.columns[name]).alias(name) for name, value in values.items()))
 
 
 def read_together(
@@ -66,6 +83,7 @@ def run_stream(
     checkpoint = child(store.path, "_checkpoint")
     if store.view().tags and not exists(store.spark, checkpoint):
         raise FileNotFoundError(f"{checkpoint} is gone, so new batches cannot be told from those already stored.")
+    store.publish()
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
@@ -85,3 +103,11 @@ def run_stream(
         query.stop()
     if not store.view().tags:
         apply(store.spark.createDataFrame([], stream.schema), "empty")
+
+
+def _columns_so_far(spark: SparkSession, path: str) -> list[str]:
+    """The columns of the files that have arrived at ``path``; none without files."""
+    if not exists(spark, path) or not spark.read.format("binaryFile").load(path).inputFiles():
+        return []
+    rows = spark.read.options(**QUOTING).csv(path, header=True) if path.endswith(CSV) else spark.read.parquet(path)
+    return distinct_names(name.strip(" ").lower() for name in rows.columns)
