@@ -2,6 +2,7 @@
 
 from cardloom.plans.accounts.cards import card_history, card_holder_table, card_replacement_roots
 from cardloom.plans.accounts.households import linked_users
+from cardloom.plans.audits.drift import delivery_drift
 from cardloom.plans.audits.feed import delivery_lateness, transaction_corrections
 from cardloom.plans.audits.keys import duplicate_key_audit, join_key_skew, unmatched_keys, unused_lookup_keys
 from cardloom.plans.audits.policies import (
@@ -13,10 +14,12 @@ from cardloom.plans.audits.policies import (
 from cardloom.plans.audits.profile import unified_column_profile
 from cardloom.plans.estimates.categories import approx_amount_quantiles, approx_distinct_holders
 from cardloom.plans.estimates.keys import approx_hot_keys, approx_key_overlap, approx_label_screen
+from cardloom.plans.fusion.any_schema import fusion_any_schema, fusion_of_partner_files
 from cardloom.plans.fusion.as_of import fusion_as_of
 from cardloom.plans.fusion.available import fusion_of_available_sources
-from cardloom.plans.fusion.branches import fusion_any_schema, fusion_from_csv
+from cardloom.plans.fusion.branches import fusion_from_csv
 from cardloom.plans.fusion.by_spec import fusion_by_spec
+from cardloom.plans.fusion.label_fields import fusion_label_fields
 from cardloom.plans.fusion.packed import fusion_packed, fusion_packed_lines, unpack_packed_dataset
 from cardloom.plans.fusion.unified import fusion_run_report, fusion_unified
 from cardloom.plans.fusion.variants import fusion_all_columns, fusion_overwrite, fusion_typed_suffix
@@ -36,6 +39,7 @@ from cardloom.plans.models.segments import user_segments
 from cardloom.plans.publishing.extracts import unified_csv_round_trip, unified_ordered_export
 from cardloom.plans.publishing.monthly import publish_months, unified_monthly_table
 from cardloom.plans.publishing.quality_gate import delivery_quality_gate
+from cardloom.plans.reports.cases import fraud_cases, known_fraud_history
 from cardloom.plans.reports.controls import closed_card_use, refund_origins
 from cardloom.plans.reports.fraud import fraud_by_card_and_holder, fraud_by_category, label_coverage
 from cardloom.plans.reports.network import compromised_merchants, fraud_risk_spread
@@ -46,7 +50,12 @@ from cardloom.plans.reports.spending import (
     user_monthly_spend,
 )
 from cardloom.plans.upkeep.deliveries import load_new_deliveries
-from cardloom.plans.upkeep.revisions import revise_unified_table, unified_late_labels, unified_lookup_refresh
+from cardloom.plans.upkeep.revisions import (
+    apply_source_changes,
+    revise_unified_table,
+    unified_late_labels,
+    unified_lookup_refresh,
+)
 from cardloom.plans.upkeep.upsert import merge_transactions, unified_upsert
 from cardloom.streaming.cards import stream_card_lookup
 from cardloom.streaming.fusion import stream_fusion, stream_hourly_matches, stream_unified_upkeep
@@ -59,6 +68,8 @@ JOBS = (
     fusion_as_of,
     fusion_from_csv,
     fusion_any_schema,
+    fusion_of_partner_files,
+    fusion_label_fields,
     fusion_by_spec,
     fusion_packed,
     fusion_packed_lines,
@@ -86,6 +97,7 @@ JOBS = (
     delivery_quality_gate,
     load_new_deliveries,
     merge_transactions,
+    apply_source_changes,
     revise_unified_table,
     unified_late_labels,
     unified_lookup_refresh,
@@ -104,10 +116,13 @@ JOBS = (
     fusion_variant_diff,
     unified_column_profile,
     delivery_lateness,
+    delivery_drift,
     transaction_corrections,
     fraud_by_category,
     fraud_by_card_and_holder,
     label_coverage,
+    fraud_cases,
+    known_fraud_history,
     compromised_merchants,
     fraud_risk_spread,
     user_monthly_spend,

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions.measures import is_approved, money_total
+from cardloom.functions.measures import is_approved, money, money_total
 from cardloom.operators.as_of import as_of_join
-from cardloom.operators.running import max_so_far, with_running
+from cardloom.operators.running import max_so_far, sum_so_far, with_running
+from cardloom.plans.enrichment import current_payments
 from cardloom.sources.catalog import CARDS, LINE_NO, TRANSACTIONS
 from cardloom.sources.folder import SourceFolder
 
@@ -38,16 +39,19 @@ def closed_card_use(spark: SparkSession, source_dir: str) -> DataFrame:
 def refund_origins(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tie each approved refund to the card's latest earlier purchase at the same merchant.
 
-    The ``outcome`` is ``covered``, ``exceeds_purchase`` or ``no_purchase``; the latter two are the
-    usual signs of refund fraud. Rows of one instant follow one another by ``line_no``.
+    The ``outcome`` is ``covered`` while all refunds on that purchase so far stay within it, and otherwise
+    ``exceeds_purchase`` or ``no_purchase``, the usual signs of refund fraud. Only the last version of a
+    transaction counts, so a re-sent refund is one refund. Rows of one instant follow by ``line_no``.
     """
     keys, order = ["card_id", "merchant_id"], ["occurred_at", LINE_NO]
-    approved = SourceFolder(spark, source_dir)[TRANSACTIONS].where(is_approved())
-    amount, purchase = F.col("amount"), F.col("purchase")
+    payments = current_payments(SourceFolder(spark, source_dir), *keys, "occurred_at", "amount", "status")
+    amount, purchase, refunded = F.col("amount"), F.col("purchase"), F.col("refunded")
+    approved = payments.where(is_approved()).select(*keys, *order, amount).dropna()
     latest_purchase = max_so_far(F.when(amount > 0, F.struct(*order, amount)))
-    timeline = with_running(approved.select(*keys, *order, amount).dropna(), keys, order, {"purchase": latest_purchase})
-    outcome = F.when(purchase.isNull(), "no_purchase").when(-amount > purchase["amount"], "exceeds_purchase")
-    return timeline.where(amount < 0).select(
+    refunds = with_running(approved, keys, order, {"purchase": latest_purchase}).where(amount < 0)
+    refunds = with_running(refunds, [*keys, "purchase"], order, {"refunded": sum_so_far(-amount)})
+    outcome = F.when(purchase.isNull(), "no_purchase").when(refunded > purchase["amount"], "exceeds_purchase")
+    return refunds.select(
         LINE_NO,
         *keys,
         "occurred_at",
@@ -55,5 +59,6 @@ def refund_origins(spark: SparkSession, source_dir: str) -> DataFrame:
         purchase[LINE_NO].alias("purchase_line_no"),
         purchase["occurred_at"].alias("purchased_at"),
         purchase["amount"].alias("purchase_amount"),
+        money(refunded).alias("refunded_so_far"),
         outcome.otherwise("covered").alias("outcome"),
     )
