@@ -14,6 +14,7 @@ from xxhash import xxh3_128_digest
 from cardloom.llm.text import HASH_RANGE, SHINGLE_WORDS, shingle_hashes, shingles
 
 SKETCH = "n_shingles bigint, digest binary, sketch array<bigint>"
+LINK = "hub bigint, node bigint, root bigint, stray boolean"
 _UNUSED = HASH_RANGE - 1
 
 
@@ -60,11 +61,11 @@ class Likeness:
 
 
 def link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
-    """For each ``node`` of a tile, the ``root`` of the near copies that it is connected to there.
+    """For each ``node`` of a tile, the smallest that near copies connect it to there, as ``root``.
 
     If some rows are marked ``passive``, only pairs of an active and a passive row are examined;
     otherwise all are. Pairs that are already connected are skipped, so a group of near copies costs
-    about one comparison per member. The tile's ``hub`` is always the root of its own group.
+    about one comparison per member. A ``stray`` is not connected to the tile's ``hub``.
     """
     nodes, passive = tile["node"].to_numpy(), tile["passive"].to_numpy()
     order = np.lexsort((nodes, nodes != tile["hub"].to_numpy(), passive))
@@ -80,7 +81,9 @@ def link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
         if len(others):
             joined = roots[np.append(others, one)]
             roots[np.isin(roots, joined)] = joined.min()
-    return pa.table({"hub": tile["hub"], "node": nodes[order], "root": nodes[order][roots]})
+    smallest = nodes[order]
+    np.minimum.at(smallest, roots, nodes[order])
+    return pa.table({"hub": tile["hub"], "node": nodes[order], "root": smallest[roots], "stray": roots > 0})
 
 
 class _Documents:

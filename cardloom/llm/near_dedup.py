@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.llm.bottom_k import SKETCH, Likeness, link_tile
+from cardloom.llm.bottom_k import LINK, SKETCH, Likeness, link_tile
 from cardloom.llm.marks import ADDRESS, addressed, only, seniority, without
 from cardloom.llm.text import id_and_text, per_text, shingle_hashes, utf8
 from cardloom.operators.graph import connected_components
@@ -120,7 +120,7 @@ def _links(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> Dat
     forest = stage(_compare(tiled.withColumn("passive", F.lit(False)), likeness), "forest")
 
     crowds = keyed_join(forest.where(~is_hub), sizes.where("parts > 1"), "hub", "left_semi")
-    crowds, strays = stage_counting(crowds.selectExpr("hub", "node", "root != hub AS stray"), "crowds", "stray")
+    crowds, strays = stage_counting(crowds.drop("root"), "crowds", "stray")
     if strays:
         hopeful = stage(_hopeful(crowds, candidates, likeness), "hopeful")
         forest = forest.unionByName(_compare(_across_tiles(hopeful, candidates), likeness))
@@ -180,4 +180,4 @@ def _with_texts(members: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def _compare(tiled: DataFrame, likeness: Likeness) -> DataFrame:
     tiles = tiled.select("hub", "tile", "passive", "node", "n_shingles", "sketch", "text").groupBy("hub", "tile")
-    return tiles.applyInArrow(lambda tile: link_tile(tile, likeness), "hub bigint, node bigint, root bigint")
+    return tiles.applyInArrow(lambda tile: link_tile(tile, likeness), LINK)

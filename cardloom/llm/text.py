@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,7 @@ BLANKS = r"\x20\x09-\x0D"
 SHINGLE_WORDS = 5
 # Shingle hashes are non-negative bigints.
 HASH_RANGE = 1 << 63
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def word_count(text: Column) -> Column:
@@ -31,8 +32,15 @@ def utf8(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit("")).cast("binary")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time, unless the session says otherwise: both sides hold several copies."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, "4m")
+
+
 def id_and_text(docs: DataFrame, *others: str) -> DataFrame:
-    """``doc_id``, ``text`` and the ``others``, divided so that even a small table occupies all cores."""
+    """``doc_id``, ``text`` and the ``others``, ready for Python tasks on all cores even if the table is small."""
+    use_small_batches(docs.sparkSession)
     return spread(docs.select(F.col("doc_id").cast("bigint"), "text", *others), "doc_id")
 
 
