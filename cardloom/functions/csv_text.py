@@ -45,7 +45,7 @@ def opens_cell(line: Column) -> Column:
 
 def closes_cell(line: Column) -> Column:
     """Whether ``line`` can start inside a quoted cell, and be the end of its record."""
-    return matches(line, f'{_CONTENT}"(?:,{_CELL})*+')
+    return matches(line, rf'{_CONTENT}"(?:,{_CELL})*+\r?')
 
 
 def unquote(cell: Column) -> Column:
