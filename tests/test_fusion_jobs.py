@@ -7,8 +7,8 @@ from pyspark.errors import AnalysisException
 
 from cardloom import FusionError, jobs
 from cardloom.plans.fusion.run import DATASET
-from cardloom.sources.catalog import MissingSource
-from tests.support import joined_text, part_files, read_csv_parts, records, write_texts
+from cardloom.sources.catalog import MissingSource, UnusableSource
+from tests.support import arrow_table, bag, joined_text, part_files, read_csv_parts, records, write_tables, write_texts
 
 ARCHIVE = {
     "transactions_data.csv": 'id,card_id,amount,mcc,memo\n3,10,5.00,0742,"café, ""large"""\n1,99,-1.50,9,\n2,20,,,x\n',
@@ -63,6 +63,17 @@ def test_a_wrong_source_folder_leaves_the_earlier_dataset_alone(spark, tmp_path,
     assert written(output, "id") == [("9",)]
 
 
+def test_a_bad_cell_is_named_before_the_earlier_dataset_is_touched(spark, archive, output):
+    write_texts(output, {f"{DATASET}/part-0.csv": "id\n9\n"})
+    changes = {"transactions_data.csv": "id,card_id,amount\n3,1,$5.00\n", "cards_data.csv": "id,brand\n1,own\n01,other"}
+    source = archive(dict.fromkeys(ARCHIVE) | changes)
+    with pytest.raises(UnusableSource, match=r"line 1 of the transactions, the amount '\$5.00'"):
+        jobs.fusion_overwrite(spark, source, str(output))
+    assert written(output, "id") == [("9",)]
+    jobs.fusion_overwrite(spark, source, str(output), as_text=True)
+    assert written(output, "amount", "brand") == [("$5.00", "own")]
+
+
 def test_an_empty_feed_gives_a_header(spark, empty_bank, output):
     fused = jobs.fusion_unified(spark, empty_bank, str(output))
     assert joined_text(output) == ",".join(fused.columns) + "\n"
@@ -115,6 +126,47 @@ def test_unknown_columns_pass_through_with_inferred_types(spark, archive, output
     ]
 
 
+def test_long_ids_unlike_headers_and_whole_labels_survive(spark, tmp_path):
+    texts = {
+        "transactions.csv/a": "id,card_id,note,Note\nT1,4000000000000000001,first,second\n",
+        "transactions.csv/b": '"Card_Id","id",trace\n4000000000000000002,2,99000000000090000000011\n',
+        "cards.csv": "id,brand\n4000000000000000001,Amber\n4000000000000000002,Blue\n",
+        "labels.jsonl": '{"id": "T1", "target": 1, "reviewer": "Kim"}',
+    }
+    fused = jobs.fusion_any_schema(spark, write_texts(tmp_path, texts)).orderBy("line_no")
+    assert fused.select("id", "card_id", "note", "note_2", "trace", "brand", "reviewer").collect() == [
+        ("T1", 4000000000000000001, "first", "second", None, "Amber", "Kim"),
+        ("2", 4000000000000000002, None, None, "99000000000090000000011", "Blue", None),
+    ]
+
+
+def test_partner_files_are_fused_under_quoted_headers(spark, tmp_path, job_log):
+    files = [(1, "transactions", "id,card_id,Note,Note"), (2, "cards", '"Type, as issued","Id"'), (3, "labels", "")]
+    lines = [(1, "T1,7700000000000000001,a,b"), (1, '2,"open'), (2, "debit,007700000000000000001")]
+    lines += [(3, '{"id": "T1", "target": 0}'), (3, '{"id": "T1", "confidence": 9e-1}'), (3, '{"id": "T1", "tar')]
+    tables = {
+        "partner_files": arrow_table("file_id bigint, kind string, header string", files),
+        "partner_lines": arrow_table("line_no bigint, file_id bigint, line string", zip(range(6), *zip(*lines))),
+    }
+    assert records(jobs.fusion_of_partner_files(spark, write_tables(tmp_path, tables))) == [
+        {"line_no": 0, "id": "T1", "card_id": 7700000000000000001, "note": "a", "note_2": "b"}
+        | {"target": None, "confidence": 0.9, "type, as issued": "debit"}
+    ]
+    assert "1 of transactions" in job_log.text and "1 label lines" in job_log.text
+
+
+def test_label_fields_become_columns_and_text_ids_compare_as_text(spark, tmp_path, output):
+    texts = {"transactions.csv": "id\nT1\n2\n", "labels.jsonl": '{"id": "T1", "by": "Kim"}\n{"id": "02", "target": 1}'}
+    fields = jobs.fusion_label_fields(spark, write_texts(tmp_path, texts), str(output))
+    assert written(output, "id", "target", "by") == [("2", "", ""), ("T1", "", "Kim")]
+    assert set(bag(fields.drop("line_no", "file_id"))) == {
+        ("T1", "T1", "target", None),
+        ("T1", "T1", "by", "Kim"),
+        ("2", None, None, None),
+        (None, "02", "target", "1"),
+    }
+
+
 def test_unknown_columns_can_stay_text_and_be_overwritten(spark, archive, output):
     jobs.fusion_any_schema(spark, archive(), str(output), infer_types=False, keys="cell", on_clash="overwrite")
     assert written(output, "id", "mcc", "transaction_id") == [("1", "9", "1"), ("6", "", ""), ("7", "0742", "3")]
@@ -129,7 +181,7 @@ def test_exports_with_unlike_headers_are_united_by_name(spark, awkward_bank):
 
 
 def test_skipped_export_lines_are_counted(spark, archive, output, job_log):
-    transactions = ARCHIVE["transactions_data.csv"] + '\n4,"open\n'
+    transactions = ARCHIVE["transactions_data.csv"].replace("card_id", '"card_id"') + '\n4,"open\n'
     jobs.fusion_from_csv(spark, archive({"transactions_data.csv": transactions}), str(output))
     assert written(output, "id", "full_name") == [("1", ""), ("2", "Doe, Kim"), ("3", "Ada Example")]
     assert "Skipped lines: 2 of transactions, 0 of labels" in job_log.text

@@ -3,6 +3,7 @@
 import itertools
 import json
 from collections import Counter
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -12,7 +13,7 @@ from cardloom.plans.ingest.labels import labels_json_lines_read
 from cardloom.sources.catalog import CARDS, CODES, LABELS, USERS, MissingSource, UnusableSource
 from cardloom.sources.csv_files import read_csv_as_text
 from cardloom.sources.json_files import read_label_documents
-from tests.support import bag, write_texts
+from tests.support import arrow_table, bag, records, write_tables, write_texts
 
 TARGETS = {str(number): str(number % 2) for number in range(1, 121)}
 RECORDS = [{"id": int(key), "target": target} for key, target in TARGETS.items()]
@@ -30,6 +31,11 @@ OTHER_DOCUMENTS = {
     "sibling": json.dumps({"target": TARGETS, "5": 1}),
     "commas in a string": json.dumps({**TARGETS, "7": 'a","8":"b', "9": "1"}),
     "nested value": json.dumps([*RECORDS, {"id": 1, "target": {"id": 2}}]),
+    "nested twice": f'{{"target": {{"1": 1, "2": 2}}, "target": {json.dumps(TARGETS | {"3": [1, {"a": "],"}]})}}}',
+    "wrapped list": json.dumps({"labels": RECORDS[:9], "4": "\\"}),
+    "missing entry": json.dumps(RECORDS[:9]).replace("},", "},,", 1),
+    "crossed brackets": '{"1": [1, 2}, "2": {"a": 1, "b": 2], "3": "' + "x" * 100 + '"}',
+    "padded": "[" + " " * 100 + "]",
 }
 
 
@@ -54,25 +60,32 @@ def test_lines_are_numbered_through_splits_and_files(spark, tmp_path, tiny_split
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_csv_file_is_split_despite_line_breaks_in_cells(spark, tmp_path, tiny_splits, monkeypatch, line_end):
+@pytest.mark.parametrize("is_split", [True, False])
+def test_cells_and_line_numbers_do_not_depend_on_how_a_file_is_split(spark, tmp_path, request, line_end, is_split):
+    if is_split:
+        request.getfixturevalue("tiny_splits")
     texts = ["".join(text) for text in itertools.product(["a", ",", '"', "\n", "\r", " "], repeat=3)]
     rows = [(str(number), text, text) for number, text in enumerate([*texts, "1,2,3\n" * 300])]
     lines = [",".join('"' + cell.replace('"', '""') + '"' for cell in row) for row in rows]
     parts = {"a.csv": [*lines[:100], ""], "b.csv": lines[100:]}
     path = write_texts(tmp_path, {name: line_end.join(["Id,a.b,c", *part, ""]) for name, part in parts.items()})
 
-    monkeypatch.setattr("cardloom.sources.csv_files.LARGE_FILE_BYTES", 100)
     table = read_csv_as_text(spark, path)
     assert table.columns == ["line_no", "id", "a.b", "c"]
-    assert len(table.inputFiles()) > 2 * len(parts)
-    assert [row[1:] for row in table.orderBy("line_no").collect()] == rows
+    assert table.orderBy("line_no").collect() == [(number, *row) for number, row in enumerate(rows, 1)]
 
 
-@pytest.mark.parametrize("memos", [['5" nail', "plain"], ['5" nail', "plain", '7" nail']])
-def test_stray_quotes_join_no_lines(spark, tmp_path, monkeypatch, memos):
-    monkeypatch.setattr("cardloom.sources.csv_files.LARGE_FILE_BYTES", 1)
-    table = read_csv_as_text(spark, write_texts(tmp_path, {"a.csv": "\n".join(["memo", *memos])}))
-    assert [row.memo for row in table.orderBy("line_no").collect()] == memos
+def test_one_file_with_line_breaks_in_cells_is_parsed_by_many_tasks(spark, tmp_path, tiny_splits, as_if_large):
+    table = read_csv_as_text(spark, write_texts(tmp_path, {"a.csv": "memo\n" + '"two\nlines"\nplain\n' * 150}))
+    assert len(table.inputFiles()) > 4
+    assert bag(table.drop("line_no")) == {("two\nlines",): 150, ("plain",): 150}
+
+
+@pytest.mark.parametrize("memos", [['5" nail', "plain"], ['5" nail', "plain", '7" nail'], ['"open', "plain"]])
+def test_stray_quotes_join_no_lines_and_part_no_others(spark, tmp_path, job_log, memos):
+    table = read_csv_as_text(spark, write_texts(tmp_path, {"a.csv": "\n".join(["memo", *memos, '"two\r\nlines"'])}))
+    assert [row.memo for row in table.orderBy("line_no").collect()] == [*memos, "two\r\nlines"]
+    assert f"{len(memos) - 1} records in" in job_log.text
 
 
 @pytest.mark.parametrize("text", ["[]", '{"target": {}}'])
@@ -106,15 +119,33 @@ def test_label_lines_are_numbered_within_their_file(spark, tmp_path):
 def test_large_documents_are_read_in_pieces_with_the_same_result(spark, tmp_path, tiny_splits, monkeypatch):
     texts = {f"{name}.json": text for name, text in (FLAT_DOCUMENTS | OTHER_DOCUMENTS).items()}
     path = write_texts(tmp_path, texts | {"small.json": '{"3": 1}'})
-    read_whole = bag(read_label_documents(spark, path).labels().drop("position"))
+    documents = read_label_documents(spark, path)
+    read_whole, shapes = bag(documents.labels()), bag(documents.shapes())
 
     monkeypatch.setattr("cardloom.sources.json_files.LARGE_DOCUMENT_BYTES", 100)
     documents = read_label_documents(spark, path)
-    assert documents.whole.count() == len(OTHER_DOCUMENTS) + 1
-    assert bag(documents.labels().drop("position")) == read_whole
+    assert documents.whole.count() == 1
+    assert bag(documents.shapes()) == shapes
+    assert bag(documents.labels()) == read_whole
     assert read_whole.total() > 5 * len(TARGETS)
 
 
+def test_further_fields_of_json_labels_pass_through(spark, tmp_path, job_log):
+    text = '[{"id": 5, "labelled_at": "2025-03-09 02:30:00", "by": "a", "by": 1.50, "By": [1]}, {"id": "T1"}]'
+    labels = folder_of(spark, tmp_path, {"labels.json": text})[LABELS]
+    assert records(labels.drop("line_no")) == [
+        {"transaction_id": 5, "target": None, "labelled_at": datetime(2025, 3, 9, 2, 30), "By": None, "by_2": "1.50"}
+    ]
+    assert "1 labels whose id is no integer" in job_log.text
+
+
+def test_an_unrelated_table_is_not_taken_for_the_labels(spark, tmp_path, job_log):
+    write_tables(tmp_path / "a folder", {"labels": arrow_table("doc_id bigint", [(1,)])})
+    assert folder_of(spark, tmp_path, {}, optional=[LABELS])[LABELS].isEmpty()
+    assert "Treating the labels as empty" in job_log.text
+    assert folder_of(spark, tmp_path, {"train_fraud_labels.json": "{}"}).locate(LABELS).endswith(".json")
+
+
 def test_codes_come_from_the_last_valid_edition(spark, tmp_path):
     editions = {"1": '{"1": "old"}', "2": '{"0742": "x", "0742": "Vets"}', "3": '{"1": "cut'}
     codes = folder_of(spark, tmp_path, {f"mcc_codes.json/{name}.json": text for name, text in editions.items()})[CODES]
@@ -125,6 +156,7 @@ def test_codes_come_from_the_last_valid_edition(spark, tmp_path):
     ("source", "name", "text", "problem"),
     [
         (CARDS, "cards.csv", "id, ID\n1,2\n", "names a column twice"),
+        (CARDS, "cards.csv", "id,credit_limit\n1,1.50\n2,1.005\n", "line 2 of the cards, the credit_limit '1.005'"),
         (CARDS, "cards.csv", "", "has no header"),
         (CARDS, "cards.csv", "number\n1\n", "no column id"),
         (LABELS, "labels.json", '{"5": "1", "6', "not valid JSON"),

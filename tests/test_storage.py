@@ -3,10 +3,11 @@
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
-from cardloom.sinks.store import LOAD, Store
-from cardloom.storage import shared_folder, short_lived_work, work_folder
+from cardloom.sinks.store import Store
+from cardloom.storage import checkpoint, shared_folder, short_lived_work, work_folder
 from tests.support import bag, frame
 
 
@@ -38,6 +39,29 @@ def test_short_lived_work_removes_only_its_own_folders(spark):
     assert not inside.exists()
 
 
+def test_a_checkpoint_lasts_no_longer_than_a_work_folder(spark):
+    before = set(local(shared_folder(spark)).rglob("rdd-*"))
+    with short_lived_work(spark):
+        assert checkpoint(spark.range(3)).count() == 3
+    assert set(local(shared_folder(spark)).rglob("rdd-*")) == before
+
+
+def test_published_rows_stand_once_in_their_folder_whenever_the_job_stops(spark, tmp_path, monkeypatch):
+    def written_aside(number):
+        load = Store(spark, str(tmp_path)).begin()
+        load.publish("rows", spark.range(number, number + 1, numPartitions=1))
+        return load
+
+    for number in range(34):
+        written_aside(number).commit()
+    written_aside(34)
+    with monkeypatch.context() as stop_after_marker:
+        stop_after_marker.setattr(Store, "publish", lambda store: None)
+        written_aside(34).commit()
+    Store(spark, str(tmp_path)).publish()
+    assert sorted(pq.read_table(tmp_path / "rows")["id"].to_pylist()) == list(range(35))
+
+
 def test_a_load_counts_only_once_it_is_committed(spark, tmp_path):
     writer, reader = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     commit(writer, {1: 1})
@@ -50,18 +74,16 @@ def test_a_load_counts_only_once_it_is_committed(spark, tmp_path):
     assert bag(before.current("rows", "id")) == {(1, 1): 1}
 
 
-@pytest.mark.parametrize("key", ["id", None])
-def test_small_loads_are_merged_without_rewriting_the_large_one(spark, tmp_path, monkeypatch, key):
+def test_small_loads_are_merged_without_rewriting_the_large_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("cardloom.sinks.store.MAX_LAYERS", 3)
     store = Store(spark, str(tmp_path))
     loads = [{n: n for n in range(5000)}, *({0: -step, -step: step} for step in range(1, 6))]
     for rows in loads:
         commit(store, rows)
-        store.compact("rows", key)
+        store.compact("rows", "id")
 
     view = Store(spark, str(tmp_path)).view()
     assert view.layers("rows")[0] == 1
     assert len(view.layers("rows")) <= 3
     pairs = [pair for rows in loads for pair in rows.items()]
-    stored = view.current("rows", key) if key else view.appended("rows").drop(LOAD)
-    assert sorted(bag(stored).elements()) == sorted(dict(pairs).items() if key else pairs)
+    assert sorted(bag(view.current("rows", "id")).elements()) == sorted(dict(pairs).items())

@@ -3,16 +3,19 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from cardloom import jobs
+from cardloom.plans.enrichment import current_rows
 from cardloom.sinks.store import Store
-from cardloom.sources.catalog import CARDS, LABELS, SOURCES, TRANSACTIONS, USERS
-from tests.awkward_bank import dealt_out
-from tests.support import assert_matches_sql, sql_of, write_tables, write_texts
+from cardloom.sources.catalog import CARDS, LABELS, SOURCES, TRANSACTIONS, USERS, UnusableSource
+from tests.awkward_bank import awkward_tables, dealt_out
+from tests.support import assert_matches_sql, part_files, source_table, sql_of, write_tables, write_texts
 
 STREAMED = {
     jobs.stream_card_lookup: [CARDS],
@@ -22,6 +25,12 @@ STREAMED = {
     jobs.stream_label_join: [TRANSACTIONS, LABELS],
     jobs.stream_unified_upkeep: [TRANSACTIONS, LABELS, CARDS, USERS],
 }
+# The folders that hold an appending job's result as plain Parquet.
+OUTPUT_FOLDERS = {
+    jobs.stream_fusion: ["live_unified/rows"],
+    jobs.stream_drop_resent: ["live_distinct/rows"],
+    jobs.stream_label_join: ["live_label_pairs/pairs", "live_label_pairs/unlabelled"],
+}
 
 
 @pytest.fixture(params=STREAMED, ids=lambda job: job.__name__)
@@ -61,12 +70,49 @@ def test_a_stream_survives_stops_on_either_side_of_its_commit(spark, awkward_ban
         record.unlink()
 
     deliver(inbox, second, "second")
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
-        patch.setattr("cardloom.sinks.store.Load.commit", stop_the_job)
+    with monkeypatch.context() as failing, pytest.raises(StreamingQueryException, match="made-up failure"):
+        failing.setattr("cardloom.sinks.store.Load.commit", stop_the_job)
         run()
 
     deliver(inbox, third, "third")
-    assert_matches_sql(run(), sql_of(job), awkward_bank)
+    result = run()
+    assert_matches_sql(result, sql_of(job), awkward_bank)
+    if job in OUTPUT_FOLDERS:
+        files = [file for folder in OUTPUT_FOLDERS[job] for file in part_files(tmp_path / "out" / folder)]
+        assert sum(pq.read_metadata(file).num_rows for file in files) == result.count()
+
+
+def test_a_partitioned_folder_is_read_once_against_lookups_prepared_once(spark, tmp_path, as_if_large, monkeypatch):
+    tables = awkward_tables()
+    transactions = tables.pop(TRANSACTIONS.table)
+    pq.write_to_dataset(transactions, tmp_path / "transactions_data.parquet", partition_cols=["delivered_on"])
+    progress, stop = [], StreamingQuery.stop
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: progress.extend(query.recentProgress) or stop(query))
+    with patch("cardloom.plans.enrichment.current_rows", wraps=current_rows) as prepared:
+        assert jobs.stream_fusion(spark, write_tables(tmp_path, tables), files_per_batch=2).count() == 300
+    assert (len(progress), sum(batch.numInputRows for batch in progress), prepared.call_count) == (2, 300, 3)
+
+
+def test_only_the_months_that_a_run_touched_are_listed_anew(spark, tmp_path):
+    def run():
+        return jobs.stream_label_join(spark, str(tmp_path), str(tmp_path / "out"))
+
+    times = {month: datetime(2025, month, 1) for month in (1, 2)}
+    payments = source_table(TRANSACTIONS, *({"id": month, "occurred_at": time} for month, time in times.items()))
+    deliver(tmp_path, {TRANSACTIONS.table: payments}, "first")
+    run()
+    january = part_files(tmp_path / "out/live_label_pairs/unlabelled/tx_month=2025-01")
+    deliver(tmp_path, {LABELS.table: source_table(LABELS, {"transaction_id": 2, "labelled_at": times[2]})}, "second")
+    assert sorted(run().select("id", "label_line_no").collect()) == [(1, None), (2, 1)]
+    assert january and all(file.exists() for file in january)
+
+
+def test_rows_without_a_line_number_are_refused(spark, tmp_path):
+    write_tables(tmp_path, {CARDS.table: awkward_tables()[CARDS.table].drop_columns("line_no")})
+    write_texts(tmp_path, {"transactions_data.csv": "id,card_id\n1,2\n"})
+    for job in (jobs.stream_card_lookup, jobs.stream_drop_resent):
+        with pytest.raises(UnusableSource, match="no column line_no"):
+            job(spark, str(tmp_path))
 
 
 def test_a_stream_can_start_before_anything_has_arrived(spark, empty_bank, job, inbox):

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from cardloom.plans.upkeep.revised_table import RevisedTable
 from cardloom.plans.upkeep.upsert import DATASET, CurrentTransactions
 from cardloom.sources.catalog import CARDS, LABELS, SOURCES, TRANSACTIONS, USERS, UnusableSource
 from tests.awkward_bank import awkward_tables, dealt_out
-from tests.support import assert_matches_sql, bag, sql_of, write_tables, write_texts
+from tests.support import assert_matches_sql, bag, frame, part_files, sql_of, write_tables, write_texts
 
 
 def test_a_stopped_run_leaves_nothing_that_counts(spark, awkward_bank, tmp_path, job_log):
@@ -49,12 +50,12 @@ def test_changes_to_any_source_lead_to_a_fresh_fusion(spark, awkward_bank, tmp_p
     second[TRANSACTIONS.table] = awkward_tables()[TRANSACTIONS.table][1:]
     late_users = {USERS.table: second.pop(USERS.table)}
     for number, part in enumerate([first, second, late_users]):
-        table = jobs.revise_unified_table(spark, write_tables(tmp_path / str(number), part), str(tmp_path))
+        table = jobs.apply_source_changes(spark, write_tables(tmp_path / str(number), part), str(tmp_path))
         assert set(bag(table.select("line_no")).values()) == {1}
     assert_matches_sql(table, sql_of(jobs.fusion_unified), awkward_bank)
 
 
-@pytest.mark.parametrize("job", [jobs.load_new_deliveries, jobs.merge_transactions, jobs.revise_unified_table])
+@pytest.mark.parametrize("job", [jobs.load_new_deliveries, jobs.merge_transactions, jobs.apply_source_changes])
 def test_rows_that_could_not_be_recognised_later_are_refused(spark, tmp_path, job):
     with pytest.raises(UnusableSource, match="no column line_no, delivered_on"):
         job(spark, write_texts(tmp_path, {"transactions.csv": "id,card_id\n1,2\n"}))
@@ -68,3 +69,20 @@ def test_applying_the_same_changes_again_writes_no_rows(spark, awkward_bank, tmp
     before = bag(table.rows())
     assert table.apply(lookups).isEmpty()
     assert bag(table.rows()) == before
+
+
+def test_changes_far_apart_leave_the_files_of_other_cards_unread(spark, tmp_path, as_if_large):
+    def rows(source, numbers, line_no=0, **values):
+        keyed = ({"line_no": line_no + n, "id": n, "card_id": n, "user_id": n, **values} for n in numbers)
+        return frame(spark, source.schema, keyed)
+
+    table = RevisedTable(spark, str(tmp_path), ["line_no", "card_id"], ["brand", "address"])
+    table.apply({source: rows(source, range(80)) for source in (TRANSACTIONS, CARDS, USERS)})
+    others = [file for file in part_files(tmp_path / "rows") if not {0, 79} & {*pq.read_table(file)[1].to_pylist()}]
+    for file in others:
+        # Made-up damage to the first page, which fails any read that goes beyond the footer.
+        file.write_bytes(b"PAR1" + b"\xff" * 40 + file.read_bytes()[44:])
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    revised = table.apply({CARDS: rows(CARDS, [0], 100, brand="new"), USERS: rows(USERS, [79], 100, address="new")})
+    assert len(others) > 4
+    assert bag(revised.select("card_id", "brand", "address")) == {(0, "new", None): 1, (79, None, "new"): 1}
