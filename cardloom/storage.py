@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ROWS_WORTH_A_FILE = 500_000
 
 _short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+_most_files: ContextVar[int] = ContextVar("most_files", default=0)
 
 
 def child(folder: str, *names: str) -> str:
@@ -100,6 +102,20 @@ def short_lived_work(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+@contextmanager
+def narrow_work(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Declare that the tables staged inside the block have up to about ``rows`` short rows.
+
+    A session's partitions are sized for its largest tables, and would scatter these over tiny files.
+    They get only as many as their rows are worth, but one for every core.
+    """
+    token = _most_files.set(max(spark.sparkContext.defaultParallelism, rows // ROWS_WORTH_A_FILE))
+    try:
+        yield
+    finally:
+        _most_files.reset(token)
+
+
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """Where a job writes its dataset ``name``: inside ``output_dir``, or else in a work folder.
 
@@ -112,7 +128,7 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a work table, whose real size later joins can check."""
     spark = rows.sparkSession
     path = child(work_folder(spark, label), "rows")
-    rows.write.parquet(path)
+    (rows.coalesce(files) if (files := _most_files.get()) else rows).write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
