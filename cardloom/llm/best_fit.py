@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 
 from cardloom.llm.text import id_and_text, utf8
 from cardloom.llm.tokenizer import load_encoder, pieces
-from cardloom.storage import stage
+from cardloom.storage import narrow_work, stage, stage_counting
 
 PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -72,7 +72,7 @@ def best_fit(items: DataFrame, capacity: int) -> DataFrame:
     """
     item = F.struct("*")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length").cast("bigint"))
-    numbered = stage(
+    numbered, remaining = stage_counting(
         items.drop("sequence_id", "offset").select(
             item.alias("item"),
             fitting.otherwise(F.raise_error(f"Every length must be 1 to {capacity}.")).alias("size"),
@@ -80,6 +80,7 @@ def best_fit(items: DataFrame, capacity: int) -> DataFrame:
             F.monotonically_increasing_id().alias("place"),
         ),
         "pieces",
+        F.lit(True),
     )
     # No two pieces over half the capacity can share a sequence, so each opens one, with an even id.
     openers = numbered.where(2 * F.col("size") > capacity).withColumn("sequence_id", 2 * F.col("place"))
@@ -92,7 +93,8 @@ def best_fit(items: DataFrame, capacity: int) -> DataFrame:
     opened = 0
     while True:
         ordered = rows.orderBy(F.desc("size"), "is_piece", "tie", "place")
-        ordered = stage(ordered.withColumn("place", F.monotonically_increasing_id()), "packing")
+        with narrow_work(items.sparkSession, remaining):
+            ordered = stage(ordered.withColumn("place", F.monotonically_increasing_id()), "packing")
         placed.append(ordered.where("offset IS NOT NULL").select("item", "sequence_id", "offset"))
         unsettled = ordered.where("offset IS NULL").withColumn("slice", F.shiftright("place", 33))
         runs = _runs(unsettled)
@@ -111,6 +113,7 @@ def best_fit(items: DataFrame, capacity: int) -> DataFrame:
         )
         opened += lacking
         runs.insert(0, Row(slice=-1, size=capacity, is_piece=False, first=-lacking, rows=lacking))
+        remaining = sum(run.rows for run in runs)
         matched = _match(unsettled.unionByName(empty, allowMissingColumns=True), runs, max(lengths))
         rows = _fill(matched, capacity).where(F.col("size") >= min(lengths))
 
