@@ -21,7 +21,7 @@ from cardloom.llm.marks import ADDRESS, addressed, only, seniority, without
 from cardloom.llm.text import id_and_text, per_text, shingle_hashes, utf8
 from cardloom.operators.graph import connected_components
 from cardloom.operators.joins import keyed_join
-from cardloom.storage import stage, stage_counting, stage_outcome
+from cardloom.storage import narrow_work, stage, stage_counting, stage_outcome
 
 # What one side of a tile holds on average, at most.
 TILE_DOCUMENTS = 256
@@ -63,19 +63,21 @@ def _judge(located: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _with_components(located: DataFrame, likeness: Likeness) -> DataFrame:
+    spark, has_words = located.sparkSession, F.col("n_shingles") > 0
     sketches = per_text(id_and_text(located, *ADDRESS), likeness.sketch, SKETCH)
-    sketches = stage(sketches.withColumn("node", F.monotonically_increasing_id()), "sketches")
-    worded = sketches.where("n_shingles > 0")
-    copies = stage(_same_sets(worded), "same-sets")
-    members = stage(_neighbourhoods(without(worded, copies), likeness), "neighbourhoods")
+    sketches = sketches.withColumn("node", F.monotonically_increasing_id())
+    sketches, total = stage_counting(sketches, "sketches", has_words)
+    with narrow_work(spark, total * likeness.sketch_size):
+        copies = stage(_same_sets(sketches.where(has_words)), "same-sets")
+        members = stage(_neighbourhoods(without(sketches.where(has_words), copies), likeness), "neighbourhoods")
+        wanted = stage(sketches.select("node", *ADDRESS).join(members.select("node"), "node", "left_semi"), "wanted")
 
-    wanted = sketches.select("node", *ADDRESS).join(members.select("node"), "node", "left_semi")
-    wanted = stage(wanted, "wanted")
     texts = only(located.select(*ADDRESS, utf8(F.col("text")).alias("text")), wanted)
     candidates = texts.join(only(sketches, wanted), list(ADDRESS)).select("node", "sketch", "text")
     links = _links(members, stage(candidates, "candidates"), likeness).unionByName(copies.select("node", "root"))
 
-    components = connected_components(links.toDF("left", "right"))
+    with narrow_work(spark, total):
+        components = connected_components(links.toDF("left", "right"))
     placed = keyed_join(sketches.select(*ADDRESS, "doc_id", "n_shingles", "node"), components, "node", left_hot={})
     return placed.withColumn("component", F.coalesce("component", "node")).drop("node")
 
