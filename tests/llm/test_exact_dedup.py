@@ -1,8 +1,8 @@
 """Exact deduplication against a dictionary of texts."""
 
-import hashlib
 import re
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -27,7 +27,7 @@ def expected(rows):
     for doc_id, text, *_ in rows:
         groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
     return Counter(
-        (doc_id, smallest_id(ids), len(ids), n == ids.index(smallest_id(ids)), hashlib.sha256(text.encode()).hexdigest())
+        (doc_id, smallest_id(ids), len(ids), n == ids.index(smallest_id(ids)), sha256(text.encode()).hexdigest())
         for text, ids in groups.items()
         for n, doc_id in enumerate(ids)
     )

@@ -3,7 +3,6 @@
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from cardloom.llm import mixing
 from cardloom.llm.mixing import mix_sources, plan_mix
@@ -46,7 +45,8 @@ def test_thresholds_are_those_of_a_sort_and_budgets_nest(spark, as_if_large, mon
 def test_odd_rows_are_sized_and_repeated_as_planned_in_any_partitioning(spark):
     docs = documents(spark, odd_rows())
     plan = records(plan_mix(docs, (1,)))
-    assert Counter((row["doc_id"], row["size"]) for row in plan) == Counter((r[0], len(words(r[1]))) for r in odd_rows())
+    sizes = Counter((doc_id, len(words(text))) for doc_id, text, *_ in odd_rows())
+    assert Counter((row["doc_id"], row["size"]) for row in plan) == sizes
     assert {row["copies"] for row in plan if row["source"] == ""} == {0}
     mixed = bag(mix_sources(docs.repartition(3), (1,)))
     assert set(mixed) <= set(bag(docs))

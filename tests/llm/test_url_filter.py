@@ -55,7 +55,8 @@ def test_mined_rules_are_the_smallest_frequent_and_confident_combinations(spark)
         flags = [flag for basket, flag in zip(baskets, blocked) if set(items) <= basket]
         if sum(flags) >= 8 and sum(flags) / len(flags) >= 0.9 and not any(set(r) < set(items) for r in expected):
             expected[items] = pytest.approx((sum(flags) / sum(blocked), sum(flags) / len(flags)))
-    rules = mine_rules(labelled(spark, [*rows, *rows[:50], (None, 1), ("x:///a", None)]), Mining(0.01, 8, 0.9)).collect()
+    examples = labelled(spark, [*rows, *rows[:50], (None, 1), ("x:///a", None)])
+    rules = mine_rules(examples, Mining(0.01, 8, 0.9)).collect()
     assert {tuple(item[-1] for item in rule["items"]): (rule.support, rule.confidence) for rule in rules} == expected
     assert {("a", "b"), ("c", "d", "e")} <= set(expected)
 
