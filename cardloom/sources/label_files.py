@@ -166,8 +166,8 @@ def with_fields(entries: DataFrame) -> DataFrame:
         F.filter(members, is_further), lambda member: field(json_text.scalar_text(member["key"]), member["value"])
     )
     last_first = F.reverse(json_text.members(F.when(is_record, F.col("value"))))
-    opened = entries.withColumn("named", computed_once(_record_fields())).withColumn("members", computed_once(last_first))
-    return opened.select(
+    opened = entries.withColumn("named", computed_once(_record_fields()))
+    return opened.withColumn("members", computed_once(last_first)).select(
         *entries.drop("key", "value").columns,
         json_text.scalar_text(F.coalesce("key", _record_id(named))).alias("label_id"),
         F.map_from_entries(F.concat(F.array(target), F.coalesce(further, F.array()))).alias("fields"),

@@ -42,7 +42,8 @@ def read_arrivals(spark: SparkSession, source_dir: str, source: Source, files_pe
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if path.endswith(CSV):
         reader = reader.schema(", ".join(f"{quoted(name)} {source.columns.get(name, 'string')}" for name in present))
-        rows = reader.options(**QUOTING, header=True, enforceSchema=False, mode="FAILFAST").csv(location, multiLine=True)
+        strict = reader.options(**QUOTING, header=True, enforceSchema=False, mode="FAILFAST")
+        rows = strict.csv(location, multiLine=True)
     else:
         rows = reader.schema(source.schema).parquet(location)
     values = {name: F.col(name) if name in rows.columns else F.lit(None) for name in source.columns}

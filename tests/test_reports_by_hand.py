@@ -49,7 +49,7 @@ def test_refunds_add_up_against_their_purchase_and_a_resent_one_counts_once(repo
 
 
 def test_a_card_is_closed_from_the_instant_of_blocking_until_it_reopens(report):
-    cards = [{"id": 1, "status": status, "updated_at": at(n)} for n, status in enumerate(["active", "blocked", "active"])]
+    cards = [{"id": 1, "status": text, "updated_at": at(n)} for n, text in enumerate(["active", "blocked", "active"])]
     rows = [paid(at(1) - TICK), paid(at(1), 2), paid(at(2) - TICK, 3), paid(at(2)), paid(at(1), status="declined")]
     assert report(jobs.closed_card_use, "row_count amount_total first_use", transactions=rows, cards=cards) == [
         (2, 5, at(1))
@@ -135,5 +135,6 @@ def test_only_verdicts_given_before_a_payment_are_known_to_it(report):
 def test_drift_looks_back_exactly_28_days(report):
     deliveries = {0: ["a", "a", "a", None], 28: ["a", ""], 57: ["a"]}
     rows = [paid(None, city=city, delivered_on=at(24 * day).date()) for day in deliveries for city in deliveries[day]]
-    drift = report(jobs.delivery_drift, "column_name delivered_on baseline_rows distance unseen_rows", transactions=rows)
+    columns = "column_name delivered_on baseline_rows distance unseen_rows"
+    drift = report(jobs.delivery_drift, columns, transactions=rows)
     assert [row[2:] for row in drift if row[0] == "city"] == [(0, None, None), (4, 0.5, 1), (0, None, None)]
