@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
+from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType, StringType
 
 from cardloom.functions.text import quoted
-from cardloom.operators.joins import hot_keys, narrow_to, shuffle_join
+from cardloom.operators.joins import hot_keys, hot_keys_by_column, narrow_to, shuffle_join
 from cardloom.operators.lookups import KEY_POLICIES, FusionError, Lookup, validate
 from cardloom.operators.ranking import keep_last
 from cardloom.operators.sizing import fits_broadcast
@@ -49,55 +50,72 @@ def fuse(fact: DataFrame, lookups: Sequence[Lookup], on_clash: str = "error", *,
 def _join_all(fact: DataFrame, lookups: Sequence[Lookup], even_keys: bool) -> DataFrame:
     # Tables go by lookup name. The fact goes by None, the ``via`` of the lookups that it probes.
     bare: dict[str | None, DataFrame] = {None: fact}
-    probing = {}
     for lookup in lookups:
         onward_keys = [other.on for other in lookups if other.via == lookup.name]
-        probing[lookup.name] = _with_probe(bare[lookup.via], lookup)
-        bare[lookup.name] = _join_side(lookup, onward_keys, probing[lookup.name])
+        bare[lookup.name] = _join_side(lookup, onward_keys, _with_probe(bare[lookup.via], lookup))
 
     small: dict[str, DataFrame] = {}
 
     def with_large_lookups(host: str | None) -> DataFrame:
         rows = bare[host]
         sides = {lookup: with_large_lookups(lookup.name) for lookup in lookups if lookup.via == host}
-        for lookup in sorted(sides, key=lambda lookup: len(sides[lookup].columns)):
-            side, key = sides[lookup], _key(lookup.name)
-            if fits_broadcast(side):
-                small[lookup.name] = side
-                continue
-            # Hot keys are sought in the bare tables, so that the search repeats no join.
-            probe_hot = {} if even_keys and host is None else hot_keys(probing[lookup.name], key)
+        small.update({lookup.name: side for lookup, side in sides.items() if fits_broadcast(side)})
+        large = [lookup for lookup in sides if lookup.name not in small]
+        # Hot keys are sought in the bare tables, so that the search repeats no join.
+        sought = [] if even_keys and host is None else [_key(lookup.name) for lookup in large]
+        probe_hot = hot_keys_by_column(reduce(_with_probe, large, rows), sought)
+        for lookup in sorted(large, key=lambda lookup: len(sides[lookup].columns)):
+            side = sides[lookup]
+            key, *also_on = _key_names(lookup, side)
             side_hot = hot_keys(bare[lookup.name], key) if lookup.repeats == "all" else {}
-            rows = shuffle_join(_with_probe(rows, lookup), side, key, "left", probe_hot, side_hot).drop(key)
+            rows = shuffle_join(_with_probe(rows, lookup), side, key, "left", probe_hot.get(key, {}), side_hot, also_on)
+            rows = rows.drop(key, *also_on)
         return rows
 
     fused = with_large_lookups(None)
     for lookup in lookups:
         if lookup.name in small:
-            fused = _with_probe(fused, lookup).join(F.broadcast(small[lookup.name]), _key(lookup.name), "left")
+            side = small[lookup.name]
+            fused = _with_probe(fused, lookup).join(F.broadcast(side), _key_names(lookup, side), "left")
     return fused
 
 
 def _with_probe(rows: DataFrame, lookup: Lookup) -> DataFrame:
     """``rows`` with the value that each of them looks up."""
     source = _probe_source(lookup)
-    probe = KEY_POLICIES[lookup.keys](F.col(quoted(source)), rows.schema[source].dataType)
+    probe = _compared(lookup, source, rows.schema[source].dataType)
     if lookup.via is not None:
-        probe = F.when(F.col(quoted(_matched(lookup.via))), probe)
-    return rows.withColumn(_key(lookup.name), probe)
+        probe = {name: F.when(F.col(quoted(_matched(lookup.via))), value) for name, value in probe.items()}
+    return rows.withColumns(probe)
+
+
+def _compared(lookup: Lookup, column: str, probe_type: DataType) -> dict[str, Column]:
+    """The join columns that stand for ``column``, which is the lookup's key or its probe."""
+    value = F.col(quoted(column))
+    kinds = (probe_type, lookup.rows.schema[lookup.key].dataType)
+    if lookup.keys == "cell" and all(isinstance(kind, IntegralType) for kind in kinds):
+        # Integers are equal exactly when their cells are, so they need no text; a flag tells null from 0.
+        return {_key(lookup.name): F.coalesce(value.cast("bigint"), F.lit(0)), _blank(lookup.name): value.isNull()}
+    return {_key(lookup.name): KEY_POLICIES[lookup.keys](value, probe_type)}
+
+
+def _key_names(lookup: Lookup, rows: DataFrame) -> list[str]:
+    """The lookup's join columns in ``rows``. The first is the one by which work is divided."""
+    return [name for name in (_key(lookup.name), _blank(lookup.name)) if name in rows.columns]
 
 
 def _join_side(lookup: Lookup, onward_keys: Sequence[str], probing: DataFrame) -> DataFrame:
     """The lookup's rows that can match, cut to the needed columns under names of their own."""
     key = _key(lookup.name)
     probe_type = probing.schema[_probe_source(lookup)].dataType
-    keyed = lookup.rows.withColumn(key, KEY_POLICIES[lookup.keys](F.col(quoted(lookup.key)), probe_type))
+    keyed = lookup.rows.withColumns(_compared(lookup, lookup.key, probe_type))
     keyed = keyed.where(f"{quoted(key)} IS NOT NULL")
     wanted = narrow_to(keyed, probing, key)
-    rows = keep_last(wanted, key, lookup.order) if lookup.repeats == "last" else wanted
+    keys = _key_names(lookup, keyed)
+    rows = keep_last(wanted, keys, lookup.order) if lookup.repeats == "last" else wanted
     carried = dict.fromkeys([*lookup.outputs, *onward_keys])
     side = rows.selectExpr(
-        quoted(key),
+        *map(quoted, keys),
         f"true AS {quoted(_matched(lookup.name))}",
         *(f"{quoted(name)} AS {quoted(_carried(lookup.name, name))}" for name in carried),
     )
@@ -165,6 +183,10 @@ def _key(lookup_name: str) -> str:
     return f"__key_{lookup_name}"
 
 
+def _blank(lookup_name: str) -> str:
+    return f"__blank_{lookup_name}"
+
+
 def _matched(lookup_name: str) -> str:
     return f"__matched_{lookup_name}"
 

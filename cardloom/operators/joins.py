@@ -7,7 +7,7 @@ an aggregation on the join key, as every deduplicated lookup does.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,24 +34,33 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     proportion to its rows, so that all salts together stay in proportion to the partitions. This
     only steers how work is divided: a key that is missed or wrongly listed changes no result.
     """
-    if fits_broadcast(rows):
-        return {}
+    return hot_keys_by_column(rows, [key])[key]
+
+
+def hot_keys_by_column(rows: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:
+    """The :func:`hot_keys` of each of the columns ``keys``, from one scan of ``rows``."""
+    hot = {key: {} for key in keys}
+    if not keys or fits_broadcast(rows):
+        return hot
     partitions = shuffle_partitions(rows)
-    sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
+    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
     counts = (
-        sample.select(F.col(key).cast("string").alias("value"))
-        .rollup("value")
+        sample.select(F.posexplode(F.array(*(F.col(key).cast("string") for key in keys))).alias("key_no", "value"))
+        .groupingSets([("key_no", "value"), ()], "key_no", "value")
         .agg(F.grouping("value").alias("is_total"), F.count("*").alias("rows"))
         .where(F.col("rows") >= MIN_SAMPLED_ROWS)
         .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(1 + 2 * partitions)
+        .take(1 + 2 * partitions * len(keys))
     )
     if not counts:
-        return {}
+        return hot
     total, *heaviest = counts
-    filled = {row.value: partitions * row.rows / total.rows for row in heaviest}
-    # Rounding up to a power of four leaves few different numbers for a row to be tested against.
-    return {value: 4 ** math.ceil(math.log(size / SALT_SHARE, 4)) for value, size in filled.items() if size >= 0.5}
+    for row in heaviest:
+        filled = partitions * row.rows * len(keys) / total.rows
+        if filled >= 0.5:
+            # Rounding up to a power of four leaves few different numbers for a row to be tested against.
+            hot[keys[row.key_no]][row.value] = 4 ** math.ceil(math.log(filled / SALT_SHARE, 4))
+    return hot
 
 
 def keyed_join(
@@ -82,21 +91,27 @@ def keyed_join(
 
 
 def shuffle_join(
-    left: DataFrame, right: DataFrame, key: str, how: str, left_hot: HotKeys, right_hot: HotKeys | None = None
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str,
+    left_hot: HotKeys,
+    right_hot: HotKeys | None = None,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Join two large tables so that no task receives all rows of a hot key.
 
     Salt is used only where it is needed. Without it, a side that was just grouped by ``key`` is
-    joined where it lies, with no further shuffle or sort.
+    joined where it lies, with no further shuffle or sort. The columns ``also_on`` must be equal too.
     """
     right_hot = _without_null(right_hot or {})
     if not right_hot and not _without_null(left_hot):
         # Inner and semi joins drop null keys before the shuffle.
         if not left_hot or how in ("inner", "left_semi"):
-            return left.join(right, key, how)
+            return left.join(right, [key, *also_on], how)
         if isinstance(left.schema[key].dataType, (IntegerType, LongType, StringType)):
-            return _join_scattering_nulls(left, right, key, how)
-    return _salted_join(left, right, key, how, left_hot, right_hot)
+            return _join_scattering_nulls(left, right, key, also_on, how)
+    return _salted_join(left, right, key, also_on, how, left_hot, right_hot)
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -125,22 +140,24 @@ def is_among(key: str, values: Collection[str | None]) -> Column:
     return F.when(F.col(key).isNull(), None in values).otherwise(listed)
 
 
-def _join_scattering_nulls(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+def _join_scattering_nulls(left: DataFrame, right: DataFrame, key: str, also_on: Sequence[str], how: str) -> DataFrame:
     """Left rows without a key travel under arbitrary stand-in keys, which are not allowed to match."""
     stand_in = _row_hash(left).cast(left.schema[key].dataType)
+    partners = {name: f"_right_key_{number}" for number, name in enumerate([key, *also_on])}
+    equal = [F.col("_left_key" if name == key else name) == F.col(partner) for name, partner in partners.items()]
     joined = left.withColumn("_left_key", F.coalesce(key, stand_in)).join(
-        right.withColumnRenamed(key, "_right_key"), F.expr("_left_key = _right_key") & F.col(key).isNotNull(), how
+        right.withColumnsRenamed(partners), [*equal, F.col(key).isNotNull()], how
     )
-    return joined.drop("_left_key", "_right_key")
+    return joined.drop("_left_key", *partners.values())
 
 
 def _salted_join(
-    left: DataFrame, right: DataFrame, key: str, how: str, left_hot: HotKeys, right_hot: HotKeys
+    left: DataFrame, right: DataFrame, key: str, also_on: Sequence[str], how: str, left_hot: HotKeys, right_hot: HotKeys
 ) -> DataFrame:
     """Deal a hot key's rows over many tasks, and copy their partners to each."""
     if right_hot and how not in ("left", "inner"):
         raise ValueError(f"The right side of a {how} join cannot be salted; deduplicate it instead.")
-    on = [key, "_left_salt"]
+    on = [key, *also_on, "_left_salt"]
     left = left.withColumn("_left_salt", _one_salt(left, key, left_hot))
     right = right.withColumn("_left_salt", _every_salt(key, left_hot))
     if not right_hot:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.measures import is_fraud
-from cardloom.operators.joins import hot_keys, keyed_join, shuffle_join
+from cardloom.operators.joins import hot_keys_by_column, keyed_join, shuffle_join
 from cardloom.operators.sizing import fits_broadcast, measured
 from cardloom.plans.enrichment import current_rows
 from cardloom.sources.catalog import LABELS, TRANSACTIONS
@@ -61,7 +61,7 @@ def fraud_risk_spread(spark: SparkSession, source_dir: str) -> DataFrame:
     flagged = keyed_join(payments, _fraud_ids(sources).withColumn("fraud", F.lit(1.0)), "id")
     links = flagged.groupBy("card_id", "merchant_id").agg(F.coalesce(F.max("fraud"), F.lit(0.0)).alias("fraud"))
     links = stage(links, "links")
-    hot = {key: hot_keys(links, key) for key in ("card_id", "merchant_id")}
+    hot = hot_keys_by_column(links, ["card_id", "merchant_id"])
     # There are never more cards or merchants than links.
     is_small = fits_broadcast(links)
 

@@ -1,6 +1,7 @@
 """The policies of a fusion: repeated keys, key comparison, clashing names and misses."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import NumberFormatException
@@ -9,7 +10,7 @@ from cardloom import FusionError, Lookup, SourceFolder, enrich, fuse, unify
 from cardloom.operators.lookups import usable_lookups
 from cardloom.sources.catalog import TRANSACTIONS
 from cardloom.storage import stage
-from tests.support import bag, frame, plan_of, settings
+from tests.support import bag, frame, largest_partition_share, plan_of, settings
 
 
 @pytest.fixture
@@ -64,6 +65,35 @@ def test_key_policies(spark, keys, expected):
     assert dict(fuse(fact, [lookup]).where("text IS NOT NULL").collect()) == expected
 
 
+@pytest.mark.parametrize("repeats", ["last", "all"])
+def test_integer_cells_tell_null_from_zero_without_becoming_text(spark, either_size, repeats):
+    fact = stage(frame(spark, "card_id int", [(0,), (None,), (1,), (2,)] * 5), "fact")
+    card_rows = [(1, 0, None), (2, None, 0), (3, 1, 5)]
+    cards = stage(frame(spark, "line_no bigint, id bigint, user_id bigint", card_rows), "cards")
+    users = frame(spark, "line_no bigint, id bigint, name string", [(1, 0, "zero"), *[(2, None, "blank")] * 3])
+    lookups = [
+        Lookup("cards", cards, "id", "card_id", columns=[], keys="cell", repeats=repeats),
+        Lookup("users", users, "id", "user_id", via="cards", keys="cell", repeats=repeats),
+    ]
+    fused = fuse(fact, lookups)
+    assert bag(fused) == {(0, "blank"): 15 if repeats == "all" else 5, (None, "zero"): 5, (1, None): 5, (2, None): 5}
+    assert "coalesce(cast(id" not in plan_of(fused)
+
+
+def test_empty_cells_that_match_are_divided_like_any_hot_key(spark, cards, as_if_large):
+    fact = spark.range(6000).selectExpr("id AS line_no", "if(id % 3 = 0, NULL, id) AS card_id")
+    fused = fuse(fact, [cards(keys="cell")])
+    assert fused.where("status = 'expired'").count() == 2000
+    assert largest_partition_share(fused) < 0.2
+
+
+def test_the_fact_is_sampled_once_for_all_large_lookups(payments, cards, users, as_if_large):
+    lookups = [cards(columns=[]), Lookup("owners", users().rows, "id", "id")]
+    with patch.object(type(payments), "sample", autospec=True, side_effect=type(payments).sample) as sample:
+        fuse(payments, lookups)
+    assert sample.call_count == 1
+
+
 def test_a_key_that_does_not_convert_is_an_error_unless_lenient(spark, payments):
     labels = frame(spark, "line_no bigint, ref string, target string", [(1, "001", "1"), (2, "tx-2", "0")])
     lenient = fuse(payments, [Lookup("labels", labels, "ref", "id", keys="lenient")])

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from cardloom.operators.joins import hot_keys, keyed_join, narrow_to, shuffle_join
+from cardloom.operators.joins import hot_keys, hot_keys_by_column, keyed_join, narrow_to, shuffle_join
 from cardloom.storage import stage
 from tests.support import bag, frame, largest_partition_share, plan_of, settings
 
@@ -63,6 +63,11 @@ def test_heavier_keys_get_more_salts(spark, as_if_large):
     assert hot_keys(rows, "key") == {"1": 64, "2": 16}
 
 
+def test_columns_sampled_together_keep_their_own_hot_keys(spark, as_if_large):
+    rows = third_on(spark, 7).selectExpr("*", "if(line_no < 500, NULL, string(line_no)) AS code")
+    assert hot_keys_by_column(rows, ["key", "line_no", "code"]) == {"key": {"7": 64}, "line_no": {}, "code": {None: 16}}
+
+
 def test_a_hot_key_is_divided_within_one_input_partition_and_without_line_numbers(spark, as_if_large):
     left = third_on(spark, 7).toDF("card", "key").coalesce(1)
     assert largest_partition_share(keyed_join(stage(left, "left"), spark.range(6000).toDF("key"), "key")) < 0.2
