@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.operators.joins import keyed_join
+from cardloom.operators.joins import hot_keys, keyed_join
 from cardloom.operators.running import max_so_far, with_running
+from cardloom.operators.sizing import fits_broadcast, measured
 
 SHORT_HISTORY = 64
 
@@ -28,7 +29,8 @@ def as_of_join(
 ) -> DataFrame:
     """Give each fact the ``columns`` of the latest version of its key at or before its time.
 
-    Null keys and null times match nothing, and a fact without a version gets nulls.
+    Null keys and null times match nothing, and a fact without a version gets nulls. Only the facts of keys
+    with more than :data:`SHORT_HISTORY` versions are sorted by time; the others take a plain lookup.
 
     Args:
         on, at: The facts' key and time columns.
@@ -41,9 +43,23 @@ def as_of_join(
     # Versions compare by their leading fields, so the greatest eligible one is the one in effect.
     version = F.struct(F.col(valid_from).alias("since"), F.col(order).alias("order"), values.alias("values"))
     dated = versions.dropna(subset=[key, valid_from]).select(F.col(key).alias(on), version.alias(_VERSION))
-    all_short = dated.groupBy(on).count().where(F.col("count") > SHORT_HISTORY).isEmpty()
-    joined = _search_histories(facts, dated, on, at) if all_short else _merge_timelines(facts, dated, on, at, order)
-    return joined.select(*facts.columns, f"{_VERSION}.values.*")
+    outputs = [*facts.columns, f"{_VERSION}.values.*"]
+    long_keys = dated.groupBy(on).count().where(F.col("count") > SHORT_HISTORY).select(on)
+    if long_keys.isEmpty():
+        return _search_histories(facts, dated, on, at).select(outputs)
+    long_keys = measured(long_keys, "long-histories")
+    short_facts, long_facts = _split(facts, long_keys, on)
+    short_versions, long_versions = _split(dated, long_keys, on)
+    searched = _search_histories(short_facts, short_versions, on, at)
+    merged = _merge_timelines(measured(long_facts, "long-history-facts"), long_versions, on, at, order)
+    return searched.select(outputs).union(merged.select(outputs))
+
+
+def _split(rows: DataFrame, listed: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is null or not ``listed``, and the others."""
+    hot = {} if fits_broadcast(listed) else hot_keys(rows, on)
+    unlisted = keyed_join(rows, listed, on, "left_anti", left_hot=hot)
+    return unlisted, keyed_join(rows, listed, on, "left_semi", left_hot=hot)
 
 
 def _search_histories(facts: DataFrame, dated: DataFrame, on: str, at: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 
@@ -89,3 +90,14 @@ def test_as_of_join_takes_the_version_in_effect(spark, as_if_large, version_coun
         _, number, value = max(eligible, default=(None, None, None))
         expected[line_no, number, value] += 1
     assert bag(result.select("line_no", "version", "version_value")) == expected
+
+
+def test_one_long_history_leaves_the_facts_of_other_keys_unsorted(spark):
+    facts = spark.range(40).selectExpr("id AS line_no", "nullif(id % 4, 3) AS key", "id AS at")
+    versions = spark.range(SHORT_HISTORY + 2).selectExpr("id AS line_no", "if(id = 0, 1L, 0L) AS key", "id AS at")
+    with patch("cardloom.operators.as_of.with_running", wraps=with_running) as running:
+        joined = as_of_join(facts, versions, on="key", at="at", key="key", valid_from="at", columns={"at": "since"})
+    timeline = running.call_args.args[0]
+    assert set(bag(timeline.select("key"))) == {(0,)}
+    in_effect = {at: at for at in range(4, 40, 4)} | {at: 0 for at in range(1, 40, 4)}
+    assert bag(joined.select("at", "since")) == Counter((at, in_effect.get(at)) for at in range(40))
