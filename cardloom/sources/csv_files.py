@@ -16,7 +16,7 @@ from cardloom.functions.shaping import computed_once
 from cardloom.functions.text import distinct_names, empty_as_null
 from cardloom.operators.joins import keyed_join
 from cardloom.sources.catalog import LINE_NO, UnusableSource, require_columns
-from cardloom.sources.csv_records import read_records
+from cardloom.sources.csv_records import FOLDERS, read_records
 from cardloom.storage import stage, stage_counting
 
 log = logging.getLogger(__name__)
@@ -46,34 +46,37 @@ def read_published_csv(spark: SparkSession, path: str, schema: StructType | str)
 
 
 def read_csv_as_text(
-    spark: SparkSession, path: str, required: Collection[str] = (), single: Collection[str] = ()
+    spark: SparkSession, path: str, required: Collection[str] = (), single: Collection[str] = (), only: Sequence[str] = ()
 ) -> DataFrame:
     """Parse a CSV file, or a folder of them, into a work table of text columns, altering no cell.
 
     Column names are the headers', in lower case and without outer spaces, and files are united by
     them. A name's second column in a header gets ``_2``. Empty and absent cells are null. Unless the
     files have their own, a ``line_no`` numbers the records from 1. Stray quotes are read as plain
-    characters and cells beyond the header are left out; a warning counts both.
+    characters and cells beyond the header are left out; a warning counts both. Partition folders such as
+    ``delivered_on=2025-01-31`` give the columns that a file's header lacks.
 
     Args:
         required: Names that every header must have.
         single: Names that no header may have twice.
+        only: The files at ``path`` to read; by default all.
     """
-    records = read_records(spark, path)
+    records = read_records(spark, path, only)
+    in_folders = records.schema[FOLDERS].dataType.names if FOLDERS in records.columns else []
     # The window runs over one row per file.
     firsts = records.groupBy("file_id").agg(F.min(LINE_NO).alias(LINE_NO))
     firsts = stage(firsts.select(LINE_NO, F.row_number().over(Window.orderBy(LINE_NO)).alias("headers")), "files")
     files = keyed_join(records, firsts, LINE_NO, "inner", left_hot={})
     files = stage(files.selectExpr("file_id", "line AS header", "line_no AS header_line", "headers"), "headers")
-    headers = _headers(files, path, required, single)
-    names = list(dict.fromkeys(name for own in headers.values() for name in own))
+    headers = _headers(files, path, [name for name in required if name not in in_folders], single)
+    names = list(dict.fromkeys(name for own in [*headers.values(), in_folders] for name in own))
 
     files = files.withColumn("header", F.array_position(F.lit(list(headers)), F.col("header")).cast("int") - 1)
     header, line = F.col("header"), F.col("line")
     rows = keyed_join(records, files, "file_id", "inner").where("line_no != header_line")
     rows = rows.withColumn("sound", computed_once(raw_cells(line)))
     rows = rows.withColumn("cells", computed_once(F.coalesce("sound", mended_cells(line))))
-    columns = [_cell(name, list(headers.values())).alias(name) for name in names]
+    columns = [_cell(name, list(headers.values()), name in in_folders).alias(name) for name in names]
     if LINE_NO not in names:
         columns.insert(0, (F.col(LINE_NO) - F.col("headers")).alias(LINE_NO))
     faulty = F.col("sound").isNull() | (F.size("cells") > F.lit([len(own) for own in headers.values()])[header])
@@ -100,7 +103,9 @@ def _headers(files: DataFrame, path: str, required: Collection[str], single: Col
     return headers
 
 
-def _cell(name: str, headers: Sequence[Sequence[str]]) -> Column:
-    positions = [names.index(name) if name in names else -1 for names in headers]
-    cell = empty_as_null(unquote(F.get("cells", F.lit(positions)[F.col("header")])))
+def _cell(name: str, headers: Sequence[Sequence[str]], in_folders: bool) -> Column:
+    position = F.lit([names.index(name) if name in names else -1 for names in headers])[F.col("header")]
+    cell = empty_as_null(unquote(F.get("cells", position)))
+    if in_folders:
+        cell = F.when(position < 0, F.col(FOLDERS)[name]).otherwise(cell)
     return cell.cast("bigint") if name == LINE_NO else cell

@@ -8,42 +8,69 @@ are brought together, so a stray quote affects no other record.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.csv_text import closes_cell, has_odd_quotes, opens_cell, raw_cells
+from cardloom.functions.text import quoted
 from cardloom.operators.joins import keyed_join
 from cardloom.operators.running import max_so_far, min_after, sum_so_far, with_row_numbers, with_running
 from cardloom.sources.catalog import LINE_NO
 from cardloom.sources.text_files import with_line_numbers
-from cardloom.storage import stage
+from cardloom.storage import is_folder, stage
 
 # Quotes further apart than this are taken for stray ones.
 MAX_RECORD_LINES = 100_000
+FOLDERS = "folders"
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, files: Sequence[str] = ()) -> DataFrame:
     """``line_no``, ``file_id`` and ``line`` of each record that is not blank, headers included.
 
     Records end in LF or CRLF. They are numbered from 1 without gaps, through the files in name order.
+    Below partition folders such as ``delivered_on=2025-01-31``, the struct ``folders`` has their text.
+    If ``files`` are given, only these of the files at ``path`` are read.
     """
-    scan = spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
+    scan = _scan(spark, path, files)
     if scan.where(opens_cell(F.col("line"))).isEmpty():
         return with_line_numbers(_filled(scan), file_id_as="file_id")
 
     lines = with_line_numbers(scan, file_id_as="file_id")
+    of_file = lines.drop(LINE_NO, "line").columns
     in_order = F.sort_array(F.collect_list(F.struct(LINE_NO, "line")))["line"]
     joined = (
         keyed_join(lines, _spanned(_pairs(lines)), LINE_NO, "inner", left_hot={})
-        .groupBy("first", "last", "file_id")
+        .groupBy("first", "last", *of_file)
         .agg(F.array_join(in_order, "\n").alias("line"))
     )
     joined = stage(_filled(joined).where(raw_cells(F.col("line")).isNotNull()), "long-records")
     single = _filled(keyed_join(lines, _spanned(joined), LINE_NO, "left_anti", left_hot={}))
-    records = single.unionByName(joined.select(F.col("first").alias(LINE_NO), "file_id", "line"))
+    records = single.unionByName(joined.select(F.col("first").alias(LINE_NO), *of_file, "line"))
     return with_row_numbers(records.orderBy(LINE_NO), LINE_NO)
 
 
+def has_records(spark: SparkSession, path: str, files: Sequence[str] = ()) -> bool:
+    """Whether :func:`read_records` would find anything, if only a header."""
+    return not _filled(_scan(spark, path, files)).isEmpty()
+
+
+def _scan(spark: SparkSession, path: str, files: Sequence[str]) -> DataFrame:
+    reader = spark.read.option("lineSep", "\n")
+    if files and is_folder(spark, path):
+        reader = reader.option("basePath", path)
+    # Spark takes every path for a glob pattern.
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files] or path
+    scan = reader.text(paths)
+    if len(scan.columns) == 1:
+        return scan.select(F.col("value").alias("line"))
+    folders = F.struct(*(F.col(quoted(name)).alias(name.lower()) for name in scan.columns[1:]))
+    as_text = reader.schema(", ".join(f"{quoted(name)} string" for name in scan.columns)).text(paths)
+    return as_text.select(F.col("value").alias("line"), folders.alias(FOLDERS))
+
+
 def _pairs(lines: DataFrame) -> DataFrame:
     """The ``first`` and ``last`` line of what may be one record.
 

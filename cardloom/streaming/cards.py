@@ -9,7 +9,7 @@ from cardloom.plans.enrichment import current_rows
 from cardloom.sinks.store import Store
 from cardloom.sources.catalog import CARDS
 from cardloom.storage import output_path
-from cardloom.streaming.runner import FILES_PER_BATCH, read_arrivals, run_stream
+from cardloom.streaming.inbox import FILES_PER_BATCH, Inbox
 
 
 def stream_card_lookup(
@@ -32,7 +32,7 @@ def stream_card_lookup(
         load.commit()
         store.compact(CARDS.kind, CARDS.key)
 
-    arrivals = {CARDS: read_arrivals(spark, source_dir, CARDS, files_per_batch)}
-    cards = current_rows(arrivals, CARDS, rows_seen=F.count("*"))
-    run_stream(cards, store, upsert, every_seconds, output_mode="update")
+    inbox = Inbox(source_dir, store, files_per_batch)
+    cards = current_rows({CARDS: inbox.read(CARDS)}, CARDS, rows_seen=F.count("*"))
+    inbox.run(cards, upsert, every_seconds, output_mode="update")
     return store.view().current(CARDS.kind, CARDS.key)

@@ -12,7 +12,7 @@ from cardloom.sinks.store import LOAD, Store
 from cardloom.sources.catalog import CODES, TRANSACTIONS
 from cardloom.sources.folder import SourceFolder
 from cardloom.storage import output_path
-from cardloom.streaming.runner import FILES_PER_BATCH, read_arrivals, read_together, run_stream, take_apart
+from cardloom.streaming.inbox import FILES_PER_BATCH, Inbox, take_apart
 
 MISSES = {"card_misses": "card_found", "user_misses": "user_found", "mcc_misses": "mcc_found"}
 FUSED_OWN_COLUMNS = ("line_no", "id", "card_id", "occurred_at", "amount", "mcc")
@@ -38,8 +38,8 @@ def stream_fusion(
         load.publish("rows", lookups.enrich(batch))
         load.commit()
 
-    arrivals = read_arrivals(spark, source_dir, TRANSACTIONS, files_per_batch)
-    run_stream(arrivals.select(*FUSED_OWN_COLUMNS), store, append, every_seconds)
+    inbox = Inbox(source_dir, store, files_per_batch)
+    inbox.run(inbox.read(TRANSACTIONS).select(*FUSED_OWN_COLUMNS), append, every_seconds)
     return store.view().appended("rows").drop(LOAD)
 
 
@@ -76,8 +76,9 @@ def stream_hourly_matches(
         load.commit()
         store.compact("hours", "hour_start")
 
-    arrivals = read_arrivals(spark, source_dir, TRANSACTIONS, files_per_batch).where("occurred_at IS NOT NULL")
-    run_stream(arrivals.select("line_no", "card_id", "occurred_at", "amount", "mcc"), store, add_up, every_seconds)
+    inbox = Inbox(source_dir, store, files_per_batch)
+    arrivals = inbox.read(TRANSACTIONS).where("occurred_at IS NOT NULL")
+    inbox.run(arrivals.select("line_no", "card_id", "occurred_at", "amount", "mcc"), add_up, every_seconds)
     return store.view().current("hours", "hour_start")
 
 
@@ -101,6 +102,6 @@ def stream_unified_upkeep(
         fixed={CODES: SourceFolder(spark, source_dir)[CODES]},
     )
     columns = {TRANSACTIONS: table.own_columns, **{source: source.columns for source in table.changing}}
-    arrivals = read_together(spark, source_dir, columns, files_per_batch)
-    run_stream(arrivals, table.store, lambda batch, tag: table.apply(take_apart(batch), tag), every_seconds)
+    inbox = Inbox(source_dir, table.store, files_per_batch)
+    inbox.run(inbox.read_together(columns), lambda batch, tag: table.apply(take_apart(batch), tag), every_seconds)
     return table.rows().drop("mcc")

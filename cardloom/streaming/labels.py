@@ -13,7 +13,7 @@ from cardloom.sinks.files import replace_partitions, write_table
 from cardloom.sinks.store import LOAD, Load, Store, View
 from cardloom.sources.catalog import LABELS, TRANSACTIONS
 from cardloom.storage import child, output_path, stage
-from cardloom.streaming.runner import FILES_PER_BATCH, read_together, run_stream, take_apart
+from cardloom.streaming.inbox import FILES_PER_BATCH, Inbox, take_apart
 
 LABEL_WINDOW = timedelta(days=30)
 TRANSACTION_COLUMNS = ("line_no", "id", "occurred_at", "amount")
@@ -38,13 +38,14 @@ def stream_label_join(
     :func:`unlabelled` gives them.
     """
     store = Store(spark, output_path(spark, output_dir, "live_label_pairs"))
-    arrivals = read_together(spark, source_dir, STREAMED_COLUMNS, files_per_batch)
+    inbox = Inbox(source_dir, store, files_per_batch)
+    arrivals = inbox.read_together(STREAMED_COLUMNS)
     transactions = arrivals.select(f"{TRANSACTIONS.kind}.*")
     label = (F.col(LABELS.kind)[name.removeprefix("label_")].alias(name) for name in LABEL_COLUMNS)
     pairs = arrivals.select(f"{TRANSACTIONS.kind}.*", *label)
     for table, rows in {"transactions": transactions, "pairs": pairs}.items():
         store.schemas[table] = rows.select("*", payment_month()).schema
-    run_stream(arrivals, store, lambda batch, tag: _append_pairs(store.begin(tag), batch), every_seconds)
+    inbox.run(arrivals, lambda batch, tag: _append_pairs(store.begin(tag), batch), every_seconds)
     waiting = _list_unlabelled(store)
     return store.view().appended("pairs").unionByName(waiting, allowMissingColumns=True).select(*pairs.columns)
 

@@ -10,7 +10,7 @@ from cardloom.operators.joins import narrow_to
 from cardloom.sinks.store import Store
 from cardloom.sources.catalog import TRANSACTIONS
 from cardloom.storage import output_path
-from cardloom.streaming.runner import FILES_PER_BATCH, read_arrivals, run_stream
+from cardloom.streaming.inbox import FILES_PER_BATCH, Inbox
 
 CONTENT = TRANSACTIONS.content
 
@@ -40,9 +40,10 @@ def stream_drop_resent(
         load.publish("rows", unseen.unionByName(batch.where("id IS NULL")), "tx_month")
         load.commit()
 
-    arrivals = read_arrivals(spark, source_dir, TRANSACTIONS, files_per_batch).select(*CONTENT, payment_month())
+    inbox = Inbox(source_dir, store, files_per_batch)
+    arrivals = inbox.read(TRANSACTIONS).select(*CONTENT, payment_month())
     store.schemas["rows"] = arrivals.schema
-    run_stream(arrivals, store, append_unseen, every_seconds)
+    inbox.run(arrivals, append_unseen, every_seconds)
     return store.view().appended("rows").select(*CONTENT)
 
 

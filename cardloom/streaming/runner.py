@@ -1,114 +1,84 @@
-"""Reading arriving files, and applying each micro-batch to a store exactly once."""
+"""Applying each micro-batch of a stream to a store exactly once."""
 
 from __future__ import annotations
 
-import logging
-import posixpath
-from collections.abc import Callable, Iterable, Mapping
-from functools import partial, reduce
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack, suppress
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from cardloom.functions.text import distinct_names, quoted
 from cardloom.sinks.store import Store
-from cardloom.sources.catalog import LINE_NO, SOURCES, MissingSource, Source, require_columns
-from cardloom.sources.csv_files import QUOTING
-from cardloom.sources.folder import CSV, TABLE, SourceFolder
-from cardloom.storage import child, exists, is_folder, short_lived_work, stage_apart
+from cardloom.sources.catalog import UnusableSource
+from cardloom.storage import child, exists, short_lived_work
 
-log = logging.getLogger(__name__)
 
-FILES_PER_BATCH = 1000
-
-
-def read_arrivals(spark: SparkSession, source_dir: str, source: Source, files_per_batch: int) -> DataFrame:
-    """The files of ``source`` as a stream under its declared schema.
-
-    They go by the names that batch jobs accept, and may lie in partition folders. CSV files must share
-    one header. A source that is not there yet is awaited as Parquet. Rows without ``line_no`` are
-    refused, since nothing else tells which of two is the later.
-    """
-    try:
-        path = SourceFolder(spark, source_dir).locate(source, TABLE, CSV)
-    except MissingSource:
-        path = child(source_dir, source.table + TABLE)
-        log.warning("There are no %s yet; waiting for %s.", source.kind, path)
-    present = _columns_so_far(spark, path) or list(source.columns)
-    require_columns(path, present, [LINE_NO, source.key])
-
-    # As a glob pattern, a name can stand for a single file or for a folder that is still to come.
-    location = path if is_folder(spark, path) else child(source_dir, "{" + posixpath.basename(path) + "}")
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    if path.endswith(CSV):
-        reader = reader.schema(", ".join(f"{quoted(name)} {source.columns.get(name, 'string')}" for name in present))
-        strict = reader.options(**QUOTING, header=True, enforceSchema=False, mode="FAILFAST")
-        rows = strict.csv(location, multiLine=True)
-    else:
-        rows = reader.schema(source.schema).parquet(location)
-    values = {name: F.col(name) if name in rows.columns else F.lit(None) for name in source.columns}
-    values[LINE_NO] = F.coalesce(LINE_NO, F.raise_error(f"A row of the {source.kind} has no {LINE_NO}."))
-    return rows.select(*(value.cast(source.columns[name]).alias(name) for name, value in values.items()))
-
-
-def read_together(
-    spark: SparkSession, source_dir: str, columns: Mapping[Source, Iterable[str]], files_per_batch: int
-) -> DataFrame:
-    """The ``columns`` of several sources as one stream, with one checkpoint and one order of batches."""
-    streams = []
-    for source, names in columns.items():
-        arrivals = read_arrivals(spark, source_dir, source, files_per_batch)
-        streams.append(arrivals.select(F.lit(source.kind).alias("kind"), F.struct(*names).alias(source.kind)))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
-
-
-def take_apart(batch: DataFrame) -> dict[Source, DataFrame]:
-    """The rows of each source in a micro-batch of :func:`read_together`, from one pass over it."""
-    sources = [source for source in SOURCES if source.kind in batch.columns]
-    tables = stage_apart(batch, "kind", [source.kind for source in sources], "batch")
-    return {source: tables[source.kind].select(f"{source.kind}.*") for source in sources}
-
-
-def run_stream(
-    stream: DataFrame,
-    store: Store,
-    apply: Callable[[DataFrame, str], object],
-    every_seconds: int | None = None,
-    output_mode: str = "append",
-) -> None:
-    """Call ``apply(batch, tag)``, which commits one load under ``tag``, for every new micro-batch.
+@dataclass
+class Step:
+    """A stream, and ``apply(batch, tag)``, which commits one load to ``store`` under ``tag``.
 
     After a stop Spark replays the last batch. If its load was committed, it is not applied again.
-    If nothing has ever arrived, an empty batch creates the job's tables.
+    If nothing has ever arrived, an empty batch creates the store's tables.
     """
-    checkpoint = child(store.path, "_checkpoint")
-    if store.view().tags and not exists(store.spark, checkpoint):
-        raise FileNotFoundError(f"{checkpoint} is gone, so new batches cannot be told from those already stored.")
-    store.publish()
 
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
+    stream: DataFrame
+    store: Store
+    apply: Callable[[DataFrame, str], object]
+    output_mode: str = "append"
+    _refusal: UnusableSource | None = None
+
+    def start(self, every_seconds: int | None) -> StreamingQuery:
+        """Start taking in what has arrived: once, or again and again at the given interval."""
+        checkpoint = child(self.store.path, "_checkpoint")
+        if self.store.view().tags and not exists(self.store.spark, checkpoint):
+            raise FileNotFoundError(f"{checkpoint} is gone, so new batches cannot be told from those already stored.")
+        self.store.publish()
+        trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
+        writer = self.stream.writeStream.outputMode(self.output_mode).option("checkpointLocation", checkpoint)
+        return writer.foreachBatch(self._apply_once).trigger(**trigger).start()
+
+    def finish(self, query: StreamingQuery) -> None:
+        """Wait for the end of ``query``. An unusable source is reported as a batch job reports it."""
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as failure:
+            if self._refusal:
+                raise self._refusal from failure
+            raise
+        if not self.store.view().tags:
+            self.apply(self.store.spark.createDataFrame([], self.stream.schema), "empty")
+
+    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
-        if tag in store.view().tags.values():
+        if tag in self.store.view().tags.values():
             # A stateful stream saves its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with short_lived_work(batch.sparkSession):
-            apply(batch, tag)
-
-    trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    query = writer.foreachBatch(apply_once).trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if not store.view().tags:
-        apply(store.spark.createDataFrame([], stream.schema), "empty")
-
-
-def _columns_so_far(spark: SparkSession, path: str) -> list[str]:
-    """The columns of the files that have arrived at ``path``; none without files."""
-    if not exists(spark, path) or not spark.read.format("binaryFile").load(path).inputFiles():
-        return []
-    rows = spark.read.options(**QUOTING).csv(path, header=True) if path.endswith(CSV) else spark.read.parquet(path)
-    return distinct_names(name.strip(" ").lower() for name in rows.columns)
+        try:
+            with short_lived_work(batch.sparkSession):
+                self.apply(batch, tag)
+        except UnusableSource as refusal:
+            self._refusal = refusal
+            raise
+
+
+def run_steps(steps: Sequence[Step], every_seconds: int | None = None) -> None:
+    """Run ``steps`` that feed one another: once each in turn, or side by side until one of them ends."""
+    for together in [[step] for step in steps] if every_seconds is None else [steps]:
+        with ExitStack() as running:
+            queries = []
+            for step in together:
+                queries.append(step.start(every_seconds))
+                running.callback(queries[-1].stop)
+            _await_first_end(queries)
+        for step, query in zip(together, queries):
+            step.finish(query)
+
+
+def _await_first_end(queries: Sequence[StreamingQuery]) -> None:
+    """A query that failed keeps its error, which :meth:`Step.finish` raises."""
+    with suppress(StreamingQueryException):
+        while all(query.isActive for query in queries):
+            queries[-1].awaitTermination(1)

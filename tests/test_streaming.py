@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from decimal import Decimal
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -14,8 +15,9 @@ from cardloom import jobs
 from cardloom.plans.enrichment import current_rows
 from cardloom.sinks.store import Store
 from cardloom.sources.catalog import CARDS, LABELS, SOURCES, TRANSACTIONS, USERS, UnusableSource
+from cardloom.sources.folder import SourceFolder
 from tests.awkward_bank import awkward_tables, dealt_out
-from tests.support import assert_matches_sql, part_files, source_table, sql_of, write_tables, write_texts
+from tests.support import assert_matches_sql, bag, part_files, source_table, sql_of, write_tables, write_texts
 
 STREAMED = {
     jobs.stream_card_lookup: [CARDS],
@@ -127,6 +129,53 @@ def test_csv_files_can_be_streamed(spark, tmp_path):
     assert (card.brand, card.updated_at, card.rows_seen) == ('Blue, "Gold"', datetime(2025, 3, 9, 2, 30), 2)
 
 
+def test_streamed_csv_files_give_the_cells_that_a_batch_job_reads(spark, tmp_path, tiny_splits):
+    def run(files):
+        inbox = write_texts(tmp_path / "in", {f"transactions_data.csv/{name}": text for name, text in files.items()})
+        return bag(jobs.stream_drop_resent(spark, inbox, str(tmp_path / "out")).select(*columns))
+
+    columns = ["id", "memo", "mcc"]
+    assert not run({"mcc=0742/empty": "", "mcc=0742/blank": "\r\n"})
+    many_splits = "line_no,id,memo\r\n" + "".join(f'{n},{n},"a\r\nb\rc"\r\n' for n in range(100))
+    streamed = run({"mcc=0742/copy [1] 5%": many_splits, "mcc=5411/reordered": "MEMO,id,line_no\nlast,100,100\n"})
+    assert streamed == {**{(n, "a\r\nb\rc", "0742"): 1 for n in range(100)}, (100, "last", "5411"): 1}
+    assert streamed == bag(SourceFolder(spark, str(tmp_path / "in"))[TRANSACTIONS].select(*columns))
+
+
+def test_a_streamed_cell_is_never_rounded_and_its_file_can_be_mended(spark, tmp_path):
+    def run(name, record):
+        inbox = write_texts(tmp_path / "in", {f"cards_data.csv/{name}": f"line_no,id,credit_limit\n{record}\n"})
+        return bag(jobs.stream_card_lookup(spark, inbox, str(tmp_path / "out")).select("credit_limit", "rows_seen"))
+
+    run("first", "1,7,2.00")
+    with pytest.raises(UnusableSource, match="line 2 of the cards, the credit_limit '1.005'"):
+        run("second", "2,7,1.005")
+    assert run("second", "2,7,1.05") == {(Decimal("1.05"), 2): 1}
+
+
+def test_a_running_stream_takes_in_csv_files_until_one_is_unusable(spark, tmp_path):
+    def deliver_text(name, text):
+        write_texts(tmp_path, {"_upload": text})
+        (tmp_path / "_upload").rename(tmp_path / "cards_data.csv" / name)
+
+    (tmp_path / "cards_data.csv").mkdir()
+    store = Store(spark, str(tmp_path / "out/live_cards"))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_card_lookup, spark, str(tmp_path), str(tmp_path / "out"), every_seconds=1)
+        try:
+            deliver_text("first", "line_no,id,brand\n1,7,Amber\n")
+            deadline = time.monotonic() + 120
+            while not store.view().tags and not running.done() and time.monotonic() < deadline:
+                time.sleep(0.1)
+            deliver_text("second", "id,brand\n7,Blue\n")
+            with pytest.raises(UnusableSource, match="no column line_no"):
+                running.result(timeout=120)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert bag(store.view().current(CARDS.kind, CARDS.key).select("brand")) == {("Amber",): 1}
+
+
 def test_stored_batches_without_their_checkpoint_are_an_error(spark, awkward_bank, tmp_path):
     Store(spark, str(tmp_path / "live_cards")).begin("batch-0").commit()
     with pytest.raises(FileNotFoundError, match="_checkpoint is gone"):
