@@ -19,7 +19,7 @@ from cardloom.sources.catalog import CARDS, LINE_NO, TRANSACTIONS, USERS, Source
 from cardloom.storage import stage
 
 PREVIOUS = "previous"
-# Up to this many changed keys are handed to the scan one by one; more go as their range.
+# Up to this many changed keys are handed to the scan one by one; more go as about as many ranges at most.
 KEYS_NAMED_IN_SCAN = 100
 
 _ROWS = "rows"
@@ -127,6 +127,22 @@ def _scan_filter(column: str, keys: DataFrame) -> Column | None:
     """A test that all ``keys`` pass, and that Parquet can try on its statistics; None without keys."""
     few = [key for key, in keys.take(KEYS_NAMED_IN_SCAN + 1)]
     if len(few) > KEYS_NAMED_IN_SCAN:
-        return F.col(column).between(*keys.agg(F.min(keys[0]), F.max(keys[0])).first())
+        return reduce(operator.or_, (F.col(column).between(*ends) for ends in _covering_ranges(keys.toDF("key"))))
     # Parquet would reduce a list of values to its range.
     return reduce(operator.or_, (F.col(column) == key for key in few)) if few else None
+
+
+def _covering_ranges(keys: DataFrame) -> list[Sequence]:
+    """The ends of ranges that hold every ``key``, leaving out the wide gaps between integers."""
+    ends = F.min("key"), F.max("key")
+    lowest, highest = keys.agg(*ends).first()
+    if not isinstance(lowest, int):
+        return [(lowest, highest)]
+    width = (highest - lowest) // KEYS_NAMED_IN_SCAN + 1
+    ranges = [[lowest, lowest]]
+    for _, first, last in sorted(keys.dropna().groupBy(F.expr(f"key div {width}")).agg(*ends).collect()):
+        if first - ranges[-1][1] > width:
+            ranges.append([first, last])
+        else:
+            ranges[-1][1] = last
+    return ranges

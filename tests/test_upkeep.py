@@ -71,18 +71,22 @@ def test_applying_the_same_changes_again_writes_no_rows(spark, awkward_bank, tmp
     assert bag(table.rows()) == before
 
 
-def test_changes_far_apart_leave_the_files_of_other_cards_unread(spark, tmp_path, as_if_large):
+@pytest.mark.parametrize("changes", [1, 80])
+def test_changes_far_apart_leave_the_files_of_other_cards_unread(spark, tmp_path, as_if_large, changes):
     def rows(source, numbers, line_no=0, **values):
         keyed = ({"line_no": line_no + n, "id": n, "card_id": n, "user_id": n, **values} for n in numbers)
         return frame(spark, source.schema, keyed)
 
     table = RevisedTable(spark, str(tmp_path), ["line_no", "card_id"], ["brand", "address"])
-    table.apply({source: rows(source, range(80)) for source in (TRANSACTIONS, CARDS, USERS)})
-    others = [file for file in part_files(tmp_path / "rows") if not {0, 79} & {*pq.read_table(file)[1].to_pylist()}]
+    table.apply({source: rows(source, range(800)) for source in (TRANSACTIONS, CARDS, USERS)})
+    cards, holders = range(changes), range(800 - changes, 800)
+    stored = {file: set(pq.read_table(file)[1].to_pylist()) for file in part_files(tmp_path / "rows")}
+    others = [file for file, card_ids in stored.items() if card_ids.isdisjoint([*cards, *holders])]
     for file in others:
         # Made-up damage to the first page, which fails any read that goes beyond the footer.
         file.write_bytes(b"PAR1" + b"\xff" * 40 + file.read_bytes()[44:])
         file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
-    revised = table.apply({CARDS: rows(CARDS, [0], 100, brand="new"), USERS: rows(USERS, [79], 100, address="new")})
+    arrivals = {CARDS: rows(CARDS, cards, 1000, brand="new"), USERS: rows(USERS, holders, 1000, address="new")}
+    revised = bag(table.apply(arrivals).select("card_id", "brand", "address"))
     assert len(others) > 4
-    assert bag(revised.select("card_id", "brand", "address")) == {(0, "new", None): 1, (79, None, "new"): 1}
+    assert revised == {(n, "new", None): 1 for n in cards} | {(n, None, "new"): 1 for n in holders}
