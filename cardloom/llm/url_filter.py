@@ -1,20 +1,24 @@
 """URL filtering by a list of host and path rules, and by association rules mined from labelled URLs.
 
 The list decides the URLs that it covers. For the others, FP-growth finds combinations of tokens
-that are frequent among blocked URLs; those that are also confident block. Everything runs in the JVM.
+that are frequent among blocked URLs; those that are also confident block. FP-growth would list every
+subset of a long URL, so the combinations in those are grown token by token. Everything runs in the JVM.
 """
 
 from __future__ import annotations
 
 import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import keyed_join
+from cardloom.operators.sizing import shuffle_partitions
 from cardloom.storage import stage, stage_counting
 
 # Host, path and query, after the first "://".
@@ -31,9 +35,9 @@ class Mining:
         min_support: The share of the blocked URLs that must hold the combination.
         min_count: The number of blocked URLs that must hold it.
         min_confidence: The share of blocked ones among all labelled URLs that hold it.
-        basket_size: How many of its most telling tokens a URL offers for combinations. This bounds the
-            combinations by ``2 ** basket_size / min_support`` for any corpus, so they can be broadcast.
-            Their support and confidence are still counted, and URLs matched, on all tokens.
+        basket_size: The largest basket that goes to FP-growth, which then lists at most
+            ``2 ** basket_size / min_support`` combinations. Larger baskets are searched whole, level by
+            level. This only divides the work, and changes no rule.
     """
 
     min_support: float = 0.005
@@ -94,55 +98,134 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     examples = stage(examples, "examples")
     all_blocked = examples.agg(F.sum("blocked")).first()[0] or 0
     least = max(1, mining.min_count, math.ceil(mining.min_support * all_blocked))
-    counts = [F.sum("blocked").alias("blocked"), F.sum("urls").alias("urls")]
-
-    frequent = examples.select(F.explode("tokens").alias("token"), "blocked", "urls").groupBy("token").agg(*counts)
-    frequent = stage(frequent.where(F.col("blocked") >= least), "tokens")
-    combinations = _frequent_combinations(examples, frequent, least, mining.basket_size)
-    members = keyed_join(combinations.withColumn("token", F.explode("items")), frequent, "token", "inner", left_hot={})
-    anchored = members.groupBy("items").agg(F.min_by("token", F.struct("urls", "token")).alias("anchor"))
-
-    rules = _matches(examples, anchored).groupBy("items", "anchor").agg(*counts)
-    rules = rules.select(
-        "items",
-        "anchor",
-        (F.col("blocked") / max(1, all_blocked)).alias("support"),
-        (F.col("blocked") / F.col("urls")).alias("confidence"),
+    confidence = F.col("blocked") / F.col("urls")
+    confident = confidence >= mining.min_confidence
+
+    frequent = _frequent_tokens(examples, least)
+    # A confident token is a rule by itself, so no smallest rule has it beside others. Nor has any two
+    # tokens that stand in the same URLs: one such twin is mined for all.
+    weak = frequent.where(~confident).groupBy("holders", "blocked", "urls")
+    weak = stage(weak.agg(F.min("token").alias("token"), F.collect_list("token").alias("twins")), "weak-tokens")
+    is_long = (F.col("blocked") > 0) & (F.size("tokens") > mining.basket_size)
+    baskets, any_long = stage_counting(_baskets(examples, weak).withColumn("is_long", is_long), "baskets", "is_long")
+
+    found = [_rules_of_short_baskets(baskets, weak, least, confident)]
+    if any_long:
+        found.extend(_rules_of_long_baskets(baskets, weak, least, confident))
+    combined = stage(reduce(DataFrame.unionByName, found).distinct(), "combined")
+    single = frequent.where(confident).select(F.array("token").alias("items"), "blocked", "urls")
+    rules = _anchored(_for_all_twins(combined, weak).unionByName(single), frequent)
+    support = F.col("blocked") / max(1, all_blocked)
+    return stage(rules.select("items", "anchor", support.alias("support"), confidence.alias("confidence")), "rules")
+
+
+def _frequent_tokens(examples: DataFrame, least: int) -> DataFrame:
+    """Each ``token`` of ``least`` blocked URLs or more, with its counts and a 128-bit digest of its ``holders``."""
+    halves = {half: F.xxhash64(F.lit(half), "tokens") for half in ("high", "low")}
+    held = examples.withColumns(halves).withColumn("token", F.explode("tokens"))
+    holders = F.struct(*(F.bit_xor(half).alias(half) for half in halves))
+    tokens = held.groupBy("token").agg(*_counts(), holders.alias("holders"))
+    return stage(tokens.where(F.col("blocked") >= least), "tokens")
+
+
+def _baskets(examples: DataFrame, weak: DataFrame) -> DataFrame:
+    """The counts of the URLs by the sorted ``tokens`` that they have among the ``weak`` ones."""
+    offered = examples.withColumn("example", F.sha2(F.array_join("tokens", " "), 256))
+    offered = offered.select("example", "blocked", "urls", F.explode("tokens").alias("token"))
+    return (
+        keyed_join(offered, weak.select("token"), "token", "left_semi")
+        .groupBy("example", "blocked", "urls")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .groupBy("tokens")
+        .agg(*_counts())
     )
-    rules = stage(rules.where(F.col("confidence") >= mining.min_confidence), "confident")
+
+
+def _rules_of_short_baskets(baskets: DataFrame, weak: DataFrame, least: int, confident: Column) -> DataFrame:
+    """The smallest confident combinations that are frequent in the short baskets alone, counted in all."""
+    combinations = _frequent_combinations(baskets.where("blocked > 0 AND NOT is_long"), least)
+    combinations = stage(_anchored(combinations, weak), "anchored")
+    counted = _matches(baskets, combinations).groupBy("items", "anchor").agg(*_counts())
+    rules = stage(counted.where(confident), "confident")
     implied = _matches(rules.selectExpr("items AS tokens"), rules).where("size(items) < size(tokens)")
-    return stage(rules.join(implied.selectExpr("tokens AS items").distinct(), "items", "left_anti"), "rules")
+    return rules.join(implied.selectExpr("tokens AS items").distinct(), "items", "left_anti")
 
 
-def _frequent_combinations(examples: DataFrame, frequent: DataFrame, least: int, basket_size: int) -> DataFrame:
+def _frequent_combinations(baskets: DataFrame, least: int) -> DataFrame:
     """The sorted ``items`` that the baskets of ``least`` blocked URLs or more have in common."""
-    offered = examples.where("blocked > 0").select(
-        F.sha2(F.array_join("tokens", " "), 256).alias("example"),
-        F.col("blocked").alias("times"),
-        F.explode("tokens").alias("token"),
-    )
-    telling_first = F.sort_array(F.collect_list(F.struct(F.expr("-blocked / urls"), "token")))["token"]
-    baskets = (
-        keyed_join(offered, frequent, "token", "inner")
-        .groupBy("example", "times")
-        .agg(F.slice(telling_first, 1, basket_size).alias("items"))
-    )
     # A basket that comes ``least`` times makes all its combinations frequent, so more copies add nothing.
-    repeated = baskets.select("items", F.explode(F.sequence(F.lit(1), F.least("times", F.lit(least))))).select("items")
-    repeated, total = stage_counting(repeated, "baskets", F.lit(True))
+    copies = F.explode(F.sequence(F.lit(1), F.least("blocked", F.lit(least))))
+    repeated = baskets.select("tokens", copies).selectExpr("tokens AS items")
+    repeated, total = stage_counting(repeated, "repeated", F.lit(True))
     if total < least:
         return repeated.limit(0)
     model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total).fit(repeated)
     return stage(model.freqItemsets.select(F.sort_array("items").alias("items")), "combinations")
 
 
+def _rules_of_long_baskets(baskets: DataFrame, weak: DataFrame, least: int, confident: Column) -> Iterator[DataFrame]:
+    """The smallest frequent and confident combinations that any long basket holds, one size after another.
+
+    A combination grows while it is frequent, holds no rule, and each of its tokens excludes an allowed
+    URL that the others let in. A token that excludes none could be left out of any larger combination
+    at no loss of support or confidence, so none of those is a smallest rule.
+    """
+    # Baskets are small but costly, so their size alone would give them too few tasks.
+    baskets = baskets.repartition(shuffle_partitions(baskets), "tokens")
+    later_tokens = F.filter("tokens", lambda token: token > F.element_at("items", -1))
+    parts = F.transform("items", lambda item: F.array_remove("items", item))
+    growing, goes_on = weak.selectExpr("array(token) AS items", "token AS anchor", "blocked", "urls"), True
+    while goes_on:
+        longer = (
+            _matches(baskets, growing.select("items", "anchor"))
+            .withColumn("token", F.explode(later_tokens))
+            .groupBy(F.array_append("items", F.col("token")).alias("items"))
+            .agg(*_counts(), F.bool_or("is_long").alias("is_long"))
+            .where(F.col("is_long") & (F.col("blocked") >= least))
+        )
+        narrower = (
+            longer.withColumn("part", F.explode(parts))
+            .join(growing.selectExpr("items AS part", "urls - blocked AS allowed"), "part")
+            .groupBy("items", "blocked", "urls")
+            .agg(F.expr("count_if(urls - blocked < allowed) AS needed"))
+            .where("needed = size(items)")
+        )
+        level, goes_on = stage_counting(_anchored(narrower.drop("needed"), weak), "level", ~confident)
+        yield level.where(confident)
+        growing = level.where(~confident)
+
+
+def _for_all_twins(rules: DataFrame, weak: DataFrame) -> DataFrame:
+    """Each rule once for every choice among the twins of its ``items``, as other URLs may hold those apart."""
+    longest = rules.agg(F.max(F.size("items"))).first()[0] or 1
+    members = keyed_join(rules.withColumn("token", F.explode("items")), weak.select("token", "twins"), "token", "inner")
+    chosen = members.groupBy("items", "blocked", "urls").agg(F.collect_list("twins").alias("choices"))
+    names = [f"choice_{position}" for position in range(longest)]
+    for position, name in enumerate(names):
+        chosen = chosen.withColumn(name, F.explode_outer(F.get("choices", position)))
+    return chosen.select(F.sort_array(F.array_compact(F.array(*names))).alias("items"), "blocked", "urls")
+
+
+def _anchored(combinations: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Add the ``anchor``, which is the rarest of a combination's ``items``."""
+    members = combinations.withColumn("token", F.explode("items"))
+    members = keyed_join(members, tokens.selectExpr("token", "urls AS token_urls"), "token", "inner")
+    rarest = F.min_by("token", F.struct("token_urls", "token"))
+    return members.groupBy(*combinations.columns).agg(rarest.alias("anchor"))
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each row with the rules whose ``items`` are all among its ``tokens``.
 
     The rules are indexed by their ``anchor``, so a row meets only those whose rarest token it has.
     """
     probes = rows.withColumn("anchor", F.explode("tokens"))
-    return probes.join(F.broadcast(rules), "anchor").where("forall(items, item -> array_contains(tokens, item))")
+    pairs = keyed_join(probes, rules, "anchor", "inner", right_repeats=True)
+    return pairs.where("forall(items, item -> array_contains(tokens, item))")
+
+
+def _counts() -> list[Column]:
+    return [F.sum("blocked").alias("blocked"), F.sum("urls").alias("urls")]
 
 
 def _apply_list(urls: DataFrame, rule_list: DataFrame) -> DataFrame:

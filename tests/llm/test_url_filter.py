@@ -74,5 +74,43 @@ def test_mined_rules_block_only_unlisted_urls_and_a_long_template_does_not_explo
     ]
 
 
+def test_a_template_that_outranks_the_tokens_of_a_rule_does_not_hide_it(spark):
+    tracking = "?utm_source=news&utm_medium=email&utm_campaign=spring&ref=feed"
+    allowed = {"free-books": 100, "fair-bets": 100, "fair-books": 20}
+    examples = [(f"x://free-bets.test/{n}{tracking}", 1) for n in range(100)]
+    examples += [(f"x://{host}.test/{n}", 0) for host, count in allowed.items() for n in range(count)]
+    pages = frame(spark, PAGE, enumerate(f"x://{host}.test/" for host in ["free-bets", *allowed]))
+    judged = filter_urls(pages, frame(spark, RULE, []), labelled(spark, examples))
+    assert judged.orderBy("page_id").select("verdict", "mined_rule").collect() == [
+        ("block", "host:bets host:free"),
+        *[("allow", None)] * 3,
+    ]
+
+
+def test_short_and_long_baskets_together_give_every_smallest_rule(spark, either_size):
+    rng = random.Random(1)
+    baskets = [set(rng.sample("abcdefghijkl", rng.randint(3, 11))) for _ in range(300)]
+    baskets = [items | {twin for token, twin in ["ax", "ay", "bz"] if token in items} for items in baskets]
+    blocked = [{"a", "b"} <= items or {"c", "d", "e", "f"} <= items or rng.random() < 0.1 for items in baskets]
+    rows = [(f"x:///{'/'.join(items)}/{n}", int(flag)) for n, (items, flag) in enumerate(zip(baskets, blocked))]
+    expected = {}
+    for items in (frozenset(chosen) for n in range(1, 16) for chosen in itertools.combinations("abcdefghijklxyz", n)):
+        flags = [flag for basket, flag in zip(baskets, blocked) if items <= basket]
+        if sum(flags) >= 5 and sum(flags) / len(flags) >= 0.95 and not any(rule < items for rule in expected):
+            expected[items] = pytest.approx((sum(flags) / sum(blocked), sum(flags) / len(flags)))
+    rules = mine_rules(labelled(spark, rows)).collect()
+    assert len(rules) == len(expected)
+    assert {frozenset(item[-1] for item in r["items"]): (r.support, r.confidence) for r in rules} == expected
+    assert {frozenset("ab"), frozenset("yz"), frozenset("cdef")} <= set(expected)
+
+
+def test_a_rule_may_have_more_tokens_than_a_short_basket(spark):
+    tokens = "abcdefghi"
+    rows = [(f"x:///{'/'.join(tokens)}/{n}", 1) for n in range(5)]
+    rows += [(f"x:///{'/'.join(tokens.replace(missing, ''))}", 0) for missing in tokens]
+    rules = mine_rules(labelled(spark, rows)).collect()
+    assert [rule["items"] for rule in rules] == [[f"path:{token}" for token in tokens]]
+
+
 def test_empty_tables_give_no_rows(spark):
     assert filter_urls(frame(spark, PAGE, []), frame(spark, RULE, [])).collect() == []
