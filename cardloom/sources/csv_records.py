@@ -22,8 +22,6 @@ from cardloom.sources.catalog import LINE_NO
 from cardloom.sources.text_files import with_line_numbers
 from cardloom.storage import is_folder, stage
 
-# Quotes further apart than this are taken for stray ones.
-MAX_RECORD_LINES = 100_000
 FOLDERS = "folders"
 
 
@@ -72,7 +70,7 @@ def _scan(spark: SparkSession, path: str, files: Sequence[str]) -> DataFrame:
 
 
 def _pairs(lines: DataFrame) -> DataFrame:
-    """The ``first`` and ``last`` line of what may be one record.
+    """The ``first`` and ``last`` line of what may be one record, however far apart.
 
     A line such as a lone quote could either open or close. Such lines take turns, starting from
     the latest line that leaves no doubt.
@@ -86,8 +84,7 @@ def _pairs(lines: DataFrame) -> DataFrame:
     certain = F.when(F.expr("NOT (opens AND closes)"), F.struct("mark", "opens"))
     marks = with_running(marks, ["file_id"], [LINE_NO], {"certain": max_so_far(certain)})
     leaves_open = F.expr("(mark - coalesce(certain.mark - int(certain.opens), 0)) % 2 = 1")
-    pairs = marks.where(leaves_open & F.col("next.closes")).selectExpr("line_no AS first", "next.line_no AS last")
-    return pairs.where(F.col("last") - F.col("first") < MAX_RECORD_LINES)
+    return marks.where(leaves_open & F.col("next.closes")).selectExpr("line_no AS first", "next.line_no AS last")
 
 
 def _spanned(pairs: DataFrame) -> DataFrame:

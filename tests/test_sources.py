@@ -81,6 +81,14 @@ def test_one_file_with_line_breaks_in_cells_is_parsed_by_many_tasks(spark, tmp_p
     assert bag(table.drop("line_no")) == {("two\nlines",): 150, ("plain",): 150}
 
 
+def test_a_quoted_cell_may_hold_any_number_of_line_breaks(spark, tmp_path, job_log, either_size):
+    memo = "\n".join(map(str, range(120_000)))
+    table = read_csv_as_text(spark, write_texts(tmp_path, {"a.csv": f'id,memo,city\n1,"{memo}",A\n2,plain,B\n'}))
+    assert table.count() == 2
+    assert table.orderBy("line_no").collect() == [(1, "1", memo, "A"), (2, "2", "plain", "B")]
+    assert "stray quotes" not in job_log.text
+
+
 @pytest.mark.parametrize("memos", [['5" nail', "plain"], ['5" nail', "plain", '7" nail'], ['"open', "plain"]])
 def test_stray_quotes_join_no_lines_and_part_no_others(spark, tmp_path, job_log, memos):
     table = read_csv_as_text(spark, write_texts(tmp_path, {"a.csv": "\n".join(["memo", *memos, '"two\r\nlines"'])}))
