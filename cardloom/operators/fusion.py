@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType, StringType
 
 from cardloom.functions.text import quoted
-from cardloom.operators.joins import hot_keys, hot_keys_by_column, narrow_to, shuffle_join
+from cardloom.operators.joins import hot_keys, hot_keys_by_column, join_in_ranges, narrow_to, range_bounds, shuffle_join
 from cardloom.operators.lookups import KEY_POLICIES, FusionError, Lookup, validate
 from cardloom.operators.ranking import keep_last
 from cardloom.operators.sizing import fits_broadcast
@@ -21,7 +21,14 @@ CLASH_POLICIES = ("error", "suffix", "prefix", "overwrite")
 CLASH_SUFFIX = "_right"
 
 
-def fuse(fact: DataFrame, lookups: Sequence[Lookup], on_clash: str = "error", *, even_keys: bool = False) -> DataFrame:
+def fuse(
+    fact: DataFrame,
+    lookups: Sequence[Lookup],
+    on_clash: str = "error",
+    *,
+    even_keys: bool = False,
+    ranged_by: Sequence[str] = (),
+) -> DataFrame:
     """Attach the lookups to ``fact`` by left joins, so that no fact row is ever lost.
 
     The output has the fact's columns, then each lookup's, then the ``found`` flags. Its schema
@@ -38,16 +45,18 @@ def fuse(fact: DataFrame, lookups: Sequence[Lookup], on_clash: str = "error", *,
             earlier value, even with null, in the rows where the lookup matched.
         even_keys: The fact has few rows per lookup key, as after grouping by that key, which saves
             searching it for hot keys.
+        ranged_by: Fact columns. The output's partitions hold ascending ranges of the first, nulls
+            aside; the others help to divide its hot values. The wide rows are not shuffled for this.
     """
     if on_clash not in CLASH_POLICIES:
         raise FusionError(f"{on_clash!r} is not one of {', '.join(CLASH_POLICIES)}.")
     validate(fact, lookups)
     layout = _layout(fact, lookups, on_clash)
-    joined = _join_all(fact, lookups, even_keys)
+    joined = _join_all(fact, lookups, even_keys, ranged_by)
     return joined.select(*(output.value for output in layout)).toDF(*(output.name for output in layout))
 
 
-def _join_all(fact: DataFrame, lookups: Sequence[Lookup], even_keys: bool) -> DataFrame:
+def _join_all(fact: DataFrame, lookups: Sequence[Lookup], even_keys: bool, ranged_by: Sequence[str]) -> DataFrame:
     # Tables go by lookup name. The fact goes by None, the ``via`` of the lookups that it probes.
     bare: dict[str | None, DataFrame] = {None: fact}
     for lookup in lookups:
@@ -55,12 +64,13 @@ def _join_all(fact: DataFrame, lookups: Sequence[Lookup], even_keys: bool) -> Da
         bare[lookup.name] = _join_side(lookup, onward_keys, _with_probe(bare[lookup.via], lookup))
 
     small: dict[str, DataFrame] = {}
+    ranging = next((lookup for lookup in lookups if lookup.on in ranged_by[:1] and _can_range(fact, lookup)), None)
 
     def with_large_lookups(host: str | None) -> DataFrame:
         rows = bare[host]
         sides = {lookup: with_large_lookups(lookup.name) for lookup in lookups if lookup.via == host}
         small.update({lookup.name: side for lookup, side in sides.items() if fits_broadcast(side)})
-        large = [lookup for lookup in sides if lookup.name not in small]
+        large = [lookup for lookup in sides if lookup.name not in small and lookup is not ranging]
         # Hot keys are sought in the bare tables, so that the search repeats no join.
         sought = [] if even_keys and host is None else [_key(lookup.name) for lookup in large]
         probe_hot = hot_keys_by_column(reduce(_with_probe, large, rows), sought)
@@ -70,7 +80,11 @@ def _join_all(fact: DataFrame, lookups: Sequence[Lookup], even_keys: bool) -> Da
             side_hot = hot_keys(bare[lookup.name], key) if lookup.repeats == "all" else {}
             rows = shuffle_join(_with_probe(rows, lookup), side, key, "left", probe_hot.get(key, {}), side_hot, also_on)
             rows = rows.drop(key, *also_on)
-        return rows
+        if ranging in sides and ranging.name not in small:
+            key = _key(ranging.name)
+            bounds = range_bounds(_with_probe(fact, ranging), key)
+            return join_in_ranges(_with_probe(rows, ranging), sides[ranging], key, bounds).drop(key)
+        return rows.repartitionByRange(*map(quoted, ranged_by)) if ranged_by and host is None else rows
 
     fused = with_large_lookups(None)
     for lookup in lookups:
@@ -80,6 +94,12 @@ def _join_all(fact: DataFrame, lookups: Sequence[Lookup], even_keys: bool) -> Da
     return fused
 
 
+def _can_range(fact: DataFrame, lookup: Lookup) -> bool:
+    """Whether the lookup gives at most one row for each value of an integer column of the fact."""
+    is_direct = lookup.via is None and lookup.keys == "typed" and lookup.repeats != "all"
+    return is_direct and isinstance(fact.schema[lookup.on].dataType, IntegralType)
+
+
 def _with_probe(rows: DataFrame, lookup: Lookup) -> DataFrame:
     """``rows`` with the value that each of them looks up."""
     source = _probe_source(lookup)

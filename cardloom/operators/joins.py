@@ -7,6 +7,7 @@ an aggregation on the join key, as every deduplicated lookup does.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from cardloom.functions.text import quoted
-from cardloom.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
+from cardloom.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions, tasks_for
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 3
 # A hot key's rows are dealt into parts of at most this share of a partition, so that they spread evenly.
 SALT_SHARE = 1 / 8
 MIN_NARROWING_GAIN = 10
+SAMPLED_KEYS_PER_RANGE = 100
 ROW_ID = "line_no"
 
 # Key values as text, with None for the null key, and the number of salts for each.
@@ -114,6 +116,40 @@ def shuffle_join(
     return _salted_join(left, right, key, also_on, how, left_hot, right_hot)
 
 
+def range_bounds(rows: DataFrame, key: str) -> list[int]:
+    """Ascending values of the integer ``key`` that cut ``rows`` into even parts. A hot key comes many times."""
+    row_count, key_count = rows.agg(F.count("*"), F.count(key)).first()
+    parts = max(2, shuffle_partitions(rows), tasks_for(row_count))
+    fraction = min(1.0, SAMPLED_KEYS_PER_RANGE * parts / max(key_count, 1))
+    sample = sorted(value for value, in rows.select(key).dropna().sample(fraction, seed=0).collect()) or [0]
+    return [sample[part * len(sample) // parts] for part in range(1, parts)]
+
+
+def join_in_ranges(left: DataFrame, right: DataFrame, key: str, bounds: Sequence[int]) -> DataFrame:
+    """A left join whose partitions hold the ranges of ``key`` between the :func:`range_bounds`.
+
+    The rows of a key that is a bound are dealt over all partitions that it borders, and its partners are
+    copied to each. Rows without a key go anywhere.
+    """
+    repeats = Counter(bounds)
+    edges = F.expr(f"array({', '.join(f'{bound}L' for bound in bounds)})")
+    widths = F.expr(f"array({', '.join(str(repeats[bound] + 1) for bound in bounds)})")
+    # A binary search for the number of bounds below the key.
+    steps = F.lit([2**power for power in reversed(range(len(bounds).bit_length()))])
+    below = F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(edges, at + step - 1) < F.col(key), at + step).otherwise(at)
+    )
+    first, parts = F.col("_first"), len(bounds) + 1
+    width = F.when(F.col(key).isNull(), parts).when(F.get(edges, first) == F.col(key), widths[first]).otherwise(1)
+
+    def placed(rows: DataFrame, part: Column) -> DataFrame:
+        return rows.withColumn("_first", below).withColumn("_part", part).drop("_first").repartitionById(parts, "_part")
+
+    dealt = placed(left, first + F.pmod(_row_hash(left), width))
+    copied = placed(right.dropna(subset=[key]), F.explode(F.sequence(first, first + width - 1)))
+    return dealt.join(copied, ["_part", key], "left").drop("_part")
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop rows whose ``key`` is not in ``wanted``, as far as that needs no shuffle.
 

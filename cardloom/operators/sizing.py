@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from cardloom.storage import stage
 
+ROWS_PER_TASK = 250_000
+
 _SMALLEST_FILE_SPLIT_BYTES = 4 * 1024 * 1024
 _BYTES_WORTH_A_TASK = 128 * 1024
 
@@ -34,6 +38,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(row_count: int) -> int:
+    """How many tasks it takes to sort or group so many rows in memory.
+
+    Spark sizes partitions by compressed bytes, which puts millions of short rows into one task.
+    """
+    return math.ceil(row_count / ROWS_PER_TASK)
+
+
 def spread(rows: DataFrame, by: str) -> DataFrame:
     """Share out an input that is too small to be scanned by all cores, before costly row work.
 

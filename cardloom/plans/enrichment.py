@@ -64,13 +64,15 @@ def unify(transactions: DataFrame, sources: Sources) -> DataFrame:
     return fuse(transactions, lookups, on_clash="prefix")
 
 
-def enrich(rows: DataFrame, sources: Sources, columns: Sequence[str], *, even_keys: bool = False) -> DataFrame:
+def enrich(
+    rows: DataFrame, sources: Sources, columns: Sequence[str], *, even_keys: bool = False, ranged_by: Sequence[str] = ()
+) -> DataFrame:
     """Append some of the lookup ``columns`` of :func:`unify` to ``rows``.
 
-    Only the lookups that they need are read and joined. ``even_keys`` is as in :func:`fuse`.
+    Only the lookups that they need are read and joined. ``even_keys`` and ``ranged_by`` are as in :func:`fuse`.
     """
     lookups = [_partial_lookup(source, sources[source], columns) for source in lookups_for(columns)]
-    return fuse(rows, lookups, even_keys=even_keys).select(*rows.columns, *columns)
+    return fuse(rows, lookups, even_keys=even_keys, ranged_by=ranged_by).select(*rows.columns, *columns)
 
 
 class FixedLookups:

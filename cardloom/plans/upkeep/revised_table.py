@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardloom.operators.fusion import fuse
 from cardloom.operators.joins import keyed_join, narrow_to
 from cardloom.operators.lookups import Lookup
-from cardloom.operators.ranking import keep_last
+from cardloom.operators.screens import screen, without_keys
 from cardloom.plans.enrichment import PROBE_COLUMNS, current_rows, enrich, lookups_for
 from cardloom.sinks.store import LOAD, Load, Store
 from cardloom.sources.catalog import CARDS, LINE_NO, TRANSACTIONS, USERS, Source
@@ -67,16 +67,17 @@ class RevisedTable:
         pending = [self._stale_rows(load, changed)] if load.has(_ROWS) else []
         if TRANSACTIONS in arrivals:
             new = arrivals[TRANSACTIONS].select(*self.own_columns, F.lit(None).alias(PREVIOUS))
-            pending = [keyed_join(stale, new.select(LINE_NO), LINE_NO, "left_anti", left_hot={}) for stale in pending]
+            pending = [without_keys(stale, new, LINE_NO) for stale in pending]
             pending.append(new)
 
         lookups = {**self.fixed, **{source: load.appended(source.kind).drop(LOAD) for source in self.changing}}
-        fused = enrich(reduce(DataFrame.unionByName, pending), lookups, self.lookup_columns)
+        order = ("card_id", LINE_NO) if CARDS in self.changing else ()
+        fused = enrich(reduce(DataFrame.unionByName, pending), lookups, self.lookup_columns, ranged_by=order)
         values = F.struct(*self.lookup_columns)
         previous = F.col(PREVIOUS).cast(fused.select(values).dtypes[0][1])
         differing = fused.where(~previous.eqNullSafe(values))
         differing = differing.select(*self.own_columns, *self.lookup_columns, previous.alias(PREVIOUS))
-        written = load.write(_ROWS, differing.orderBy("card_id", LINE_NO) if CARDS in self.changing else differing)
+        written = load.write(_ROWS, differing.sortWithinPartitions(*order) if order else differing)
         load.commit()
 
         self.store.compact(_ROWS, LINE_NO)
@@ -89,24 +90,30 @@ class RevisedTable:
         return self.store.view().current(_ROWS, LINE_NO).drop(PREVIOUS)
 
     def _stale_rows(self, load: Load, changed: Mapping[Source, DataFrame]) -> DataFrame:
-        """The stored rows that use a ``changed`` key, with their lookup values in ``previous``."""
+        """The stored rows that use a ``changed`` key, with their lookup values in ``previous``.
+
+        Some other rows may be among them; fusing those again changes no value, so they are not written.
+        """
         changed = dict(changed)
         if USERS in changed:
             holders = changed.pop(USERS).toDF("user_id")
             cards = keyed_join(load.appended(CARDS.kind), holders, "user_id", "left_semi").select(CARDS.key)
             changed[CARDS] = stage(cards.union(changed.get(CARDS, cards.limit(0))).distinct(), "changed-cards")
-        probes, in_reach = [], F.lit(False)
+        probes, in_reach = {}, F.lit(False)
         for source, keys in changed.items():
             on = PROBE_COLUMNS[source]
             if (bounds := _scan_filter(on, keys)) is not None:
-                probes.append(Lookup(source.kind, keys, source.key, on, repeats="unique", found=f"changed_{on}"))
+                probes[on] = keys.toDF(on)
                 in_reach |= bounds
         versions = load.appended(_ROWS).drop(PREVIOUS)
-        using = fuse(versions.where(in_reach), probes).where(" OR ".join(probe.found for probe in probes) or "false")
-        stale = stage(keep_last(using.select(*versions.columns), LINE_NO, LOAD), "stale")
+        using, others = versions.limit(0), versions.where(in_reach)
+        for on, keys in probes.items():
+            passed, others, _ = screen(others, keys, on)
+            using = using.unionByName(passed)
+        stale = stage(using, "stale")
 
         if later := load.layers(_ROWS)[1:]:
-            # A later load may have replaced the line by a transaction with other keys.
+            # A later load may have revised the line, or replaced it by a transaction with other keys.
             lines = narrow_to(load.read(_ROWS, later).select(LINE_NO, LOAD), stale, LINE_NO)
             newest = lines.groupBy(LINE_NO).agg(F.max(LOAD).alias("newest"))
             stale = stage(keyed_join(stale, newest, LINE_NO, left_hot={}).where("load >= coalesce(newest, 0)"), "stale")

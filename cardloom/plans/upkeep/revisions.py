@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.measures import is_before
-from cardloom.operators.joins import keyed_join
+from cardloom.operators.screens import without_keys
 from cardloom.plans.enrichment import FOUND_FLAGS, ORIGINS
 from cardloom.plans.upkeep.revised_table import PREVIOUS, RevisedTable
 from cardloom.sources.catalog import CARDS, CODES, LABELS, LINE_NO, SOURCES, TRANSACTIONS, USERS, Source
@@ -62,11 +62,12 @@ def revise_unified_table(
         given = [name for name, origin in ORIGINS.items() if origin is source]
         flags[found.replace("_found", "_changed")] = was_stored & _any_changed(given)
     changes = table.apply(arrivals("NOT is_early")).select(
-        LINE_NO,
+        *table.own_columns,
+        *table.lookup_columns,
         *(changed.alias(name) for name, changed in flags.items()),
         F.when(was_stored, "revised").otherwise("inserted").alias("change_kind"),
     )
-    revised = keyed_join(table.rows(), changes, LINE_NO, left_hot={})
+    revised = without_keys(table.rows(), changes, LINE_NO).unionByName(changes, allowMissingColumns=True)
     return revised.fillna({**dict.fromkeys(flags, False), "change_kind": "unchanged"})
 
 

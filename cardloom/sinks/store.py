@@ -17,8 +17,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cardloom.operators.joins import keyed_join
 from cardloom.operators.ranking import keep_last
+from cardloom.operators.screens import without_keys
 from cardloom.operators.sizing import estimated_bytes
 from cardloom.storage import child, create_marker, exists, list_names, move_folder
 
@@ -133,7 +133,7 @@ class View:
             return oldest
         updates = self.read(table, layers[1:])
         updates = (keep_last(updates, key, LOAD) if len(layers) > 2 else updates).drop(LOAD)
-        untouched = keyed_join(oldest, updates.select(key), key, "left_anti", left_hot={})
+        untouched = without_keys(oldest, updates, key)
         return untouched.unionByName(only(updates)).select(*oldest.columns)
 
     def read(self, table: str, loads: list[int]) -> DataFrame:
