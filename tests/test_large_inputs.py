@@ -1,6 +1,7 @@
 """On large tables, jobs shuffle their rows no more often than they must, and in parts of bounded size."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from cardloom import jobs
 from cardloom.operators.fusion import fuse
 from cardloom.operators.lookups import Lookup
-from tests.support import assert_matches_sql, largest_partition_share, plan_of, sql_of
+from cardloom.operators.running import with_row_numbers
+from tests.support import assert_matches_sql, bag, largest_partition_share, plan_of, sql_of, write_texts
 
 
 def exchanges(rows):
@@ -33,3 +35,12 @@ def test_a_revised_table_is_read_without_a_shuffle(spark, awkward_bank, as_if_la
     rows = jobs.revise_unified_table(spark, awkward_bank)
     assert not exchanges(rows)
     assert_matches_sql(rows, sql_of(jobs.revise_unified_table), awkward_bank)
+
+
+def test_plain_files_are_fused_without_needless_shuffles(spark, tmp_path, as_if_large):
+    folder = write_texts(tmp_path, {"transactions.csv": 'id,memo\n1,"two\nlines"\n2,one\n'})
+    with patch("cardloom.sources.csv_records.with_row_numbers", wraps=with_row_numbers) as numbering:
+        rows = jobs.fusion_unified(spark, folder)
+    assert not re.search("SortMergeJoin .*LeftAnti", plan_of(numbering.call_args.args[0]))
+    assert not exchanges(rows)
+    assert bag(rows.select("line_no", "memo")) == {(1, "two\nlines"): 1, (2, "one"): 1}
