@@ -10,7 +10,13 @@ from cardloom import jobs
 from cardloom.operators.fusion import fuse
 from cardloom.operators.lookups import Lookup
 from cardloom.operators.running import with_row_numbers
+from cardloom.storage import shuffled_once
 from tests.support import assert_matches_sql, bag, largest_partition_share, plan_of, sql_of, write_texts
+from tests.test_jobs_match_sql import UNSCALABLE_STEPS
+
+WRITING_FUSIONS = [
+    jobs.fusion_all_columns,
+]
 
 
 def exchanges(rows):
@@ -44,3 +50,11 @@ def test_plain_files_are_fused_without_needless_shuffles(spark, tmp_path, as_if_
     assert not re.search("SortMergeJoin .*LeftAnti", plan_of(numbering.call_args.args[0]))
     assert not exchanges(rows)
     assert bag(rows.select("line_no", "memo")) == {(1, "two\nlines"): 1, (2, "one"): 1}
+
+
+@pytest.mark.parametrize("job", WRITING_FUSIONS)
+def test_reading_a_written_fusion_repeats_no_shuffle(spark, awkward_bank, job):
+    with patch("cardloom.plans.fusion.run.shuffled_once", wraps=shuffled_once) as fixing:
+        assert not exchanges(job(spark, awkward_bank))
+    plan = plan_of(fixing.call_args.args[0])
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
