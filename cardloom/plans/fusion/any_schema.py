@@ -96,5 +96,4 @@ def _fuse_tables(
             columns = rows.drop(LINE_NO).columns if on_clash == "overwrite" and source is not CODES else None
             lookups.append(bank_lookup(source, rows, columns=columns, repeats=repeats, keys=keys))
     fused = fuse_available(tables[TRANSACTIONS], lookups, on_clash)
-    run.write_unless_empty(fused, tables[TRANSACTIONS])
-    return fused
+    return run.write_unless_empty(fused, tables[TRANSACTIONS])

@@ -16,6 +16,8 @@ from tests.test_jobs_match_sql import UNSCALABLE_STEPS
 
 WRITING_FUSIONS = [
     jobs.fusion_all_columns,
+    jobs.fusion_typed_suffix,
+    jobs.fusion_of_partner_files,
 ]
 
 
