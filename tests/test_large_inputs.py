@@ -18,6 +18,8 @@ WRITING_FUSIONS = [
     jobs.fusion_all_columns,
     jobs.fusion_typed_suffix,
     jobs.fusion_of_partner_files,
+    jobs.fusion_unified,
+    jobs.fusion_from_csv,
 ]
 
 
