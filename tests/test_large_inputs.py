@@ -20,6 +20,7 @@ WRITING_FUSIONS = [
     jobs.fusion_of_partner_files,
     jobs.fusion_unified,
     jobs.fusion_from_csv,
+    jobs.fusion_overwrite,
 ]
 
 
