@@ -21,6 +21,7 @@ WRITING_FUSIONS = [
     jobs.fusion_unified,
     jobs.fusion_from_csv,
     jobs.fusion_overwrite,
+    jobs.fusion_packed,
 ]
 
 
