@@ -46,6 +46,15 @@ def tasks_for(row_count: int) -> int:
     return math.ceil(row_count / ROWS_PER_TASK)
 
 
+def in_bounded_parts(rows: DataFrame, row_count: int, *by: str) -> DataFrame:
+    """Share out about ``row_count`` rows before they are grouped ``by`` columns that seldom repeat.
+
+    Rows that one task can hold are returned as they are.
+    """
+    tasks = tasks_for(row_count)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *by) if tasks > 1 else rows
+
+
 def spread(rows: DataFrame, by: str) -> DataFrame:
     """Share out an input that is too small to be scanned by all cores, before costly row work.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cardloom.functions.text import as_integer
+from cardloom.operators.counting import value_counts
 from cardloom.operators.joins import keyed_join
 from cardloom.operators.sizing import spread
 from cardloom.plans.fusion.run import FusionRun
@@ -38,7 +39,8 @@ def fusion_label_fields(
     fused = keyed_join(transactions.select(LINE_NO, "id", F.struct("*").alias("own")), labels, "id", right_repeats=True)
     run.write(fused.select("own.*", *field_columns(labels, taken=transactions.columns)))
 
-    unmatched = keyed_join(labels, transactions.select("id").distinct(), "id", "left_anti").drop("id")
+    ids = value_counts(transactions.where("id IS NOT NULL"), "id").select("id")
+    unmatched = keyed_join(labels, ids, "id", "left_anti").drop("id")
     every_field = F.explode_outer("fields").alias("field_name", "field_value")
     both = fused.drop("own").unionByName(unmatched, allowMissingColumns=True)
     return both.select(LINE_NO, "id", "file_id", "label_id", every_field)

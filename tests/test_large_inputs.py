@@ -29,6 +29,15 @@ def exchanges(rows):
     return re.findall(r"\bExchange .*", plan_of(rows))
 
 
+def fixed_task_counts(rows):
+    return [int(count) for count in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(rows))]
+
+
+@pytest.fixture
+def ten_rows_per_task(as_if_large, monkeypatch):
+    monkeypatch.setattr("cardloom.operators.sizing.ROWS_PER_TASK", 10)
+
+
 @pytest.mark.parametrize("hot_key", ["2000", "NULL"])
 def test_fused_rows_lie_in_even_ranges_after_one_shuffle(spark, as_if_large, hot_key):
     fact = spark.range(6000).selectExpr("id AS line_no", f"if(id % 3 = 0, {hot_key}, id) AS card_id")
@@ -64,3 +73,10 @@ def test_reading_a_written_fusion_repeats_no_shuffle(spark, awkward_bank, job):
         assert not exchanges(job(spark, awkward_bank))
     plan = plan_of(fixing.call_args.args[0])
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+def test_unmatched_labels_are_sought_among_bounded_shares_of_the_ids(spark, awkward_bank, ten_rows_per_task):
+    rows = jobs.fusion_label_fields(spark, awkward_bank)
+    ids = spark.read.parquet(f"{awkward_bank}/card_transactions.parquet").where("id IS NOT NULL").count()
+    assert max(fixed_task_counts(rows), default=0) >= ids / 10
+    assert_matches_sql(rows, sql_of(jobs.fusion_label_fields), awkward_bank)
