@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.measures import count_total
 from cardloom.functions.shaping import one_row_each
+from cardloom.operators.counting import value_counts
 from cardloom.plans.enrichment import enrich
 from cardloom.sources.catalog import TRANSACTIONS
 from cardloom.sources.folder import SourceFolder
@@ -38,8 +39,7 @@ def unified_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     per transaction.
     """
     sources = SourceFolder(spark, source_dir)
-    cells = reduce(DataFrame.union, (_weighted_cells(sources, key, attached) for key, attached in PROFILED.items()))
-    values = cells.groupBy("column_name", "found", "value").agg(F.sum("rows").alias("rows"))
+    values = reduce(DataFrame.union, (_weighted_cells(sources, key, attached) for key, attached in PROFILED.items()))
     found, value, rows = F.col("found"), F.col("value"), F.col("rows")
     profile = values.groupBy("column_name").agg(
         count_total(F.when(~found, rows)).alias("unmatched_rows"),
@@ -54,9 +54,16 @@ def unified_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _weighted_cells(sources: SourceFolder, key: str, attached: Mapping[str, str]) -> DataFrame:
-    """The cells of ``key`` and of the columns that it determines, each with its number of ``rows``."""
-    counts = sources[TRANSACTIONS].groupBy(key).agg(F.count("*").alias("rows"))
+    """The different cells of ``key`` and of the columns that it determines, each with its number of ``rows``."""
+    counts = value_counts(sources[TRANSACTIONS], key)
+    own = _cells(counts, {key: F.lit(True)})
+    if not attached:
+        return own
     fused = enrich(counts, sources, [*attached, *dict.fromkeys(attached.values())], even_keys=True)
-    flags = {key: F.lit(True), **{name: F.col(flag) for name, flag in attached.items()}}
+    cells = _cells(fused, {name: F.col(flag) for name, flag in attached.items()})
+    return own.union(cells.groupBy("column_name", "found", "value").agg(F.sum("rows").alias("rows")))
+
+
+def _cells(counts: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
     cells = [{"column_name": name, "found": flag, "value": F.col(name).cast("string")} for name, flag in flags.items()]
-    return fused.select(one_row_each(cells), "rows")
+    return counts.select(one_row_each(cells), "rows")

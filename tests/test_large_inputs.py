@@ -80,3 +80,9 @@ def test_unmatched_labels_are_sought_among_bounded_shares_of_the_ids(spark, awkw
     ids = spark.read.parquet(f"{awkward_bank}/card_transactions.parquet").where("id IS NOT NULL").count()
     assert max(fixed_task_counts(rows), default=0) >= ids / 10
     assert_matches_sql(rows, sql_of(jobs.fusion_label_fields), awkward_bank)
+
+
+def test_the_profile_counts_bounded_shares_of_the_values(spark, awkward_bank, ten_rows_per_task):
+    rows = jobs.unified_column_profile(spark, awkward_bank)
+    assert max(fixed_task_counts(rows), default=0) >= 30
+    assert_matches_sql(rows, sql_of(jobs.unified_column_profile), awkward_bank)
