@@ -36,8 +36,7 @@ def fusion_of_available_sources(
     transactions = tables.pop(TRANSACTIONS)
     lookups = [bank_lookup(source, rows, repeats="all", keys="lenient") for source, rows in tables.items()]
     fused = fuse_available(spread(transactions, LINE_NO), lookups, on_clash="suffix")
-    run.write_unless_empty(fused, transactions)
-    return fused
+    return run.write_unless_empty(fused, transactions)
 
 
 def available_tables(sources: SourceFolder) -> dict[Source, DataFrame]:

@@ -22,6 +22,7 @@ WRITING_FUSIONS = [
     jobs.fusion_from_csv,
     jobs.fusion_overwrite,
     jobs.fusion_packed,
+    jobs.fusion_of_available_sources,
 ]
 
 
