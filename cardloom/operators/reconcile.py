@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import quoted
+from cardloom.operators.sizing import in_bounded_parts
 
 
-def reconcile(a: DataFrame, b: DataFrame) -> DataFrame:
+def reconcile(a: DataFrame, b: DataFrame, different_rows: int = 0) -> DataFrame:
     """The rows that occur a different number of times in ``a`` and ``b``, with ``rows_a`` and ``rows_b``.
 
     Null equals only null. Both tables pass through one shuffle, with copies counted before it.
+    Where copies are rare, give a rough number of ``different_rows`` in the two. If they are many, they are
+    then counted after the shuffle only, by as many tasks as it takes to hold them.
     """
     both = a.withColumn("_in_a", F.lit(True)).unionByName(b.withColumn("_in_a", F.lit(False)))
-    counts = both.groupBy(*map(quoted, a.columns)).agg(
+    columns = [quoted(name) for name in a.columns]
+    counts = in_bounded_parts(both, different_rows, *columns).groupBy(*columns).agg(
         F.count_if("_in_a").alias("rows_a"), F.count_if(~F.col("_in_a")).alias("rows_b")
     )
     return counts.where("rows_a != rows_b")

@@ -123,6 +123,7 @@ def fusion_variant_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconcile(
         enrich(transactions, sources, compared).select("line_no", *compared),
         fuse(transactions, every_match).select("line_no", *compared),
+        different_rows=2 * transactions.count(),
     )
 
 

@@ -87,3 +87,10 @@ def test_the_profile_counts_bounded_shares_of_the_values(spark, awkward_bank, te
     rows = jobs.unified_column_profile(spark, awkward_bank)
     assert max(fixed_task_counts(rows), default=0) >= 30
     assert_matches_sql(rows, sql_of(jobs.unified_column_profile), awkward_bank)
+
+
+def test_variants_are_compared_in_bounded_shares_of_their_rows(spark, awkward_bank, ten_rows_per_task):
+    rows = jobs.fusion_variant_diff(spark, awkward_bank)
+    assert max(fixed_task_counts(rows), default=0) >= 60
+    assert "REPARTITION_BY_NUM" in exchanges(rows)[0]
+    assert_matches_sql(rows, sql_of(jobs.fusion_variant_diff), awkward_bank)
