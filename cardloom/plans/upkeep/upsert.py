@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.operators.joins import keyed_join, narrow_to
+from cardloom.operators.joins import narrow_to
 from cardloom.operators.ranking import keep_last
+from cardloom.operators.screens import with_keys, without_keys
 from cardloom.plans.enrichment import Sources, enrich
 from cardloom.sinks.store import LOAD, Store
 from cardloom.sources.catalog import LINE_NO, TRANSACTIONS
@@ -40,7 +41,7 @@ class CurrentTransactions:
         load = self.store.begin()
         if load.has(_MERGED_LINES):
             known = narrow_to(load.appended(_MERGED_LINES).select(LINE_NO), transactions, LINE_NO)
-            transactions = stage(keyed_join(transactions, known, LINE_NO, "left_anti", left_hot={}), "new-lines")
+            transactions = stage(without_keys(transactions, known, LINE_NO), "new-lines")
         versions = transactions.where("id IS NOT NULL").select(*VERSION_COLUMNS, F.lit(1).alias("version_count"))
         if load.has(_ROWS):
             stored = load.current(_ROWS, "id", only=partial(_with_id_in, versions.select("id").distinct()))
@@ -83,4 +84,4 @@ def unified_upsert(
 
 
 def _with_id_in(ids: DataFrame, stored: DataFrame) -> DataFrame:
-    return keyed_join(narrow_to(stored, ids, "id"), ids, "id", "left_semi", left_hot={})
+    return with_keys(narrow_to(stored, ids, "id"), ids, "id")

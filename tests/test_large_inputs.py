@@ -10,7 +10,7 @@ from cardloom import jobs
 from cardloom.operators.fusion import fuse
 from cardloom.operators.lookups import Lookup
 from cardloom.operators.running import with_row_numbers
-from cardloom.storage import shuffled_once
+from cardloom.storage import shuffled_once, stage
 from tests.support import assert_matches_sql, bag, largest_partition_share, plan_of, sql_of, write_texts
 from tests.test_jobs_match_sql import UNSCALABLE_STEPS
 
@@ -94,3 +94,11 @@ def test_variants_are_compared_in_bounded_shares_of_their_rows(spark, awkward_ba
     assert max(fixed_task_counts(rows), default=0) >= 60
     assert "REPARTITION_BY_NUM" in exchanges(rows)[0]
     assert_matches_sql(rows, sql_of(jobs.fusion_variant_diff), awkward_bank)
+
+
+def test_a_merge_shuffles_no_rows_to_find_the_known_ones(spark, awkward_bank, as_if_large):
+    with patch("cardloom.plans.upkeep.upsert.stage", wraps=stage) as staging:
+        rows = jobs.unified_upsert(spark, awkward_bank)
+    assert not any("SortMergeJoin" in plan_of(call.args[0]) for call in staging.call_args_list)
+    assert not exchanges(rows)
+    assert_matches_sql(rows, sql_of(jobs.unified_upsert), awkward_bank)
