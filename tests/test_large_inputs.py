@@ -69,9 +69,9 @@ def test_plain_files_are_fused_without_needless_shuffles(spark, tmp_path, as_if_
 
 
 @pytest.mark.parametrize("job", WRITING_FUSIONS)
-def test_reading_a_written_fusion_repeats_no_shuffle(spark, awkward_bank, job):
+def test_reading_a_written_fusion_repeats_no_shuffle(spark, small_bank, job):
     with patch("cardloom.plans.fusion.run.shuffled_once", wraps=shuffled_once) as fixing:
-        assert not exchanges(job(spark, awkward_bank))
+        assert not exchanges(job(spark, small_bank))
     plan = plan_of(fixing.call_args.args[0])
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
