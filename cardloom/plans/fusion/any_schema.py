@@ -27,6 +27,7 @@ def fusion_any_schema(
     repeats: str = "last",
     keys: str = "lenient",
     on_clash: str = "prefix",
+    compression: str = "none",
 ) -> DataFrame:
     """Fuse a folder of which only the key columns are known, pass all others through, and write CSV.
 
@@ -41,7 +42,7 @@ def fusion_any_schema(
         on_clash: The policy of :func:`~cardloom.operators.fusion.fuse`. Under ``overwrite`` a
             lookup's key column is attached too.
     """
-    run = FusionRun(spark, output_dir, files)
+    run = FusionRun(spark, output_dir, files, compression)
     sources = SourceFolder(spark, source_dir)
     if sources.has_table("csv_lines"):
         tables = _export_tables(sources.exports(), (TRANSACTIONS, LABELS, CARDS, USERS))
@@ -52,14 +53,18 @@ def fusion_any_schema(
 
 
 def fusion_of_partner_files(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, files: str = "parallel"
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    files: str = "parallel",
+    compression: str = "none",
 ) -> DataFrame:
     """Fuse a partner bank's exports, whose columns were never agreed, with its JSON labels, and write CSV.
 
     The files come as the tables ``partner_files`` and ``partner_lines``. Columns are united and typed as
     in ``fusion_any_schema``, and the last row of a key wins.
     """
-    run = FusionRun(spark, output_dir, files)
+    run = FusionRun(spark, output_dir, files, compression)
     sources = SourceFolder(spark, source_dir)
     exports = Exports.from_tables(sources.table("partner_files"), sources.table("partner_lines"), quoted_headers=True)
     labels, _ = usable_records(exports.of_kind(LABELS.kind).own_lines().select(LINE_NO, "line"))

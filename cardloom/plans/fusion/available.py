@@ -24,6 +24,7 @@ def fusion_of_available_sources(
     output_dir: str | None = None,
     files: str = "parallel",
     locations: Mapping[str, str] | None = None,
+    compression: str = "none",
 ) -> DataFrame:
     """Fuse with whichever lookups can be made, keeping every match, and write CSV.
 
@@ -31,7 +32,7 @@ def fusion_of_available_sources(
     warning with the reason, and its columns do not appear. ``locations`` gives the paths, by kind,
     of sources that are not taken from ``source_dir``.
     """
-    run = FusionRun(spark, output_dir, files)
+    run = FusionRun(spark, output_dir, files, compression)
     tables = available_tables(SourceFolder(spark, source_dir, locations=locations))
     transactions = tables.pop(TRANSACTIONS)
     lookups = [bank_lookup(source, rows, repeats="all", keys="lenient") for source, rows in tables.items()]

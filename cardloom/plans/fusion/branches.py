@@ -21,14 +21,18 @@ BRANCH_CELLS = {
 
 
 def fusion_from_csv(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, files: str = "parallel"
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    files: str = "parallel",
+    compression: str = "none",
 ) -> DataFrame:
     """Fuse the branches' CSV exports on exact text keys into one all-text dataset, and write it.
 
     Cells are found by each file's own header, so the schema is the same whatever the files hold.
     Empty and badly quoted lines are skipped and counted in the log.
     """
-    run = FusionRun(spark, output_dir, files)
+    run = FusionRun(spark, output_dir, files, compression)
     sources = SourceFolder(spark, source_dir, optional=LOOKUP_SOURCES)
     cells = {source.kind: {source.key: key_position(), **all_named(*names)} for source, names in BRANCH_CELLS.items()}
     tables = sources.exports().tables(cells, usable=is_readable())

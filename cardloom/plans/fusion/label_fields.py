@@ -17,7 +17,11 @@ from cardloom.sources.label_files import field_columns
 
 
 def fusion_label_fields(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, files: str = "parallel"
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    files: str = "parallel",
+    compression: str = "none",
 ) -> DataFrame:
     """Fuse transactions with every field of their JSON labels, and write CSV with a column per field.
 
@@ -28,7 +32,7 @@ def fusion_label_fields(
     Returns one row per match and field. Transactions without a label appear once, and labels without
     a transaction keep their fields, so nothing that the review service sent is lost.
     """
-    run = FusionRun(spark, output_dir, files)
+    run = FusionRun(spark, output_dir, files, compression)
     sources = SourceFolder(spark, source_dir)
     transactions = spread(sources.as_found(TRANSACTIONS), LINE_NO)
     require_columns(TRANSACTIONS.table, transactions.columns, [TRANSACTIONS.key])

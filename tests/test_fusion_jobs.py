@@ -1,5 +1,6 @@
 """What the fusion jobs write and report. The files here, the broken ones too, are made up."""
 
+import gzip
 import re
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import AnalysisException
 from cardloom import FusionError, jobs
 from cardloom.plans.fusion.run import DATASET
 from cardloom.sources.catalog import MissingSource, UnusableSource
+from cardloom.sources.csv_files import read_published_csv
 from tests.support import arrow_table, bag, joined_text, part_files, read_csv_parts, records, write_tables, write_texts
 
 ARCHIVE = {
@@ -88,6 +90,44 @@ def test_the_files_can_follow_the_feed(spark, awkward_bank, output, files):
     assert (len(part_files(output)) == 1) == (files == "single")
 
 
+def test_a_reported_run_stores_the_same_text_in_under_half_the_space(spark, awkward_bank, tmp_path):
+    jobs.fusion_unified(spark, awkward_bank, str(tmp_path / "plain"), "single")
+    jobs.fusion_run_report(spark, awkward_bank, str(tmp_path / "reported"), "single")
+    plain, reported = (path.read_bytes() for path in part_files(tmp_path))
+    assert len(reported) < len(plain) / 2
+    assert gzip.decompress(reported) == plain
+
+
+def test_the_report_describes_the_compressed_rows_that_replace_plain_ones(spark, awkward_bank, output, as_if_large):
+    schema = jobs.fusion_unified(spark, awkward_bank, str(output)).schema
+    plain = bag(read_published_csv(spark, str(output / DATASET), schema))
+    report = jobs.fusion_run_report(spark, awkward_bank, str(output))
+    assert {path.suffix for path in part_files(output)} == {".gz"}
+    stored = read_published_csv(spark, str(output / DATASET), schema)
+    assert bag(stored) == plain
+    figures = stored.selectExpr("count(*)", "count_if(card_found)", "sum(amount)")
+    assert bag(report.select("rows_out", "card_matches", "amount_total")) == bag(figures)
+
+
+def test_a_reported_run_can_write_plain_text(spark, awkward_bank, output):
+    jobs.fusion_run_report(spark, awkward_bank, str(output), compression="none")
+    assert len(written(output)) == 300
+
+
+@pytest.mark.parametrize("job", [jobs.fusion_unified, jobs.fusion_overwrite, jobs.fusion_all_columns])
+def test_other_fusions_compress_on_request(spark, awkward_bank, output, job):
+    fused = job(spark, awkward_bank, str(output), compression="gzip")
+    assert {path.suffix for path in part_files(output)} == {".gz"}
+    assert len(records(read_published_csv(spark, str(output / DATASET), fused.schema))) == fused.count()
+
+
+def test_an_unknown_compression_leaves_the_earlier_dataset_alone(spark, awkward_bank, output):
+    write_texts(output, {f"{DATASET}/part-0.csv": "id\n9\n"})
+    with pytest.raises(ValueError, match="'gz' is not a valid Compression"):
+        jobs.fusion_run_report(spark, awkward_bank, str(output), compression="gz")
+    assert written(output, "id") == [("9",)]
+
+
 @pytest.mark.parametrize(
     "job", [jobs.fusion_overwrite, jobs.fusion_typed_suffix, jobs.fusion_of_available_sources, jobs.fusion_any_schema]
 )
