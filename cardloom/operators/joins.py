revise_unified_table: stop rescanning stored and arriving rows

Symptom: A revision read the stored table once per changed lookup, each load was scanned twice just for its card ranges, and the result removed the revised lines twice.
Evidence: With 2.54 million transactions the job read 36.8 million rows: 6.2 million to find stale rows among 2.1 million, 6.8 million for range bounds, and two equal bitmaps for the result.
Fix: Each of these steps now makes one pass: all changed keys are tried in one scan, one sample gives both the row count and the ranges, and the changes are laid over the table as it stood before them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2334 -> 2511 s, shuffle 10.60 -> 8.74 GB, spill 0.00 -> 0.00 GB, read 10.13 -> 6.26 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 314 -> 252 MB; at 6 GB of input CPU 14505 -> 10644 s, shuffle 68.71 -> 57.90 GB, spill 0.00 -> 0.00 GB, read 60.21 -> 37.63 GB, longest task 41 -> 50 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2931 -> 2515 s, shuffle 10.19 -> 8.47 GB, spill 0.00 -> 0.00 GB, read 9.99 -> 6.18 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 322 -> 252 MB.

@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 
 from cardloom.functions.text import quoted
 from cardloom.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions, tasks_for
+from cardloom.storage import stage_counting
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 3
@@ -117,11 +118,15 @@ def shuffle_join(
 
 
 def range_bounds(rows: DataFrame, key: str) -> list[int]:
-    """Ascending values of the integer ``key`` that cut ``rows`` into even parts. A hot key comes many times."""
-    row_count, key_count = rows.agg(F.count("*"), F.count(key)).first()
-    parts = max(2, shuffle_partitions(rows), tasks_for(row_count))
-    fraction = min(1.0, SAMPLED_KEYS_PER_RANGE * parts / max(key_count, 1))
-    sample = sorted(value for value, in rows.select(key).dropna().sample(fraction, seed=0).collect()) or [0]
+    """Ascending values of the integer ``key`` that cut ``rows`` into even parts. A hot key comes many times.
+
+    ``rows`` are read once, for a sample that also tells their number. The values collected from it are
+    in proportion to the parts.
+    """
+    keys, sampled = stage_counting(rows.select(key).sample(SAMPLE_FRACTION, seed=0), "sampled-keys", F.lit(True))
+    parts = max(2, shuffle_partitions(rows), tasks_for(round(sampled / SAMPLE_FRACTION)))
+    fraction = min(1.0, SAMPLED_KEYS_PER_RANGE * parts / max(sampled, 1))
+    sample = sorted(value for value, in keys.dropna().sample(fraction, seed=0).collect()) or [0]
     return [sample[part * len(sample) // parts] for part in range(1, parts)]
 
 

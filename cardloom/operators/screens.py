@@ -6,9 +6,10 @@ their range. Otherwise keys are hashed to bits, so that some other rows pass as
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -33,6 +34,14 @@ class Screened(NamedTuple):
     exact: bool
 
 
+class _Bitmap(NamedTuple):
+    """A row passes if it joins one of the ``pages`` on ``is_set``."""
+
+    pages: DataFrame
+    is_set: Column
+    exact: bool
+
+
 def screen(rows: DataFrame, keys: DataFrame, key: str, hot: HotKeys | None = None) -> Screened:
     """Set apart the ``rows`` whose ``key`` may occur in ``keys``; null matches nothing.
 
@@ -40,26 +49,38 @@ def screen(rows: DataFrame, keys: DataFrame, key: str, hot: HotKeys | None = Non
     """
     keys = keys.select(key)
     few = fits_broadcast(keys)
-    if few or not all(isinstance(side.schema[key].dataType, IntegralType) for side in (rows, keys)):
+    if few or not _are_integers(rows, keys, key):
         hot = hot_keys(rows, key) if hot is None and not few else hot
         return Screened(_joined(rows, keys, key, "left_semi", hot), _joined(rows, keys, key, "left_anti", hot), True)
-    lowest, highest, count = keys.agg(F.min(key), F.max(key), F.count(key)).first()
-    if not count:
+    if not (bitmap := _bitmap(keys, key)):
         return Screened(rows.limit(0), rows, True)
-
-    exact = highest - lowest < MAX_BITS
-    value = f"bigint({quoted(key)})"
-    hashed_bits = min(MAX_BITS, BITS_PER_HASHED_KEY * count)
-    place = f"{value} - {lowest}L" if exact else f"pmod(xxhash64({value}), {hashed_bits})"
-    bit = f"if({value} >= {lowest}L AND {value} <= {highest}L, {place}, NULL)"
-    pages = F.broadcast(stage(_pages(keys.selectExpr(f"{bit} AS bit").dropna()), "screen"))
-    is_set = F.expr(
-        f"{bit} div {_WORD_BITS * _PAGE_WORDS} = _page "
-        f"AND getbit(_words[int({bit} div {_WORD_BITS} % {_PAGE_WORDS})], int({bit} % {_WORD_BITS})) = 1"
-    )
+    pages, is_set, exact = bitmap
     return Screened(rows.join(pages, is_set, "left_semi"), rows.join(pages, is_set, "left_anti"), exact)
 
 
+def screen_any(rows: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``rows`` that pass the :func:`screen` of any of the ``lists``, given by key column and free of repeats.
+
+    All lists that can be broadcast, as they are or as a bitmap, are tried in one scan of ``rows``.
+    """
+    marked, passes, shuffled = rows, F.lit(False), {}
+    for key, keys in lists.items():
+        keys, mark = keys.select(key), f"_listed_{key}"
+        if fits_broadcast(keys):
+            marked = keyed_join(marked, keys.withColumn(mark, F.lit(True)), key)
+            passes |= F.isnotnull(mark)
+        elif not _are_integers(rows, keys, key):
+            shuffled[key] = keys
+        elif bitmap := _bitmap(keys, key):
+            marked = marked.join(bitmap.pages, bitmap.is_set, "left").withColumnRenamed("_page", mark).drop("_words")
+            passes |= F.isnotnull(mark)
+    passed, others = (marked.where(part).select(*map(quoted, rows.columns)) for part in (passes, ~passes))
+    for key, keys in shuffled.items():
+        also_passed, others, _ = screen(others, keys, key)
+        passed = passed.unionByName(also_passed)
+    return passed
+
+
 def with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """A semi join, for ``rows`` that have no hot ``key``. At most the rows that pass the screen are shuffled."""
     passed, _, exact = screen(rows, keys, key, hot={})
@@ -76,6 +97,29 @@ def _joined(rows: DataFrame, keys: DataFrame, key: str, how: str, hot: HotKeys |
     return keyed_join(rows, keys, key, how, left_hot=hot).select(*map(quoted, rows.columns))
 
 
+def _are_integers(rows: DataFrame, keys: DataFrame, key: str) -> bool:
+    return all(isinstance(side.schema[key].dataType, IntegralType) for side in (rows, keys))
+
+
+def _bitmap(keys: DataFrame, key: str) -> _Bitmap | None:
+    """The bitmap of the integer ``keys``; None if there are none."""
+    lowest, highest, count = keys.agg(F.min(key), F.max(key), F.count(key)).first()
+    if not count:
+        return None
+
+    exact = highest - lowest < MAX_BITS
+    value = f"bigint({quoted(key)})"
+    hashed_bits = min(MAX_BITS, BITS_PER_HASHED_KEY * count)
+    place = f"{value} - {lowest}L" if exact else f"pmod(xxhash64({value}), {hashed_bits})"
+    bit = f"if({value} >= {lowest}L AND {value} <= {highest}L, {place}, NULL)"
+    pages = F.broadcast(stage(_pages(keys.selectExpr(f"{bit} AS bit").dropna()), "screen"))
+    is_set = F.expr(
+        f"{bit} div {_WORD_BITS * _PAGE_WORDS} = _page "
+        f"AND getbit(_words[int({bit} div {_WORD_BITS} % {_PAGE_WORDS})], int({bit} % {_WORD_BITS})) = 1"
+    )
+    return _Bitmap(pages, is_set, exact)
+
+
 def _pages(bits: DataFrame) -> DataFrame:
     """The ``_words`` of each ``_page`` of the bitmap in which a ``bit`` is set."""
     words = bits.groupBy(F.expr(f"bit div {_WORD_BITS} AS word")).agg(

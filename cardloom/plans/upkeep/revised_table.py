@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardloom.operators.fusion import fuse
 from cardloom.operators.joins import keyed_join, narrow_to
 from cardloom.operators.lookups import Lookup
-from cardloom.operators.screens import screen, without_keys
+from cardloom.operators.screens import screen_any, without_keys
 from cardloom.plans.enrichment import PROBE_COLUMNS, current_rows, enrich, lookups_for
 from cardloom.sinks.store import LOAD, Load, Store
 from cardloom.sources.catalog import CARDS, LINE_NO, TRANSACTIONS, USERS, Source
@@ -106,11 +106,7 @@ class RevisedTable:
                 probes[on] = keys.toDF(on)
                 in_reach |= bounds
         versions = load.appended(_ROWS).drop(PREVIOUS)
-        using, others = versions.limit(0), versions.where(in_reach)
-        for on, keys in probes.items():
-            passed, others, _ = screen(others, keys, on)
-            using = using.unionByName(passed)
-        stale = stage(using, "stale")
+        stale = stage(screen_any(versions.where(in_reach), probes), "stale")
 
         if later := load.layers(_ROWS)[1:]:
             # A later load may have revised the line, or replaced it by a transaction with other keys.

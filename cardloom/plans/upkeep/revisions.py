@@ -56,6 +56,7 @@ def revise_unified_table(
         return {source: rows.where(condition).select(*source.columns) for source, rows in staged.items()}
 
     table.apply(arrivals("is_early"))
+    before = table.rows()
     was_stored = F.col(PREVIOUS).isNotNull()
     flags = {}
     for source, found in FOUND_FLAGS.items():
@@ -67,7 +68,7 @@ def revise_unified_table(
         *(changed.alias(name) for name, changed in flags.items()),
         F.when(was_stored, "revised").otherwise("inserted").alias("change_kind"),
     )
-    revised = without_keys(table.rows(), changes, LINE_NO).unionByName(changes, allowMissingColumns=True)
+    revised = without_keys(before, changes, LINE_NO).unionByName(changes, allowMissingColumns=True)
     return revised.fillna({**dict.fromkeys(flags, False), "change_kind": "unchanged"})
 
 

@@ -6,6 +6,7 @@ import csv
 import inspect
 import io
 import math
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
@@ -59,6 +60,21 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows Spark's tasks read from files, work tables included, while ``work`` runs."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     """The share of ``rows`` that the busiest task holds."""
     sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from cardloom import jobs
 from cardloom.operators.fusion import fuse
+from cardloom.operators.joins import range_bounds
 from cardloom.operators.lookups import Lookup
 from cardloom.operators.running import with_row_numbers
 from cardloom.storage import shuffled_once, stage
-from tests.support import assert_matches_sql, bag, largest_partition_share, plan_of, sql_of, write_texts
+from tests.support import assert_matches_sql, bag, largest_partition_share, plan_of, rows_read, sql_of, write_texts
 from tests.test_jobs_match_sql import UNSCALABLE_STEPS
 
 WRITING_FUSIONS = [
@@ -53,9 +54,19 @@ def test_fused_rows_lie_in_even_ranges_after_one_shuffle(spark, as_if_large, hot
     assert parts == sorted(parts)
 
 
+def test_one_scan_finds_even_ranges_whose_number_follows_the_rows(spark, monkeypatch):
+    monkeypatch.setattr("cardloom.operators.sizing.ROWS_PER_TASK", 10_000)
+    rows, bounds = stage(spark.range(200_000), "keys"), []
+    assert 200_000 <= rows_read(spark, lambda: bounds.extend(range_bounds(rows, "id"))) < 210_000
+    assert 17 <= len(bounds) <= 22
+    assert max(high - low for low, high in zip([0, *bounds], [*bounds, 200_000])) < 15_000
+    assert range_bounds(rows.limit(0), "id") == range_bounds(rows.selectExpr("bigint(NULL) AS id").limit(900), "id")
+
+
 def test_a_revised_table_is_read_without_a_shuffle(spark, awkward_bank, as_if_large):
     rows = jobs.revise_unified_table(spark, awkward_bank)
     assert not exchanges(rows)
+    assert plan_of(rows).count("FileScan parquet [line_no") == 2
     assert_matches_sql(rows, sql_of(jobs.revise_unified_table), awkward_bank)
 
 

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from cardloom.operators.screens import screen, with_keys, without_keys
+from cardloom.operators.screens import screen, screen_any, with_keys, without_keys
 from tests.support import bag, frame, plan_of
 
 VALUES = [None, -(2**63), 2**63 - 1, *range(-70, 70), 4090, 4091, 4096, 10**6, 10**12]
@@ -26,3 +26,17 @@ def test_few_other_rows_pass_a_screen_of_distant_keys(spark, as_if_large):
     assert not exact
     assert 1000 <= passed.count() < 1150
     assert "hashpartitioning" not in plan_of(others)
+
+
+def test_a_row_passes_once_however_many_lists_name_it(spark, either_size):
+    listed = [(1, 7, "a"), (1, 7, "a"), (1, None, None), (None, 7, "b"), (2, 8, ""), (None, None, "a")]
+    unlisted = [(2, 8, "b"), (None, None, None), (7, 1, "A")]
+    rows = frame(spark, "id bigint, card bigint, code string", listed + unlisted).selectExpr("*", "id AS shop")
+    lists = {
+        "code": frame(spark, "code string", [("a",), ("",), (None,)]),
+        "id": frame(spark, "id bigint", [(1,), (3,), (None,)]),
+        "card": frame(spark, "card bigint", [(7,), (9,)]),
+        "shop": frame(spark, "shop bigint", []),
+    }
+    assert bag(screen_any(rows, lists).drop("shop")) == Counter(listed)
+    assert screen_any(rows, {}).isEmpty()

@@ -1,6 +1,7 @@
 """A table that is kept up in any number of loads equals one that is built at once."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,8 +12,9 @@ from cardloom.plans.upkeep.deliveries import DeliveryTable
 from cardloom.plans.upkeep.revised_table import RevisedTable
 from cardloom.plans.upkeep.upsert import DATASET, CurrentTransactions
 from cardloom.sources.catalog import CARDS, LABELS, SOURCES, TRANSACTIONS, USERS, UnusableSource
+from cardloom.storage import stage
 from tests.awkward_bank import awkward_tables, dealt_out
-from tests.support import assert_matches_sql, bag, frame, part_files, sql_of, write_tables, write_texts
+from tests.support import assert_matches_sql, bag, frame, part_files, plan_of, sql_of, write_tables, write_texts
 
 
 def test_a_stopped_run_leaves_nothing_that_counts(spark, awkward_bank, tmp_path, job_log):
@@ -90,3 +92,17 @@ def test_changes_far_apart_leave_the_files_of_other_cards_unread(spark, tmp_path
     revised = bag(table.apply(arrivals).select("card_id", "brand", "address"))
     assert len(others) > 4
     assert revised == {(n, "new", None): 1 for n in cards} | {(n, None, "new"): 1 for n in holders}
+
+
+def test_a_revision_scans_the_stored_rows_once_for_all_changed_lookups(spark, tmp_path, either_size):
+    def rows(source, *values):
+        return frame(spark, source.schema, ({"line_no": number, **row} for number, row in enumerate(values)))
+
+    table = RevisedTable(spark, str(tmp_path), ["line_no", "id", "card_id"], ["target", "brand"])
+    paid = [{"id": 1, "card_id": 5}, {"id": 1}, {"card_id": 5}, {"id": 2, "card_id": 6}, {}]
+    table.apply({TRANSACTIONS: rows(TRANSACTIONS, *paid), LABELS: rows(LABELS), CARDS: rows(CARDS)})
+    labels, cards = rows(LABELS, {"transaction_id": 1, "target": "1"}, {}), rows(CARDS, {"id": 5, "brand": "new"}, {})
+    with patch("cardloom.plans.upkeep.revised_table.stage", wraps=stage) as staging:
+        revised = table.apply({LABELS: labels, CARDS: cards}).select("line_no", "target", "brand")
+    assert bag(revised) == {(0, "1", "new"): 1, (1, "1", None): 1, (2, None, "new"): 1}
+    assert plan_of(staging.call_args.args[0]).count("FileScan parquet [line_no") == 1
