@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardloom.operators.joins import hot_keys, is_among
+from cardloom.operators.joins import HotKeys, hot_keys, is_among
 from cardloom.operators.sizing import measured, shuffle_partitions
 from cardloom.storage import checkpoint
 
@@ -55,15 +55,26 @@ def min_after(value: Column | str) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Running]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    measures: Mapping[str, Running],
+    known_hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add each of the ``measures``, taken per ``keys`` in ascending ``order``, under its name."""
-    rows = measured(rows, "timeline")
-    hot = hot_keys(rows, keys[0])
+    """Add each of the ``measures``, taken per ``keys`` in ascending ``order``, under its name.
+
+    ``known_hot`` are the hot values of the first key. With them, ``rows`` are neither staged nor sampled:
+    they are computed once, and once more to set the hot keys apart if there are any.
+    """
+    if (hot := known_hot) is None:
+        rows = measured(rows, "timeline")
+        hot = hot_keys(rows, keys[0])
     if not hot:
         return _within(rows, keys, order, measures)
     is_hot = is_among(keys[0], hot)
-    divided = with_running_in_slices(rows.where(is_hot), keys, order, measures)
+    # Slicing reads its input twice, first for the bounds.
+    hot_rows = measured(rows.where(is_hot), "hot-timeline") if known_hot else rows.where(is_hot)
+    divided = with_running_in_slices(hot_rows, keys, order, measures)
     return _within(rows.where(~is_hot), keys, order, measures).unionByName(divided)
 
 
