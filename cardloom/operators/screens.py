@@ -34,6 +34,14 @@ class Screened(NamedTuple):
     exact: bool
 
 
+class Span(NamedTuple):
+    """The ends of a list of keys and its length, nulls aside. They size its bitmap."""
+
+    lowest: int | None
+    highest: int | None
+    length: int
+
+
 class _Bitmap(NamedTuple):
     """A row passes if it joins one of the ``pages`` on ``is_set``."""
 
@@ -42,17 +50,25 @@ class _Bitmap(NamedTuple):
     exact: bool
 
 
-def screen(rows: DataFrame, keys: DataFrame, key: str, hot: HotKeys | None = None) -> Screened:
+def span_of(key: str) -> list[Column]:
+    """The aggregates that make up the :class:`Span` of the column ``key``."""
+    return [F.min(key).alias("lowest"), F.max(key).alias("highest"), F.count(key).alias("length")]
+
+
+def screen(
+    rows: DataFrame, keys: DataFrame, key: str, hot: HotKeys | None = None, span: Span | None = None
+) -> Screened:
     """Set apart the ``rows`` whose ``key`` may occur in ``keys``; null matches nothing.
 
-    ``hot`` are the hot keys of ``rows``, if they are known.
+    ``hot`` are the hot keys of ``rows``, if they are known. Integer ``keys`` that come with their ``span``
+    are read only once, and go as a bitmap however few they are.
     """
     keys = keys.select(key)
     few = fits_broadcast(keys)
-    if few or not _are_integers(rows, keys, key):
+    if (few and span is None) or not _are_integers(rows, keys, key):
         hot = hot_keys(rows, key) if hot is None and not few else hot
         return Screened(_joined(rows, keys, key, "left_semi", hot), _joined(rows, keys, key, "left_anti", hot), True)
-    if not (bitmap := _bitmap(keys, key)):
+    if not (bitmap := _bitmap(keys, key, span)):
         return Screened(rows.limit(0), rows, True)
     pages, is_set, exact = bitmap
     return Screened(rows.join(pages, is_set, "left_semi"), rows.join(pages, is_set, "left_anti"), exact)
@@ -81,15 +97,16 @@ def screen_any(rows: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
     return passed
 
 
-def with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def with_keys(rows: DataFrame, keys: DataFrame, key: str, span: Span | None = None) -> DataFrame:
     """A semi join, for ``rows`` that have no hot ``key``. At most the rows that pass the screen are shuffled."""
-    passed, _, exact = screen(rows, keys, key, hot={})
-    return passed if exact else _joined(passed, keys.select(key), key, "left_semi", {})
+    passed, _, exact = screen(rows, keys, key, hot={}, span=span)
+    # Repeats cost a bitmap nothing, but a shuffle would bring all those of a key to one task.
+    return passed if exact else _joined(passed, keys.select(key).distinct(), key, "left_semi", {})
 
 
-def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def without_keys(rows: DataFrame, keys: DataFrame, key: str, span: Span | None = None) -> DataFrame:
     """The rows that :func:`with_keys` leaves out."""
-    passed, others, exact = screen(rows, keys, key, hot={})
+    passed, others, exact = screen(rows, keys, key, hot={}, span=span)
     return others if exact else others.unionByName(_joined(passed, keys.select(key), key, "left_anti", {}))
 
 
@@ -101,9 +118,9 @@ def _are_integers(rows: DataFrame, keys: DataFrame, key: str) -> bool:
     return all(isinstance(side.schema[key].dataType, IntegralType) for side in (rows, keys))
 
 
-def _bitmap(keys: DataFrame, key: str) -> _Bitmap | None:
+def _bitmap(keys: DataFrame, key: str, span: Span | None = None) -> _Bitmap | None:
     """The bitmap of the integer ``keys``; None if there are none."""
-    lowest, highest, count = keys.agg(F.min(key), F.max(key), F.count(key)).first()
+    lowest, highest, count = span or keys.agg(*span_of(key)).first()
     if not count:
         return None
 

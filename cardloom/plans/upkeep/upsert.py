@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import narrow_to
 from cardloom.operators.ranking import keep_last
-from cardloom.operators.screens import with_keys, without_keys
+from cardloom.operators.screens import Span, span_of, with_keys, without_keys
+from cardloom.operators.sizing import fits_broadcast
 from cardloom.plans.enrichment import Sources, enrich
 from cardloom.sinks.store import LOAD, Store
 from cardloom.sources.catalog import LINE_NO, TRANSACTIONS
@@ -24,6 +25,8 @@ LOOKUP_COLUMNS = ("target", "user_id", "full_name", "mcc_description")
 _ROWS = "rows"
 _MERGED_LINES = "merged_lines"
 _QUARANTINE = "quarantine"
+# A row that replaces a stored one counts the versions of both.
+_MAY_REPLACE = "version_count > 1"
 
 
 class CurrentTransactions:
@@ -38,13 +41,16 @@ class CurrentTransactions:
         The version delivered last wins, then the highest ``line_no``. Lines that were merged before
         are ignored, so loads may repeat, overlap and come in any order.
         """
-        load = self.store.begin()
+        load, id_span = self.store.begin(), None
         if load.has(_MERGED_LINES):
             known = narrow_to(load.appended(_MERGED_LINES).select(LINE_NO), transactions, LINE_NO)
-            transactions = stage(without_keys(transactions, known, LINE_NO), "new-lines")
+            seen = Observation()
+            transactions = stage(without_keys(transactions, known, LINE_NO).observe(seen, *span_of("id")), "new-lines")
+            id_span = Span(**seen.get)
         versions = transactions.where("id IS NOT NULL").select(*VERSION_COLUMNS, F.lit(1).alias("version_count"))
         if load.has(_ROWS):
-            stored = load.current(_ROWS, "id", only=partial(_with_id_in, versions.select("id").distinct()))
+            with_arrived_id = partial(_with_id_in, versions.select("id"), id_span)
+            stored = load.current(_ROWS, "id", only=with_arrived_id, may_replace=_MAY_REPLACE)
             versions = versions.unionByName(stored.select(*versions.columns))
         latest = keep_last(versions, "id", ["delivered_on", LINE_NO], {"version_count": F.sum("version_count")})
 
@@ -56,7 +62,7 @@ class CurrentTransactions:
 
     def rows(self) -> DataFrame:
         """The current row of every id, with the number of versions seen."""
-        return self.store.view().current(_ROWS, "id").drop("mcc")
+        return self.store.view().current(_ROWS, "id", may_replace=_MAY_REPLACE).drop("mcc")
 
     def quarantined(self) -> DataFrame:
         """The transactions that had no id."""
@@ -83,5 +89,6 @@ def unified_upsert(
     return table.rows()
 
 
-def _with_id_in(ids: DataFrame, stored: DataFrame) -> DataFrame:
-    return with_keys(narrow_to(stored, ids, "id"), ids, "id")
+def _with_id_in(ids: DataFrame, span: Span | None, stored: DataFrame) -> DataFrame:
+    near = narrow_to(stored, ids, "id")
+    return with_keys(near, ids.distinct(), "id") if fits_broadcast(ids) else with_keys(near, ids, "id", span)

@@ -14,13 +14,13 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from cardloom.operators.ranking import keep_last
-from cardloom.operators.screens import without_keys
-from cardloom.operators.sizing import estimated_bytes
-from cardloom.storage import child, create_marker, exists, list_names, move_folder
+from cardloom.operators.screens import Span, span_of, without_keys
+from cardloom.operators.sizing import estimated_bytes, fits_broadcast
+from cardloom.storage import child, create_marker, exists, list_names, move_folder, stage
 
 LOAD = "load"
 MAX_LAYERS = 32
@@ -121,19 +121,31 @@ class View:
         """All rows written to ``table``, with the number of their ``load``."""
         return self.read(table, self.layers(table))
 
-    def current(self, table: str, key: str, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def current(
+        self,
+        table: str,
+        key: str,
+        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        may_replace: str | None = None,
+    ) -> DataFrame:
         """The newest row of each ``key`` in a table to which every load writes one row per key.
 
         ``only`` is a row filter. Passing it here lets it act before the oldest and largest load is
-        joined with the updates.
+        joined with the updates. ``may_replace`` is a condition that every row meets whose key an earlier
+        load holds. Where most keys are new, it leaves few to be sought in the oldest load.
         """
         layers = self.layers(table)
         oldest = only(self.read(table, layers[:1]).drop(LOAD))
         if len(layers) == 1:
             return oldest
-        updates = self.read(table, layers[1:])
-        updates = (keep_last(updates, key, LOAD) if len(layers) > 2 else updates).drop(LOAD)
-        untouched = without_keys(oldest, updates, key)
+        later = self.read(table, layers[1:])
+        updates = (keep_last(later, key, LOAD) if len(layers) > 2 else later).drop(LOAD)
+        replacing, span = updates.select(key), None
+        if may_replace and not fits_broadcast(replacing):
+            seen = Observation()
+            replacing = stage(later.where(may_replace).select(key).observe(seen, *span_of(key)), "replacing")
+            span = Span(**seen.get)
+        untouched = without_keys(oldest, replacing, key, span)
         return untouched.unionByName(only(updates)).select(*oldest.columns)
 
     def read(self, table: str, loads: list[int]) -> DataFrame:
